@@ -1,18 +1,27 @@
 """Strict reading of JSON text, and cutting untyped JSON to a declared schema.
 
-Everything goes through Spark's variant type. ``from_json`` would turn numbers into strings
-unnoticed and lose a whole array over one element of the wrong kind.
+Spark's parsers stop at the end of the first value and ignore whatever follows. A text is therefore
+parsed inside an array with its own hash, the *seal*, behind it. The seal comes out as the second
+element only if the text was exactly one value.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-from perkmill.functions.columns import ColumnOrName, bind
+from perkmill.functions.columns import ColumnOrName, bind, constant
 from perkmill.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, record
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
+
 _INTEGER = r"\A-?[0-9]+\z"
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
@@ -20,44 +29,69 @@ _UP_TO_MISSING_SECONDS = r"\A(.{16})(?!:)"
 
 
 def parse_value(text: ColumnOrName, data_type: str = "variant") -> Column:
-    """The one JSON value that the text holds; null if it is broken or has anything after it.
-
-    Spark's parser stops at the end of the first value and ignores the rest. The text is therefore
-    parsed as an array with its own hash as the last element, which must come out second.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    """The one JSON value that the text holds; null if it is broken or has anything after it."""
     return bind(
-        F.try_parse_json(sealed),
+        F.try_parse_json(_sealed("[", text, ",", "]")),
         lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == seal,
+            F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text),
             F.try_variant_get(pair, "$[0]", data_type),
         ),
     )
 
 
 def parse_object(text: ColumnOrName, schema: StructType) -> Column:
-    """The text as a struct of the schema; null unless it is exactly one JSON object."""
-    return parse_value(text, _ddl(schema))
+    """The text as a struct of the schema; null unless it is exactly one JSON object.
+
+    ``from_json`` is the faster parser, but gives up on an object over one ill-typed value. Such
+    texts are read again as a variant, which loses only that value.
+    """
+    element = _ddl(StructType([*schema, *record(_seal=LONG)]))
+    parsed = F.from_json(
+        _sealed('{"pair":[', text, ',{"_seal":', "}]}"),
+        f"pair array<{element}>, broken string",
+        _STRICT_JSON,
+    )
+
+    def unseal(result: Column) -> Column:
+        pair = result["pair"]
+        is_whole = F.isnull(result["broken"]) & (F.get(pair, 1)["_seal"] == F.xxhash64(text))
+        return F.when(is_whole, F.get(pair, 0).dropFields("_seal"))
+
+    if all(field.dataType == VariantType() for field in schema):
+        return bind(parsed, unseal)
+    return F.coalesce(bind(parsed, unseal), parse_value(text, _ddl(schema)))
+
+
+def untyped(names: Iterable[str]) -> StructType:
+    """A schema that takes these keys with values of any kind."""
+    return record(**dict.fromkeys(names, VariantType()))
+
+
+def _sealed(before: str, text: ColumnOrName, between: str, after: str) -> Column:
+    seal = F.xxhash64(text).cast("string")
+    return F.concat(F.lit(before), text, F.lit(between), seal, F.lit(after))
 
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object'; null for an absent value."""
-    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    by_initial = {"{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+    initial = F.substring(value.try_cast("string"), 1, 1)
+    kind = F.try_element_at(constant(by_initial, "map<string,string>"), initial)
     return (
         F.when(F.is_variant_null(value), "null")
-        .when(kind.isin("string", "boolean", "array", "object"), kind)
-        .when(value.isNotNull(), "number")
+        .when(F.isnotnull(as_string(value)), "string")
+        .when(F.isnotnull(value), F.coalesce(kind, F.lit("number")))
     )
 
 
 def as_string(value: Column) -> Column:
-    """A JSON string; null for a value of any other kind."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """A JSON string; null for a value of any other kind, since only strings convert to binary."""
+    return value.try_cast("binary").cast("string")
 
 
 def _as_boolean(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    is_boolean = F.isnull(as_string(value)) & value.try_cast("string").isin("true", "false")
+    return F.when(is_boolean, value.try_cast("boolean"))
 
 
 def _as_long(value: Column) -> Column:
@@ -92,30 +126,29 @@ def conform_schema(text: ColumnOrName, schema: StructType) -> Column:
     and timestamps are ISO-8601 with a zone. An array keeps the elements of the declared kind and
     is empty, never null, if the value is no array.
     """
-    loose = parse_object(text, _with_untyped_scalars(schema))
-    return bind(loose, lambda value: _conform(value, schema))
+    return _conform_fields(parse_object(text, untyped(schema.names)), schema)
+
+
+def _conform_fields(loose: Column, schema: StructType) -> Column:
+    def conform(fields: Column) -> Column:
+        typed = [_conform(fields[f.name], f.dataType).alias(f.name) for f in schema]
+        return F.when(F.isnotnull(fields), F.struct(*typed))
+
+    return bind(loose, conform)
 
 
 def _conform(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
-        fields = [_conform(value[f.name], f.dataType).alias(f.name) for f in data_type]
-        return F.when(value.isNotNull(), F.struct(*fields))
+        return _conform_fields(value.try_cast(_ddl(untyped(data_type.names))), data_type)
     if isinstance(data_type, ArrayType):
-        elements = F.transform(value, lambda element: _conform(element, data_type.elementType))
-        return F.coalesce(F.filter(elements, lambda element: element.isNotNull()), F.array())
+        elements = value.try_cast("array<variant>")
+        typed = F.transform(elements, lambda element: _conform(element, data_type.elementType))
+        return F.coalesce(F.filter(typed, lambda element: F.isnotnull(element)), F.array())
     if data_type not in _SCALAR_READERS:
         raise TypeError(f"JSON values cannot be conformed to {data_type.simpleString()}")
     return _SCALAR_READERS[data_type](value)
 
 
-def _with_untyped_scalars(data_type: DataType) -> DataType:
-    if isinstance(data_type, StructType):
-        return record(**{f.name: _with_untyped_scalars(f.dataType) for f in data_type})
-    if isinstance(data_type, ArrayType):
-        return ArrayType(_with_untyped_scalars(data_type.elementType))
-    return VariantType()
-
-
 def _ddl(data_type: DataType) -> str:
     """The type as SQL text. Unlike ``simpleString`` this quotes the field names."""
     if isinstance(data_type, StructType):

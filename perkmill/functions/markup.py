@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from perkmill.functions.columns import ColumnOrName, constant
+from perkmill.functions.columns import ColumnOrName, bind, constant
 from perkmill.functions.text import WHITE_SPACE, or_empty, trim
 
 NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\xa0"}
@@ -55,7 +55,7 @@ def decode_entities(text: Column) -> Column:
 
 def extract_title(html: ColumnOrName) -> Column:
     """The first title outside comments, scripts and styles; '' if there is none."""
-    return trim(decode_entities(F.regexp_extract(html, _FIRST_TITLE, 1)))
+    return trim(bind(F.regexp_extract(html, _FIRST_TITLE, 1), decode_entities))
 
 
 def extract_text(html: ColumnOrName, separator: str = " ") -> Column:

@@ -45,15 +45,15 @@ def seo_score(
 
 
 def main_keyword_points(url: ColumnOrName, title: ColumnOrName, keyword: ColumnOrName) -> Column:
-    """Points for the keyword in the URL and the title, ignoring case; none if it is empty."""
-    wanted = F.nullif(F.lower(keyword), F.lit(""))
-    in_url = _points(F.lower(url).contains(wanted), KEYWORD_IN_URL_POINTS)
-    return in_url + _points(F.lower(title).contains(wanted), KEYWORD_IN_TITLE_POINTS)
+    """Points for the keyword in the URL and in the title; none if it is null or empty."""
+    wanted = F.nullif(keyword, F.lit(""))
+    in_url = _points(F.contains(url, wanted), KEYWORD_IN_URL_POINTS)
+    return in_url + _points(F.contains(title, wanted), KEYWORD_IN_TITLE_POINTS)
 
 
 def sub_keyword_hits(title: ColumnOrName, keywords: ColumnOrName) -> Column:
-    """How many entries of the list the title contains, ignoring case. Repeats count again."""
-    return length_of(F.filter(keywords, lambda word: F.lower(title).contains(F.lower(word))))
+    """How many entries of the list the title contains. A repeated entry counts again."""
+    return length_of(F.filter(keywords, lambda word: F.contains(title, word)))
 
 
 def seo_keyword_score(

@@ -53,10 +53,11 @@ def iso_timestamp(instant: Column) -> Column:
 
 
 def _iso_clock(clock: Column) -> Column:
-    # A cast writes no more digits than needed, and date_format would apply the session's zone.
+    # date_format would apply the session's zone. A cast does not, but drops trailing zeros.
     text = F.replace(clock.cast("string"), F.lit(" "), F.lit("T"))
-    full_length = len("2025-03-09T04:05:06.007000")
-    return F.when(text.contains("."), F.rpad(text, full_length, "0")).otherwise(text)
+    is_whole_second = F.date_part(F.lit("second"), clock) == F.second(clock)
+    width = F.when(is_whole_second, len("2025-03-09T04:05:06"))
+    return F.rpad(text, width.otherwise(len("2025-03-09T04:05:06.007000")), "0")
 
 
 def iso_temporals(value: Column, data_type: DataType) -> Column:

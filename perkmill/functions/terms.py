@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from perkmill.functions.columns import ColumnOrName, as_column, bind, constant
+from perkmill.functions.text import or_empty
 
 
 def term_matches(texts: Sequence[ColumnOrName], terms: Mapping[str, Iterable[str]]) -> Column:
@@ -15,25 +18,47 @@ def term_matches(texts: Sequence[ColumnOrName], terms: Mapping[str, Iterable[str
 
     Each element is ``(label, score)``, where the score counts the distinct terms found.
     """
-    lexicon = constant(
-        [
-            {"label": label, "terms": sorted({word.lower() for word in words})}
-            for label, words in terms.items()
-        ],
-        "array<struct<label:string,terms:array<string>>>",
+    labels = list(terms)
+    entries = sorted({(no, word.lower()) for no, name in enumerate(labels) for word in terms[name]})
+    words = {word for _, word in entries if word}
+    # The scan reports the longest term at each position, which implies the terms that it starts with.
+    implied = constant(
+        {
+            found: [{"no": no, "term": word} for no, word in entries if word and found.startswith(word)]
+            for found in sorted(words)
+        },
+        "map<string,array<struct<no:int,term:string>>>",
     )
+    pattern = F.lit(_longest_term_pattern(words))
+    found = F.concat(*(F.regexp_extract_all(F.lower(or_empty(text)), pattern, 1) for text in texts))
+    hits = F.flatten(F.transform(F.array_distinct(found), lambda word: implied[word]))
 
-    def score(entry: Column, lowered: Column) -> Column:
-        found = F.filter(
-            entry["terms"], lambda term: F.exists(lowered, lambda text: text.contains(term))
+    def tally(numbers: Column) -> Column:
+        return F.transform(
+            F.sort_array(F.array_distinct(numbers)),
+            lambda no: F.struct(
+                F.get(constant(labels, "array<string>"), no).alias("label"),
+                (F.size(numbers) - F.size(F.array_remove(numbers, no))).alias("score"),
+            ),
         )
-        return F.struct(entry["label"].alias("label"), F.size(found).alias("score"))
 
-    scored = bind(
-        F.array(*map(F.lower, texts)),
-        lambda lowered: F.transform(lexicon, lambda entry: score(entry, lowered)),
-    )
-    return F.filter(scored, lambda match: match["score"] > 0)
+    return bind(F.array_distinct(hits)["no"], tally)
+
+
+def _longest_term_pattern(words: set[str]) -> str:
+    """A pattern that captures the longest word starting at each position, in one pass over a text.
+
+    The words are grouped by ranges of their first character, so that most are never tried.
+    """
+    longest_first = sorted(words, reverse=True)
+    size = math.isqrt(len(words)) + 1
+    groups = [longest_first[i : i + size] for i in range(0, len(words), size)]
+    branches = [
+        rf"(?=[\x{{{ord(group[-1][0]):x}}}-\x{{{ord(group[0][0]):x}}}])"
+        f"(?:{'|'.join(map(re.escape, group))})"
+        for group in groups
+    ]
+    return f"(?=({'|'.join(branches) or '(?!)'}))(?s:.)"
 
 
 def best_label(matches: ColumnOrName) -> Column:

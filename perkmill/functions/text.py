@@ -44,8 +44,8 @@ def is_missing_brand(brand: ColumnOrName) -> Column:
 
 def brand_key(brand: ColumnOrName) -> Column:
     """The spelling under which brands are compared; null if there is no brand."""
-    key = F.lower(normalize_text(brand))
-    return F.when(~key.isin("", "null"), key)
+    key = F.lower(unify_tai(trim(brand)))
+    return F.nullif(F.nullif(key, F.lit("")), F.lit("null"))
 
 
 def place_query(brand: ColumnOrName, title: ColumnOrName, city: ColumnOrName) -> Column:

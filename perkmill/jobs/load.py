@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from perkmill.plans.articles import (
-    article_versions,
-    conformed_articles,
-    latest_versions,
-    rejected_lines,
-)
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from perkmill.plans.articles import article_versions, latest_versions, parse_lines, rejected_lines
 from perkmill.sources.ndjson import list_files, read_ndjson
 from perkmill.sources.scratch import materialize
 from perkmill.sources.warehouse import Warehouse
@@ -24,8 +20,16 @@ def quarantine_lines(lines: DataFrame, warehouse: Warehouse, tag: str = "") -> N
 
 def load_lines(lines: DataFrame, warehouse: Warehouse, tag: str = "") -> None:
     """Append every line to the articles or the quarantine. With a tag this can be repeated."""
-    warehouse.articles.append(conformed_articles(lines), tag)
-    quarantine_lines(lines, warehouse, tag)
+    if warehouse.articles.find(tag):
+        may_have_bad_lines = True
+    else:
+        counts = Observation()
+        parsed = parse_lines(lines).observe(counts, F.count_if(F.isnull("article")).alias("bad"))
+        good = parsed.where("article is not null").select("file_name", "article.*")
+        warehouse.articles.append(good, tag)
+        may_have_bad_lines = counts.get["bad"] > 0
+    # A clean delivery is not read a second time; its empty commit still marks the load as done.
+    quarantine_lines(lines if may_have_bad_lines else lines.limit(0), warehouse, tag)
 
 
 def load_folder(folder: str, warehouse: Warehouse) -> None:

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.functions.terms import in_declared_order
+from perkmill.functions.text import or_empty
 from perkmill.learning.decision_list import DecisionList
+from perkmill.operators.joins import lookup_join
 from perkmill.operators.rows import distinct_entries
 from perkmill.plans.term_labels import TEXT_FIELDS, valid_promo_hint
 from perkmill.settings import CUISINE, FORMAT, PROMO, Vocabulary
@@ -55,7 +57,12 @@ def learn_promo_type(deals: DataFrame, vocabulary: Vocabulary, model: Table) ->
     )
     rows = _split(texts, "id", "known_label")
     trained = _train(rows, F.array("known_label"), vocabulary.names(PROMO), model)
-    return trained.predict_one(rows, "predicted_label")
+    # Every crawl repeats a post's offers, so each distinct text is classified only once.
+    digest = F.unhex(F.sha2(or_empty("text"), 256)).alias("digest")
+    offers = deals.selectExpr("coalesce(rule_text, '') as text").distinct().select(digest, "text")
+    predicted = trained.predict_one(offers, "predicted_label")
+    keyed = rows.select("id", "subset", "known_label", digest)
+    return lookup_join(keyed, predicted, ["digest"]).drop("digest")
 
 
 def _restaurant_texts(restaurants: DataFrame, known: DataFrame) -> DataFrame:

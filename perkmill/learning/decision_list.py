@@ -74,9 +74,12 @@ class DecisionList:
 
     def predict_one(self, rows: DataFrame, output: str) -> DataFrame:
         """Replace ``text`` by its most likely label. Rows equal in all other columns become one."""
-        return self._fired(rows, self.rules).agg(
-            F.max(F.struct("confidence", "label"))["label"].alias(output)
-        )
+        # The rules are few enough to be numbered in one task.
+        position = F.row_number().over(Window.orderBy(F.desc("confidence"), "label", "cue"))
+        rules = self.rules.withColumn("position", position)
+        first = self._fired(rows, rules).agg(F.min("position").alias("position"))
+        labels = rules.select("position", F.col("label").alias(output))
+        return first.join(F.broadcast(labels), "position").drop("position")
 
     def predict_many(self, rows: DataFrame, output: str, min_confidence: float = 0.5) -> DataFrame:
         """Like ``predict_one``, with the unordered array of all labels that are likely enough."""

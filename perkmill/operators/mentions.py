@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from perkmill.operators.joins import lookup_join
 from perkmill.sources.scratch import materialize
 
-# An automaton takes up to about 50 bytes per character, so this keeps it near 100 MB per worker.
-MAX_BROADCAST_CHARACTERS = 2_000_000
+# An automaton takes up to about 50 times the size of its phrases: here 100 MB per worker.
+MAX_BROADCAST_BYTES = 2 << 20
 
 _ANCHOR_LENGTH = 4
 
 
 def find_mentions(
-    texts: DataFrame, phrases: DataFrame, max_broadcast_characters: int = MAX_BROADCAST_CHARACTERS
+    texts: DataFrame, phrases: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """``doc, phrase, n_mentions, first_at`` for each ``phrase`` that occurs in a doc's ``text``.
 
@@ -27,39 +27,36 @@ def find_mentions(
     positions count code points from 1. A dictionary that measures small is broadcast and the texts
     are not shuffled at all; a larger one is joined.
     """
-    size = phrases.agg(F.sum(F.length("phrase"))).first()[0]
-    if size and size <= max_broadcast_characters:
+    size = phrases.agg(F.sum(F.octet_length("phrase"))).first()[0]
+    if size and size <= max_broadcast_bytes:
         return _with_automaton(texts.select("doc", "text"), phrases)
     return _with_joins(texts.select("doc", "text"), phrases.select("phrase"))
 
 
 def _with_automaton(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    def spell(text: str) -> str:
+        # One character per UTF-8 byte. The automaton tries a state's branches one by one, and with
+        # Chinese characters as its alphabet the first state would have thousands.
+        return text.encode("utf-8").decode("latin-1")
+
+    automaton = ahocorasick.Automaton()
     for phrase in phrases.select("phrase").toArrow()["phrase"].to_pylist():
-        automaton.add_word(phrase)
+        automaton.add_word(spell(phrase), phrase)
     automaton.make_automaton()
     shared = texts.sparkSession.sparkContext.broadcast(automaton)
 
-    def scan(text: str) -> Iterator[tuple[str, int, int]]:
-        seen: dict[str, tuple[int, int, int]] = {}
-        for end, length in shared.value.iter(text):
-            start = end - length + 1
-            phrase = text[start : end + 1]
-            count, first, last_end = seen.get(phrase, (0, start, -1))
-            if start > last_end:
-                seen[phrase] = count + 1, first, end
-        return ((phrase, count, first + 1) for phrase, (count, first, _) in seen.items())
-
-    def scan_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(doc, *hit) for doc, text in zip(batch.doc, batch.text) for hit in scan(text)]
+            rows = [
+                (doc, phrase, text.count(phrase), text.index(phrase) + 1)
+                for doc, text in zip(batch.doc, batch.text.fillna(""))
+                for phrase in {found for _, found in shared.value.iter(spell(text))}
+            ]
             if rows:
                 yield pd.DataFrame(rows, columns=["doc", "phrase", "n_mentions", "first_at"])
 
     doc_type = texts.schema["doc"].dataType.simpleString()
-    return texts.where("text is not null").mapInPandas(
-        scan_batches, f"doc {doc_type}, phrase string, n_mentions int, first_at int"
-    )
+    return texts.mapInPandas(scan, f"doc {doc_type}, phrase string, n_mentions int, first_at int")
 
 
 def _with_joins(texts: DataFrame, phrases: DataFrame) -> DataFrame:

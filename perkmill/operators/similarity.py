@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.operators.joins import lookup_join
+from perkmill.operators.rows import with_computed
 from perkmill.sources.scratch import materialize
 
 # Pairs of tokens are far more selective than single ones, but large sets have too many of them.
@@ -40,10 +41,15 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
         )
 
     left, right = side("left", as_smaller, as_larger), side("right", as_larger, as_smaller)
+    n_left, n_right = F.size("left_tokens"), F.size("right_tokens")
+    sizes_fit = F.least(n_left, n_right) >= F.greatest(n_left, n_right) * threshold - _EPSILON
+    candidates = left.join(right, ["case", "signature"]).where(
+        (F.col("case") == (n_left > n_right).cast("int")) & sizes_fit
+    )
     shared = F.size(F.array_intersect("left_tokens", "right_tokens"))
-    similarity = shared / (F.size("left_tokens") + F.size("right_tokens") - shared)
+    similarity = F.col("shared") / (n_left + n_right - F.col("shared"))
     return (
-        left.join(right, ["case", "signature"])
+        with_computed(candidates, "shared", shared)
         .select("left_key", "right_key", similarity.alias("similarity"))
         .where(F.col("similarity") >= threshold)
         .distinct()

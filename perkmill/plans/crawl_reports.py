@@ -30,22 +30,26 @@ def rank_funnel(
     rules: RankingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """How many hits survive each ranking step, for every run and city."""
-    searches = search.city_searches(answers, cities, rules)
-    on_domain = F.filter("links", lambda url: url.contains(rules.domain))
-    found = searches.groupBy(RUN_CITY).agg(
-        F.sum(F.size("links")).alias("n_hits"), F.sum(F.size(on_domain)).alias("n_on_domain")
+    served = search.city_searches(answers, cities, rules)
+    found = (
+        served.withColumn("links", F.flatten("searches.links"))
+        .withColumn("on_domain", search.filter_domain("links", rules.domain))
+        .selectExpr(
+            *RUN_CITY,
+            "size(links) as n_hits",
+            "size(on_domain) as n_on_domain",
+            "size(array_distinct(on_domain)) as n_distinct",
+        )
     )
-    first_seen = search.dedup_first_seen(searches, rules)
-    distinct = first_seen.groupBy(RUN_CITY).agg(F.count("*").alias("n_distinct"))
     fetched = (
-        attach_pages(search.top_up_candidates(first_seen, cities, rules), pages)
+        attach_pages(search.top_up_candidates(served, rules), pages)
         .groupBy(RUN_CITY)
         .agg(
             F.count("*").alias("n_fetched"),
             F.count_if(F.col("title").contains(rules.title_token)).alias("n_title_ok"),
         )
     )
-    counts = add_up(for_each_city(runs, cities).select(RUN_CITY), found, distinct, fetched)
+    counts = add_up(for_each_city(runs, cities).select(RUN_CITY), found, fetched)
     return counts.withColumn("quota", city_by_key(cities)["quota"]).selectExpr(
         *RUN_CITY,
         "n_hits",
@@ -71,12 +75,12 @@ def template_yield(
     keys = ["city_key", "query_ord"]
     ordinals = constant([template.query_ord for template in templates], "array<bigint>")
     listed = runs.sparkSession.range(1, numPartitions=1).select(F.explode(ordinals).alias(keys[1]))
-    searches = search.city_searches(answers, cities, rules).join(runs, "run_id", "left_semi")
-    candidates = search.top_up_candidates(search.dedup_first_seen(searches, rules), cities, rules)
+    served = search.city_searches(answers, cities, rules).join(runs.select("run_id"), "run_id")
+    candidates = search.top_up_candidates(served, rules)
     articles = select_articles(attach_pages(candidates, pages), cities, rules)
     return add_up(
         for_each_city(listed, cities).select(keys),
-        searches.select(*keys, "n_pages"),
+        served.select("city_key", F.inline("searches")).select(*keys, "n_pages"),
         candidates.selectExpr(*keys, "1 as n_candidates"),
         articles.selectExpr(*keys, "1 as n_ranked"),
     ).withColumn("ranked_per_page", F.try_divide("n_ranked", "n_pages"))

@@ -10,13 +10,12 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
-from perkmill.functions.columns import constant, contains_any
-from perkmill.functions.json_values import as_string, parse_object
+from perkmill.functions.columns import ColumnOrName, as_column, constant, contains_any
+from perkmill.functions.json_values import as_string, parse_object, untyped
 from perkmill.operators.joins import lookup_join
 from perkmill.operators.rows import distinct_entries, keep_first, newest_version, with_computed
-from perkmill.schemas import ANSWER_FIELDS, PASS_LABELS, record
+from perkmill.schemas import ANSWER_FIELDS, PASS_LABELS
 from perkmill.settings import CUISINE, DEFAULT_RETRIES, FORMAT, PROMO, RetryPolicy, Vocabulary
 
 CALL = ["brand_id", "pass_no"]
@@ -26,7 +25,6 @@ ACCEPTED, CALL_FAILED = "accepted", "call_failed"
 DESCRIPTION_LENGTHS = (50, 100)
 
 _REPLY_ORDER = ["attempt", "reply_id"]
-_UNTYPED_ANSWER = record(**dict.fromkeys(ANSWER_FIELDS, VariantType()))
 
 
 def is_passing_error(retries: RetryPolicy = DEFAULT_RETRIES) -> Column:
@@ -47,9 +45,9 @@ def validate_labels(replies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     formats = raw["restaurant_category"].try_cast("array<variant>")
     typed["restaurant_category"] = F.transform(formats, as_string)
 
-    def has_unknown(labels: Column | str, dimension: str) -> Column:
+    def is_unknown(label: ColumnOrName, dimension: str) -> Column:
         known = constant(vocabulary.names(dimension), "array<string>")
-        return F.size(F.array_except(labels, known)) > 0
+        return F.isnull(label) | ~F.array_contains(known, as_column(label))
 
     is_absent = [value.isNull() | F.is_variant_null(value) for value in raw.values()]
     verdict = (
@@ -57,12 +55,12 @@ def validate_labels(replies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .when(F.isnull("_raw"), "not_object")
         .when(F.greatest(*is_absent), "missing_field")
         .when(F.greatest(*map(F.isnull, ANSWER_FIELDS)), "wrong_type")
-        .when(has_unknown(F.array("cuisine_category"), CUISINE), "bad_cuisine")
-        .when(has_unknown("restaurant_category", FORMAT), "bad_format")
-        .when(has_unknown(F.array("promo_type"), PROMO), "bad_promo")
+        .when(is_unknown("cuisine_category", CUISINE), "bad_cuisine")
+        .when(F.exists("restaurant_category", lambda name: is_unknown(name, FORMAT)), "bad_format")
+        .when(is_unknown("promo_type", PROMO), "bad_promo")
         .otherwise(ACCEPTED)
     )
-    parsed = with_computed(replies, "_raw", parse_object("body", _UNTYPED_ANSWER))
+    parsed = with_computed(replies, "_raw", parse_object("body", untyped(ANSWER_FIELDS)))
     return with_computed(parsed.withColumns(typed), "verdict", verdict).drop("_raw")
 
 

@@ -46,13 +46,23 @@ def page_seo_scores(pages: DataFrame, rules: RankingRules = DEFAULT_RULES) -> Da
 def keyword_seo_scores(
     runs: DataFrame, hits: DataFrame, pages: DataFrame, rules: RankingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Score every page that a run found with that run's own keywords."""
-    base_score = scoring.seo_score("url", "text_length", rules).alias("base_score")
-    found = hits.select("run_id", "url").distinct()
+    """Score every page that a run found with that run's own keywords, ignoring case."""
+    # Case is folded once per page and once per run, rather than for each of their pairs.
+    lowered_pages = pages.select(
+        "url",
+        F.lower("url").alias("address"),
+        F.lower("title").alias("title"),
+        scoring.seo_score("url", "text_length", rules).alias("base_score"),
+    )
+    keywords = runs.selectExpr(
+        "run_id",
+        "lower(main_keyword) as main_keyword",
+        "transform(sub_keywords, word -> lower(word)) as sub_keywords",
+    )
     return (
-        lookup_join(found, pages.select("url", "title", base_score), ["url"], "inner")
-        .join(runs, "run_id")
-        .withColumn("main_points", scoring.main_keyword_points("url", "title", "main_keyword"))
+        lookup_join(hits.select("run_id", "url").distinct(), lowered_pages, ["url"], "inner")
+        .join(keywords, "run_id")
+        .withColumn("main_points", scoring.main_keyword_points("address", "title", "main_keyword"))
         .withColumn("sub_hits", scoring.sub_keyword_hits("title", "sub_keywords"))
         .withColumn("seo_score", scoring.seo_keyword_score("base_score", "main_points", "sub_hits"))
         .select("run_id", "url", "main_points", "sub_hits", "seo_score")

@@ -28,30 +28,38 @@ def attach_pages(candidates: DataFrame, pages: DataFrame) -> DataFrame:
     return lookup_join(candidates, pages, ["url"], "inner")
 
 
-def select_articles(
-    candidates: DataFrame, cities: Sequence[City], rules: RankingRules = DEFAULT_RULES
-) -> DataFrame:
-    """Rank and score the candidates, which come with their page's ``title`` and ``text_length``.
-
-    Rank follows search order, not score. Candidates were capped before their titles were known,
-    so a city can end below its quota although later hits would have passed.
-    """
-    current = filter_title(candidates, rules.title_token)
+def rank_in_group(candidates: DataFrame, cities: Sequence[City]) -> DataFrame:
+    """Number each run and city's candidates as ``hot_rank`` in search order, up to its quota."""
     kept = take_quota(
-        current, RUN_CITY, ["candidate_no"], "quota", largest_quota(cities), rank="hot_rank"
+        candidates, RUN_CITY, ["candidate_no"], "quota", largest_quota(cities), rank="hot_rank"
     )
+    return kept.withColumn("hot_rank", F.expr("bigint(hot_rank)"))
+
+
+def score_articles(ranked: DataFrame, rules: RankingRules = DEFAULT_RULES) -> DataFrame:
+    """Add the three scores to ranked pages, whose ``url`` becomes the ``source_url``."""
     scores = {
-        "hot_rank": F.col("hot_rank").cast("bigint"),
         "hot_score": scoring.hot_score("hot_rank", rules),
         "seo_score": scoring.seo_score("url", "text_length", rules),
     }
     return (
-        kept.withColumns(scores)
+        ranked.withColumns(scores)
         .withColumn("final_score", scoring.final_score("hot_score", "seo_score", rules))
         .withColumnRenamed("url", "source_url")
     )
 
 
+def select_articles(
+    candidates: DataFrame, cities: Sequence[City], rules: RankingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Rank and score the candidates, which come with their page's ``title`` and ``text_length``.
+
+    Rank follows search order, not score. Candidates were capped before their titles were known,
+    so a city can end below its quota although later hits would have passed.
+    """
+    return score_articles(rank_in_group(filter_title(candidates, rules.title_token), cities), rules)
+
+
 def build_article_record(
     articles: DataFrame, cities: Sequence[City], rules: RankingRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -76,8 +84,10 @@ def rank_articles(
 ) -> DataFrame:
     """The article records of every run and city, from the newest download of each page."""
     candidates = city_candidates(runs, search_answers(responses, rules), cities, rules)
-    articles = select_articles(attach_pages(candidates, page_texts(fetches)), cities, rules)
-    return build_article_record(articles, cities, rules)
+    current = filter_title(page_texts(fetches), rules.title_token)
+    # Ranking needs only to know which pages pass, so their text is attached to the winners alone.
+    ranked = rank_in_group(attach_pages(candidates, current.select("url")), cities)
+    return build_article_record(score_articles(attach_pages(ranked, current), rules), cities, rules)
 
 
 def attach_pages_as_of(candidates: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perkmill.functions.columns import constant
+from perkmill.functions.columns import ColumnOrName, constant
 from perkmill.functions.json_values import parse_object
 from perkmill.functions.text import or_empty
-from perkmill.operators.rows import keep_first, take_quota, with_computed
-from perkmill.plans.cities import all_cities, city_by_key, largest_quota
+from perkmill.operators.rows import with_computed
+from perkmill.plans.cities import all_cities, city_by_key
 from perkmill.schemas import SEARCH_BODY
 from perkmill.settings import DEFAULT_RULES, City, RankingRules, SearchTemplate
 
@@ -87,48 +87,53 @@ def search_hits(answers: DataFrame, rules: RankingRules = DEFAULT_RULES) -> Data
 def city_searches(
     answers: DataFrame, cities: Sequence[City], rules: RankingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The searches that serve each city: its own, and the city-less ones as ``is_fallback``.
+    """One row per run and city with its ``quota`` and the ``searches`` that serve it.
 
-    The result is partitioned by run and city, which the selection steps that follow all reuse.
+    Its own come first and the run's city-less ones last, each in template order. There is at most
+    one of either kind per template, and each is ``is_fallback, query_ord, n_pages, links``.
     """
-    keys = all_cities(cities)["city_key"]
-    is_fallback = F.col("city_key").isNull()
-    served = F.when(is_fallback, keys).otherwise(F.array_intersect(F.array("city_key"), keys))
-    searches = truncate_result_pages(answers, rules).select(
-        "run_id",
-        F.explode(served).alias("city_key"),
+    is_fallback = F.isnull("city_key")
+    served = F.when(is_fallback, all_cities(cities)["city_key"]).otherwise(F.array("city_key"))
+    one_search = F.struct(
         is_fallback.alias("is_fallback"),
         "query_ord",
         F.size("pages").alias("n_pages"),
         F.flatten("pages.links").alias("links"),
     )
-    return searches.repartition(*RUN_CITY)
+    return (
+        truncate_result_pages(answers, rules)
+        .select("run_id", F.explode(served).alias("city_key"), one_search.alias("search"))
+        .withColumn("quota", city_by_key(cities)["quota"])
+        .where("quota is not null")
+        .groupBy(RUN_CITY)
+        .agg(F.max("quota").alias("quota"), F.sort_array(F.collect_list("search")).alias("searches"))
+    )
 
 
-def filter_domain(hits: DataFrame, domain: str) -> DataFrame:
-    """The hits whose ``url`` contains the domain anywhere, in exactly this case."""
-    return hits.where(F.col("url").contains(domain))
+def filter_domain(links: ColumnOrName, domain: str) -> Column:
+    """The links that contain the domain anywhere, in exactly this case."""
+    return F.filter(links, lambda url: url.contains(domain))
 
 
-def dedup_first_seen(searches: DataFrame, rules: RankingRules = DEFAULT_RULES) -> DataFrame:
-    """The first occurrence of each on-domain URL among a run's searches for a city."""
-    hits = searches.select(*SEARCH, "is_fallback", F.posexplode("links").alias("position", "url"))
-    order = ["is_fallback", "query_ord", "position"]
-    return keep_first(filter_domain(hits, rules.domain), [*RUN_CITY, "url"], order)
+def dedup_first_seen(searches: Column, domain: str) -> Column:
+    """The first occurrence of each on-domain link, in order, as ``url, query_ord, is_fallback``."""
 
+    def new_hits(search: Column, index: Column) -> Column:
+        seen = F.flatten(F.slice(searches["links"], 1, index))
+        origin = [search[name].alias(name) for name in ("query_ord", "is_fallback")]
+        unseen = filter_domain(F.array_except(search["links"], seen), domain)
+        return F.transform(unseen, lambda url: F.struct(url.alias("url"), *origin))
 
-def top_up_candidates(
-    first_seen: DataFrame, cities: Sequence[City], rules: RankingRules = DEFAULT_RULES
-) -> DataFrame:
-    """Number a city's own URLs, then the city-less ones, until it has enough candidates."""
-    return take_quota(
-        first_seen.withColumn("quota", city_by_key(cities)["quota"]),
-        RUN_CITY,
-        order=["is_fallback", "query_ord", "position"],
-        quota=F.col("quota") * rules.candidates_per_slot,
-        largest_quota=largest_quota(cities) * rules.candidates_per_slot,
-        rank="candidate_no",
-    ).drop("position")
+    return F.flatten(F.transform(searches, new_hits))
+
+
+def top_up_candidates(served: DataFrame, rules: RankingRules = DEFAULT_RULES) -> DataFrame:
+    """From ``city_searches``, number a city's own URLs and then the city-less ones, up to its cap."""
+    first_seen = dedup_first_seen(F.col("searches"), rules.domain)
+    capped = F.slice(first_seen, 1, F.expr(f"greatest(quota, 0) * {rules.candidates_per_slot}"))
+    others = served.drop("searches").columns
+    numbered = served.select(*others, F.posexplode(capped).alias("index", "hit"))
+    return numbered.selectExpr(*others, "index + 1 as candidate_no", "hit.*")
 
 
 def city_candidates(
@@ -138,9 +143,8 @@ def city_candidates(
     rules: RankingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The URLs worth downloading for each listed run and city, with ``candidate_no`` from 1."""
-    first_seen = dedup_first_seen(city_searches(answers, cities, rules), rules)
-    candidates = top_up_candidates(first_seen, cities, rules)
-    return candidates.join(runs.select("run_id", "started_at"), "run_id")
+    served = city_searches(answers, cities, rules)
+    return top_up_candidates(served.join(runs.select("run_id", "started_at"), "run_id"), rules)
 
 
 def page_outcomes(responses: DataFrame, rules: RankingRules = DEFAULT_RULES) -> DataFrame:

@@ -74,7 +74,7 @@ class Table:
 
     def find(self, tag: str) -> Commit | None:
         """The finished write with this tag, if there is one."""
-        return next((commit for commit in self.commits() if commit.tag == tag), None)
+        return next((commit for commit in self.commits() if tag and commit.tag == tag), None)
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not show in the returned DataFrame."""
@@ -146,7 +146,7 @@ class Table:
     ) -> Commit:
         if not re.fullmatch(_TAG, tag):
             raise ValueError(f"A tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
-        if tag and (done := self.find(tag)):
+        if done := self.find(tag):
             return done
         earlier = self.commits()
         if self.schema is not None:

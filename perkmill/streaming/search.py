@@ -56,7 +56,7 @@ def queue_new_urls(
     Spark's state store remembers when each URL was queued. Unlike ``dropDuplicates``, the
     aggregate combines a popular URL's sightings before they are shuffled.
     """
-    links = search.filter_domain(search.flatten_search_responses(responses), rules.domain)
+    links = search.flatten_search_responses(responses).where(F.col("url").contains(rules.domain))
     # In a stream this is the time of the micro-batch, which is saved and so survives a replay.
     batch_time = F.current_timestamp()
     first_sightings = (
