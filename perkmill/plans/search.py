@@ -127,6 +127,12 @@ def dedup_first_seen(searches: Column, domain: str) -> Column:
     return F.flatten(F.transform(searches, new_hits))
 
 
+def first_seen_hits(served: DataFrame, rules: RankingRules = DEFAULT_RULES) -> DataFrame:
+    """From ``city_searches``, one row per distinct on-domain URL, with its ``position`` from 1."""
+    hits = F.posexplode(dedup_first_seen(F.col("searches"), rules.domain)).alias("index", "hit")
+    return served.select(*RUN_CITY, hits).selectExpr(*RUN_CITY, "index + 1 as position", "hit.*")
+
+
 def top_up_candidates(served: DataFrame, rules: RankingRules = DEFAULT_RULES) -> DataFrame:
     """From ``city_searches``, number a city's own URLs and then the city-less ones, up to its cap."""
     first_seen = dedup_first_seen(F.col("searches"), rules.domain)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from perkmill.jobs.catalog import publish_catalog
-from perkmill.plans import catalog, enrichment, labels
+from perkmill.plans import catalog
 from perkmill.plans.places import place_directory
+from perkmill.queries import shared
 from perkmill.sources.dataset import Dataset
 from perkmill.sources.warehouse import Warehouse
 
@@ -36,12 +37,6 @@ def brand_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _catalog(data: Dataset, *columns: str) -> DataFrame:
-    places = enrichment.current_places(data.place_responses)
-    judged = labels.judged_calls(data.restaurants, data.model_replies, data.vocabulary)
-    return catalog.deal_catalog(
-        enrichment.enrich_places(data.deals.where("id > 0"), places),
-        data.restaurants,
-        labels.current_labels(labels.accepted_labels(judged)),
-        data.cities,
-        ["city_key", "place_id", *columns],
-    )
+    deals, labels = shared.enriched_deals(data), shared.current_labels(data)
+    needed = ["city_key", "place_id", *columns]
+    return catalog.deal_catalog(deals, data.restaurants, labels, data.cities, needed)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perkmill.plans import crawl_reports, search, service_health
 from perkmill.plans.pages import page_texts
+from perkmill.queries import shared
 from perkmill.sources.dataset import Dataset
 from perkmill.sources.warehouse import Warehouse
 
@@ -23,7 +24,7 @@ def search_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One numbered row per link on the result pages that were read."""
-    return _hits(Dataset(spark, data_dir)).drop("requested_at")
+    return shared.hits(Dataset(spark, data_dir)).drop("requested_at")
 
 
 def search_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def search_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run and city's distinct blog URLs in search order, up to three times its quota."""
-    return _candidates(Dataset(spark, data_dir)).select(
+    return shared.candidates(Dataset(spark, data_dir)).select(
         "run_id", "city_key", "candidate_no", "url", "query_ord", "is_fallback"
     )
 
@@ -42,14 +43,14 @@ def city_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate URLs without a good download, and how much the ranking wants them."""
     data = Dataset(spark, data_dir)
-    return crawl_reports.fetch_backlog(_candidates(data), data.read("page_fetches"))
+    return crawl_reports.fetch_backlog(shared.candidates(data), data.read("page_fetches"))
 
 
 def rank_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left after each ranking step per run and city, and the shortfall from the quota."""
     data = Dataset(spark, data_dir)
     return crawl_reports.rank_funnel(
-        data.crawl_runs, _answers(data), page_texts(data.page_fetches), data.cities
+        data.crawl_runs, shared.search_answers(data), page_texts(data.page_fetches), data.cities
     )
 
 
@@ -57,19 +58,19 @@ def search_template_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that each search phrase wins per page read, in each city."""
     data = Dataset(spark, data_dir)
     return crawl_reports.template_yield(
-        data.crawl_runs, _answers(data), page_texts(data.page_fetches), data.cities, data.templates
+        data.crawl_runs, shared.search_answers(data), page_texts(data.page_fetches), data.cities, data.templates
     )
 
 
 def link_host_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per host, with those that the domain filter wrongly lets in or drops."""
-    return crawl_reports.link_hosts(_hits(Dataset(spark, data_dir)))
+    return crawl_reports.link_hosts(shared.hits(Dataset(spark, data_dir)))
 
 
 def approx_distinct_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct URLs per city and month, combined from stored sketches."""
     sketches = Warehouse.temporary(spark).url_sketches
-    sketches.append(crawl_reports.url_sketches(_hits(Dataset(spark, data_dir))))
+    sketches.append(crawl_reports.url_sketches(shared.hits(Dataset(spark, data_dir))))
     return crawl_reports.url_reach(sketches.read())
 
 
@@ -77,15 +78,3 @@ def service_call_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily calls, failures, throttling and peak rate of each remote service."""
     logs = ("search_responses", "page_fetches", "place_responses", "model_replies")
     return service_health.service_calls(*map(Dataset(spark, data_dir).read, logs))
-
-
-def _answers(data: Dataset) -> DataFrame:
-    return search.search_answers(data.search_responses)
-
-
-def _hits(data: Dataset) -> DataFrame:
-    return search.search_hits(_answers(data))
-
-
-def _candidates(data: Dataset) -> DataFrame:
-    return search.city_candidates(data.crawl_runs, _answers(data), data.cities)

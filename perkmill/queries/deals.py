@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from perkmill.jobs.catalog import extend_restaurant_list
 from perkmill.operators.ordered import ordered_batches
 from perkmill.plans import brands, deals, enrichment, taxonomy
+from perkmill.queries import shared
 from perkmill.sources.dataset import Dataset, spread
 from perkmill.sources.ndjson import write_ndjson
 from perkmill.sources.scratch import scratch_folder
@@ -68,6 +69,4 @@ def match_unlisted_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand spellings that lead to the same places, directly or through others."""
-    data = Dataset(spark, data_dir)
-    places = enrichment.current_places(data.place_responses)
-    return brands.brand_groups(enrichment.enrich_places(data.deals.where("id > 0"), places))
+    return brands.brand_groups(shared.enriched_deals(Dataset(spark, data_dir)))

@@ -10,6 +10,7 @@ from perkmill.learning import classifiers
 from perkmill.operators.rows import stack
 from perkmill.plans import label_reports, labels, prompts, taxonomy, term_labels
 from perkmill.settings import CUISINE, FORMAT, PROMO
+from perkmill.queries import shared
 from perkmill.sources.dataset import Dataset, spread
 from perkmill.sources.warehouse import Warehouse
 
@@ -52,7 +53,7 @@ def label_restaurants_by_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_current_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's current labels, after merging the passes one by one."""
-    accepted, current = _accepted(Dataset(spark, data_dir)), Warehouse.temporary(spark).current_labels
+    accepted, current = shared.accepted_labels(Dataset(spark, data_dir)), Warehouse.temporary(spark).current_labels
     label.merge_labels(accepted, current)
     return current.read() if current.exists() else labels.current_labels(accepted).limit(0)
 
@@ -80,51 +81,42 @@ def label_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurants whose labels changed when the model was asked again."""
     data = Dataset(spark, data_dir)
-    return label_reports.label_changes(_accepted(data), data.vocabulary)
+    return label_reports.label_changes(shared.accepted_labels(data), data.vocabulary)
 
 
 def format_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dining formats that are given together, which points to labels that overlap."""
-    return label_reports.format_pairs(_current(Dataset(spark, data_dir)))
+    return label_reports.format_pairs(shared.current_labels(Dataset(spark, data_dir)))
 
 
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the term lists reproduce the model's answers, label by label."""
     data = Dataset(spark, data_dir)
     by_terms = term_labels.label_by_terms(spread(data.restaurants), data.vocabulary)
-    return label_reports.label_agreement(_current(data), by_terms, data.vocabulary)
+    return label_reports.label_agreement(shared.current_labels(data), by_terms, data.vocabulary)
 
 
 def suggest_label_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's ten best new terms, mined from the descriptions that the model labelled."""
     data = Dataset(spark, data_dir)
-    return label_reports.suggest_terms(spread(data.restaurants), _current(data), data.vocabulary)
+    return label_reports.suggest_terms(spread(data.restaurants), shared.current_labels(data), data.vocabulary)
 
 
 def learn_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's cuisine from a classifier trained on the model's accepted answers."""
-    data, model = Dataset(spark, data_dir), Warehouse.temporary(spark).model(CUISINE)
+    data, model = Dataset(spark, data_dir), Warehouse.temporary(spark).models[CUISINE]
     restaurants = spread(data.restaurants)
-    return classifiers.learn_cuisine(restaurants, _current(data), data.vocabulary, model)
+    return classifiers.learn_cuisine(restaurants, shared.current_labels(data), data.vocabulary, model)
 
 
 def learn_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's dining formats from a classifier trained on the model's accepted answers."""
-    data, model = Dataset(spark, data_dir), Warehouse.temporary(spark).model(FORMAT)
+    data, model = Dataset(spark, data_dir), Warehouse.temporary(spark).models[FORMAT]
     restaurants = spread(data.restaurants)
-    return classifiers.learn_formats(restaurants, _current(data), data.vocabulary, model)
+    return classifiers.learn_formats(restaurants, shared.current_labels(data), data.vocabulary, model)
 
 
 def learn_promo_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deal's promotion type from a classifier trained on the deals with a valid hint."""
-    data, model = Dataset(spark, data_dir), Warehouse.temporary(spark).model(PROMO)
+    data, model = Dataset(spark, data_dir), Warehouse.temporary(spark).models[PROMO]
     return classifiers.learn_promo_type(data.deals, data.vocabulary, model)
-
-
-def _accepted(data: Dataset) -> DataFrame:
-    judged = labels.judged_calls(data.restaurants, data.model_replies, data.vocabulary)
-    return labels.accepted_labels(judged)
-
-
-def _current(data: Dataset) -> DataFrame:
-    return labels.current_labels(_accepted(data))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkmill.plans import brands, offers, pages, search
+from perkmill.plans import brands, offers, pages
+from perkmill.queries import shared
 from perkmill.sources.dataset import Dataset
 from perkmill.sources.warehouse import Warehouse
 
@@ -22,13 +23,13 @@ def page_seo_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_seo_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each run found, scored with that run's keywords."""
     data = Dataset(spark, data_dir)
-    hits = search.search_hits(search.search_answers(data.search_responses))
+    hits = shared.hits(data)
     return pages.keyword_seo_scores(data.crawl_runs, hits, pages.page_texts(data.page_fetches))
 
 
 def page_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of each page's title, which shows old posts being given a new year."""
-    history = Warehouse.temporary(spark).table("title_history")
+    history = Warehouse.temporary(spark).title_history
     history.replace(pages.title_history(Dataset(spark, data_dir).page_fetches))
     return history.read()
 

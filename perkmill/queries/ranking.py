@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from perkmill.jobs import rank
 from perkmill.plans import ranking, ranking_reports, search
 from perkmill.plans.pages import page_texts
+from perkmill.queries import shared
 from perkmill.sources.dataset import Dataset
 from perkmill.sources.scratch import scratch_folder
 from perkmill.sources.warehouse import Warehouse
@@ -29,7 +30,7 @@ def rank_then_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_articles_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's ranking from only the downloads that existed when it started."""
     data = Dataset(spark, data_dir)
-    candidates = ranking.attach_pages_as_of(_candidates(data), data.page_fetches)
+    candidates = ranking.attach_pages_as_of(shared.candidates(data), data.page_fetches)
     return ranking.select_articles(candidates, data.cities).select(
         *search.RUN_CITY, "hot_rank", "source_url", "fetch_id", "title", "seo_score", "final_score"
     )
@@ -38,37 +39,27 @@ def rank_articles_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that entered, left, rose, fell or stayed in each city from run to run."""
     data = Dataset(spark, data_dir)
-    return ranking_reports.rank_movements(_articles(data), data.crawl_runs)
+    return ranking_reports.rank_movements(shared.ranked_articles(data), data.crawl_runs)
 
 
 def article_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's ten articles with the highest total score over all runs."""
-    return ranking_reports.leaderboard(_articles(Dataset(spark, data_dir)))
+    return ranking_reports.leaderboard(shared.ranked_articles(Dataset(spark, data_dir)))
 
 
 def score_weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each city's order would change under other score weights."""
-    return ranking_reports.weight_sensitivity(_articles(Dataset(spark, data_dir)))
+    return ranking_reports.weight_sensitivity(shared.ranked_articles(Dataset(spark, data_dir)))
 
 
 def fallback_city_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the articles that a city got from city-less searches name that city."""
     data = Dataset(spark, data_dir)
     pages = page_texts(data.page_fetches)
-    return ranking_reports.fallback_city_audit(_candidates(data), pages, data.cities)
+    return ranking_reports.fallback_city_audit(shared.candidates(data), pages, data.cities)
 
 
 def city_result_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of articles that any two cities have in common."""
     data = Dataset(spark, data_dir)
-    return ranking_reports.city_overlap(_articles(data), data.cities)
-
-
-def _candidates(data: Dataset) -> DataFrame:
-    answers = search.search_answers(data.search_responses)
-    return search.city_candidates(data.crawl_runs, answers, data.cities)
-
-
-def _articles(data: Dataset) -> DataFrame:
-    candidates = ranking.attach_pages(_candidates(data), page_texts(data.page_fetches))
-    return ranking.select_articles(candidates, data.cities)
+    return ranking_reports.city_overlap(shared.ranked_articles(data), data.cities)

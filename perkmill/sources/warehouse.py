@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from perkmill.schemas import ARTICLE, INPUTS, INT, LABELS, LONG, PASS_LABELS, STRING, record
+from perkmill.settings import CUISINE, FORMAT, PROMO
 from perkmill.sources.scratch import scratch_folder
 from perkmill.sources.table import Table
 
@@ -25,7 +26,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        table = self.table
+        self._tables: dict[str, Table] = {}
+        table = self._declare
 
         self.articles = table("articles", StructType([*ARTICLE, *_FILE]))
         self.rejected_lines = table("rejected_lines", _REJECTED_LINE)
@@ -46,8 +48,11 @@ class Warehouse:
         self.rejected_answers = table("rejected_answers", _REJECTED_CALL)
         self.labelling_calls = table("labelling_calls", _MODEL_CALL)
         self.rewriting_calls = table("rewriting_calls", _MODEL_CALL)
+        self.descriptions = table("descriptions")
+        self.models = {name: table(f"{name}_model") for name in (CUISINE, FORMAT, PROMO)}
 
         self.catalog = table("catalog")
+        self.title_history = table("title_history")
         self.url_sketches = table("url_sketches")
 
         self.url_queue = table("url_queue")
@@ -62,11 +67,11 @@ class Warehouse:
         """An empty warehouse in the shared scratch space."""
         return cls(spark, scratch_folder(spark))
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+    def named(self, name: str) -> Table:
+        if name not in self._tables:
+            raise ValueError(f"Unknown table {name!r}; choose from {', '.join(self._tables)}")
+        return self._tables[name]
 
-    def table(self, name: str, schema: StructType | None = None, *key: str) -> Table:
-        return Table(self.spark, self.path(name), schema, key)
-
-    def model(self, name: str) -> Table:
-        return self.table(f"models/{name}")
+    def _declare(self, name: str, schema: StructType | None = None, *key: str) -> Table:
+        self._tables[name] = Table(self.spark, f"{self.folder}/{name}", schema, key)
+        return self._tables[name]
