@@ -20,7 +20,7 @@ from perkmill.session import build_session
 from perkmill.settings import DEFAULT_RULES, RankingRules, RetryPolicy
 from perkmill.sources.dataset import Dataset
 from perkmill.sources.ndjson import read_numbered_lines, write_ndjson
-from perkmill.sources.scratch import materialize
+from perkmill.sources.scratch import materialize, scratch_scope
 from perkmill.sources.warehouse import Warehouse
 from perkmill.streaming import articles, deals, labels, search
 from perkmill.streaming.runtime import stream_log
@@ -207,7 +207,7 @@ def _stream_articles(run: Run) -> StreamingQuery:
 def _stream_enrich(run: Run) -> StreamingQuery:
     """Enrich arriving deals from the stored place answers."""
     inputs = run.arriving("deals"), materialize(run.places)
-    return deals.enrich_deals(*inputs, run.warehouse.enriched_deals, run.options.interval)
+    return deals.enrich_deals(*inputs, run.warehouse.live_deals, run.options.interval)
 
 
 @command("stream-fresh-places", STREAM_OPTIONS)
@@ -297,6 +297,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             print(f"{name}: {inspect.getdoc(query)}")
         return
     action, _ = COMMANDS[options.command]
-    stream = action(Run(spark or build_session(), options))
-    if stream is not None:
-        stream.awaitTermination()
+    spark = spark or build_session()
+    with scratch_scope(spark):
+        stream = action(Run(spark, options))
+        if stream is not None:
+            stream.awaitTermination()

@@ -45,7 +45,7 @@ def parse_object(text: ColumnOrName, schema: StructType) -> Column:
     ``from_json`` is the faster parser, but gives up on an object over one ill-typed value. Such
     texts are read again as a variant, which loses only that value.
     """
-    element = _ddl(StructType([*schema, *record(_seal=LONG)]))
+    element = _ddl(record(schema, _seal=STRING))
     parsed = F.from_json(
         _sealed('{"pair":[', text, ',{"_seal":', "}]}"),
         f"pair array<{element}>, broken string",
@@ -54,7 +54,7 @@ def parse_object(text: ColumnOrName, schema: StructType) -> Column:
 
     def unseal(result: Column) -> Column:
         pair = result["pair"]
-        is_whole = F.isnull(result["broken"]) & (F.get(pair, 1)["_seal"] == F.xxhash64(text))
+        is_whole = F.isnull(result["broken"]) & (F.get(pair, 1)["_seal"] == _seal(text))
         return F.when(is_whole, F.get(pair, 0).dropFields("_seal"))
 
     if all(field.dataType == VariantType() for field in schema):
@@ -67,9 +67,12 @@ def untyped(names: Iterable[str]) -> StructType:
     return record(**dict.fromkeys(names, VariantType()))
 
 
+def _seal(text: ColumnOrName) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def _sealed(before: str, text: ColumnOrName, between: str, after: str) -> Column:
-    seal = F.xxhash64(text).cast("string")
-    return F.concat(F.lit(before), text, F.lit(between), seal, F.lit(after))
+    return F.concat(F.lit(before), text, F.lit(between), _seal(text), F.lit(after))
 
 
 def json_type(value: Column) -> Column:

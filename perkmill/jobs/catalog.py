@@ -20,9 +20,9 @@ def publish_catalog(data: Dataset, warehouse: Warehouse) -> None:
     deals, places = data.scan_table("deals"), current_places(data.place_responses)
     enriched = warehouse.enriched_deals
     is_first_run = not enriched.exists()
-    commits = enrich_new_deals(deals, places, enriched)
+    enrich_new_deals(deals, places, enriched)
     # A first run leaves no deal behind; a later one may find late deals below the id mark.
-    if not (is_first_run and commits):
+    if not is_first_run:
         backfill_deals(deals, places, enriched)
 
     label_from_replies(data.restaurants, data.model_replies, data.vocabulary, warehouse)

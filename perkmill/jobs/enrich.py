@@ -5,15 +5,14 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.operators.joins import lookup_join
+from perkmill.operators.rows import stack
 from perkmill.plans import enrichment
 from perkmill.plans.places import newest_sightings, sightings
-from perkmill.sources.scratch import materialize, materialize_with_total
+from perkmill.sources.scratch import materialize, materialize_and_measure
 from perkmill.sources.table import Commit, Table
 
 
@@ -44,40 +43,45 @@ def enrich_new_deals(
     run loses only its last range and simply needs to be started again. Copies of a deal always
     share a commit. ``run_no``, if given, is stored with each row.
     """
-    mark = stored_mark(target)
-    pending = enrichment.incremental_scan(deals, mark)
-    ends = _range_ends(pending, commits)
-    if len(ends) > 1:
-        places = materialize(places)
+    pending = enrichment.incremental_scan(deals, stored_mark(target))
+    if pending.isEmpty():
+        return []
     if run_no is not None:
         pending = pending.withColumn("run_no", F.lit(run_no))
-    rows = enriched_rows(pending, places)
-    return [
-        target.append(rows.where(f"id > {start} and id <= {end}"))
-        for start, end in pairwise([mark, *ends])
-    ]
+    parts = _id_ranges(pending, commits)
+    if len(parts) > 1:
+        places = materialize(places)
+    return [target.append(enriched_rows(part, places)) for part in parts]
 
 
-def _range_ends(pending: DataFrame, commits: int) -> list[int]:
-    shares = [part / commits for part in range(1, commits)]
-    cuts = F.percentile_approx("id", shares) if shares else F.array()
-    first, last, inner = pending.agg(F.min("id"), F.max("id"), cuts).first()
-    return [] if last is None else sorted({cut for cut in inner if first <= cut < last} | {last})
+def _id_ranges(deals: DataFrame, count: int) -> list[DataFrame]:
+    if count == 1:
+        return [deals]
+    shares = [part / count for part in range(1, count)]
+    cuts, last = deals.agg(F.percentile_approx("id", shares), F.max("id")).first()
+    parts = []
+    for cut in sorted(set(cuts) - {last}):
+        parts.append(deals.where(F.col("id") <= cut))
+        deals = deals.where(F.col("id") > cut)
+    return [*parts, deals]
 
 
 def backfill_deals(deals: DataFrame, places: DataFrame, target: Table) -> DataFrame:
     """Insert one row for each deal that the id mark skipped, and return them with a ``reason``."""
-    if target.exists():
-        deals = lookup_join(deals, target.read().select("id").distinct(), ["id"], "left_anti")
-    commit = target.append(enriched_rows(deals.dropDuplicates(["id"]), places))
-    reason = F.when(F.col("id") <= 0, "id_not_positive").otherwise("late")
-    return target.read_commit(commit).withColumn("reason", reason)
+    # Only ids are compared, so that the wide rows of deals that are in place are never shuffled.
+    ids = stack(deals.select("id"), target.read().selectExpr("id", "true as is_stored"))
+    absent = ids.groupBy("id").agg(F.count("is_stored").alias("n")).where("n = 0").select("id")
+    absent, n_absent = materialize_and_measure(absent, F.count("*"))
+    missing = lookup_join(deals, absent, ["id"], "left_semi").dropDuplicates(["id"])
+    rows = enriched_rows(missing, places)
+    inserted = target.read_commit(target.append(rows)) if n_absent else rows.limit(0)
+    return inserted.withColumn("reason", F.expr("if(id <= 0, 'id_not_positive', 'late')"))
 
 
 def refresh_places(places: DataFrame, target: Table) -> DataFrame:
     """Rewrite only the stored deals whose place has changed, and return what changed."""
-    changed, n_changed = materialize_with_total(
-        enrichment.changed_places(target.read(), places), F.lit(1)
+    changed, n_changed = materialize_and_measure(
+        enrichment.changed_places(target.read(), places), F.count("*")
     )
     if n_changed:
         target.update(stamp(changed.drop("old")))
@@ -86,4 +90,4 @@ def refresh_places(places: DataFrame, target: Table) -> DataFrame:
 
 def merge_places(responses: DataFrame, directory: Table) -> None:
     """Merge a delivery of responses into the place directory, in any order and any number of times."""
-    directory.merge(sightings(responses), newest_sightings)
+    directory.merge(materialize(newest_sightings(sightings(responses))), newest_sightings)

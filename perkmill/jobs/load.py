@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -41,29 +44,28 @@ def load_new_files(folder: str, warehouse: Warehouse, files_per_load: int = FILE
     """Load each file under the folder exactly once, and return how many this call loaded.
 
     Files are entered in ``loaded_files`` before they are read, and the writes of an entry carry
-    its tag. A restart therefore finishes exactly the loads that were begun, then takes new files
+    its tag. A restart therefore finishes exactly the load that was begun, then takes new files
     until none is left.
     """
     spark, ledger = warehouse.spark, warehouse.loaded_files
-    finished = {commit.tag for commit in warehouse.rejected_lines.commits()}
+
+    def load(names: pa.Table, tag: str) -> int:
+        load_lines(read_ndjson(spark, folder, names["file_name"].to_pylist()), warehouse, tag)
+        return len(names)
+
     n_loaded = 0
-    for entry in ledger.commits():
-        if entry.tag not in finished:
-            names = _names(ledger.read_commit(entry))
-            load_lines(read_ndjson(spark, folder, only=names), warehouse, entry.tag)
-            n_loaded += len(names)
+    entries = [commit for commit in ledger.commits() if commit.tag]
+    if entries and not warehouse.rejected_lines.find(entries[-1].tag):
+        n_loaded += load(ledger.read_commit(entries[-1]).toArrow(), entries[-1].tag)
 
     present = list_files(spark, folder)
     while True:
         new = present.join(ledger.read(), "file_name", "left_anti")
-        batch = new.orderBy("file_name").limit(files_per_load).toArrow()
-        names = batch["file_name"].to_pylist()
-        if names:
-            entry = ledger.append(
-                spark.createDataFrame(batch).coalesce(1), f"load-{len(ledger.commits()) + 1}"
-            )
-            load_lines(read_ndjson(spark, folder, only=names), warehouse, entry.tag)
-            n_loaded += len(names)
+        names = new.orderBy("file_name").limit(files_per_load).toArrow()
+        if len(names):
+            tag = f"load.{uuid.uuid4().hex}"
+            ledger.append(spark.createDataFrame(names).coalesce(1), tag)
+            n_loaded += load(names, tag)
         if len(names) < files_per_load:
             return n_loaded
 
@@ -77,7 +79,3 @@ def merge_articles(numbered_lines: DataFrame, warehouse: Warehouse) -> None:
     warehouse.unmerged_lines.update(versions.where("reason is not null"))
     usable = versions.where("reason is null").drop("reason", "raw_line")
     warehouse.latest_articles.merge(usable, latest_versions)
-
-
-def _names(entry: DataFrame) -> list[str]:
-    return entry.toArrow()["file_name"].to_pylist()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from perkmill.jobs.load import load_folder
 from perkmill.plans.ranking import rank_articles
@@ -25,7 +24,7 @@ def write_rankings(data: Dataset, output: str, rules: RankingRules = DEFAULT_RUL
 
 def read_rankings(spark: SparkSession, folder: str) -> DataFrame:
     """The articles that ``write_rankings`` wrote, with their ``run_id``."""
-    schema = StructType([*record(run_id=LONG), *RANKED_ARTICLE])
+    schema = record(record(run_id=LONG), RANKED_ARTICLE)
     return spark.read.json(folder, schema, mode="FAILFAST").select(schema.names)
 
 

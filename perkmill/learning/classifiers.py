@@ -82,4 +82,4 @@ def _split(rows: DataFrame, id_column: str, known: str) -> DataFrame:
 def _train(rows: DataFrame, labels: Column, names: Sequence[str], model: Table) -> DecisionList:
     examples = rows.where("subset = 'train'").select("text", labels.alias("labels"))
     DecisionList.fit(examples, names).save(model)
-    return DecisionList.load(model)
+    return DecisionList.load(model, names)

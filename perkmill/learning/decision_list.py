@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from perkmill.functions.columns import constant
@@ -30,6 +30,8 @@ MIN_EVIDENCE = 4
 # Every text has the empty cue. Its confidence is the label's base rate.
 _ANY_TEXT = ""
 
+_CONFIDENCE_STEPS = 10**9
+
 
 def _cues(text: str) -> Column:
     return F.array_append(character_grams(F.lower(text), 2, r"\p{L}"), _ANY_TEXT)
@@ -40,6 +42,7 @@ class DecisionList:
     """``rules`` has ``cue, label, confidence``: at most ``CUES_PER_LABEL`` + 1 rows per label."""
 
     rules: DataFrame
+    labels: Sequence[str]
 
     @classmethod
     def fit(cls, examples: DataFrame, labels: Sequence[str]) -> DecisionList:
@@ -58,28 +61,28 @@ class DecisionList:
         )
         best = top_per_group(telling, ["label"], [F.desc("evidence"), "cue"], CUES_PER_LABEL, "no")
         confidence = f"(n_both + {PRIOR_WEIGHT} * base_rate) / (n_cue + {PRIOR_WEIGHT})"
-        return cls(
-            stack(
-                best.selectExpr("cue", "label", f"{confidence} as confidence"),
-                base_rates.toDF("label", "confidence").withColumn("cue", F.lit(_ANY_TEXT)),
-            )
+        rules = stack(
+            best.selectExpr("cue", "label", f"{confidence} as confidence"),
+            base_rates.toDF("label", "confidence").withColumn("cue", F.lit(_ANY_TEXT)),
         )
+        return cls(rules, labels)
 
     @classmethod
-    def load(cls, table: Table) -> DecisionList:
-        return cls(table.read())
+    def load(cls, table: Table, labels: Sequence[str]) -> DecisionList:
+        return cls(table.read(), labels)
 
     def save(self, table: Table) -> None:
         table.replace(self.rules)
 
     def predict_one(self, rows: DataFrame, output: str) -> DataFrame:
         """Replace ``text`` by its most likely label. Rows equal in all other columns become one."""
-        # The rules are few enough to be numbered in one task.
-        position = F.row_number().over(Window.orderBy(F.desc("confidence"), "label", "cue"))
-        rules = self.rules.withColumn("position", position)
-        first = self._fired(rows, rules).agg(F.min("position").alias("position"))
-        labels = rules.select("position", F.col("label").alias(output))
-        return first.join(F.broadcast(labels), "position").drop("position")
+        # One number for confidence and then label keeps this a hash aggregate and settles ties.
+        names, n_labels = constant(list(self.labels), "array<string>"), len(self.labels)
+        tie_break = n_labels - F.array_position(names, F.col("label"))
+        strength = F.floor(F.col("confidence") * _CONFIDENCE_STEPS) * n_labels + tie_break
+        strongest = n_labels - F.max("strength") % n_labels
+        fired = self._fired(rows, self.rules.withColumn("strength", strength))
+        return fired.agg(F.element_at(names, strongest.cast("int")).alias(output))
 
     def predict_many(self, rows: DataFrame, output: str, min_confidence: float = 0.5) -> DataFrame:
         """Like ``predict_one``, with the unordered array of all labels that are likely enough."""
@@ -87,7 +90,7 @@ class DecisionList:
         return self._fired(rows, reliable).agg(F.collect_set("label").alias(output))
 
     @staticmethod
-    def _fired(rows: DataFrame, rules: DataFrame):
+    def _fired(rows: DataFrame, rules: DataFrame) -> GroupedData:
         kept = rows.drop("text").columns
         cues = rows.select(*kept, F.explode(_cues("text")).alias("cue"))
         return cues.join(F.broadcast(rules), "cue", "left").groupBy(kept)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.operators.joins import lookup_join
-from perkmill.sources.scratch import materialize, materialize_with_total
+from perkmill.sources.scratch import materialize, materialize_and_measure
 
 # How many Arrow batches of edges a task holds in memory at a time.
 BATCHES_IN_MEMORY = 50
@@ -35,9 +35,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         forest = materialize(edges.select("src", "dst").mapInPandas(_roots(step), forest_schema))
         choices = forest.groupBy("node").agg(
             F.min(F.struct("priority", "root"))["root"].alias("component"),
-            (F.min("root") != F.max("root")).cast("int").alias("is_contested"),
+            (F.min("root") != F.max("root")).alias("is_contested"),
         )
-        choices, n_contested = materialize_with_total(choices, F.col("is_contested"))
+        choices, n_contested = materialize_and_measure(choices, F.count_if("is_contested"))
         renaming = choices.drop("is_contested")
         renamings.append(renaming)
         if not n_contested:

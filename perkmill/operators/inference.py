@@ -10,15 +10,12 @@ from dataclasses import astuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from perkmill.schemas import INT, STRING, record
+from perkmill.schemas import MODEL_OUTCOME, record
 from perkmill.settings import DEFAULT_RETRIES, RetryPolicy
 
 Predictor = Callable[[str], str]
 
-OUTCOME = record(response=STRING, error_text=STRING, n_attempts=INT)
-
 
 def batch_infer(
     prompts: DataFrame,
@@ -35,7 +32,7 @@ def batch_infer(
     Every action on the result calls the model again: store it before using it twice.
     """
     markers, first_wait, longest_wait, jitter, max_attempts = astuple(retries)
-    outcome_columns = OUTCOME.names
+    outcome_columns = MODEL_OUTCOME.names
 
     def ask(predict: Predictor, prompt: str) -> tuple[str | None, str | None, int]:
         wait = min(first_wait, longest_wait)
@@ -57,4 +54,4 @@ def batch_infer(
 
     if concurrency:
         prompts = prompts.repartition(concurrency)
-    return prompts.mapInPandas(ask_batches, StructType([*prompts.drop("prompt").schema, *OUTCOME]))
+    return prompts.mapInPandas(ask_batches, record(prompts.drop("prompt").schema, MODEL_OUTCOME))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from perkmill.functions.columns import ColumnOrName, as_column
 from perkmill.operators.rows import keep_last, stack
-from perkmill.sources.scratch import materialize
+from perkmill.sources.scratch import materialize_and_measure
 
 _SLICE = "_slice"
 _BATCHES_PER_CHUNK = 10_000
@@ -26,6 +26,7 @@ class Ordered:
     """Rows that are sliced by ``keys`` and ``order``. Build it with ``Ordered.by``."""
 
     sliced: DataFrame
+    n_slices: int
     keys: tuple[str, ...]
     order: tuple[str, ...]
 
@@ -37,7 +38,8 @@ class Ordered:
         every later step and retry.
         """
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(sliced), tuple(keys), tuple(order))
+        stored, last_slice = materialize_and_measure(sliced, F.max(_SLICE))
+        return cls(stored, last_slice + 1, tuple(keys), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
@@ -76,7 +78,8 @@ class Ordered:
             fold("_summary").over(earlier(self.keys, [_SLICE])).alias("_carried"),
         ).where("_carried is not null")
         return (
-            self.sliced.withColumn("_within", fold(value).over(earlier(part, self.order)))
+            self.sliced.repartitionById(self.n_slices, _SLICE)
+            .withColumn("_within", fold(value).over(earlier(part, self.order)))
             .withColumn("_part", F.struct(*part))
             .join(F.broadcast(carried), "_part", "left")
             .withColumn("_earlier", combine(F.col("_within"), F.col("_carried")))

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.functions.columns import length_of
-from perkmill.sources.scratch import materialize, materialize_with_total
+from perkmill.functions.columns import constant
+from perkmill.operators.rows import stack
+from perkmill.sources.scratch import materialize
+
+# Steps that run as one job, which shuffles the links once and then cuts the lineage.
+STEPS_PER_JOB = 4
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -15,35 +19,48 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     ``edges`` holds distinct ``src, dst`` pairs. Any number of them may point to one node, since
     shares are summed before they are shuffled; the links that leave one node must fit in a row.
 
-    A node without links spreads its rank over all nodes. So every node gets the same ``base``
-    on top of what it receives over links, and ``base`` follows from the ranks summing to one.
+    In each iteration all nodes get the same amount from random jumps and from nodes without links.
+    The final rank is therefore a weighted sum of what one unit per node becomes after 0, 1, 2, ...
+    steps along the links. Those steps need no global total in between, and their totals give the
+    weights afterwards.
     """
-    n_nodes = max(nodes.count(), 1)
     outgoing = materialize(
         edges.groupBy(F.col("src").alias("node")).agg(F.collect_list("dst").alias("targets"))
     )
-    received = outgoing.select("node", F.lit(0.0).alias("inflow")).limit(0)
-    base = 1 / n_nodes
-    for _ in range(iterations):
-        share = (base + damping * F.zeroifnull("inflow")) / F.size("targets")
-        inflows = (
-            outgoing.join(received, "node", "left")
-            .select(F.explode("targets").alias("node"), share.alias("share"))
+    flows = _flows(nodes.selectExpr("node", "1D as amount", "0 as step"), outgoing, iterations)
+    totals = dict(flows.groupBy("step").sum("amount").collect())
+    weights = constant(_step_weights(totals, iterations, damping), "array<double>")
+    tallies = stack(
+        flows.select("node", (F.col("amount") * F.get(weights, "step")).alias("rank")),
+        outgoing.selectExpr("explode(targets) as node", "1 as in_degree"),
+        outgoing.selectExpr("node", "size(targets) as out_degree"),
+    )
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("in_degree", "out_degree", "rank"))
+    return nodes.join(tallies.groupBy("node").agg(*sums), "node")
+
+
+def _flows(start: DataFrame, outgoing: DataFrame, n_steps: int) -> DataFrame:
+    """The ``amount`` at each ``node`` after every ``step``; what cannot move on is lost."""
+    stored, unwritten, current = [start], [], start
+    for step in range(1, n_steps + 1):
+        current = (
+            outgoing.join(current, "node")
+            .selectExpr("explode(targets) as node", "amount / size(targets) as share")
             .groupBy("node")
-            .agg(F.sum("share").alias("inflow"))
+            .agg(F.expr("sum(share) as amount"), F.expr(f"{step} as step"))
         )
-        received, total_inflow = materialize_with_total(inflows, F.col("inflow"))
-        base = (1 - damping * total_inflow) / n_nodes
-
-    in_degrees = outgoing.select(F.explode("targets").alias("node")).groupBy("node").count()
-    return (
-        nodes.join(outgoing, "node", "left")
-        .join(in_degrees, "node", "left")
-        .join(received, "node", "left")
-        .select(
-            *nodes.columns,
-            F.zeroifnull("count").alias("in_degree"),
-            length_of("targets").cast("bigint").alias("out_degree"),
-            (base + damping * F.zeroifnull("inflow")).alias("rank"),
-        )
-    )
+        unwritten.append(current)
+        if len(unwritten) == STEPS_PER_JOB or step == n_steps:
+            stored.append(materialize(stack(*unwritten)))
+            unwritten, current = [], stored[-1].where(f"step = {step}")
+    return stack(*stored)
+
+
+def _step_weights(totals: dict[int, float], iterations: int, damping: float) -> list[float]:
+    """Each iteration damps the earlier amounts and adds as much as makes all ranks sum to one."""
+    weights: list[float] = []
+    for _ in range(iterations + 1):
+        moved = [damping * weight for weight in weights]
+        held = sum(weight * totals.get(step, 0) for step, weight in enumerate(moved, start=1))
+        weights = [(1 - held) / totals.get(0, 1), *moved]
+    return weights

@@ -14,7 +14,7 @@ from perkmill.functions.geo import cartesian_m, chord_m, haversine_m
 from perkmill.operators.components import connected_components
 from perkmill.operators.joins import lookup_join
 from perkmill.operators.rows import stack, top_per_group
-from perkmill.sources.scratch import materialize, materialize_with_total
+from perkmill.sources.scratch import materialize, materialize_and_measure
 
 CELL_CAPACITY = 48
 
@@ -141,7 +141,7 @@ class _Grid:
             if enough:
                 bound = f"if(n_sites >= {enough}, least(reach, {_TO_FARTHEST_CORNER}), reach)"
                 level = level.withColumn("reach", F.expr(bound))
-            level, n_crowded = materialize_with_total(level, F.col("is_crowded").cast("int"))
+            level, n_crowded = materialize_and_measure(level, F.count_if("is_crowded"))
             self.levels.append(level)
             if not n_crowded:
                 break

@@ -12,7 +12,13 @@ from pyspark.sql.types import StructType
 
 from perkmill.functions import scoring
 from perkmill.functions.columns import bind
-from perkmill.functions.json_values import conform_schema, json_type, parse_value
+from perkmill.functions.json_values import (
+    conform_schema,
+    json_type,
+    parse_object,
+    parse_value,
+    untyped,
+)
 from perkmill.operators.rows import newest_version, with_computed
 from perkmill.schemas import ARTICLE, RULE
 from perkmill.settings import DEFAULT_RULES, RankingRules
@@ -37,11 +43,11 @@ def conformed_articles(lines: DataFrame, *fields: str) -> DataFrame:
 
 def rejection_reason() -> Column:
     """Why ``raw_line`` cannot be loaded: 'blank', 'malformed' or 'not_object'; else null."""
-    content = F.ltrim("raw_line", F.lit(" \t"))
     return (
-        F.when(content == "", "blank")
-        .when(parse_value("raw_line").isNull(), "malformed")
-        .when(~content.startswith("{"), "not_object")
+        F.when(F.isnotnull(parse_object("raw_line", untyped(ARTICLE.names))), None)
+        .when(F.ltrim("raw_line", F.lit(" \t")) == "", "blank")
+        .when(F.isnull(parse_value("raw_line")), "malformed")
+        .otherwise("not_object")
     )
 
 

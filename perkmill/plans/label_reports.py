@@ -20,7 +20,7 @@ from perkmill.plans.labels import (
 )
 from perkmill.settings import DEFAULT_RETRIES, RetryPolicy, Vocabulary
 
-_HAN_CHARACTER = "[一-鿿]"
+_HAN_CHARACTER = "[\u4e00-\u9fff]"
 
 
 def label_progress(

@@ -53,9 +53,9 @@ def label_restaurants_by_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_current_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's current labels, after merging the passes one by one."""
-    accepted, current = shared.accepted_labels(Dataset(spark, data_dir)), Warehouse.temporary(spark).current_labels
-    label.merge_labels(accepted, current)
-    return current.read() if current.exists() else labels.current_labels(accepted).limit(0)
+    current = Warehouse.temporary(spark).current_labels
+    label.merge_labels(shared.accepted_labels(Dataset(spark, data_dir)), current)
+    return current.read()
 
 
 def model_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +68,8 @@ def label_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     label.validate_answers(data.model_replies, data.vocabulary, warehouse)
     rejected = warehouse.rejected_answers.read().withColumnRenamed("reason", "verdict")
-    answers = stack(warehouse.accepted_answers.read(), rejected)
-    return answers.select("reply_id", "brand_id", "verdict", "length_ok")
+    accepted = warehouse.accepted_answers.read().withColumn("verdict", F.lit(labels.ACCEPTED))
+    return stack(accepted, rejected).select("reply_id", "brand_id", "verdict", "length_ok")
 
 
 def label_progress(spark: SparkSession, data_dir: str) -> DataFrame:

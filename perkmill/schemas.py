@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -21,11 +22,14 @@ BOOLEAN, DATE, TIMESTAMP = BooleanType(), DateType(), TimestampType()
 STRINGS = ArrayType(STRING)
 
 
-def record(**fields: DataType) -> StructType:
-    """A struct of nullable fields, in the order given."""
-    return StructType([StructField(name, data_type) for name, data_type in fields.items()])
+def record(*bases: StructType, **fields: DataType) -> StructType:
+    """A struct of the fields of the bases and then the named ones, which are nullable."""
+    inherited = [field for base in bases for field in base]
+    return StructType(inherited + [StructField(*field) for field in fields.items()])
 
 
+# Input tables
+
 INPUTS = {
     "cities": record(city_key=STRING, city_name=STRING, city_ord=LONG, quota=INT),
     "search_templates": record(query_ord=LONG, is_fallback=BOOLEAN, template=STRING),
@@ -82,6 +86,8 @@ INPUTS = {
     ),
 }
 
+# JSON documents inside the input tables
+
 SEARCH_BODY = record(items=ArrayType(record(link=STRING)))
 
 PLACES_BODY = record(
@@ -101,6 +107,8 @@ TAXONOMY_BODY = record(
     offer_categories=ArrayType(record(key=STRING, label=STRING, examples=STRINGS)),
 )
 
+# Articles
+
 RANKED_ARTICLE = record(
     city_key=STRING,
     city_name=STRING,
@@ -142,13 +150,108 @@ ARTICLE = record(
     rules=ArrayType(RULE),
 )
 
-PLACE_COLUMNS = ("place_id", "rating", "user_ratings_total", "formatted_address", "lat", "lng")
+LOADED_FILE = record(file_name=STRING)
+LOADED_ARTICLE = record(ARTICLE, LOADED_FILE)
+REJECTED_LINE = record(file_name=STRING, line_no=LONG, reason=STRING, raw_line=STRING)
 
-ANSWER_FIELDS = {
-    "cuisine_category": STRING,
-    "restaurant_category": STRINGS,
-    "promo_type": STRING,
-    "description": STRING,
-}
-LABELS = record(brand_id=LONG, **ANSWER_FIELDS)
-PASS_LABELS = record(brand_id=LONG, pass_no=INT, **ANSWER_FIELDS)
+LATEST_ARTICLE = record(
+    city_key=STRING,
+    source_url=STRING,
+    title=STRING,
+    fetched_at=TIMESTAMP,
+    hot_rank=LONG,
+    final_score=DOUBLE,
+    n_rules=INT,
+    file_name=STRING,
+    line_no=LONG,
+    first_fetched_at=TIMESTAMP,
+)
+
+LIVE_RANKING = record(
+    run_id=LONG,
+    city_key=STRING,
+    hot_rank=LONG,
+    source_url=STRING,
+    title=STRING,
+    hot_score=DOUBLE,
+    seo_score=DOUBLE,
+    final_score=DOUBLE,
+)
+
+# The crawl
+
+TITLE_HISTORY = record(
+    url=STRING,
+    version_no=INT,
+    title=STRING,
+    valid_from=TIMESTAMP,
+    valid_to=TIMESTAMP,
+    n_fetches=LONG,
+    has_token=BOOLEAN,
+)
+URL_SKETCH = record(scope=STRING, period=STRING, n_hits=LONG, urls=BinaryType())
+QUEUED_URL = record(url=STRING, response_id=LONG, queued_at=TIMESTAMP)
+ERROR_WINDOW = record(
+    window_start=TIMESTAMP, n_calls=LONG, n_throttled=LONG, n_failed=LONG, failure_rate=DOUBLE
+)
+THROTTLE_EPISODE = record(
+    run_id=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP, n_calls=LONG, max_attempt=INT
+)
+
+# Places and deals
+
+PLACE = record(
+    place_id=STRING,
+    rating=DOUBLE,
+    user_ratings_total=LONG,
+    formatted_address=STRING,
+    lat=DOUBLE,
+    lng=DOUBLE,
+)
+PLACE_COLUMNS = tuple(PLACE.names)
+DIRECTORY_ENTRY = record(
+    PLACE, first_seen_at=TIMESTAMP, last_seen_at=TIMESTAMP, lookup_id=LONG, candidate_rank=INT
+)
+ENRICHED_DEAL = record(INPUTS["deals"], PLACE, cleaned_at=TIMESTAMP)
+FRESH_PLACE = record(
+    id=LONG, lookup_id=LONG, place_id=STRING, rating=DOUBLE, formatted_address=STRING
+)
+
+CATALOG_ENTRY = record(
+    id=LONG,
+    brand=STRING,
+    title=STRING,
+    source_url=STRING,
+    final_score=DOUBLE,
+    city_key=STRING,
+    place_id=STRING,
+    rating=DOUBLE,
+    lat=DOUBLE,
+    lng=DOUBLE,
+    brand_id=LONG,
+    cuisine_category=STRING,
+    restaurant_category=STRINGS,
+    promo_type=STRING,
+)
+
+# Labels
+
+ANSWER = record(
+    cuisine_category=STRING, restaurant_category=STRINGS, promo_type=STRING, description=STRING
+)
+ANSWER_FIELDS = tuple(ANSWER.names)
+LABELS = record(record(brand_id=LONG), ANSWER)
+INCOMPLETE_LABELS = record(LABELS, reason=STRING)
+
+_CALL = record(brand_id=LONG, pass_no=INT)
+PASS_LABELS = record(_CALL, ANSWER)
+CURRENT_LABELS = record(_CALL, record(first_pass_no=INT), ANSWER)
+ACCEPTED_REPLY = record(PASS_LABELS, reply_id=LONG, length_ok=BOOLEAN)
+REJECTED_REPLY = record(_CALL, reply_id=LONG, reason=STRING, error_text=STRING, body=STRING)
+MODEL_OUTCOME = record(response=STRING, error_text=STRING, n_attempts=INT)
+MODEL_CALL = record(_CALL, MODEL_OUTCOME)
+
+DESCRIPTION = record(
+    brand_id=LONG, description=STRING, is_rewritten=BOOLEAN, error_text=STRING, length_ok=BOOLEAN
+)
+CUE_RULE = record(cue=STRING, label=STRING, confidence=DOUBLE)

@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from perkmill.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path that every executor can reach, inside one folder per application."""
@@ -20,7 +27,10 @@ def scratch_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = _local_root()
-    return f"{root.rstrip('/')}/perkmill-{context.applicationId}/{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/perkmill-{context.applicationId}/{uuid.uuid4().hex}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
 
 
 @cache
@@ -28,6 +38,23 @@ def _local_root() -> str:
     return tempfile.mkdtemp(prefix="perkmill-")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch folders that were made inside this block, and no others.
+
+    DataFrames built inside may read from them, so their results must be stored before it ends.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            file_system, location = files.locate(spark, folder)
+            file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from shared storage.
 
@@ -38,8 +65,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_with_total(rows: DataFrame, value: Column) -> tuple[DataFrame, float]:
-    """Materialize the rows and sum ``value`` over them, in the same pass."""
-    observation, total = Observation(), F.zeroifnull(F.sum(value)).alias("total")
-    stored = materialize(rows.observe(observation, total))
-    return stored, observation.get["total"]
+def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
+    """Materialize the rows and compute a numeric aggregate in the same pass; 0 if there are none."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.zeroifnull(aggregate).alias("value")))
+    return stored, observation.get["value"]

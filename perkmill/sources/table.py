@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 from perkmill.operators.joins import lookup_join
 from perkmill.schemas import BOOLEAN, STRING, record
 from perkmill.sources import files
-from perkmill.sources.scratch import materialize
 
 APPEND, UPDATE, REPLACE = "append", "update", "replace"
 
@@ -41,23 +40,26 @@ class Commit(NamedTuple):
 class Table:
     """A table under ``path``, created by its first write.
 
-    With a ``schema``, rows are cut to it on the way in. Without one the table takes the columns
-    of what is written and gains new ones as they appear. Updates address rows by ``key``.
+    Rows are cut to the ``schema`` on the way in, unless the table ``is_open``: then it takes the
+    columns of what is written, and gains new ones as they appear. Updates address rows by ``key``.
 
-    A write with a ``tag`` happens only once, however often it is repeated.
+    A write with a ``tag``, of the form ``<writer>.<step>``, happens only once, however often it
+    is repeated.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | None = None,
+        schema: StructType,
         key: Sequence[str] = (),
+        is_open: bool = False,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = schema
         self.key = list(key)
+        self.is_open = is_open
         self._finished: set[Commit] = set()
         self._schemas: dict[Commit, StructType] = {}
 
@@ -80,9 +82,7 @@ class Table:
         """The rows as of now; later writes do not show in the returned DataFrame."""
         live = self._live()
         if not live:
-            if self.schema is None:
-                raise FileNotFoundError(f"No table has been written at {self.path}")
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self.spark.range(0).limit(0).select().to(self.schema)
         rows = self._scan(live)
         updates = [commit for commit in live[1:] if commit.kind == UPDATE]
         if updates:
@@ -119,22 +119,29 @@ class Table:
         return commit
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Commit:
-        """Insert new keys and update known ones; ``combine`` reduces each key's rows to one."""
-        if not self.exists():
-            return self.update(combine(rows))
-        incoming = materialize(combine(rows))
-        known = lookup_join(self.read(), incoming.select(self.key), self.key, "left_semi")
-        return self.update(combine(known.unionByName(incoming)))
+        """Insert new keys and update known ones; ``combine`` reduces each key's rows to one.
+
+        The rows are read twice, so costly ones should be materialized first.
+        """
+        if self.exists():
+            keys = rows.select(self._required_key()).distinct()
+            rows = lookup_join(self.read(), keys, self.key, "left_semi").unionByName(rows)
+        return self.update(combine(rows))
 
     def compact(self) -> Commit:
         """Rewrite the table as one commit, which makes it cheaper to read."""
         return self.replace(self.read().hint("rebalance"))
 
     def unused_paths(self) -> list[str]:
-        """Folders of replaced and abandoned writes, for a retention job to remove."""
+        """Folders of replaced and abandoned writes, for a retention job to remove.
+
+        Each writer's last tagged write is spared, since its restart relies on finding it.
+        """
         live = self._live()
+        last_by_writer = {c.tag.rpartition(".")[0]: c for c in self.commits() if c.tag}
+        needed = {*live, *last_by_writer.values()}
         newest = live[-1].number if live else 0
-        return [c.path for c in sorted(set(self._started()) - set(live)) if c.number < newest]
+        return [c.path for c in self._started() if c not in needed and c.number < newest]
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write one commit's files, and the marker after them."""
@@ -149,7 +156,7 @@ class Table:
         if done := self.find(tag):
             return done
         earlier = self.commits()
-        if self.schema is not None:
+        if not self.is_open:
             rows = rows.to(self.schema)
         elif earlier and kind != REPLACE:
             columns_so_far = self.read_commit(earlier[-1]).limit(0)
@@ -175,13 +182,12 @@ class Table:
         return commits[base:]
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
-        bookkeeping = record(**{_WITHDRAWN: BOOLEAN, _COMMIT: STRING})
-        schema = StructType([*self._schema_of(commits[-1]), *bookkeeping])
+        schema = record(self._schema_of(commits[-1]), **{_WITHDRAWN: BOOLEAN, _COMMIT: STRING})
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(commit.path for commit in commits))
 
     def _schema_of(self, commit: Commit) -> StructType:
-        if self.schema is not None:
+        if not self.is_open:
             return self.schema
         if commit not in self._schemas:
             self._schemas[commit] = self.spark.read.parquet(commit.path).drop(_WITHDRAWN).schema

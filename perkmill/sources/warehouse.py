@@ -5,23 +5,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from perkmill.schemas import ARTICLE, INPUTS, INT, LABELS, LONG, PASS_LABELS, STRING, record
+from perkmill import schemas
 from perkmill.settings import CUISINE, FORMAT, PROMO
 from perkmill.sources.scratch import scratch_folder
 from perkmill.sources.table import Table
 
-_FILE = record(file_name=STRING)
-_REJECTED_LINE = record(file_name=STRING, line_no=LONG, reason=STRING, raw_line=STRING)
-_REJECTED_CALL = record(
-    brand_id=LONG, pass_no=INT, reply_id=LONG, reason=STRING, error_text=STRING, body=STRING
-)
-_MODEL_CALL = record(
-    brand_id=LONG, pass_no=INT, response=STRING, error_text=STRING, n_attempts=INT
-)
-
 
 class Warehouse:
-    """Names, schemas and keys of the tables. None exists until a job writes to it."""
+    """Names, schemas and keys of the tables. Each reads as empty until a job writes to it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -29,38 +20,44 @@ class Warehouse:
         self._tables: dict[str, Table] = {}
         table = self._declare
 
-        self.articles = table("articles", StructType([*ARTICLE, *_FILE]))
-        self.rejected_lines = table("rejected_lines", _REJECTED_LINE)
-        self.loaded_files = table("loaded_files", _FILE)
-        self.latest_articles = table("latest_articles", None, "city_key", "source_url")
-        self.unmerged_lines = table("unmerged_lines", _REJECTED_LINE, "file_name", "line_no")
+        # Crawl
+        self.title_history = table("title_history", schemas.TITLE_HISTORY)
+        self.url_sketches = table("url_sketches", schemas.URL_SKETCH)
 
-        self.enriched_deals = table("enriched_deals", None, "id")
-        self.place_directory = table("place_directory", None, "place_id")
-        self.restaurants = table("restaurants", INPUTS["restaurants"])
+        # Articles
+        self.articles = table("articles", schemas.LOADED_ARTICLE)
+        self.rejected_lines = table("rejected_lines", schemas.REJECTED_LINE)
+        self.loaded_files = table("loaded_files", schemas.LOADED_FILE)
+        self.latest_articles = table("latest_articles", schemas.LATEST_ARTICLE, "city_key source_url")
+        self.unmerged_lines = table("unmerged_lines", schemas.REJECTED_LINE, "file_name line_no")
 
-        self.labels = table("labels", PASS_LABELS)
-        self.rejected_calls = table("rejected_calls", _REJECTED_CALL)
-        self.current_labels = table("current_labels", None, "brand_id")
-        self.term_labels = table("term_labels", LABELS)
-        self.unlabelled = table("unlabelled", StructType([*LABELS, *record(reason=STRING)]))
-        self.accepted_answers = table("accepted_answers")
-        self.rejected_answers = table("rejected_answers", _REJECTED_CALL)
-        self.labelling_calls = table("labelling_calls", _MODEL_CALL)
-        self.rewriting_calls = table("rewriting_calls", _MODEL_CALL)
-        self.descriptions = table("descriptions")
-        self.models = {name: table(f"{name}_model") for name in (CUISINE, FORMAT, PROMO)}
+        # Deals and places
+        self.enriched_deals = table("enriched_deals", schemas.ENRICHED_DEAL, "id", is_open=True)
+        self.place_directory = table("place_directory", schemas.DIRECTORY_ENTRY, "place_id")
+        self.restaurants = table("restaurants", schemas.INPUTS["restaurants"])
+        self.catalog = table("catalog", schemas.CATALOG_ENTRY)
 
-        self.catalog = table("catalog")
-        self.title_history = table("title_history")
-        self.url_sketches = table("url_sketches")
+        # Labels
+        self.labels = table("labels", schemas.PASS_LABELS)
+        self.rejected_calls = table("rejected_calls", schemas.REJECTED_REPLY)
+        self.current_labels = table("current_labels", schemas.CURRENT_LABELS, "brand_id")
+        self.term_labels = table("term_labels", schemas.LABELS)
+        self.unlabelled = table("unlabelled", schemas.INCOMPLETE_LABELS)
+        self.accepted_answers = table("accepted_answers", schemas.ACCEPTED_REPLY)
+        self.rejected_answers = table("rejected_answers", schemas.REJECTED_REPLY)
+        self.labelling_calls = table("labelling_calls", schemas.MODEL_CALL)
+        self.rewriting_calls = table("rewriting_calls", schemas.MODEL_CALL)
+        self.descriptions = table("descriptions", schemas.DESCRIPTION)
+        self.models = {d: table(f"{d}_model", schemas.CUE_RULE) for d in (CUISINE, FORMAT, PROMO)}
 
-        self.url_queue = table("url_queue")
-        self.live_rankings = table("live_rankings", None, "run_id")
-        self.live_labels = table("live_labels", PASS_LABELS, "brand_id")
-        self.fresh_places = table("fresh_places", None, "id")
-        self.error_windows = table("error_windows", None, "window_start")
-        self.throttle_episodes = table("throttle_episodes", None, "run_id")
+        # Streams
+        self.url_queue = table("url_queue", schemas.QUEUED_URL)
+        self.live_rankings = table("live_rankings", schemas.LIVE_RANKING, "run_id")
+        self.live_deals = table("live_deals", schemas.ENRICHED_DEAL, "id", is_open=True)
+        self.live_labels = table("live_labels", schemas.PASS_LABELS, "brand_id")
+        self.fresh_places = table("fresh_places", schemas.FRESH_PLACE, "id")
+        self.error_windows = table("error_windows", schemas.ERROR_WINDOW, "window_start")
+        self.throttle_episodes = table("throttle_episodes", schemas.THROTTLE_EPISODE, "run_id")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -72,6 +69,7 @@ class Warehouse:
             raise ValueError(f"Unknown table {name!r}; choose from {', '.join(self._tables)}")
         return self._tables[name]
 
-    def _declare(self, name: str, schema: StructType | None = None, *key: str) -> Table:
-        self._tables[name] = Table(self.spark, f"{self.folder}/{name}", schema, key)
-        return self._tables[name]
+    def _declare(self, name: str, schema: StructType, key: str = "", is_open: bool = False) -> Table:
+        table = Table(self.spark, f"{self.folder}/{name}", schema, key.split(), is_open)
+        self._tables[name] = table
+        return table

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from perkmill.operators.joins import lookup_join
-from perkmill.schemas import INPUTS
+from perkmill.schemas import INPUTS, record
+from perkmill.sources.scratch import scratch_scope
 from perkmill.sources.table import Table
 
 MAX_BYTES_PER_BATCH = 64 << 30
@@ -45,7 +46,8 @@ def start(
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}.{batch_id}")
+        with scratch_scope(batch.sparkSession):
+            handle(batch, f"{query_id}.{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -58,7 +60,8 @@ def start(
 
 
 def history_of(target: Table) -> Table:
-    return Table(target.spark, f"{target.path}.history")
+    """The table in which the stream behind ``target`` remembers what it has seen."""
+    return Table(target.spark, f"{target.path}.history", record(), is_open=True)
 
 
 def within_range_of(history: DataFrame, column: str, bounds: DataFrame, low: str, high: str) -> DataFrame:

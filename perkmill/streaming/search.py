@@ -15,8 +15,6 @@ from perkmill.settings import DEFAULT_RULES, City, RankingRules
 from perkmill.sources.table import Table
 from perkmill.streaming.runtime import maintain_groups, start
 
-_RANKING_COLUMNS = ["hot_rank", "source_url", "title", "hot_score", "seo_score", "final_score"]
-
 
 def rank_articles(
     responses: DataFrame,
@@ -39,8 +37,7 @@ def rank_articles(
 
     def compute(answers: DataFrame) -> DataFrame:
         candidates = search.city_candidates(runs, answers, cities, rules)
-        articles = select_articles(attach_pages(candidates, pages), cities, rules)
-        return articles.select(*search.RUN_CITY, *_RANKING_COLUMNS)
+        return select_articles(attach_pages(candidates, pages), cities, rules)
 
     return maintain_groups(responses, target, condense, compute, interval)
 
