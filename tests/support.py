@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 from datetime import UTC, datetime, timedelta
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from perkmill.schemas import INPUTS
+from perkmill.sources.table import Table
 
 
 def data_folder(scale: str) -> str:
@@ -41,6 +43,24 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+class Stop(Exception):
+    """Stands for the end of the process."""
+
+
+def stop_after(table: Table, commits: int) -> Table:
+    """Let that many writes finish, and stop the next one between its files and its marker."""
+    write_files, started = table.write_files, itertools.count()
+
+    def write_or_stop(rows: DataFrame, folder: str) -> None:
+        if next(started) < commits:
+            return write_files(rows, folder)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+        raise Stop
+
+    table.write_files = write_or_stop
+    return table
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each input table in the folder."""
     connection = duckdb.connect()
