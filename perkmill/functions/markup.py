@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from perkmill.functions.columns import ColumnOrName, bind, constant
-from perkmill.functions.text import WHITE_SPACE, or_empty, trim
+from perkmill.functions.text import or_empty, trim
 
 NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\xa0"}
 
@@ -78,6 +78,6 @@ def clean_text(text: ColumnOrName) -> Column:
     # The ampersand goes last, so that nothing is decoded twice.
     for name in ("lt", "gt", "quot", "nbsp", "amp"):
         cleaned = F.replace(cleaned, F.lit(f"&{name};"), F.lit(NAMED_ENTITIES[name]))
-    cleaned = F.regexp_replace(cleaned, f"[{WHITE_SPACE}]", " ")
+    cleaned = F.regexp_replace(cleaned, r"[\p{Z}\t-\r\x1C-\x1F\x85]", " ")
     cleaned = F.regexp_replace(cleaned, r"[\uFFFD\p{Cc}\p{Cf}\p{Co}]", "")
     return F.trim(F.regexp_replace(cleaned, " {2,}", " "))

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import math
-import re
+import itertools
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from perkmill.functions.columns import ColumnOrName, as_column, bind, constant
-from perkmill.functions.text import or_empty
 
 
 def term_matches(texts: Sequence[ColumnOrName], terms: Mapping[str, Iterable[str]]) -> Column:
@@ -18,47 +16,28 @@ def term_matches(texts: Sequence[ColumnOrName], terms: Mapping[str, Iterable[str
 
     Each element is ``(label, score)``, where the score counts the distinct terms found.
     """
-    labels = list(terms)
-    entries = sorted({(no, word.lower()) for no, name in enumerate(labels) for word in terms[name]})
-    words = {word for _, word in entries if word}
-    # The scan reports the longest term at each position, which implies the terms that it starts with.
-    implied = constant(
-        {
-            found: [{"no": no, "term": word} for no, word in entries if word and found.startswith(word)]
-            for found in sorted(words)
-        },
-        "map<string,array<struct<no:int,term:string>>>",
+    lexicon = [
+        {"label": label, "term": term}
+        for label, words in terms.items()
+        for term in sorted({word.lower() for word in words if word})
+    ]
+    # Joined by a character that no term has, the texts can be searched as one.
+    used = {char for entry in lexicon for char in entry["term"]}
+    separator = next(char for char in map(chr, itertools.count()) if char not in used)
+    entries = constant(lexicon, "array<struct<label:string,term:string>>")
+    hits = bind(
+        F.lower(F.concat_ws(separator, *texts)),
+        lambda text: F.filter(entries, lambda entry: text.contains(entry["term"])),
     )
-    pattern = F.lit(_longest_term_pattern(words))
-    found = F.concat(*(F.regexp_extract_all(F.lower(or_empty(text)), pattern, 1) for text in texts))
-    hits = F.flatten(F.transform(F.array_distinct(found), lambda word: implied[word]))
-
-    def tally(numbers: Column) -> Column:
-        return F.transform(
-            F.sort_array(F.array_distinct(numbers)),
-            lambda no: F.struct(
-                F.get(constant(labels, "array<string>"), no).alias("label"),
-                (F.size(numbers) - F.size(F.array_remove(numbers, no))).alias("score"),
-            ),
-        )
-
-    return bind(F.array_distinct(hits)["no"], tally)
 
+    def tally(labels: Column) -> Column:
+        def scored(label: Column) -> Column:
+            score = F.size(labels) - F.size(F.array_remove(labels, label))
+            return F.struct(label.alias("label"), score.alias("score"))
 
-def _longest_term_pattern(words: set[str]) -> str:
-    """A pattern that captures the longest word starting at each position, in one pass over a text.
+        return F.transform(F.array_distinct(labels), scored)
 
-    The words are grouped by ranges of their first character, so that most are never tried.
-    """
-    longest_first = sorted(words, reverse=True)
-    size = math.isqrt(len(words)) + 1
-    groups = [longest_first[i : i + size] for i in range(0, len(words), size)]
-    branches = [
-        rf"(?=[\x{{{ord(group[-1][0]):x}}}-\x{{{ord(group[0][0]):x}}}])"
-        f"(?:{'|'.join(map(re.escape, group))})"
-        for group in groups
-    ]
-    return f"(?=({'|'.join(branches) or '(?!)'}))(?s:.)"
+    return bind(hits["label"], tally)
 
 
 def best_label(matches: ColumnOrName) -> Column:

@@ -1,19 +1,19 @@
-"""Joins of large, skewed tables to tables with one row per key."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ROUTE = "_route"
+_ROUTE, _SALT, _N_SALTS = "_route", "_salt", "_n_salts"
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Equi-join in which a hot key of ``rows`` is split over as many tasks as it needs.
+    """Join to a table with one row per key, splitting a hot key of ``rows`` over many tasks.
 
     No side is forced into a broadcast: Spark broadcasts ``lookup`` only if it measures small.
     Otherwise adaptive execution cuts up the oversized partitions, but it can do that only when
@@ -24,3 +24,31 @@ def lookup_join(
     route = F.xxhash64(*keys)
     left, right = rows.withColumn(_ROUTE, route), lookup.withColumn(_ROUTE, route)
     return left.join(right, [*keys, _ROUTE], how).drop(_ROUTE)
+
+
+def salted_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], rows_per_salt: int = 256
+) -> DataFrame:
+    """Inner join for distinct ``rows`` that may each have many partners.
+
+    The work of such a join is far larger than its input, and adaptive execution, which goes by
+    input size, would pack it into few tasks. Here each key gets as many salts as its own number of
+    rows calls for, its partners are repeated once per salt, and the number of tasks is fixed.
+    """
+    spark = rows.sparkSession
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    hot = (
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / rows_per_salt).alias(_N_SALTS))
+        .where(F.col(_N_SALTS) > 1)
+    )
+    n_salts = F.coalesce(_N_SALTS, F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        with_salt = lookup_join(side, hot, keys).withColumn(_SALT, salt).drop(_N_SALTS)
+        return with_salt.repartition(n_tasks, *keys, _SALT)
+
+    one_salt = F.pmod(F.xxhash64(*rows.columns), n_salts)
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    joined = salted(rows, one_salt).hint("merge").join(salted(partners, every_salt), [*keys, _SALT])
+    return joined.drop(_SALT)

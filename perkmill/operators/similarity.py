@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.operators.joins import lookup_join
+from perkmill.operators.joins import lookup_join, salted_join
 from perkmill.operators.rows import with_computed
 from perkmill.sources.scratch import materialize
 
@@ -43,7 +43,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     left, right = side("left", as_smaller, as_larger), side("right", as_larger, as_smaller)
     n_left, n_right = F.size("left_tokens"), F.size("right_tokens")
     sizes_fit = F.least(n_left, n_right) >= F.greatest(n_left, n_right) * threshold - _EPSILON
-    candidates = left.join(right, ["case", "signature"]).where(
+    candidates = salted_join(left, right, ["case", "signature"]).where(
         (F.col("case") == (n_left > n_right).cast("int")) & sizes_fit
     )
     shared = F.size(F.array_intersect("left_tokens", "right_tokens"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from perkmill.functions.geo import cartesian_m, chord_m, haversine_m
 from perkmill.operators.components import connected_components
-from perkmill.operators.joins import lookup_join
+from perkmill.operators.joins import lookup_join, salted_join
 from perkmill.operators.rows import stack, top_per_group
 from perkmill.sources.scratch import materialize, materialize_and_measure
 
@@ -20,18 +20,26 @@ CELL_CAPACITY = 48
 
 _AXES = "xyz"
 _BOX = [f"{end}_{axis}" for axis in _AXES for end in ("min", "max")]
+_CELL_SUMMARY = ["parent", "cell", "cell_weight", "only_unit", *_BOX]
 _SPLITS_PER_AXIS = 4
 # At this depth a cell is a ten-millionth of the radius wide, and splitting it separates nothing.
 _MAX_DEPTH = 12
 # Far above the error of the coordinates. Pairs this close to the radius are decided one by one.
 _MARGIN_M = 1e-5
 
-_TO_NEAREST_CORNER = "sqrt({})".format(
-    " + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0), 2)" for a in _AXES)
-)
-_TO_FARTHEST_CORNER = "sqrt({})".format(
-    " + ".join(f"pow(greatest({a} - min_{a}, max_{a} - {a}), 2)" for a in _AXES)
-)
+
+def _straight_line(gap: str) -> str:
+    """SQL for a distance in space, from SQL for the gap along the axis ``{a}``."""
+    gaps = (gap.format(a=axis) for axis in _AXES)
+    return f"sqrt({' + '.join(f'({one}) * ({one})' for one in gaps)})"
+
+
+_TO_NEAREST_CORNER = _straight_line("greatest(min_{a} - {a}, {a} - max_{a}, 0)")
+_TO_FARTHEST_CORNER = _straight_line("greatest({a} - min_{a}, max_{a} - {a})")
+_TO_MEMBER = _straight_line("{a} - member.{a}")
+
+_TOUCHES_CELL = f"{_TO_NEAREST_CORNER} <= reach + {_MARGIN_M}"
+_COVERS_CELL = f"only_unit is not null and {_TO_FARTHEST_CORNER} <= reach - {_MARGIN_M}"
 
 
 def nearest_neighbors(points: DataFrame, count: int, radius_m: float) -> DataFrame:
@@ -162,34 +170,37 @@ class _Grid:
     def search(self, is_probe: Column) -> DataFrame:
         """What lies within reach of the chosen sites: ``near_unit, near_weight, distance_m``.
 
-        A crowded cell of a single unit that is wholly within reach gives one row, without distance.
+        A cell of a single unit that is wholly within reach gives one row for all its sites.
         """
         probe = ["lat", "lng", "unit", *_AXES, "reach"]
         probes = stack(*(level.where(~F.col("is_crowded") & is_probe) for level in self.levels))
         frontier = self._with_root_cells(probes.select(probe))
-        in_reach = f"{_TO_NEAREST_CORNER} <= reach + {_MARGIN_M}"
-        is_whole = f"only_unit is not null and {_TO_FARTHEST_CORNER} <= reach - {_MARGIN_M}"
         found = []
-        for level in self.levels:
-            found.append(self._compare(frontier, level, in_reach))
+        for depth, level in enumerate(self.levels):
+            found.append(self._compare(self._meet(frontier, _leaves(level), depth)))
             if level is self.levels[-1]:
                 break
-            crowded = level.where("is_crowded").select(
-                "parent", "cell", "cell_weight", "only_unit", *_BOX
-            )
+            crowded = level.where("is_crowded").select(_CELL_SUMMARY).distinct()
             met = materialize(
-                lookup_join(frontier, crowded.distinct(), ["parent"], "inner")
-                .where(in_reach)
-                .selectExpr(*probe, "cell", "cell_weight", "only_unit", f"{is_whole} as is_whole")
+                self._meet(frontier, crowded, depth).selectExpr(
+                    *probe, "cell", "cell_weight", "only_unit", f"{_COVERS_CELL} as is_covered"
+                )
             )
             found.append(
-                met.where("is_whole").selectExpr(
+                met.where("is_covered").selectExpr(
                     "lat", "lng", "unit", "only_unit as near_unit", "cell_weight as near_weight"
                 )
             )
-            frontier = met.where("not is_whole").selectExpr(*probe, "cell as parent")
+            frontier = met.where("not is_covered").selectExpr(*probe, "cell as parent")
         return stack(*found)
 
+    @staticmethod
+    def _meet(frontier: DataFrame, cells: DataFrame, depth: int) -> DataFrame:
+        """Each probe with the cells that it touches. Only a root cell is its parent's sole child."""
+        if depth == 0:
+            return lookup_join(frontier, cells, ["parent"], "inner").where(_TOUCHES_CELL)
+        return salted_join(frontier, cells, ["parent"]).where(_TOUCHES_CELL)
+
     def _with_root_cells(self, probes: DataFrame) -> DataFrame:
         steps = [f"step_{axis}" for axis in _AXES]
         extent = F.col("reach") + _MARGIN_M
@@ -198,19 +209,31 @@ class _Grid:
             probes = probes.withColumn(step, F.explode(F.sequence(*ends)))
         return probes.withColumn("parent", F.array(*steps)).drop(*steps)
 
-    def _compare(self, frontier: DataFrame, level: DataFrame, in_reach: str) -> DataFrame:
-        """The probes against every site of the uncrowded cells that they reach."""
-        leaves = (
-            level.where("not is_crowded")
-            .groupBy("parent", "cell", *_BOX)
-            .agg(F.collect_list(F.struct("lat", "lng", "unit", "weight")).alias("members"))
+    def _compare(self, met: DataFrame) -> DataFrame:
+        """The probes against the sites of the uncrowded cells that they touch."""
+        distance = haversine_m(*map(F.col, ["lat", "lng", "member.lat", "member.lng"]))
+        # The straight line is cheap, and settles all pairs but those right at the radius.
+        is_near = (
+            F.when(F.expr(f"{_TO_MEMBER} > reach + {_MARGIN_M}"), False)
+            .when(F.expr(_TO_MEMBER) < chord_m(self.radius_m) - _MARGIN_M, True)
+            .otherwise(distance <= self.radius_m)
         )
-        near = ["near_lat", "near_lng", "near_unit", "near_weight"]
-        distance = haversine_m(*map(F.col, ["lat", "lng", "near_lat", "near_lng"]))
         return (
-            lookup_join(frontier, leaves, ["parent"], "inner")
-            .where(in_reach)
-            .select("lat", "lng", "unit", F.inline("members").alias(*near))
-            .select("lat", "lng", "unit", "near_unit", "near_weight", distance.alias("distance_m"))
-            .where(F.col("distance_m") <= self.radius_m)
+            met.withColumn("member", F.explode(F.expr(f"if({_COVERS_CELL}, as_one, members)")))
+            .where(is_near)
+            .withColumns(
+                {
+                    "near_unit": F.col("member.unit"),
+                    "near_weight": F.col("member.weight"),
+                    "distance_m": distance,
+                }
+            )
+            .select("lat", "lng", "unit", "near_unit", "near_weight", "distance_m")
         )
+
+
+def _leaves(level: DataFrame) -> DataFrame:
+    """The uncrowded cells with their ``members``, and ``as_one`` member that has all their weight."""
+    members = F.collect_list(F.struct("lat", "lng", *_AXES, "unit", "weight")).alias("members")
+    as_one = F.array(F.col("members")[0].withField("weight", F.col("cell_weight")))
+    return level.where("not is_crowded").groupBy(_CELL_SUMMARY).agg(members).withColumn("as_one", as_one)

@@ -1,6 +1,6 @@
 """Reading offers out of the text of posts, in the form of the article schema's ``rules``.
 
-Round-up posts list one offer per shop as "shop：offer。". That layout finds the offers, and word
+Posts list one offer per shop as "shop：offer。". That layout finds the offers, and word
 lists read their conditions. A condition that the text does not state stays null.
 """
 
@@ -24,27 +24,25 @@ MEMBERSHIP = "會員|會籍|入會", "(?:免|不需|不用|不必|無須|無需|
 BIRTHDAY_MONTH = "當月|生日月|生日當[天日週]|當[天日週]壽星", "不限(?:當月|月份|生日月)|全年|整年"
 
 _STOPS = "\n。！？～"
-_OFFER = f"(?<![^{_STOPS}])[^{_STOPS}，：]++\\n?：\\n?[^{_STOPS}]++"
+# A shop's name opens a sentence and has no comma. A longer run of text before a colon is prose.
+_LONGEST_NAME = 40
+_SHOP = f"[{_STOPS}]([^{_STOPS}，]{{1,{_LONGEST_NAME}}}+)\n?\\z"
+_OFFER = f"\\A\n?([^{_STOPS}]*+)"
 # In "from one date to another" the last one is the expiry.
 _LAST_DATE = f"(?s)\\A.*({WRITTEN_DATE})"
 
 
 def extract_offers(downloads: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per distinct offer of each page, numbered by ``rule_no`` in reading order."""
-    offers = F.regexp_extract_all(extract_text("html", separator="\n"), F.lit(_OFFER), 0)
-    shop_and_text = F.split("offer", "：", 2)
-    named = F.filter(
-        F.array_distinct(offers),
-        lambda offer: ~offer.rlike(rf"\A[^：]*(?:{'|'.join(HEADINGS.split())})\s*："),
-    )
+    offers = bind(F.split(extract_text("html", separator="\n"), "："), _around_colons)
 
     def label(dimension: str, *texts: str) -> Column:
         return bind(term_matches(texts, vocabulary.terms(dimension)), best_label)
 
     expiry = written_date(F.regexp_extract("rule_text", _LAST_DATE, 1))
     return (
-        downloads.select("url", F.posexplode(named).alias("index", "offer"))
-        .withColumns({"brand": trim(shop_and_text[0]), "rule_text": trim(shop_and_text[1])})
+        downloads.select("url", F.posexplode(offers).alias("index", "offer"))
+        .select("url", "index", "offer.*")
         .select(
             "url",
             (F.col("index") + 1).alias("rule_no"),
@@ -59,6 +57,22 @@ def extract_offers(downloads: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def _around_colons(pieces: Column) -> Column:
+    """The distinct ``brand, rule_text`` of a text that was split at its colons."""
+
+    def offer(before: Column, index: Column) -> Column:
+        opened = F.when(index == 0, F.concat(F.lit("\n"), before)).otherwise(before)
+        shop = F.regexp_extract(F.right(opened, F.lit(_LONGEST_NAME + 2)), _SHOP, 1)
+        text = F.regexp_extract(F.get(pieces, index + 1), _OFFER, 1)
+        return F.struct(trim(shop).alias("brand"), trim(text).alias("rule_text"))
+
+    def is_offer(found: Column) -> Column:
+        is_heading = found["brand"].rlike(rf"(?:{'|'.join(HEADINGS.split())})\z")
+        return (found["brand"] != "") & (found["rule_text"] != "") & ~is_heading
+
+    return F.array_distinct(F.filter(F.transform(pieces, offer), is_offer))
+
+
 def _stated(affirmed: str, denied: str) -> Column:
     text = F.col("rule_text")
     return F.when(text.rlike(denied), False).when(text.rlike(affirmed), True)
