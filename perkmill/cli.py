@@ -41,6 +41,10 @@ class Run:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse)
 
+    @property
+    def restaurants(self) -> DataFrame:
+        return catalog.restaurant_list(self.data, self.warehouse)
+
     @property
     def places(self) -> DataFrame:
         return current_places(self.data.place_responses)
@@ -160,28 +164,28 @@ def _list_restaurants(run: Run) -> None:
 @command("label", "data warehouse start-over")
 def _label(run: Run) -> None:
     """Validate the stored model replies and append their labels."""
-    inputs = run.data.restaurants, run.data.model_replies, run.data.vocabulary
+    inputs = run.restaurants, run.data.model_replies, run.data.vocabulary
     label.label_from_replies(*inputs, run.warehouse, run.options.start_over)
 
 
 @command("label-by-terms", "data warehouse start-over")
 def _label_by_terms(run: Run) -> None:
     """Label the restaurants from the vocabulary's term lists."""
-    inputs = run.data.restaurants, run.data.vocabulary
+    inputs = run.restaurants, run.data.vocabulary
     label.label_from_terms(*inputs, run.warehouse, run.options.start_over)
 
 
 @command("label-with-model", f"data warehouse {MODEL_OPTIONS}")
 def _label_with_model(run: Run) -> None:
     """Label the restaurants by asking a generative model."""
-    inputs = run.data.restaurants, run.options.model, run.data.vocabulary
+    inputs = run.restaurants, run.options.model, run.data.vocabulary
     label.label_with_model(*inputs, run.warehouse, **run.call_options)
 
 
 @command("rewrite", f"data warehouse {MODEL_OPTIONS}")
 def _rewrite(run: Run) -> None:
     """Have a generative model rewrite the restaurants' descriptions."""
-    inputs = run.data.restaurants, run.options.model, run.warehouse
+    inputs = run.restaurants, run.options.model, run.warehouse
     run.warehouse.descriptions.replace(label.rewrite_descriptions(*inputs, **run.call_options))
 
 
@@ -220,7 +224,7 @@ def _stream_fresh_places(run: Run) -> StreamingQuery:
 @command("stream-labels", f"data {STREAM_OPTIONS}")
 def _stream_labels(run: Run) -> StreamingQuery:
     """Keep the current labels up to date from arriving model replies."""
-    inputs = run.arriving("model_replies"), run.data.restaurants, run.data.vocabulary
+    inputs = run.arriving("model_replies"), run.restaurants, run.data.vocabulary
     return labels.current_labels(*inputs, run.warehouse.live_labels, run.options.interval)
 
 
@@ -229,7 +233,8 @@ def _stream_rankings(run: Run) -> StreamingQuery:
     """Keep each run's rankings up to date from arriving search responses."""
     pages = materialize(page_texts(run.data.page_fetches).drop("text"))
     inputs = run.arriving("search_responses"), run.data.crawl_runs, pages, run.data.cities
-    return search.rank_articles(*inputs, run.warehouse.live_rankings, run.rules, run.options.interval)
+    target = run.warehouse.live_rankings
+    return search.rank_articles(*inputs, target, run.rules, run.options.interval)
 
 
 @command("stream-urls", f"{STREAM_OPTIONS} {RULE_OPTIONS}")

@@ -25,10 +25,16 @@ def publish_catalog(data: Dataset, warehouse: Warehouse) -> None:
     if not is_first_run:
         backfill_deals(deals, places, enriched)
 
-    label_from_replies(data.restaurants, data.model_replies, data.vocabulary, warehouse)
+    restaurants = restaurant_list(data, warehouse)
+    label_from_replies(restaurants, data.model_replies, data.vocabulary, warehouse)
     labels = current_labels(warehouse.labels.read())
     valid = enriched.read().where("id > 0")
-    warehouse.catalog.replace(deal_catalog(valid, data.restaurants, labels, data.cities))
+    warehouse.catalog.replace(deal_catalog(valid, restaurants, labels, data.cities))
+
+
+def restaurant_list(data: Dataset, warehouse: Warehouse) -> DataFrame:
+    """The list to label: the stored one once it has been extended, and the dataset's until then."""
+    return warehouse.restaurants.read() if warehouse.restaurants.exists() else data.restaurants
 
 
 def extend_restaurant_list(deals: DataFrame, initial: DataFrame, restaurants: Table) -> DataFrame:

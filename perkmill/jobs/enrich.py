@@ -89,5 +89,5 @@ def refresh_places(places: DataFrame, target: Table) -> DataFrame:
 
 
 def merge_places(responses: DataFrame, directory: Table) -> None:
-    """Merge a delivery of responses into the place directory, in any order and any number of times."""
+    """Merge a delivery of responses into the place directory. Order and repeats do not matter."""
     directory.merge(materialize(newest_sightings(sightings(responses))), newest_sightings)

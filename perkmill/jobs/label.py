@@ -61,10 +61,9 @@ def label_with_model(
     The model is handed the response schema, but is not trusted to keep to it. ``call_options``
     are those of ``call_model``.
     """
+    prompts = render_prompts(restaurants)
     make_predictor = partial(model, *labelling_task(vocabulary))
-    calls = call_model(
-        render_prompts(restaurants), make_predictor, warehouse.labelling_calls, pass_no, **call_options
-    )
+    calls = call_model(prompts, make_predictor, warehouse.labelling_calls, pass_no, **call_options)
     replies = calls.withColumnRenamed("response", "body")
     _store_judged(labels.validate_labels(replies, vocabulary), warehouse)
 
@@ -73,16 +72,16 @@ def rewrite_descriptions(
     restaurants: DataFrame, model: Model, warehouse: Warehouse, pass_no: int = 1, **call_options
 ) -> DataFrame:
     """Each description as the model rewrote it, or cleaned and cut where the model gave nothing."""
+    prompts = render_prompts(restaurants)
     make_predictor = partial(model, *REWRITING_TASK)
-    calls = call_model(
-        render_prompts(restaurants), make_predictor, warehouse.rewriting_calls, pass_no, **call_options
-    )
+    calls = call_model(prompts, make_predictor, warehouse.rewriting_calls, pass_no, **call_options)
     rewritten = with_computed(calls, "rewritten", clean_text("response"))
     is_rewritten = F.col("rewritten") != ""
     text = F.when(is_rewritten, F.col("rewritten")).otherwise(shorten(clean_text("description")))
     return (
         restaurants.join(rewritten, "brand_id")
-        .select("brand_id", text.alias("description"), is_rewritten.alias("is_rewritten"), "error_text")
+        .withColumns({"description": text, "is_rewritten": is_rewritten})
+        .select("brand_id", "description", "is_rewritten", "error_text")
         .withColumn("length_ok", F.length("description").between(*DESCRIPTION_LENGTHS))
     )
 

@@ -43,8 +43,8 @@ def learn_formats(
         "brand_id", in_declared_order("restaurant_category", formats).alias("known_labels")
     )
     rows = _split(_restaurant_texts(restaurants, known), "brand_id", "known_labels")
-    predicted = _train(rows, F.col("known_labels"), formats, model).predict_many(rows, "found")
-    return predicted.withColumn("predicted_labels", in_declared_order("found", formats)).drop("found")
+    trained = _train(rows, F.col("known_labels"), formats, model)
+    return trained.predict_many(rows, "predicted_labels")
 
 
 def learn_promo_type(deals: DataFrame, vocabulary: Vocabulary, model: Table) -> DataFrame:

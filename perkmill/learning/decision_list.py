@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from perkmill.functions.columns import constant
+from perkmill.functions.terms import in_declared_order
 from perkmill.functions.text import character_grams
 from perkmill.operators.rows import stack, top_per_group
 from perkmill.sources.scratch import materialize
@@ -85,9 +86,10 @@ class DecisionList:
         return fired.agg(F.element_at(names, strongest.cast("int")).alias(output))
 
     def predict_many(self, rows: DataFrame, output: str, min_confidence: float = 0.5) -> DataFrame:
-        """Like ``predict_one``, with the unordered array of all labels that are likely enough."""
+        """Like ``predict_one``, with the array of all labels that are likely enough."""
         reliable = self.rules.where(F.col("confidence") > min_confidence)
-        return self._fired(rows, reliable).agg(F.collect_set("label").alias(output))
+        found = in_declared_order(F.collect_set("label"), self.labels)
+        return self._fired(rows, reliable).agg(found.alias(output))
 
     @staticmethod
     def _fired(rows: DataFrame, rules: DataFrame) -> GroupedData:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ROUTE, _SALT, _N_SALTS = "_route", "_salt", "_n_salts"
+_ROUTE = "_route"
+_SALTS = ("_left_salt", "_right_salt")
 
 
 def lookup_join(
@@ -27,28 +28,31 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], rows_per_salt: int = 256
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 256
 ) -> DataFrame:
-    """Inner join for distinct ``rows`` that may each have many partners.
+    """Inner join of two tables of distinct rows, either of which may repeat a key very often.
 
     The work of such a join is far larger than its input, and adaptive execution, which goes by
-    input size, would pack it into few tasks. Here each key gets as many salts as its own number of
-    rows calls for, its partners are repeated once per salt, and the number of tasks is fixed.
+    input size, would pack it into few tasks. Here each key is cut into tiles of about ``tile_rows``
+    rows from either side, and the tiles are dealt out to a fixed number of tasks. Only the rows of
+    keys with several tiles are repeated.
     """
-    spark = rows.sparkSession
-    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    hot = (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias(_N_SALTS))
-        .where(F.col(_N_SALTS) > 1)
-    )
-    n_salts = F.coalesce(_N_SALTS, F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        with_salt = lookup_join(side, hot, keys).withColumn(_SALT, salt).drop(_N_SALTS)
-        return with_salt.repartition(n_tasks, *keys, _SALT)
-
-    one_salt = F.pmod(F.xxhash64(*rows.columns), n_salts)
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    joined = salted(rows, one_salt).hint("merge").join(salted(partners, every_salt), [*keys, _SALT])
-    return joined.drop(_SALT)
+    spark = left.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(configured, spark.sparkContext.defaultParallelism)
+
+    sides = left.selectExpr(*keys, "0 as side").union(right.selectExpr(*keys, "1 as side"))
+    n_salts = F.array(*(F.expr(f"ceil(count_if(side = {n}) / {tile_rows})") for n in (0, 1)))
+    hot = sides.groupBy(*keys).agg(n_salts.alias("_n_salts")).where("array_max(_n_salts) > 1")
+
+    def tiled(rows: DataFrame, own: int, other: int) -> DataFrame:
+        n_own, n_other = (F.expr(f"greatest(_n_salts[{n}], 1)") for n in (own, other))
+        return (
+            lookup_join(rows, hot, keys)
+            .withColumn(_SALTS[own], F.pmod(F.xxhash64(*rows.columns), n_own))
+            .withColumn(_SALTS[other], F.explode(F.sequence(F.lit(0), n_other - 1)))
+            .drop("_n_salts")
+            .repartition(n_tasks, *keys, *_SALTS)
+        )
+
+    return tiled(left, 0, 1).hint("merge").join(tiled(right, 1, 0), [*keys, *_SALTS]).drop(*_SALTS)

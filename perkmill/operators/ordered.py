@@ -114,15 +114,29 @@ def ordered_batches(rows: DataFrame, id_column: str, size: int) -> DataFrame:
     copies = rows.groupBy(F.col(id_column).alias("id")).agg(F.count("*").alias("n"))
     spans = Ordered.by(copies, [], ["id"]).with_running_total("stop", "n").rows
     spans = spans.selectExpr(
-        "*", f"(stop - n) div {size} as first_batch", f"(stop - 1) div {size} as last_batch"
+        "*",
+        "stop - n as start",
+        f"(stop - n) div {size} as first_batch",
+        f"(stop - 1) div {size} as last_batch",
     )
-    # Two steps keep the arrays short when one id fills millions of batches.
-    chunks = spans.withColumn(
-        "chunk", F.explode(F.sequence("first_batch", "last_batch", F.lit(_BATCHES_PER_CHUNK)))
+    # The ids inside one batch become one row. An id that fills millions of batches becomes many
+    # chunks, which the shuffle spreads out before they are expanded.
+    chunk_starts = F.sequence("first_batch", "last_batch", F.lit(_BATCHES_PER_CHUNK))
+    chunks = (
+        spans.withColumn("chunk", F.explode(chunk_starts))
+        .groupBy("chunk", "last_batch")
+        .agg(
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+            F.min("start").alias("start"),
+            F.max("stop").alias("stop"),
+        )
     )
     chunk_end = F.least("last_batch", F.col("chunk") + (_BATCHES_PER_CHUNK - 1))
     shares = chunks.withColumn("batch", F.explode(F.sequence("chunk", chunk_end)))
-    share = F.expr(f"least(stop, (batch + 1) * {size}) - greatest(stop - n, batch * {size})")
+    share = F.expr(f"least(stop, (batch + 1) * {size}) - greatest(start, batch * {size})")
     return shares.groupBy((F.col("batch") + 1).alias("batch_no")).agg(
-        F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.sum(share).alias("n_rows")
+        F.min("first_id").alias("first_id"),
+        F.max("last_id").alias("last_id"),
+        F.sum(share).alias("n_rows"),
     )

@@ -196,7 +196,7 @@ class _Grid:
 
     @staticmethod
     def _meet(frontier: DataFrame, cells: DataFrame, depth: int) -> DataFrame:
-        """Each probe with the cells that it touches. Only a root cell is its parent's sole child."""
+        """Each probe with the cells that it touches. At the root, a key has only one cell."""
         if depth == 0:
             return lookup_join(frontier, cells, ["parent"], "inner").where(_TOUCHES_CELL)
         return salted_join(frontier, cells, ["parent"]).where(_TOUCHES_CELL)
@@ -233,7 +233,8 @@ class _Grid:
 
 
 def _leaves(level: DataFrame) -> DataFrame:
-    """The uncrowded cells with their ``members``, and ``as_one`` member that has all their weight."""
+    """The uncrowded cells with their ``members``, and ``as_one`` member with all their weight."""
     members = F.collect_list(F.struct("lat", "lng", *_AXES, "unit", "weight")).alias("members")
     as_one = F.array(F.col("members")[0].withField("weight", F.col("cell_weight")))
-    return level.where("not is_crowded").groupBy(_CELL_SUMMARY).agg(members).withColumn("as_one", as_one)
+    cells = level.where("not is_crowded").groupBy(_CELL_SUMMARY).agg(members)
+    return cells.withColumn("as_one", as_one)

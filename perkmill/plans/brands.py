@@ -34,7 +34,7 @@ def restaurants_from_deals(deals: DataFrame, restaurants: DataFrame) -> DataFram
     """One restaurant per brand key of the deals, under its most frequent spelling.
 
     Its texts are those of its newest deal. A listed brand keeps its id, also shown as
-    ``listed_id``; the others are numbered on from the list's highest id, in the order of their keys.
+    ``listed_id``; the others are numbered on from the list's highest id, in key order.
     """
     spellings = distinct_entries(deals, "id", "brand").groupBy("brand").count()
     names = (

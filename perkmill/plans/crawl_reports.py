@@ -75,8 +75,8 @@ def template_yield(
     keys = ["city_key", "query_ord"]
     ordinals = constant([template.query_ord for template in templates], "array<bigint>")
     listed = runs.sparkSession.range(1, numPartitions=1).select(F.explode(ordinals).alias(keys[1]))
-    served = search.city_searches(answers, cities, rules).join(runs.select("run_id"), "run_id")
-    candidates = search.top_up_candidates(served, rules)
+    served = search.city_searches(answers, cities, rules)
+    candidates = search.top_up_candidates(served.join(runs.select("run_id"), "run_id"), rules)
     articles = select_articles(attach_pages(candidates, pages), cities, rules)
     return add_up(
         for_each_city(listed, cities).select(keys),

@@ -97,8 +97,8 @@ def deal_lookups(deals: DataFrame, responses: DataFrame) -> DataFrame:
     )
     # Any answer outranks every failed call, so the places are null only if all calls failed.
     calls = parse_place_responses(responses).drop("http_status")
-    settled = keep_last(calls, ["place_query"], [F.isnotnull("places"), "requested_at", "lookup_id"])
-    answers = settled.selectExpr(
+    precedence = [F.isnotnull("places"), "requested_at", "lookup_id"]
+    answers = keep_last(calls, ["place_query"], precedence).selectExpr(
         "place_query",
         "true as was_asked",
         "if(places is null, null, lookup_id) as lookup_id",

@@ -16,7 +16,7 @@ from perkmill.functions.terms import best_label, term_matches
 from perkmill.functions.text import trim
 from perkmill.settings import FORMAT, PROMO, Vocabulary
 
-# Words that end a heading of the post, such as "address" or "postscript", rather than a shop's name.
+# Words that end a heading, such as "address" or "postscript", rather than a shop's name.
 HEADINGS = "地址 電話 時間 日期 期限 期間 價位 價格 交通 網址 官網 備註 注意 提醒 心得 補記 更新 作者 來源"
 
 # How a text affirms and denies each condition. A denial wins, since it contains the same words.

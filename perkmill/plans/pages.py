@@ -21,15 +21,12 @@ def latest_downloads(fetches: DataFrame) -> DataFrame:
     return keep_last(downloads, ["url"], ["fetched_at", "fetch_id"])
 
 
-def with_page_text(downloads: DataFrame) -> DataFrame:
-    """Replace ``html`` by ``title``, ``text`` and ``text_length``."""
-    pages = downloads.withColumns({"title": extract_title("html"), "text": extract_text("html")})
-    return pages.withColumn("text_length", F.length("text")).drop("html")
-
-
 def page_texts(fetches: DataFrame) -> DataFrame:
     """Title and visible text of every URL. Outdated downloads are dropped unparsed."""
-    return with_page_text(latest_downloads(fetches)).drop("fetched_at")
+    pages = latest_downloads(fetches).select(
+        "url", "fetch_id", extract_title("html").alias("title"), extract_text("html").alias("text")
+    )
+    return pages.withColumn("text_length", F.length("text"))
 
 
 def page_seo_scores(pages: DataFrame, rules: RankingRules = DEFAULT_RULES) -> DataFrame:

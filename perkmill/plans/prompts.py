@@ -64,7 +64,7 @@ def labelling_task(vocabulary: Vocabulary) -> ModelTask:
     instruction = "\n".join(
         [
             "You are given a restaurant's birthday deal. Answer with one JSON object.",
-            f"cuisine_category: one of these, and {DEFAULT_CUISINE} if none fits.{choices(CUISINE)}",
+            f"cuisine_category: one of these; {DEFAULT_CUISINE} if none fits.{choices(CUISINE)}",
             f"restaurant_category: all of these that apply.{choices(FORMAT)}",
             f"promo_type: the one of these that the description supports.{choices(PROMO)}",
             f"description: {_REWRITE}",

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.functions import scoring
+from perkmill.functions.markup import extract_text, extract_title
 from perkmill.operators.joins import lookup_join
 from perkmill.operators.ordered import as_of_join
 from perkmill.operators.rows import take_quota
 from perkmill.plans.cities import city_by_key, largest_quota
-from perkmill.plans.pages import page_texts, with_page_text
+from perkmill.plans.pages import page_texts
 from perkmill.plans.search import RUN_CITY, city_candidates, search_answers
 from perkmill.schemas import RANKED_ARTICLE
 from perkmill.settings import DEFAULT_RULES, City, RankingRules
@@ -90,10 +91,19 @@ def rank_articles(
     return build_article_record(score_articles(attach_pages(ranked, current), rules), cities, rules)
 
 
-def attach_pages_as_of(candidates: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Like ``attach_pages``, with each page as it was known when the candidate's run started."""
-    versions = with_page_text(fetches.where("html is not null")).selectExpr(
-        "url", "fetched_at as started_at", "fetch_id", "title", "text_length"
+def attach_pages_as_of(
+    candidates: DataFrame, fetches: DataFrame, rules: RankingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Like ``attach_pages``, with each page as it was known when the candidate's run started.
+
+    A download whose title fails the filter still hides the earlier ones, but its text is not read.
+    """
+    is_current = F.col("title").contains(rules.title_token)
+    versions = (
+        fetches.where("html is not null")
+        .withColumn("title", extract_title("html"))
+        .withColumn("text_length", F.when(is_current, F.length(extract_text("html"))))
+        .selectExpr("url", "fetched_at as started_at", "fetch_id", "title", "text_length")
     )
     matched = as_of_join(candidates, versions, "url", "started_at", "fetch_id")
     return matched.where("version is not null").select(

@@ -25,7 +25,7 @@ def rank_movements(articles: DataFrame, runs: DataFrame) -> DataFrame:
         .rows
     )
     # Each ranking is read once and takes part in two comparisons: its own run's and the next one's.
-    comparisons = succession.withColumn("ranked_in", F.explode(F.array("run_id", "previous_run_id")))
+    comparisons = succession.selectExpr("*", "explode(array(run_id, previous_run_id)) as ranked_in")
     is_current = F.col("ranked_in") == F.col("run_id")
     now, before = F.col("hot_rank"), F.col("previous_rank")
     movement = (

@@ -104,9 +104,12 @@ def city_searches(
         truncate_result_pages(answers, rules)
         .select("run_id", F.explode(served).alias("city_key"), one_search.alias("search"))
         .withColumn("quota", city_by_key(cities)["quota"])
-        .where("quota is not null")
+        .where("run_id is not null and quota is not null")
         .groupBy(RUN_CITY)
-        .agg(F.max("quota").alias("quota"), F.sort_array(F.collect_list("search")).alias("searches"))
+        .agg(
+            F.max("quota").alias("quota"),
+            F.sort_array(F.collect_list("search")).alias("searches"),
+        )
     )
 
 
@@ -134,7 +137,7 @@ def first_seen_hits(served: DataFrame, rules: RankingRules = DEFAULT_RULES) -> D
 
 
 def top_up_candidates(served: DataFrame, rules: RankingRules = DEFAULT_RULES) -> DataFrame:
-    """From ``city_searches``, number a city's own URLs and then the city-less ones, up to its cap."""
+    """From ``city_searches``, number a city's own URLs, then the city-less, up to its cap."""
     first_seen = dedup_first_seen(F.col("searches"), rules.domain)
     capped = F.slice(first_seen, 1, F.expr(f"greatest(quota, 0) * {rules.candidates_per_slot}"))
     others = served.drop("searches").columns

@@ -66,7 +66,7 @@ def calls_by_window(
     responses: DataFrame, length: str = "10 minutes", slide: str = "5 minutes"
 ) -> DataFrame:
     """Each search call once for every sliding window that holds it."""
-    windowed = responses.select(F.window("requested_at", length, slide), "response_id", "http_status")
+    windowed = responses.withColumn("window", F.window("requested_at", length, slide))
     return windowed.selectExpr("window.start as window_start", "response_id", "http_status")
 
 
@@ -85,7 +85,9 @@ def window_errors(calls: DataFrame) -> DataFrame:
 
 
 def throttled_calls(responses: DataFrame) -> DataFrame:
-    return responses.where(is_throttled()).select("response_id", "run_id", "requested_at", "attempt")
+    """The search calls that hit the rate limit."""
+    throttled = responses.where(is_throttled())
+    return throttled.select("response_id", "run_id", "requested_at", "attempt")
 
 
 def episodes(calls: DataFrame, gap_seconds: int = 60) -> DataFrame:

@@ -1,5 +1,5 @@
 """Named queries: functions of a session and a dataset folder that return one DataFrame.
 
-A query that runs a job gives it a new warehouse in the shared scratch space and returns what the job
-stored there. The folder ``sql`` states the same results in DuckDB's SQL, as an independent check.
+A query that runs a job gives it a new warehouse in the shared scratch space and returns what the
+job stored there. The folder ``sql`` states the same results in DuckDB's SQL, for the tests.
 """

@@ -57,8 +57,9 @@ def rank_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_template_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that each search phrase wins per page read, in each city."""
     data = Dataset(spark, data_dir)
+    answers, pages = shared.search_answers(data), page_texts(data.page_fetches)
     return crawl_reports.template_yield(
-        data.crawl_runs, shared.search_answers(data), page_texts(data.page_fetches), data.cities, data.templates
+        data.crawl_runs, answers, pages, data.cities, data.templates
     )
 
 

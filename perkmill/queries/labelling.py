@@ -99,21 +99,22 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_label_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's ten best new terms, mined from the descriptions that the model labelled."""
     data = Dataset(spark, data_dir)
-    return label_reports.suggest_terms(spread(data.restaurants), shared.current_labels(data), data.vocabulary)
+    restaurants = spread(data.restaurants)
+    return label_reports.suggest_terms(restaurants, shared.current_labels(data), data.vocabulary)
 
 
 def learn_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's cuisine from a classifier trained on the model's accepted answers."""
     data, model = Dataset(spark, data_dir), Warehouse.temporary(spark).models[CUISINE]
-    restaurants = spread(data.restaurants)
-    return classifiers.learn_cuisine(restaurants, shared.current_labels(data), data.vocabulary, model)
+    restaurants, known = spread(data.restaurants), shared.current_labels(data)
+    return classifiers.learn_cuisine(restaurants, known, data.vocabulary, model)
 
 
 def learn_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each restaurant's dining formats from a classifier trained on the model's accepted answers."""
+    """Each restaurant's formats from a classifier trained on the model's accepted answers."""
     data, model = Dataset(spark, data_dir), Warehouse.temporary(spark).models[FORMAT]
-    restaurants = spread(data.restaurants)
-    return classifiers.learn_formats(restaurants, shared.current_labels(data), data.vocabulary, model)
+    restaurants, known = spread(data.restaurants), shared.current_labels(data)
+    return classifiers.learn_formats(restaurants, known, data.vocabulary, model)
 
 
 def learn_promo_type(spark: SparkSession, data_dir: str) -> DataFrame:

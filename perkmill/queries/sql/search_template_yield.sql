@@ -2,8 +2,7 @@ WITH listed AS (
     SELECT city_key, unnest((SELECT list(query_ord) FROM search_templates)) AS query_ord FROM cities
 ), cost AS (
     SELECT c.city_key, o.query_ord, count(*) AS n
-    FROM run_cities c JOIN search_page_outcomes o
-        ON o.run_id = c.run_id AND coalesce(o.city_key, c.city_key) = c.city_key
+    FROM cities c JOIN search_page_outcomes o ON coalesce(o.city_key, c.city_key) = c.city_key
     WHERE is_read GROUP BY ALL
 ), gain AS (
     SELECT c.city_key, c.query_ord, count(*) AS candidates, count(a.hot_rank) AS ranked

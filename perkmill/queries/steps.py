@@ -16,7 +16,7 @@ from perkmill.sources.dataset import Dataset
 
 
 def flatten_search_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every link of every answered search response, also of attempts and pages that are not read."""
+    """Every link of every answered search response, also of unread attempts and pages."""
     links = search.flatten_search_responses(Dataset(spark, data_dir).search_responses)
     return links.select("response_id", "position", *search.SEARCH, "page_no", "url").distinct()
 
@@ -69,7 +69,7 @@ def city_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_scan(
     spark: SparkSession, data_dir: str, cutoff: datetime = shared.MID_YEAR
 ) -> DataFrame:
-    """The deals that enrichment takes next if it last ran at the cutoff, and the ``mark`` it left."""
+    """The deals that enrichment takes next if it last ran at the cutoff, and its ``mark``."""
     deals = Dataset(spark, data_dir).deals
     taken = enrichment.incremental_scan(deals.where(F.col("loaded_at") < cutoff), mark=0)
     mark = enrichment.high_water_mark(taken)

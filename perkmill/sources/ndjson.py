@@ -53,7 +53,8 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     text = spark.read.text(folder, recursiveFileLookup=True)
     block = F.col("_metadata.file_block_start").alias("block")
-    lines = materialize(_lines(text, folder, block, F.monotonically_increasing_id().alias("serial")))
+    serial = F.monotonically_increasing_id().alias("serial")
+    lines = materialize(_lines(text, folder, block, serial))
     earlier = Window.partitionBy("file_name").orderBy("block")
     offsets = (
         lines.groupBy("file_name", "block")

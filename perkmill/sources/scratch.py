@@ -66,7 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
-    """Materialize the rows and compute a numeric aggregate in the same pass; 0 if there are none."""
+    """Materialize the rows and compute a numeric aggregate in the same pass, 0 without rows."""
     observation = Observation()
     stored = materialize(rows.observe(observation, F.zeroifnull(aggregate).alias("value")))
     return stored, observation.get["value"]

@@ -28,8 +28,10 @@ class Warehouse:
         self.articles = table("articles", schemas.LOADED_ARTICLE)
         self.rejected_lines = table("rejected_lines", schemas.REJECTED_LINE)
         self.loaded_files = table("loaded_files", schemas.LOADED_FILE)
-        self.latest_articles = table("latest_articles", schemas.LATEST_ARTICLE, "city_key source_url")
-        self.unmerged_lines = table("unmerged_lines", schemas.REJECTED_LINE, "file_name line_no")
+        self.latest_articles = table(
+            "latest_articles", schemas.LATEST_ARTICLE, "city_key", "source_url"
+        )
+        self.unmerged_lines = table("unmerged_lines", schemas.REJECTED_LINE, "file_name", "line_no")
 
         # Deals and places
         self.enriched_deals = table("enriched_deals", schemas.ENRICHED_DEAL, "id", is_open=True)
@@ -69,7 +71,7 @@ class Warehouse:
             raise ValueError(f"Unknown table {name!r}; choose from {', '.join(self._tables)}")
         return self._tables[name]
 
-    def _declare(self, name: str, schema: StructType, key: str = "", is_open: bool = False) -> Table:
-        table = Table(self.spark, f"{self.folder}/{name}", schema, key.split(), is_open)
+    def _declare(self, name: str, schema: StructType, *key: str, is_open: bool = False) -> Table:
+        table = Table(self.spark, f"{self.folder}/{name}", schema, key, is_open)
         self._tables[name] = table
         return table

@@ -14,7 +14,7 @@ from perkmill.operators.ordered import as_of_join
 from perkmill.operators.rows import stack
 from perkmill.plans.enrichment import first_places, lookup_key, place_in_city
 from perkmill.sources.table import Table
-from perkmill.streaming.runtime import history_of, start, within_range_of
+from perkmill.streaming.runtime import history_of, start, within_range
 
 MAX_ANSWER_AGE = timedelta(hours=720)
 MAX_ANSWER_DELAY = timedelta(hours=2)
@@ -47,7 +47,7 @@ def fresh_places(
     """
     delay, span = (time // timedelta(microseconds=1) for time in (max_delay, max_age + max_delay))
     # Both sides share one time line, on which a deal stands at the last moment that it accepts.
-    events = stack(
+    time_line = stack(
         deals.select(
             lookup_key().alias("place_query"),
             (F.unix_micros("loaded_at") + delay).alias("at"),
@@ -62,32 +62,32 @@ def fresh_places(
 
     def handle(batch: DataFrame, tag: str) -> None:
         commit = history.append(batch.sortWithinPartitions("at"), tag)
-        arrived = history.read_commit(commit)
-        target.update(_revisit_deals(history.read(), arrived, span), tag)
+        events = history.read_commit(commit)
+        if history.commits() != [commit]:
+            events = _concerned_by(events, history.read(), span)
+        target.update(_with_fresh_answer(events, span), tag)
 
-    return start(events, target, handle, interval)
+    return start(time_line, target, handle, interval)
 
 
-def _revisit_deals(history: DataFrame, arrived: DataFrame, span: int) -> DataFrame:
-    """The result rows of the deals that arrived, and of those that the new answers may concern."""
+def _concerned_by(arrived: DataFrame, history: DataFrame, span: int) -> DataFrame:
+    """The deals that arrived or that a new answer may serve, and the answers that they may use."""
     touched = arrived.groupBy("place_query").agg(
         F.expr(f"min(at) - {span} as answers_from"),
         F.expr("min(at) as deals_from"),
         F.expr(f"max(at + if(id is null, {span}, 0)) as until"),
     )
-    nearby = within_range_of(history, "at", touched, "answers_from", "until")
+    nearby = within_range(history, "at", touched, "answers_from", "until")
     events = lookup_join(nearby, touched, ["place_query"], "inner")
-    deals = events.where("id is not null and at between deals_from and until")
-    answers = events.where("id is null and at between answers_from and until")
-    matched = as_of_join(
-        deals.select("place_query", "at", "id", "city_name").distinct(),
-        answers.select("place_query", "at", "lookup_id", "place"),
-        key="place_query",
-        time="at",
-        version_id="lookup_id",
-    )
+    return events.where("at between if(id is null, answers_from, deals_from) and until")
+
+
+def _with_fresh_answer(events: DataFrame, span: int) -> DataFrame:
+    deals = events.where("id is not null").select("place_query", "at", "id", "city_name").distinct()
+    answers = events.where("id is null").select("place_query", "at", "lookup_id", "place")
     return (
-        matched.withColumn("answer", F.expr(f"if(version.at >= at - {span}, version, null)"))
+        as_of_join(deals, answers, key="place_query", time="at", version_id="lookup_id")
+        .withColumn("answer", F.expr(f"if(version.at >= at - {span}, version, null)"))
         .withColumns(place_in_city(F.col("answer.place")))
         .select("id", "answer.lookup_id", "place_id", "rating", "formatted_address")
     )

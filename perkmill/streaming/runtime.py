@@ -64,12 +64,18 @@ def history_of(target: Table) -> Table:
     return Table(target.spark, f"{target.path}.history", record(), is_open=True)
 
 
-def within_range_of(history: DataFrame, column: str, bounds: DataFrame, low: str, high: str) -> DataFrame:
-    """The history from the least ``low`` to the greatest ``high``, so that the scan skips the rest."""
+def within_range(
+    history: DataFrame, column: str, bounds: DataFrame, low: str, high: str
+) -> DataFrame:
+    """The history from the least ``low`` to the greatest ``high``; the scan skips the rest."""
     least, greatest = bounds.agg(F.min(low)).scalar(), bounds.agg(F.max(high)).scalar()
     return history.where(F.col(column).between(least, greatest))
 
 
+def without_copies(batch: DataFrame) -> DataFrame:
+    return batch.distinct()
+
+
 def maintain_groups(
     stream: DataFrame,
     target: Table,
@@ -86,8 +92,12 @@ def maintain_groups(
 
     def handle(batch: DataFrame, tag: str) -> None:
         commit = history.append(condense(batch).sortWithinPartitions(group), tag)
-        touched = history.read_commit(commit).select(group).distinct()
-        nearby = within_range_of(history.read(), group, touched, group, group)
-        target.update(compute(lookup_join(nearby, touched, [group], "left_semi")), tag, touched)
+        rows = arrived = history.read_commit(commit)
+        touched = None
+        if history.commits() != [commit]:
+            touched = arrived.select(group).distinct()
+            nearby = within_range(history.read(), group, arrived, group, group)
+            rows = lookup_join(nearby, touched, [group], "left_semi")
+        target.update(compute(rows), tag, withdraw=touched)
 
     return start(stream, target, handle, interval)

@@ -13,7 +13,7 @@ from perkmill.plans import search, service_health
 from perkmill.plans.ranking import attach_pages, select_articles
 from perkmill.settings import DEFAULT_RULES, City, RankingRules
 from perkmill.sources.table import Table
-from perkmill.streaming.runtime import maintain_groups, start
+from perkmill.streaming.runtime import maintain_groups, start, without_copies
 
 
 def rank_articles(
@@ -65,7 +65,7 @@ def queue_new_urls(
 
     def handle(batch: DataFrame, tag: str) -> None:
         if queue.find(tag):
-            # The rows are stored already, but the state store learns of them only if the batch runs.
+            # The rows are stored, but the state store learns of them only if the batch runs.
             batch.write.format("noop").mode("append").save()
         else:
             queue.append(batch.hint("rebalance"), tag)
@@ -73,10 +73,12 @@ def queue_new_urls(
     return start(first_sightings, queue, handle, interval, output_mode="update")
 
 
-def error_windows(responses: DataFrame, target: Table, interval: str | None = None) -> StreamingQuery:
+def error_windows(
+    responses: DataFrame, target: Table, interval: str | None = None
+) -> StreamingQuery:
     """Keep the failure counts of sliding windows in a table keyed by ``window_start``."""
     calls = service_health.calls_by_window(responses)
-    return maintain_groups(calls, target, lambda batch: batch.distinct(), service_health.window_errors, interval)
+    return maintain_groups(calls, target, without_copies, service_health.window_errors, interval)
 
 
 def throttle_episodes(
@@ -84,4 +86,4 @@ def throttle_episodes(
 ) -> StreamingQuery:
     """Keep each run's stretches of rate-limited calls in a table keyed by ``run_id``."""
     calls = service_health.throttled_calls(responses)
-    return maintain_groups(calls, target, lambda batch: batch.distinct(), service_health.episodes, interval)
+    return maintain_groups(calls, target, without_copies, service_health.episodes, interval)
