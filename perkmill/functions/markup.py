@@ -31,7 +31,7 @@ _HREF = rf'(?i)\A<a(?:\s*+{_OTHER_ATTRIBUTE})*+\s*href\s*=\s*"([^"]*)"'
 
 def _entity_character(name: Column) -> Column:
     digits = F.ltrim(name, F.lit("#xX"))
-    code = F.when(name.ilike("#x%"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("int")
+    code = F.when(name.rlike("#[xX]"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("int")
     is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
     # The leading byte order mark keeps the decoder from swallowing a real U+FEFF.
     utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0")))

@@ -88,13 +88,21 @@ def describe_changes(changed: DataFrame) -> DataFrame:
 
 def deal_lookups(deals: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per deal with its lookup text, the ``places`` of its answer and the ``outcome``."""
-    asked = distinct_entries(
-        deals,
-        "id",
-        "city_name",
-        lookup_key().alias("place_query"),
-        is_missing_brand("brand").alias("used_title"),
-    )
+    return _with_outcome(_lookup_requests(deals), responses)
+
+
+def counted_lookups(deals: DataFrame, responses: DataFrame) -> DataFrame:
+    """Like ``deal_lookups``, with deals that ask alike counted as ``n_deals`` before the join."""
+    alike = _lookup_requests(deals).groupBy("city_name", "place_query", "used_title")
+    return _with_outcome(alike.agg(F.count("*").alias("n_deals")), responses)
+
+
+def _lookup_requests(deals: DataFrame) -> DataFrame:
+    used_title = is_missing_brand("brand").alias("used_title")
+    return distinct_entries(deals, "id", "city_name", lookup_key().alias("place_query"), used_title)
+
+
+def _with_outcome(requests: DataFrame, responses: DataFrame) -> DataFrame:
     # Any answer outranks every failed call, so the places are null only if all calls failed.
     calls = parse_place_responses(responses).drop("http_status")
     precedence = [F.isnotnull("places"), "requested_at", "lookup_id"]
@@ -112,5 +120,5 @@ def deal_lookups(deals: DataFrame, responses: DataFrame) -> DataFrame:
         .when(city_match("place.formatted_address", "city_name"), "matched")
         .otherwise("wrong_city")
     )
-    matched = lookup_join(asked, answers, ["place_query"])
+    matched = lookup_join(requests, answers, ["place_query"])
     return matched.withColumn("outcome", outcome).drop("was_asked")

@@ -35,6 +35,10 @@ def lookups(data: Dataset) -> DataFrame:
     return enrichment.deal_lookups(data.deals, data.place_responses)
 
 
+def counted_lookups(data: Dataset) -> DataFrame:
+    return enrichment.counted_lookups(data.deals, data.place_responses)
+
+
 def enriched_deals(data: Dataset) -> DataFrame:
     pending = enrichment.incremental_scan(data.deals, mark=0)
     return enrichment.enrich_places(pending, enrichment.current_places(data.place_responses))

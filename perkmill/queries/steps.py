@@ -58,10 +58,10 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a deal's city and an address that the city check judged, with its verdict."""
     return (
-        shared.lookups(Dataset(spark, data_dir))
+        shared.counted_lookups(Dataset(spark, data_dir))
         .where("place is not null")
         .groupBy("city_name", "place.formatted_address")
-        .agg(F.count("*").alias("n_deals"))
+        .agg(F.sum("n_deals").alias("n_deals"))
         .withColumn("is_match", text.city_match("formatted_address", "city_name"))
     )
 

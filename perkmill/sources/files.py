@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+MAX_BYTES_PER_BATCH = 64 << 30
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -29,3 +32,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
+
+
+def arriving_files(spark: SparkSession, max_bytes_per_batch: int) -> DataStreamReader:
+    """A stream reader that takes every file under a folder, at any depth and of any age.
+
+    By default Spark silently skips a file that was modified a week before the newest one, as a
+    late delivery may have been.
+    """
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d"
+    )

@@ -39,10 +39,11 @@ def read_ndjson(spark: SparkSession, folder: str, only: Sequence[str] = ()) -> D
     return _lines(spark.read.text(paths, recursiveFileLookup=True), folder)
 
 
-def stream_ndjson(spark: SparkSession, folder: str, max_bytes_per_batch: int) -> DataFrame:
+def stream_ndjson(
+    spark: SparkSession, folder: str, max_bytes_per_batch: int = files.MAX_BYTES_PER_BATCH
+) -> DataFrame:
     """The lines of ``read_ndjson`` as a stream of arriving files."""
-    reader = spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return _lines(reader.text(folder, recursiveFileLookup=True), folder)
+    return _lines(files.arriving_files(spark, max_bytes_per_batch).text(folder), folder)
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:

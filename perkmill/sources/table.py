@@ -130,7 +130,7 @@ class Table:
 
     def compact(self) -> Commit:
         """Rewrite the table as one commit, which makes it cheaper to read."""
-        return self.replace(self.read().hint("rebalance"))
+        return self.replace(self.read())
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced and abandoned writes, for a retention job to remove.

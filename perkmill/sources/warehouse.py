@@ -10,6 +10,13 @@ from perkmill.settings import CUISINE, FORMAT, PROMO
 from perkmill.sources.scratch import scratch_folder
 from perkmill.sources.table import Table
 
+_HISTORY = ".history"
+
+
+def history_of(target: Table) -> Table:
+    """The table in which the stream behind ``target`` remembers what it has seen."""
+    return Table(target.spark, target.path + _HISTORY, schemas.record(), is_open=True)
+
 
 class Warehouse:
     """Names, schemas and keys of the tables. Each reads as empty until a job writes to it."""
@@ -67,6 +74,9 @@ class Warehouse:
         return cls(spark, scratch_folder(spark))
 
     def named(self, name: str) -> Table:
+        """A table by its name; ``<name>.history`` is the history of a stream's table."""
+        if name.endswith(_HISTORY):
+            return history_of(self.named(name.removesuffix(_HISTORY)))
         if name not in self._tables:
             raise ValueError(f"Unknown table {name!r}; choose from {', '.join(self._tables)}")
         return self._tables[name]

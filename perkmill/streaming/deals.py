@@ -14,7 +14,8 @@ from perkmill.operators.ordered import as_of_join
 from perkmill.operators.rows import stack
 from perkmill.plans.enrichment import first_places, lookup_key, place_in_city
 from perkmill.sources.table import Table
-from perkmill.streaming.runtime import history_of, start, within_range
+from perkmill.sources.warehouse import history_of
+from perkmill.streaming.runtime import start, within_range
 
 MAX_ANSWER_AGE = timedelta(hours=720)
 MAX_ANSWER_DELAY = timedelta(hours=2)

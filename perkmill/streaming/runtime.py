@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from perkmill.operators.joins import lookup_join
-from perkmill.schemas import INPUTS, record
+from perkmill.schemas import INPUTS
+from perkmill.sources.files import MAX_BYTES_PER_BATCH, arriving_files
 from perkmill.sources.scratch import scratch_scope
 from perkmill.sources.table import Table
-
-MAX_BYTES_PER_BATCH = 64 << 30
+from perkmill.sources.warehouse import history_of
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -27,8 +27,7 @@ def stream_log(
     spark: SparkSession, name: str, folder: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive under a folder, with the schema of the input table ``name``."""
-    reader = spark.readStream.schema(INPUTS[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return arriving_files(spark, max_bytes_per_batch).schema(INPUTS[name]).parquet(folder)
 
 
 def start(
@@ -59,11 +58,6 @@ def start(
     )
 
 
-def history_of(target: Table) -> Table:
-    """The table in which the stream behind ``target`` remembers what it has seen."""
-    return Table(target.spark, f"{target.path}.history", record(), is_open=True)
-
-
 def within_range(
     history: DataFrame, column: str, bounds: DataFrame, low: str, high: str
 ) -> DataFrame:

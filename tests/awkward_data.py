@@ -40,9 +40,14 @@ ADDRESSES = [None, "", " ", "臺北市基隆路", "基隆市台北街", "台東
 TITLES = [None, "", "2025 Birthday 壽星", "２０２５", "🎂🎂🎂2025台北壽星優惠總整理", " 舊 2024 "]
 WORDS = [
     *("拉麵店", "日式", "滷肉飯", "火鍋", "bbq", "CAFÉ", "a.b", "axb", "招待", "現折", "打折", "今天很好吃"),
-    *("<b>", "</P >", "<3", "&amp;lt;", "&nbsp;", "\ufffd", "\u200b", "\x00", "\ue000", "\n", " ", "🎂"),
+    *("<b>", "</P >", "<3", "&amp;lt;", "&nbsp;"),
+    *("\ufffd", "\u200b", "\x00", "\ue000", "\n", " ", "🎂"),
 ]
-EXPIRIES = [None, "", "長期", "2025-02-30", "2025/6/1", " 2025年12月31日\u3000", "2024-01-01", "2025-7/1"]
+EXPIRIES = [
+    *(None, "", "長期", "2025-02-30"),
+    *("2025/6/1", " 2025年12月31日\u3000", "2024-01-01", "2025-7/1"),
+]
+ERRORS = ["429 busy", "closed after 15004 bytes", "service unavailable", "Resource exhausted", ""]
 BROKEN_JSON = [None, "", "null", "[]", "7", '"x"', "{'a': 1}", '{"a": 1} x', "{},{}", '{"a": [1']
 
 
@@ -135,7 +140,8 @@ class _Maker(random.Random):
             self.words() or "",
         ]
         html = self.pick("", *titles, titles[1], titles[3]) + "".join(self.choices(parts, k=14))
-        return self.choice(URLS[1:]), self.instant(), self.status(), self.pick(None, "", *[html] * 6)
+        fetch = self.choice(URLS[1:]), self.instant(), self.status()
+        return *fetch, self.pick(None, "", *[html] * 6)
 
     def line(self) -> str:
         rule = self.sparse(
@@ -206,6 +212,5 @@ class _Maker(random.Random):
             promo_type=self.pick(*["免費贈送", "帳單折扣"] * 6, "折扣類"),
             description="🎂" * self.pick(0, 49, 50, 100, 101),
         )
-        errors = ["429 busy", "closed after 15004 bytes", "service unavailable", "Resource exhausted", ""]
         call = self.randrange(-2, 54), self.pick(1, 2, 5), self.randint(1, 3)
-        return *call, self.instant(), self.pick(*errors, *[None] * 9), body
+        return *call, self.instant(), self.pick(*ERRORS, *[None] * 9), body

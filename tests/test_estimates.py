@@ -49,7 +49,8 @@ def test_later_sketches_combine_with_stored_ones(spark, warehouse):
 
 
 def test_frequent_lookups_of_the_deals(spark):
-    truth = dict(exact("keyed_deals", "SELECT place_query, count(*) FROM defined GROUP BY 1", "sf0.1"))
+    counts = "SELECT place_query, count(*) FROM defined GROUP BY 1"
+    truth = dict(exact("keyed_deals", counts, "sf0.1"))
     total = sum(truth.values())
     found = values(enrichment.approx_frequent_lookups(spark, data_folder("sf0.1")))
     assert {text for text, n in truth.items() if n >= 0.002 * total} <= {row[0] for row in found}
@@ -59,9 +60,10 @@ def test_frequent_lookups_of_the_deals(spark):
 
 
 def test_frequent_lookups_among_more_texts_than_the_sketch_holds(spark, as_on_a_cluster):
-    brand = "case when id % 500 = 0 then 'often' when id % 1100 = 1 then 'seldom' else string(id) end"
+    brand = "if(id % 500 = 0, 'often', if(id % 1100 = 1, 'seldom', string(id)))"
     rows = spark.range(400_000).selectExpr(f"{brand} as brand", "'' as title", "'' as city_name")
-    assert values(lookup_reports.frequent_lookups(rows)) == [("often", pytest.approx(800, abs=400), 400_000)]
+    found = values(lookup_reports.frequent_lookups(rows))
+    assert found == [("often", pytest.approx(800, abs=400), 400_000)]
     assert lookup_reports.frequent_lookups(rows.where("brand = '?'")).isEmpty()
 
 
@@ -130,7 +132,8 @@ def test_offers_with_their_conditions(spark):
         "2025/1/1至2025年6月30日。小店：免入會，全年九折。小店：免入會，全年九折。<p>第2次補記：又去了。"
     )
     downloads = input_table(spark, "page_fetches", [page_fetch("a", "", text), page_fetch("b", "")])
-    assert values(offers.extract_offers(downloads, DEFAULT_VOCABULARY).drop("url", "rule_text")) == [
+    found = offers.extract_offers(downloads, DEFAULT_VOCABULARY)
+    assert values(found.drop("url", "rule_text")) == [
         (1, "山海火鍋", "火鍋", "免費贈送", True, True, "2025-06-30"),
         (2, "小店", None, None, False, False, None),
     ]

@@ -33,7 +33,8 @@ def test_white_space_is_exactly_unicode_white_space():
 
 def test_normalize_text_and_brand_key(spark):
     check(spark, text.normalize_text("value"), {None: "", "\u3000臺北 市\x85": "台北 市"})
-    check(spark, text.brand_key("value"), {None: None, " NULL ": None, "\t": None, "臺CAFÉ ": "台café"})
+    keys = {None: None, " NULL ": None, "\t": None, "臺CAFÉ ": "台café"}
+    check(spark, text.brand_key("value"), keys)
 
 
 def test_place_query(spark):
@@ -110,15 +111,17 @@ class VisibleText(HTMLParser):
 def test_text_equals_an_html_parser_on_stored_pages(spark):
     fetches = pq.read_table(f"{data_folder('sf0.01')}/page_fetches.parquet")
     pages = fetches["html"].drop_null().to_pylist()
-    assert evaluate(spark, markup.extract_text("value"), pages) == [str(VisibleText(p)) for p in pages]
+    check(spark, markup.extract_text("value"), {page: str(VisibleText(page)) for page in pages})
 
 
 def test_title_and_text_of_odd_pages(spark):
+    hidden_titles = "<!--<title>a</title>--><SCRIPT>'<title>b</title>'</script >"
     cases = {
         "": ["", ""],
-        "<!--<title>a</title>--><SCRIPT>'<title>b</title>'</script ><TITLE x>&nbsp;c </TITLE>": ["c"] * 2,
+        hidden_titles + "<TITLE x>&nbsp;c </TITLE>": ["c", "c"],
         "<titles>a</titles><title>1 < 2</title><title>later</title>": ["1 < 2", "a 1 < 2 later"],
-        "&amp;lt; &#38;gt; &#x1F382;&#xFEFF;&#0;&#xD800; &copy;": ["", "&lt; &gt; 🎂\ufeff\ufffd\ufffd &copy;"],
+        "&amp;lt; &#38;gt; &copy;": ["", "&lt; &gt; &copy;"],
+        "&#x1F382;&#xFEFF;&#0;&#xD800;": ["", "🎂\ufeff\ufffd\ufffd"],
         "a<b>&#32;</b>\n b  c<script>never closed <p>x": ["", "a b  c"],
         "<p>x" * 50_000 + "<title>deep</title>": ["deep", "x " * 50_000 + "deep"],
     }
@@ -152,9 +155,11 @@ def mutated_json(count: int) -> list[str]:
         chars = list(source)
         for _ in range(rng.randrange(3)):
             start = rng.randrange(len(chars) + 1)
-            chars[start : start + rng.choice([0, 1, 1, 9, 99])] = rng.choice(["", *"{}[],:\"' 0x\\"])
+            stop = start + rng.choice([0, 1, 1, 9, 99])
+            chars[start:stop] = rng.choice(["", *"{}[],:\"' 0x\\"])
         texts.append("".join(chars))
-    return texts + ["{} {}", "{},{}", '{}, "x": 1', "{}]", "{}]}", "[{}]", "null", "", '{"_seal": []}']
+    followed = ["{} {}", "{},{}", '{}, "x": 1', "{}]", "{}]}"]
+    return [*texts, *followed, "[{}]", "null", "", '{"_seal": []}']
 
 
 @pytest.mark.parametrize("schema", [SEARCH_BODY, json_values.untyped(["items"])])
@@ -199,7 +204,8 @@ def test_rules_keep_only_their_objects(spark):
     cases = {
         **dict.fromkeys(["null", "[]", '"x"', "7", '{"brand": "a"}', '[[{"brand": "a"}]]'], []),
         '[{"brand": "a", "extra": 1}, "junk", 3, null, {}]': [{**blank, "brand": "a"}, blank],
-        '[{"need_member": false, "only_birthday_month": "true"}]': [{**blank, "need_member": False}],
+        '[{"need_member": false}]': [{**blank, "need_member": False}],
+        '[{"need_member": "true", "only_birthday_month": 1}]': [blank],
     }
     lines = {"{}": [], **{f'{{"rules": {raw}}}': rules for raw, rules in cases.items()}}
     check(spark, json_values.conform_schema("value", ARTICLE)["rules"], lines)
@@ -223,7 +229,8 @@ def test_dates_and_times_become_iso_text_at_any_depth(spark):
     skipped = at(days=8, hours=2.5)
     schema = "value struct<a: array<timestamp>, m: map<date, timestamp_ntz>, s: struct<d: date>>"
     times = [skipped, at(microseconds=7000), at(days=-30_000, microseconds=1), None]
-    rows = spark.createDataFrame([((times, {date(2024, 2, 29): datetime(2025, 1, 1)}, None),)], schema)
+    nested = times, {date(2024, 2, 29): datetime(2025, 1, 1)}, None
+    rows = spark.createDataFrame([(nested,)], schema)
     converted = temporal.iso_temporals(F.col("value"), rows.schema["value"].dataType)
     assert rows.select(converted).first()[0].asDict() == {
         "a": [time and time.isoformat() for time in times],

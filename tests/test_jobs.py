@@ -15,7 +15,15 @@ from perkmill.schemas import RANKED_ARTICLE
 from perkmill.settings import DEFAULT_VOCABULARY
 from perkmill.sources.dataset import Dataset
 from perkmill.sources.warehouse import Warehouse
-from tests.records import TAIPEI, blog, deal, model_reply, page_fetch, place_response, search_response
+from tests.records import (
+    TAIPEI,
+    blog,
+    deal,
+    model_reply,
+    page_fetch,
+    place_response,
+    search_response,
+)
 from tests.support import Stop, at, input_table, stop_after, values, write_tables
 
 
@@ -73,7 +81,8 @@ def test_ranked_files_are_named_for_their_run_and_load_without_loss(spark, tmp_p
     line = part.read_text("utf-8")
     assert "2025壽星" in line and '"brand":null' in line
     assert list(json.loads(line)) == RANKED_ARTICLE.names
-    assert values(warehouse.articles.read(), "description", "fetched_at", "final_score", "rules") == [
+    loaded = warehouse.articles.read()
+    assert values(loaded, "description", "fetched_at", "final_score", "rules") == [
         ('2025壽星 "🎂"\r\n\\ \u2028 end', at(microseconds=5), 39.2, [])
     ]
     assert warehouse.rejected_lines.read().isEmpty()
@@ -102,18 +111,20 @@ def test_each_file_is_loaded_once_wherever_the_load_stops(tmp_path, warehouse, s
 
 def test_a_late_or_repeated_delivery_never_replaces_newer_articles(spark, warehouse):
     def delivery(name: str, day: int):
-        article = dict(city_key="c", source_url="u", title=name, fetched_at=at(days=day).isoformat())
+        fetched_at = at(days=day).isoformat()
+        article = dict(city_key="c", source_url="u", title=name, fetched_at=fetched_at)
         lines = enumerate([json.dumps(article), "{}"], start=1)
         rows = [dict(file_name=name, line_no=number, raw_line=line) for number, line in lines]
         return input_table(spark, "article_lines", rows)
 
     for lines in delivery("new", 2), delivery("old", 1), delivery("old", 1):
         load.merge_articles(lines, warehouse)
-    assert values(warehouse.latest_articles.read(), "title", "first_fetched_at") == [("new", at(days=1))]
+    latest = warehouse.latest_articles.read()
+    assert values(latest, "title", "first_fetched_at") == [("new", at(days=1))]
     assert values(warehouse.unmerged_lines.read(), "reason") == ["missing_key"] * 2
 
 
-def test_enrichment_takes_only_ids_above_the_mark_and_backfill_takes_the_rest(deals, places, warehouse):
+def test_enrichment_takes_ids_above_the_mark_and_backfill_the_rest(deals, places, warehouse):
     target, everything = warehouse.enriched_deals, deals(-1, 0, 1, 2, 2, 3, 5, 5)
     enrich.enrich_new_deals(deals(0, 1, 3), places, target)
     enrich.enrich_new_deals(everything, places, target)
@@ -131,11 +142,12 @@ def test_enrichment_takes_only_ids_above_the_mark_and_backfill_takes_the_rest(de
     assert stored_files(target.path).items() > written.items()
 
 
-def test_enrichment_passes_unknown_columns_through_and_overwrites_place_columns(deals, places, warehouse):
+def test_enrichment_keeps_other_columns_and_overwrites_place_columns(deals, places, warehouse):
     extra = {"place_query": F.lit("mine"), "rating": F.lit(1.0), "a.b": F.lit(7)}
     enrich.enrich_new_deals(deals(1).withColumns(extra), places, warehouse.enriched_deals)
     stored = restart(warehouse).enriched_deals.read()
-    assert values(stored, "place_query", "`a.b`", "place_id", "rating") == [("mine", 7, "臺北市", None)]
+    assert values(stored, "place_query", "`a.b`") == [("mine", 7)]
+    assert values(stored, "place_id", "rating") == [("臺北市", None)]
 
 
 @pytest.mark.parametrize("finished_commits", [0, 1, 2])
@@ -214,7 +226,7 @@ def test_a_live_model_is_held_to_the_vocabulary_and_never_asked_twice(spark, war
     def unreachable_model(*_):
         raise ConnectionError
 
-    rows = [dict(brand_id=n, brand=brand) for n, brand in enumerate(["obeys", "invents", "refuses"])]
+    rows = [dict(brand_id=n, brand=name) for n, name in enumerate(["obeys", "invents", "refuses"])]
     restaurants = input_table(spark, "restaurants", rows)
     label.label_with_model(restaurants, model, DEFAULT_VOCABULARY, warehouse, commits=2)
     label.label_with_model(restaurants, unreachable_model, DEFAULT_VOCABULARY, warehouse)
@@ -227,8 +239,8 @@ def test_rewriting_falls_back_to_the_cleaned_description(spark, warehouse):
         return lambda prompt: "好" * 60 if "first" in prompt else 1 / 0
 
     rows = [dict(brand_id=1, description="first"), dict(brand_id=2, description="<b>second</b>")]
-    rewritten = label.rewrite_descriptions(input_table(spark, "restaurants", rows), model, warehouse)
-    assert values(rewritten) == [
+    restaurants = input_table(spark, "restaurants", rows)
+    assert values(label.rewrite_descriptions(restaurants, model, warehouse)) == [
         (1, "好" * 60, True, None, True),
         (2, "second", False, "division by zero", False),
     ]
@@ -236,8 +248,9 @@ def test_rewriting_falls_back_to_the_cleaned_description(spark, warehouse):
 
 def test_labels_by_terms_are_quarantined_without_a_promotion_and_stored_once(spark, warehouse):
     rows = [dict(brand_id=1, title="日式火鍋", promo_type="帳單折扣"), dict(brand_id=2)]
+    restaurants = input_table(spark, "restaurants", rows)
     for _ in range(2):
-        label.label_from_terms(input_table(spark, "restaurants", rows), DEFAULT_VOCABULARY, warehouse)
+        label.label_from_terms(restaurants, DEFAULT_VOCABULARY, warehouse)
     assert values(warehouse.term_labels.read()) == [(1, "日式", ["火鍋"], "帳單折扣", "")]
     assert values(warehouse.unlabelled.read(), "brand_id", "reason") == [(2, "no_promo_type")]
 

@@ -75,7 +75,8 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, rng):
     names = [f"n{n}" for n in rng.sample(range(900), 900)]
     edges = [*pairwise(names[:400]), *((names[400], other) for other in names[400:700])]
     edges += [tuple(rng.choices(names[700:], k=2)) for _ in range(80)]
-    found = dict(values(connected_components(spark.createDataFrame(edges, "src string, dst string"))))
+    graph = spark.createDataFrame(edges, "src string, dst string")
+    found = dict(values(connected_components(graph)))
 
     expected = lowest_connected({node for edge in edges for node in edge}, edges)
     assert {node: expected[component] for node, component in found.items()} == expected
@@ -141,7 +142,8 @@ def test_nearest_neighbors(spark, positions):
 
 
 def test_density_clusters(spark, positions):
-    near = {a: [b for b, q in positions.items() if metres(p, q) <= 200] for a, p in positions.items()}
+    spots = positions.items()
+    near = {a: [b for b, there in spots if metres(here, there) <= 200] for a, here in spots}
     cores = {name for name in near if len(near[name]) >= 5}
     cluster = lowest_connected(cores, [(a, b) for a in cores for b in near[a] if b in cores])
     expected = []
@@ -232,4 +234,5 @@ def test_inference_waits_double_up_to_a_minute(spark):
         return predict
 
     prompts = spark.range(1, numPartitions=1).selectExpr("id", "'x' as prompt")
-    assert values(inference.batch_infer(prompts, make_predictor), "response") == ["2 4 8 16 32 60 60"]
+    answers = inference.batch_infer(prompts, make_predictor)
+    assert values(answers, "response") == ["2 4 8 16 32 60 60"]

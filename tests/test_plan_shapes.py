@@ -17,7 +17,7 @@ def plan_of(spark, name: str) -> str:
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure, as_on_a_cluster, how):
+def test_a_hot_key_is_split_between_aggregates_on_it(spark, configure, as_on_a_cluster, how):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -33,7 +33,13 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure
 
 @pytest.mark.parametrize(
     "name",
-    ["article_leaderboard", "rank_funnel", "search_retry_list", "deal_facet_counts", "label_agreement"],
+    [
+        "article_leaderboard",
+        "rank_funnel",
+        "search_retry_list",
+        "deal_facet_counts",
+        "label_agreement",
+    ],
 )
 def test_no_cross_join_forced_broadcast_or_python(spark, as_on_a_cluster, name):
     plan = plan_of(spark, name)
@@ -47,7 +53,9 @@ def test_groups_are_trimmed_before_they_are_shuffled(spark, as_on_a_cluster):
         assert step in plan
 
 
-@pytest.mark.parametrize("name", ["search_hits", "place_candidates", "article_rules", "label_changes"])
+@pytest.mark.parametrize(
+    "name", ["search_hits", "place_candidates", "article_rules", "label_changes"]
+)
 def test_json_is_parsed_once(spark, name):
     assert plan_of(spark, name).count("from_json(") == 1
 

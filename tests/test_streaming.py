@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from pathlib import Path
 
@@ -45,7 +46,7 @@ def stop_after_writing(table: Table) -> None:
     table.write_files = write_then_stop
 
 
-def test_article_files_are_loaded_once_although_a_batch_is_replayed(spark, tmp_path, warehouse):
+def test_article_files_are_loaded_once_whether_replayed_or_old(spark, tmp_path, warehouse):
     folder = tmp_path / "files"
     folder.mkdir()
     (folder / "a.ndjson").write_text("{}\n{}\n[]\n")
@@ -54,6 +55,8 @@ def test_article_files_are_loaded_once_although_a_batch_is_replayed(spark, tmp_p
         articles.load_articles(str(folder), warehouse).awaitTermination()
 
     (folder / "b.ndjson").write_text("{}\n")
+    long_ago = at(days=-400).timestamp()
+    os.utime(folder / "b.ndjson", (long_ago, long_ago))
     warehouse = Warehouse(spark, warehouse.folder)
     articles.load_articles(str(folder), warehouse).awaitTermination()
     assert values(warehouse.articles.read(), "file_name") == ["a.ndjson", "a.ndjson", "b.ndjson"]
@@ -71,15 +74,17 @@ def test_late_and_repeated_deals_are_enriched_by_a_running_stream(spark, inbox,
     finally:
         query.stop()
     deals.enrich_deals(arriving.stream, places, warehouse.live_deals).awaitTermination()
-    assert values(warehouse.live_deals.read(), "id", "place_id") == [(n, "台北市") for n in (0, 2, 5, 5)]
+    enriched = warehouse.live_deals.read()
+    assert values(enriched, "id", "place_id") == [(n, "台北市") for n in (0, 2, 5, 5)]
 
 
 def test_answers_count_only_while_fresh_whichever_side_comes_first(inbox, warehouse):
     arriving, answers = inbox("deals"), inbox("place_responses")
+    target = warehouse.fresh_places
 
     def catch_up() -> list:
-        deals.fresh_places(arriving.stream, answers.stream, warehouse.fresh_places).awaitTermination()
-        return values(warehouse.fresh_places.read(), "id", "lookup_id", "place_id")
+        deals.fresh_places(arriving.stream, answers.stream, target).awaitTermination()
+        return values(target.read(), "id", "lookup_id", "place_id")
 
     arriving.deliver(
         deal(1, loaded_at=at(hours=-2, microseconds=-1)),
@@ -103,12 +108,14 @@ def test_a_late_reply_withdraws_labels(spark, inbox, warehouse):
 
     def catch_up(*rows: dict) -> list:
         replies.deliver(*rows)
-        labels.current_labels(replies.stream, restaurants, DEFAULT_VOCABULARY, target).awaitTermination()
+        query = labels.current_labels(replies.stream, restaurants, DEFAULT_VOCABULARY, target)
+        query.awaitTermination()
         return values(target.read(), "brand_id", "pass_no")
 
     second_attempts = [model_reply(brand_id, 2, attempt=2) for brand_id in (1, 2, 3)]
     assert catch_up(model_reply(1, 1), *second_attempts) == [(1, 2), (2, 2), (3, 2)]
-    assert catch_up(model_reply(1, 2, body="{"), model_reply(3, 2, error_text="400")) == [(1, 1), (2, 2)]
+    first_attempts = model_reply(1, 2, body="{"), model_reply(3, 2, error_text="400")
+    assert catch_up(*first_attempts) == [(1, 1), (2, 2)]
 
 
 def test_a_late_page_reorders_and_can_empty_a_ranking(spark, inbox, warehouse):
@@ -140,13 +147,14 @@ def test_a_url_is_queued_once_although_a_batch_is_replayed(inbox, warehouse):
         search_response(0, "bc", response_id=1, page_no=4), search_response(0, "d", http_status=500)
     )
     search.queue_new_urls(responses.stream, queue).awaitTermination()
-    assert values(queue.read(), "url", "response_id") == [(blog("a"), 5), (blog("b"), 5), (blog("c"), 1)]
+    queued = values(queue.read(), "url", "response_id")
+    assert queued == [(blog("a"), 5), (blog("b"), 5), (blog("c"), 1)]
 
 
 def test_a_call_counts_once_in_both_of_its_windows(inbox, warehouse):
     responses, target = inbox("search_responses"), warehouse.error_windows
     throttled = search_response(0, "", requested_at=at(minutes=5), http_status=429)
-    timed_out = search_response(0, "", requested_at=at(minutes=5, microseconds=-1), http_status=None)
+    timed_out = search_response(0, "", requested_at=at(seconds=299.999999), http_status=None)
     for delivery in [throttled, search_response(0, "")], [throttled, timed_out]:
         responses.deliver(*delivery)
         search.error_windows(responses.stream, target).awaitTermination()
@@ -170,4 +178,5 @@ def test_a_late_call_joins_two_episodes(inbox, warehouse):
         return values(target.read(), "first_at", "n_calls")
 
     assert len(catch_up(0, 120, 180.000001)) == 3
+    warehouse.named("throttle_episodes.history").compact()
     assert catch_up(60, 120) == [(at(), 3), (at(seconds=180.000001), 1)]
