@@ -7,9 +7,6 @@ from perkmill.sources.warehouse import Warehouse
 from tests import awkward_data
 from tests.support import write_tables
 
-# The tests are many short jobs, for which the optimising compiler costs more than it gains.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,7 +15,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, so that any result that depends on the zone shows.
             "spark.sql.session.timeZone": "America/New_York",

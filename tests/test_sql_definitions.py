@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from perkmill.queries.definitions import SQL_FOLDER, sql_definition
@@ -11,18 +13,29 @@ from tests.support import assert_matches_sql, data_folder
 
 DEFINED = [name for name in named_queries() if (SQL_FOLDER / f"{name}.sql").exists()]
 MAIN_JOBS = ["rank_articles", "conform_schema", "label_restaurants_by_terms", "deal_catalog"]
+# On the awkward rows these return too little to tell much.
+SPARSE = ["incremental_scan", "match_unlisted_brands", "suggest_label_terms", "best_deals_per_city"]
 
 
 def check(spark, name: str, data_dir: str) -> None:
     assert_matches_sql(named_queries()[name](spark, data_dir), sql_definition(name), data_dir)
 
 
+@pytest.fixture(scope="module")
+def awkward_checks(spark, awkward_dir, request):
+    """The selected comparisons, run side by side, since none of them can fill the cores alone."""
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        names = (item.callspec.params["name"] for item in selected)
+        return {name: pool.submit(check, spark, name, awkward_dir) for name in names}
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+def test_on_awkward_rows(awkward_checks, name):
+    awkward_checks[name].result()
 
 
-@pytest.mark.parametrize("name", MAIN_JOBS)
+@pytest.mark.parametrize("name", MAIN_JOBS + SPARSE)
 def test_on_realistic_rows(spark, name):
     check(spark, name, data_folder("sf0.01"))
 
