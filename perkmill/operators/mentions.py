@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perkmill.functions.columns import bind, constant
 from perkmill.operators.joins import lookup_join
 from perkmill.sources.scratch import materialize
 
@@ -16,6 +17,7 @@ from perkmill.sources.scratch import materialize
 MAX_BROADCAST_BYTES = 2 << 20
 
 _ANCHOR_LENGTH = 4
+_CHUNK_LENGTH = 32
 
 
 def find_mentions(
@@ -69,32 +71,27 @@ def _with_joins(texts: DataFrame, phrases: DataFrame) -> DataFrame:
             F.collect_set(F.length("phrase")).alias("lengths")
         )
     )
-    anchor_lengths = anchors.agg(F.collect_set(F.length("anchor"))).first()[0]
-    # Slicing an array takes constant time, whereas substring walks the text from its start.
-    spelled = materialize(texts.where("text != ''")).select(
-        "doc", F.split("text", "").alias("characters")
+    widths = anchors.agg(F.collect_set(F.length("anchor"))).first()[0]
+    texts = materialize(texts)
+    starts = (
+        lookup_join(_openings(texts, widths), anchors, ["anchor"], "inner")
+        .select("doc", "at", F.explode("lengths").alias("length"))
+        .groupBy("doc")
+        .agg(F.collect_list(F.struct("at", "length")).alias("starts"))
     )
 
-    def pieces(starts: Column) -> Column:
-        """The text at each ``(at, lengths)`` of ``starts``, as rows of ``at, length, piece``."""
-
-        def piece(at: Column, length: Column) -> Column:
-            text = F.array_join(F.slice("characters", at, length), "")
-            return F.struct(at.alias("at"), length.alias("length"), text.alias("piece"))
+    def pieces(characters: Column) -> Column:
+        def with_piece(start: Column) -> Column:
+            piece = F.array_join(F.slice(characters, start["at"], start["length"]), "")
+            return start.withField("piece", piece)
 
-        nested = F.transform(starts, lambda s: F.transform(s.lengths, lambda n: piece(s.at, n)))
-        return F.inline(F.flatten(nested))
+        return F.transform("starts", with_piece)
 
-    fits = "length(piece) = length"
-    widths = F.lit(anchor_lengths).cast("array<int>").alias("lengths")
-    everywhere = F.transform("characters", lambda _, i: F.struct((i + 1).alias("at"), widths))
-    openings = spelled.select("doc", pieces(everywhere)).where(fits)
-    starts = (
-        lookup_join(openings.withColumnRenamed("piece", "anchor"), anchors, ["anchor"], "inner")
-        .groupBy("doc")
-        .agg(F.collect_list(F.struct("at", "lengths")).alias("starts"))
+    candidates = (
+        texts.join(starts, "doc")
+        .select("doc", F.inline(bind(F.split("text", ""), pieces)))
+        .where("length(piece) = length")
     )
-    candidates = spelled.join(starts, "doc").select("doc", pieces(F.col("starts"))).where(fits)
     count_apart = """
         aggregate(
             positions,
@@ -107,3 +104,19 @@ def _with_joins(texts: DataFrame, phrases: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("at")).alias("positions"))
         .selectExpr("doc", "piece as phrase", count_apart, "positions[0] as first_at")
     )
+
+
+def _openings(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """``doc, at, anchor`` for every position of every text, and each width that fits there."""
+    # substring walks a text from its start, so it is applied to short, overlapping chunks.
+    chunks = f"(?s)(?=(.{{1,{_CHUNK_LENGTH + _ANCHOR_LENGTH}}})).{{1,{_CHUNK_LENGTH}}}"
+    return (
+        texts.select("doc", F.posexplode(F.regexp_extract_all("text", F.lit(chunks), 1)))
+        .toDF("doc", "chunk_no", "chunk")
+        .withColumn("width", F.explode(constant(widths, "array<int>")))
+        .withColumn("last", F.expr(f"least({_CHUNK_LENGTH}, length(chunk) - width + 1)"))
+        .withColumn("i", F.explode(F.expr("if(last > 0, sequence(1, last), null)")))
+        .selectExpr(
+            "doc", f"chunk_no * {_CHUNK_LENGTH} + i as at", "substring(chunk, i, width) as anchor"
+        )
+    )

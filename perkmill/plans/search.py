@@ -103,13 +103,12 @@ def city_searches(
     return (
         truncate_result_pages(answers, rules)
         .select("run_id", F.explode(served).alias("city_key"), one_search.alias("search"))
+        .groupBy(RUN_CITY)
+        .agg(F.sort_array(F.collect_list("search")).alias("searches"))
         .withColumn("quota", city_by_key(cities)["quota"])
+        # A later join on the run would add the first test to its own branch of a plan only, and the
+        # branches could no longer share this shuffle.
         .where("run_id is not null and quota is not null")
-        .groupBy(RUN_CITY)
-        .agg(
-            F.max("quota").alias("quota"),
-            F.sort_array(F.collect_list("search")).alias("searches"),
-        )
     )
 
 

@@ -145,9 +145,27 @@ LABEL_NAMES = {
     PROMO: "免費贈送 同行優惠 帳單折扣 服務優惠 活動優惠 贈送點數 買幾送幾",
 }
 
+# Words that point to a label besides its own name.
+LABEL_TERMS = {
+    "火鍋": "鍋物",
+    "牛排": "排餐",
+    "簡餐": "定食 丼飯",
+    "合菜": "熱炒 桌菜",
+    "飯店餐廳": "大飯店",
+    "免費贈送": "招待 贈送 送蛋糕 送甜點",
+    "同行優惠": "同行 第二位",
+    "帳單折扣": "折扣 折抵 現折 五折 85折",
+    "服務優惠": "服務費 包廂 停車",
+    "活動優惠": "抽獎 轉盤 打卡",
+    "贈送點數": "點數 集點",
+    "買幾送幾": "買一送一 買二送一",
+}
+
 DEFAULT_VOCABULARY = Vocabulary(
     tuple(
-        Label(name, dimension, () if name == DEFAULT_CUISINE else (name,))
+        Label(name, dimension)
+        if name == DEFAULT_CUISINE
+        else Label(name, dimension, (name, *LABEL_TERMS.get(name, "").split()))
         for dimension, names in LABEL_NAMES.items()
         for name in names.split()
     )

@@ -97,7 +97,11 @@ class Dataset:
 
     @cached_property
     def taxonomy_files(self) -> DataFrame:
-        return self.read("taxonomy_files")
+        """The table of that name, or else the JSON documents in the subfolder ``taxonomy``."""
+        if files.exists(self.spark, self.path("taxonomy_files")):
+            return self.read("taxonomy_files")
+        documents = self.spark.read.text(f"{self.folder}/taxonomy", wholetext=True)
+        return documents.selectExpr("_metadata.file_name", "value as body")
 
     @cached_property
     def cities(self) -> tuple[City, ...]:

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from perkmill.operators.rows import keep_last
+from perkmill.plans.taxonomy import load_taxonomy
 from perkmill.schemas import LONG, STRING, record
 from perkmill.sources import dataset, files, ndjson
 from perkmill.sources import table as table_module
@@ -114,6 +115,14 @@ def test_default_settings_equal_the_supplied_tables(spark, tmp_path):
     assert defaults.vocabulary.names() == supplied.vocabulary.names()
 
 
+def test_taxonomy_documents_can_be_plain_files(spark, tmp_path):
+    (tmp_path / "taxonomy").mkdir()
+    document = {"offer_categories": [{"key": "treat", "examples": ["招待"]}]}
+    (tmp_path / "taxonomy" / "offers.json").write_text(json.dumps(document, indent=2))
+    entries = load_taxonomy(Dataset(spark, str(tmp_path)).taxonomy_files)
+    assert values(entries, "file_name", "group_key", "entry") == [("offers.json", "treat", "招待")]
+
+
 def test_an_oversized_settings_table_is_refused(spark):
     with pytest.raises(ValueError, match="rows"):
         dataset.setting_rows(spark.range(dataset.MAX_SETTING_ROWS + 1))
