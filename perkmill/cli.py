@@ -97,6 +97,8 @@ COMMANDS: dict[str, tuple[Command, list[str]]] = {}
 
 
 def command(name: str, options: str) -> Callable[[Command], Command]:
+    """Register a command with the named ``OPTIONS``; its docstring becomes its help."""
+
     def register(action: Command) -> Command:
         COMMANDS[name] = action, options.split()
         return action
@@ -296,6 +298,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or in one of its own."""
     options = build_parser().parse_args(arguments)
     if options.command == "queries":
         for name, query in named_queries().items():

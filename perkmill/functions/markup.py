@@ -68,8 +68,8 @@ def extract_text(html: ColumnOrName, separator: str = " ") -> Column:
 def extract_links(html: ColumnOrName) -> Column:
     """The distinct double-quoted targets of the visible ``a`` tags."""
     anchors = F.array_remove(F.regexp_extract_all(html, F.lit(_ANCHOR_AMONG_MARKUP), 1), "")
-    targets = F.transform(anchors, lambda tag: F.regexp_extract(tag, _HREF, 1))
-    return F.array_distinct(F.transform(F.array_remove(targets, ""), decode_entities))
+    targets = F.flatten(F.transform(anchors, lambda a: F.regexp_extract_all(a, F.lit(_HREF), 1)))
+    return F.array_distinct(F.transform(targets, decode_entities))
 
 
 def clean_text(text: ColumnOrName) -> Column:

@@ -27,7 +27,7 @@ def publish_catalog(data: Dataset, warehouse: Warehouse) -> None:
 
     restaurants = restaurant_list(data, warehouse)
     label_from_replies(restaurants, data.model_replies, data.vocabulary, warehouse)
-    labels = current_labels(warehouse.labels.read())
+    labels = current_labels(warehouse.labels.read().drop("description"))
     valid = enriched.read().where("id > 0")
     warehouse.catalog.replace(deal_catalog(valid, restaurants, labels, data.cities))
 

@@ -61,7 +61,8 @@ def label_with_model(
     The model is handed the response schema, but is not trusted to keep to it. ``call_options``
     are those of ``call_model``.
     """
-    prompts = render_prompts(restaurants)
+    in_pass = restaurants.withColumn("pass_no", F.lit(pass_no))
+    prompts = render_prompts(_not_stored(in_pass, CALL, warehouse.labels, warehouse.rejected_calls))
     make_predictor = partial(model, *labelling_task(vocabulary))
     calls = call_model(prompts, make_predictor, warehouse.labelling_calls, pass_no, **call_options)
     replies = calls.withColumnRenamed("response", "body")

@@ -49,7 +49,9 @@ def best_deals(catalog: DataFrame, size: int = 5) -> DataFrame:
     shown = ["id", "brand_id", "place_id", "promo_type", "final_score", "rating"]
     score, rating = F.col("final_score"), F.col("rating")
     best_first = [score.isNull(), -score, rating.isNull(), -rating, F.col("id")]
-    located = catalog.select(*group, *shown).dropna(subset=[*group, "place_id"])
+    located = catalog.select(*group, *shown).where(
+        "city_key is not null and cuisine_category is not null and place_id is not null"
+    )
     per_place = keep_first(located, [*group, "place_id"], best_first)
     leaders = top_per_group(per_place, group, best_first, size, "standing")
     return leaders.select(*group, "standing", *shown)

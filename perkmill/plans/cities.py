@@ -18,6 +18,7 @@ _CITY = "struct<city_key:string,city_name:string,quota:int>"
 
 
 def all_cities(cities: Sequence[City]) -> Column:
+    """The cities as an array of ``city_key, city_name, quota``."""
     return constant([city._asdict() for city in cities], f"array<{_CITY}>")
 
 

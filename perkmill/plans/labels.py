@@ -28,6 +28,7 @@ _REPLY_ORDER = ["attempt", "reply_id"]
 
 
 def is_passing_error(retries: RetryPolicy = DEFAULT_RETRIES) -> Column:
+    """Whether a reply's ``error_text`` tells of an error that is worth retrying."""
     return contains_any("error_text", retries.markers)
 
 
@@ -88,7 +89,7 @@ def accepted_labels(judged: DataFrame) -> DataFrame:
 
 def label_versions(labels: DataFrame) -> DataFrame:
     """Accepted labels in the form of the table of current labels."""
-    return labels.selectExpr(*CALL, "pass_no as first_pass_no", *ANSWER_FIELDS)
+    return labels.withColumn("first_pass_no", F.col("pass_no"))
 
 
 def newest_labels(versions: DataFrame) -> DataFrame:

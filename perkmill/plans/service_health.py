@@ -14,6 +14,7 @@ THROTTLE_MARKERS = ("429", "Resource exhausted")
 
 
 def has_failed() -> Column:
+    """Whether a call timed out or got a status other than 200."""
     return ~F.col("http_status").eqNullSafe(200)
 
 

@@ -32,11 +32,13 @@ def classify_promo(vocabulary: Vocabulary) -> Column:
 
 
 def valid_promo_hint(vocabulary: Vocabulary) -> Column:
+    """The row's own ``promo_type`` if that is exactly a label, else null."""
     hint = F.col("promo_type")
     return F.when(hint.isin(vocabulary.names(PROMO)), hint)
 
 
 def shorten(text: Column, max_chars: int = DESCRIPTION_LENGTHS[1]) -> Column:
+    """A cleaned text cut to the length at which descriptions are shown."""
     return F.rtrim(F.substring(text, 1, max_chars))
 
 

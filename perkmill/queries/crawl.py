@@ -43,7 +43,7 @@ def city_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate URLs without a good download, and how much the ranking wants them."""
     data = Dataset(spark, data_dir)
-    return crawl_reports.fetch_backlog(shared.candidates(data), data.read("page_fetches"))
+    return crawl_reports.fetch_backlog(shared.candidates(data), data.page_fetches)
 
 
 def rank_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

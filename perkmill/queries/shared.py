@@ -50,4 +50,5 @@ def accepted_labels(data: Dataset) -> DataFrame:
 
 
 def current_labels(data: Dataset) -> DataFrame:
-    return labels.current_labels(accepted_labels(data))
+    """Each restaurant's newest labels. No report needs the descriptions, so they stay behind."""
+    return labels.current_labels(accepted_labels(data).drop("description"))

@@ -38,7 +38,7 @@ def spread(scan: DataFrame) -> DataFrame:
     size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
     cores = scan.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _SMALLEST_PARSE_BYTES)
-    return scan.repartition(tasks) if tasks >= 2 * (size // _SMALLEST_SCAN_BYTES + 1) else scan
+    return scan.repartition(tasks) if tasks > 2 * (size // _SMALLEST_SCAN_BYTES + 1) else scan
 
 
 class Dataset:
@@ -73,7 +73,7 @@ class Dataset:
 
     @cached_property
     def page_fetches(self) -> DataFrame:
-        return spread(self.read("page_fetches"))
+        return self.read("page_fetches")
 
     @cached_property
     def article_lines(self) -> DataFrame:

@@ -31,6 +31,8 @@ _FOLDER_NAME = re.compile(rf"{_COMMIT}=(\d+)-({APPEND}|{UPDATE}|{REPLACE})-?({_T
 
 
 class Commit(NamedTuple):
+    """One write to a table, and the folder that holds its files."""
+
     number: int
     kind: str
     tag: str

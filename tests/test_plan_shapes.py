@@ -60,6 +60,11 @@ def test_json_is_parsed_once(spark, name):
     assert plan_of(spark, name).count("from_json(") == 1
 
 
+@pytest.mark.parametrize("name", ["rank_funnel", "search_template_yield"])
+def test_branches_of_a_report_share_one_pass_over_the_log(spark, as_on_a_cluster, name):
+    assert plan_of(spark, name).count("from_json(") == 1
+
+
 def test_the_id_mark_reaches_the_scan(spark):
     pending = incremental_scan(Dataset(spark, data_folder("sf0.001")).deals, 500)
     assert "GreaterThan(id,500)" in final_plan(pending)
