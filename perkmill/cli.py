@@ -124,6 +124,12 @@ def _load(run: Run) -> None:
     print(f"Loaded {load.load_new_files(run.options.files, run.warehouse)} files")
 
 
+@command("load-all", "files warehouse")
+def _load_all(run: Run) -> None:
+    """Append all NDJSON files to the article table, keeping no record of them."""
+    load.load_folder(run.options.files, run.warehouse)
+
+
 @command("merge-articles", "files warehouse")
 def _merge_articles(run: Run) -> None:
     """Merge NDJSON files into the table of each article's newest version."""

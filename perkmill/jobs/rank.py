@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkmill.jobs.load import load_folder
+from perkmill.jobs.load import load_new_files
 from perkmill.plans.ranking import rank_articles
 from perkmill.schemas import LONG, RANKED_ARTICLE, record
 from perkmill.settings import DEFAULT_RULES, RankingRules
@@ -31,6 +31,9 @@ def read_rankings(spark: SparkSession, folder: str) -> DataFrame:
 def rank_and_load(
     data: Dataset, output: str, warehouse: Warehouse, rules: RankingRules = DEFAULT_RULES
 ) -> None:
-    """Rank into NDJSON files, then load those files into the article table."""
+    """Rank into NDJSON files, then load those files into the article table.
+
+    The files are recorded as loaded, so a stopped load can be finished by ``load_new_files``.
+    """
     write_rankings(data, output, rules)
-    load_folder(output, warehouse)
+    load_new_files(output, warehouse)

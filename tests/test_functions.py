@@ -180,6 +180,7 @@ def test_only_whole_json_objects_are_accepted(spark, schema):
         ("title", {'"5"': "5", "5": None, "true": None, "[]": None, '"\\ud83c\\udf82"': "🎂"}),
         ("hot_rank", {"7": 7, '"-7"': -7, "1.7": None, "true": None, str(2**63): None}),
         ("hot_rank", {str(2**63 - 1): 2**63 - 1, '"7 "': None, '""': None}),
+        ("hot_rank", {"3.0": 3, "1e2": None, '"3.0"': None}),
         ("seo_score", {"100.0": 100, '"1e2"': 100, "0.00000001": 1e-8, '"NaN"': None, "[1]": None}),
         ("seo_score", {"0.30000000000000004": 0.1 + 0.2, "1.5e300": 1.5e300, "false": None}),
         (

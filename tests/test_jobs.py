@@ -86,12 +86,25 @@ def test_ranked_files_are_named_for_their_run_and_load_without_loss(spark, tmp_p
         ('2025壽星 "🎂"\r\n\\ \u2028 end', at(microseconds=5), 39.2, [])
     ]
     assert warehouse.rejected_lines.read().isEmpty()
+    assert load.load_new_files(str(tmp_path / "ranked"), warehouse) == 0
+
+
+def test_loading_a_whole_folder_appends_and_leaves_earlier_rows_alone(tmp_path, warehouse):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.ndjson").write_text('{"hot_rank": "1"}\n42\n')
+    load.load_folder(str(tmp_path / "inbox"), warehouse)
+    written = stored_files(warehouse.folder)
+    load.load_folder(str(tmp_path / "inbox"), warehouse)
+    assert values(warehouse.articles.read(), "hot_rank") == [1, 1]
+    assert values(warehouse.rejected_lines.read(), "raw_line") == ["42", "42"]
+    assert stored_files(warehouse.folder).items() > written.items()
 
 
 @pytest.mark.parametrize("stopped_table", ["loaded_files", "articles", "rejected_lines"])
 def test_each_file_is_loaded_once_wherever_the_load_stops(tmp_path, warehouse, stopped_table):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
+    # The cut-off line is made up for the test.
     (inbox / "b.ndjson").write_text('{}\n{}\n\n{"cut": \n')
     stop_after(warehouse.named(stopped_table), commits=0)
     with pytest.raises(Stop):
