@@ -43,6 +43,7 @@ SIGNALS = (
     Signal("capitals", "n_capitals / word_chars", 0.1),
     Signal("non_letters", "n_non_letters / word_chars", 0.1),
     Signal("duplicate_lines", "dup_line_chars / n_chars", 0.1),
+    Signal("doubled_words", "n_doubled_words / n_words", 0.08),
 )
 
 
@@ -106,6 +107,7 @@ def measure(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
         "n_capitals": n_matching(r"\p{Lu}"),
         "n_non_letters": n_matching(r"[^\p{L}\s\p{M}]"),
         "dup_line_chars": n_chars("lines") - n_chars(F.array_distinct("lines")),
+        "n_doubled_words": F.expr("size(filter(words, (word, i) -> word = get(words, i - 1)))"),
     }
     rows = rows.select("key", *(count.cast("bigint").alias(name) for name, count in counts.items()))
     is_repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
@@ -190,7 +192,20 @@ def _n_repeat_words(words: Column, width: int) -> Column:
         added = F.transform(found, lambda at, i: F.least(at - F.get(found, i - 1), F.lit(width)))
         return F.aggregate(added, F.lit(0), lambda total, n: total + n)
 
-    n_hashes = F.size(F.array_distinct(F.transform(starts, lambda i: F.xxhash64(window(i)))))
+    n_hashes = F.size(F.array_distinct(_opening_hashes(words, width)))
     windows = F.transform(starts, lambda i: F.struct(window(i).alias("words"), i.alias("start")))
-    has_none = (F.size(words) <= width) | (n_hashes == F.size(words) - width + 1)
-    return F.when(has_none, 0).otherwise(bind(bind(F.sort_array(windows), repeated_starts), n_covered))
+    counted = bind(bind(F.sort_array(windows), repeated_starts), n_covered)
+    return F.when((F.size(words) <= width) | (n_hashes == F.size(words)), 0).otherwise(counted)
+
+
+def _opening_hashes(words: Column, width: int) -> Column:
+    """Per position, a hash of the next words: as many as the largest power of two in ``width``."""
+    half = 1 << width.bit_length() >> 2
+    if not half:
+        return F.transform(words, lambda word: F.xxhash64(word))
+
+    def doubled(hashes: Column) -> Column:
+        later = F.slice(hashes, half + 1, F.size(hashes))
+        return F.zip_with(hashes, later, lambda first, second: F.xxhash64(first, second))
+
+    return bind(_opening_hashes(words, half), doubled)

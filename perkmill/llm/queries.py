@@ -23,6 +23,23 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 N_SHARDS = 64
 
+# The result of ``nearest_embeddings`` by brute force, in DuckDB's SQL.
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS v
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER best_first)::INT AS rank, vec_id, score
+FROM scores
+WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+QUALIFY rank <= 5
+"""
+
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Dataset(spark, sf_dir).scan_table("documents")

@@ -20,7 +20,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +60,7 @@ _KINDS = {
 }
 _OTHER_KIND = 3
 _KIND_PAIRS = list(itertools.product(range(4), repeat=2))
+_SHAPE_SIZE = 4 + len(_KIND_PAIRS)
 
 
 def frequent_words(docs: DataFrame, size: int = 20_000) -> list[str]:
@@ -241,4 +242,7 @@ def _with_features(candidates: DataFrame, dictionary: Sequence[str]) -> DataFram
 
 
 def _as_vectors(features: DataFrame) -> DataFrame:
-    return features.withColumn("shape", array_to_vector(F.col("shape")))
+    """With its size declared, so that the assembler need not run a job to look at a row."""
+    vectors = features.withColumn("shape", array_to_vector(F.col("shape")))
+    sized = VectorSizeHint(inputCol="shape", size=_SHAPE_SIZE, handleInvalid="optimistic")
+    return sized.transform(vectors)
