@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from perkmill.functions.columns import ColumnOrName, bind, constant
+from perkmill.functions.columns import ColumnOrName, as_column, bind, constant
 from perkmill.functions.text import or_empty, trim
 
 NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\xa0"}
@@ -28,6 +28,27 @@ _ANCHOR_AMONG_MARKUP = rf"(?is)(?=<)(?:{_HIDDEN}|(<a\s[^>]*+>)|{_TAG})"
 _OTHER_ATTRIBUTE = r"""(?!href\s*=)[^\s=>]++(?:\s*=\s*(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _HREF = rf'(?i)\A<a(?:\s*+{_OTHER_ATTRIBUTE})*+\s*href\s*=\s*"([^"]*)"'
 
+# The elements that end a paragraph or line. All other tags stand within the text.
+_BLOCKS = (
+    "address|article|aside|blockquote|body|br|dd|details|div|dl|dt|figcaption|figure|footer|form|"
+    "h[1-6]|head|header|hr|li|main|nav|ol|p|pre|section|summary|table|td|th|title|tr|ul"
+)
+_BLOCK_TAG_AMONG_MARKUP = f"(?is)(?=<)(?:{_HIDDEN}|(</?(?:{_BLOCKS}){_TAG_END})|{_TAG})"
+_UNLESS_HIDING = r"<(?!!--|(?i:script|style)[\s/])"
+_SPACE = r"[\p{Z}\t-\r\x1C-\x1F\x85]"
+
+
+def _with_plain_tail(html: ColumnOrName, opening: str = _UNLESS_HIDING) -> Column:
+    """The page with each ``<`` after its last ``>`` as an entity, unless it hides the rest.
+
+    No tag can close there, and every attempt to match one would scan to the end of the page.
+    """
+    html = as_column(html)
+    tail = F.substring_index(html, ">", -1)
+    head = F.left(html, F.length(html) - F.length(tail))
+    escaped = F.concat(head, F.regexp_replace(tail, opening, "&lt;"))
+    return F.when(tail.contains("<"), escaped).otherwise(html)
+
 
 def _entity_character(name: Column) -> Column:
     digits = F.ltrim(name, F.lit("#xX"))
@@ -55,29 +76,46 @@ def decode_entities(text: Column) -> Column:
 
 def extract_title(html: ColumnOrName) -> Column:
     """The first title outside comments, scripts and styles; '' if there is none."""
-    return trim(bind(F.regexp_extract(html, _FIRST_TITLE, 1), decode_entities))
+    return trim(bind(F.regexp_extract(_with_plain_tail(html), _FIRST_TITLE, 1), decode_entities))
 
 
-def extract_text(html: ColumnOrName, separator: str = " ") -> Column:
-    """Every stretch of text between markup, decoded, trimmed and joined by the separator."""
-    stretches = F.array_remove(F.split(html, _MARKUP), "")
+def extract_text(html: ColumnOrName) -> Column:
+    """Every stretch of text between markup, decoded, trimmed and joined by a space."""
+    stretches = F.array_remove(F.split(_with_plain_tail(html), _MARKUP), "")
     cleaned = F.transform(stretches, lambda stretch: trim(decode_entities(stretch)))
-    return F.array_join(F.array_remove(cleaned, ""), separator)
+    return F.array_join(F.array_remove(cleaned, ""), " ")
+
+
+def extract_blocks(html: ColumnOrName) -> Column:
+    """The visible text with one line per paragraph, list item or line break.
+
+    Inline tags join the text on their two sides, and white space within a line becomes one space.
+    """
+
+    def with_ending(stretch: Column, block_tag: Column) -> Column:
+        text = F.regexp_replace(decode_entities(stretch), _SPACE, " ")
+        return F.concat(text, F.when(block_tag != "", "\n").otherwise(""))
+
+    page = _with_plain_tail(html)
+    block_tags = F.regexp_extract_all(page, F.lit(_BLOCK_TAG_AMONG_MARKUP), 1)
+    text = F.array_join(F.zip_with(F.split(page, _MARKUP), block_tags, with_ending), "")
+    return trim(F.regexp_replace(F.regexp_replace(text, " {2,}", " "), " ?\n[ \n]*", "\n"))
 
 
 def extract_links(html: ColumnOrName) -> Column:
     """The distinct double-quoted targets of the visible ``a`` tags."""
-    anchors = F.array_remove(F.regexp_extract_all(html, F.lit(_ANCHOR_AMONG_MARKUP), 1), "")
+    tags = F.regexp_extract_all(_with_plain_tail(html), F.lit(_ANCHOR_AMONG_MARKUP), 1)
+    anchors = F.array_remove(tags, "")
     targets = F.flatten(F.transform(anchors, lambda a: F.regexp_extract_all(a, F.lit(_HREF), 1)))
     return F.array_distinct(F.transform(targets, decode_entities))
 
 
 def clean_text(text: ColumnOrName) -> Column:
     """Text without tags, entities, garbled or invisible characters and repeated spaces."""
-    cleaned = F.regexp_replace(or_empty(text), _TAG, " ")
+    cleaned = F.regexp_replace(_with_plain_tail(or_empty(text), opening="<"), _TAG, " ")
     # The ampersand goes last, so that nothing is decoded twice.
     for name in ("lt", "gt", "quot", "nbsp", "amp"):
         cleaned = F.replace(cleaned, F.lit(f"&{name};"), F.lit(NAMED_ENTITIES[name]))
-    cleaned = F.regexp_replace(cleaned, r"[\p{Z}\t-\r\x1C-\x1F\x85]", " ")
+    cleaned = F.regexp_replace(cleaned, _SPACE, " ")
     cleaned = F.regexp_replace(cleaned, r"[\uFFFD\p{Cc}\p{Cf}\p{Co}]", "")
     return F.trim(F.regexp_replace(cleaned, " {2,}", " "))

@@ -1,7 +1,9 @@
 """Reading offers out of the text of posts, in the form of the article schema's ``rules``.
 
-Posts list one offer per shop as "shop：offer。". That layout finds the offers, and word
-lists read their conditions. A condition that the text does not state stays null.
+Posts write an offer as "shop：benefit, conditions and dates". It begins at a sentence that opens
+with a name and a colon, if the name is no heading and what follows tells of a benefit or condition.
+It runs to the next such sentence or to the end of its paragraph, list item or line. Word lists then
+read its conditions; one that the text does not state stays null.
 """
 
 from __future__ import annotations
@@ -10,38 +12,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.functions.columns import bind
-from perkmill.functions.markup import extract_text
-from perkmill.functions.temporal import WRITTEN_DATE, written_date
+from perkmill.functions.markup import extract_blocks
 from perkmill.functions.terms import best_label, term_matches
-from perkmill.functions.text import trim
 from perkmill.settings import FORMAT, PROMO, Vocabulary
 
-# Words that end a heading, such as "address" or "postscript", rather than a shop's name.
-HEADINGS = "地址 電話 時間 日期 期限 期間 價位 價格 交通 網址 官網 備註 注意 提醒 心得 補記 更新 作者 來源"
+# Words that end a heading or introduce speech, such as "address" or "says", rather than a name.
+HEADINGS = (
+    "地址|電話|時間|日期|期限|期間|價位|價格|交通|網址|官網|備註|注意|事項|提醒|心得|補記|更新|"
+    "作者|來源|條件|內容|說明|方式|優惠|留言|回覆|表示|說|問"
+)
+# Words that tell of a benefit: birthday guests, gifts, discounts, points, games and amounts.
+BENEFITS = (
+    "壽星|慶生|優惠|免費|免收|招待|送|贈|兌換|折|少算|少收|點數|回饋|紅利|抽獎|贏|"
+    "[0-9０-９][份元點枚倍%]"
+)
+
+# How a text demands and waives each condition. A waiver wins, since it contains the same words.
+MEMBERSHIP = (
+    "會員|會籍|入會",
+    "(?:免|不需|不用|不必|無須|無需|不限)(?:加入)?(?:會員|入會)|非會員[也亦皆都可]",
+)
+BIRTHDAY_MONTH = (
+    "當月壽星|壽星當月|限當月|(?<!趁著)生日(?:當?月|當[天日週])|當[天日週]壽星",
+    "不限(?:生日)?(?:當?月)|非生日當?月份?[也亦皆都可]|全年|整年",
+)
+
+# A date with its year in the common era or, from 1912 as year 1, in that of the Republic (民國).
+_DATE = r"(?:民國 ?\d{2,3}|\d{4}) ?[-/.年] ?\d\d? ?[-/.月] ?\d\d?+(?: ?日)?+"
+_REPUBLIC_OFFSET = 1911
+# The last valid day follows "until" or "deadline", closes a range, or precedes "at the latest".
+_EXPIRY = (
+    rf"(?:(?:至|到|(?:期限|截止|到期)日?期? ?[：:]?|[\d日] ?[～~–]) ?|(?<!\d)(?={_DATE} ?(?:[為截]?止|前)))"
+    rf"({_DATE})(?! ?起)"
+)
+
+_STOPS = "。！？～"
 
-# How a text affirms and denies each condition. A denial wins, since it contains the same words.
-MEMBERSHIP = "會員|會籍|入會", "(?:免|不需|不用|不必|無須|無需|不限|非)(?:加入)?(?:會員|入會)"
-BIRTHDAY_MONTH = "當月|生日月|生日當[天日週]|當[天日週]壽星", "不限(?:當月|月份|生日月)|全年|整年"
 
-_STOPS = "\n。！？～"
-# A shop's name opens a sentence and has no comma. A longer run of text before a colon is prose.
-_LONGEST_NAME = 40
-_SHOP = f"[{_STOPS}]([^{_STOPS}，]{{1,{_LONGEST_NAME}}}+)\n?\\z"
-_OFFER = f"\\A\n?([^{_STOPS}]*+)"
-# In "from one date to another" the last one is the expiry.
-_LAST_DATE = f"(?s)\\A.*({WRITTEN_DATE})"
+def extract_offers(downloads: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """One row per distinct offer of each page, numbered by ``rule_no`` in reading order.
 
+    ``category`` is the dining format that the shop's name or the offer mentions, if any does.
+    """
+    opening = _opening(vocabulary)
+    texts = F.split(extract_blocks("html"), f"\n|(?<=[{_STOPS}]) ?(?={opening})")
 
-def extract_offers(downloads: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One row per distinct offer of each page, numbered by ``rule_no`` in reading order."""
-    offers = bind(F.split(extract_text("html", separator="\n"), "："), _around_colons)
+    def as_offer(text: Column) -> Column:
+        brand, rule_text = (F.trim(F.split(text, "：", 2)[side]) for side in (0, 1))
+        return F.struct(brand.alias("brand"), rule_text.alias("rule_text"))
 
-    def label(dimension: str, *texts: str) -> Column:
-        return bind(term_matches(texts, vocabulary.terms(dimension)), best_label)
+    def label(dimension: str, *columns: str) -> Column:
+        return bind(term_matches(columns, vocabulary.terms(dimension)), best_label)
 
-    expiry = written_date(F.regexp_extract("rule_text", _LAST_DATE, 1))
+    offers = F.transform(F.filter(texts, lambda text: text.rlike(rf"\A{opening}")), as_offer)
     return (
-        downloads.select("url", F.posexplode(offers).alias("index", "offer"))
+        downloads.select("url", F.posexplode(F.array_distinct(offers)).alias("index", "offer"))
         .select("url", "index", "offer.*")
         .select(
             "url",
@@ -51,28 +76,32 @@ def extract_offers(downloads: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             label(PROMO, "rule_text").alias("promo_type"),
             _stated(*MEMBERSHIP).alias("need_member"),
             _stated(*BIRTHDAY_MONTH).alias("only_birthday_month"),
-            expiry.cast("string").alias("expire_date"),
+            _last_valid_day().cast("string").alias("expire_date"),
             "rule_text",
         )
     )
 
 
-def _around_colons(pieces: Column) -> Column:
-    """The distinct ``brand, rule_text`` of a text that was split at its colons."""
+def _opening(vocabulary: Vocabulary) -> str:
+    """The pattern of a shop's name of any length, its colon, and evidence before the next colon."""
+    terms = [rf"\Q{term}\E" for terms in vocabulary.terms(PROMO).values() for term in terms if term]
+    evidence = "|".join([BENEFITS, *MEMBERSHIP, *BIRTHDAY_MONTH, *terms])
+    return f"[^\n{_STOPS}，；：]++(?<!(?:{HEADINGS}) ?)：[^\n：]*?(?:{evidence})"
 
-    def offer(before: Column, index: Column) -> Column:
-        opened = F.when(index == 0, F.concat(F.lit("\n"), before)).otherwise(before)
-        shop = F.regexp_extract(F.right(opened, F.lit(_LONGEST_NAME + 2)), _SHOP, 1)
-        text = F.regexp_extract(F.get(pieces, index + 1), _OFFER, 1)
-        return F.struct(trim(shop).alias("brand"), trim(text).alias("rule_text"))
 
-    def is_offer(found: Column) -> Column:
-        is_heading = found["brand"].rlike(rf"(?:{'|'.join(HEADINGS.split())})\z")
-        return (found["brand"] != "") & (found["rule_text"] != "") & ~is_heading
+def _stated(demanded: str, waived: str) -> Column:
+    text = F.col("rule_text")
+    return F.when(text.rlike(waived), False).when(text.rlike(demanded), True)
 
-    return F.array_distinct(F.filter(F.transform(pieces, offer), is_offer))
 
+def _last_valid_day() -> Column:
+    """The last expiry that the offer states; null if it states none or an impossible date."""
 
-def _stated(affirmed: str, denied: str) -> Column:
-    text = F.col("rule_text")
-    return F.when(text.rlike(denied), False).when(text.rlike(affirmed), True)
+    def as_date(numbers: Column) -> Column:
+        year, month, day = (numbers[i].cast("int") for i in range(3))
+        year = F.when(year < 1000, year + _REPUBLIC_OFFSET).otherwise(year)
+        return F.concat_ws("-", year, month, day).try_cast("date")
+
+    text = F.translate("rule_text", "０１２３４５６７８９／．－", "0123456789/.-")
+    written = F.try_element_at(F.regexp_extract_all(text, F.lit(_EXPIRY), 1), F.lit(-1))
+    return bind(F.regexp_extract_all(written, F.lit(r"\d+"), 0), as_date)

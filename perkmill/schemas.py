@@ -85,6 +85,7 @@ INPUTS = {
         body=STRING,
     ),
 }
+INPUTS["offer_fetches"] = INPUTS["page_fetches"]
 
 # JSON documents inside the input tables
 
@@ -151,7 +152,8 @@ ARTICLE = record(
 )
 
 LOADED_FILE = record(file_name=STRING)
-LOADED_ARTICLE = record(ARTICLE, LOADED_FILE)
+LOADED_ARTICLE = record(ARTICLE, LOADED_FILE, line_no=LONG)
+RANKED_RUN = record(run_id=LONG, ranking_no=INT, subfolder=STRING)
 REJECTED_LINE = record(file_name=STRING, line_no=LONG, reason=STRING, raw_line=STRING)
 
 LATEST_ARTICLE = record(
@@ -214,7 +216,22 @@ DIRECTORY_ENTRY = record(
 )
 ENRICHED_DEAL = record(INPUTS["deals"], PLACE, cleaned_at=TIMESTAMP)
 FRESH_PLACE = record(
-    id=LONG, lookup_id=LONG, place_id=STRING, rating=DOUBLE, formatted_address=STRING
+    record(id=LONG, loaded_at=TIMESTAMP, lookup_id=LONG),
+    record(place_id=STRING, rating=DOUBLE, formatted_address=STRING),
+)
+
+ARTICLE_DEAL = record(
+    record(file_name=STRING, line_no=LONG, rule_no=INT, id=LONG, delivery_no=INT),
+    record(city_name=STRING, title=STRING, source_url=STRING, final_score=DOUBLE),
+    RULE,
+)
+ENRICHED_ARTICLE_DEAL = record(ARTICLE_DEAL, PLACE, cleaned_at=TIMESTAMP)
+
+STORED_RESTAURANT = record(INPUTS["restaurants"], is_derived=BOOLEAN)
+OFFER = record(
+    record(brand_key=STRING, city=STRING, offer_text=STRING),
+    record(n_deals=LONG, n_posts=LONG, first_seen_at=TIMESTAMP, last_seen_at=TIMESTAMP),
+    record(need_member=BOOLEAN, only_birthday_month=BOOLEAN, expire_date=STRING),
 )
 
 CATALOG_ENTRY = record(

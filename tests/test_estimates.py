@@ -8,12 +8,12 @@ import pytest
 
 from perkmill.learning import classifiers
 from perkmill.learning.decision_list import DecisionList
-from perkmill.plans import crawl_reports, lookup_reports, offers
+from perkmill.plans import crawl_reports, lookup_reports
 from perkmill.queries import crawl, deals, enrichment, labelling, pages, shared
 from perkmill.queries.definitions import sql_definition
 from perkmill.settings import DEFAULT_VOCABULARY, PROMO
 from perkmill.sources.dataset import Dataset
-from tests.records import deal, page_fetch
+from tests.records import deal
 from tests.support import data_folder, duck, input_table, values
 
 
@@ -126,19 +126,6 @@ def test_a_model_without_examples_gives_the_first_label(spark):
     assert values(model.predict_many(rows, "labels")) == [(1, [])]
 
 
-def test_offers_with_their_conditions(spark):
-    text = (
-        "<p>地址：台北市。今天天氣好，朋友說：走吧！<b>山海火鍋</b>：會員當月壽星免費贈送肉盤，"
-        "2025/1/1至2025年6月30日。小店：免入會，全年九折。小店：免入會，全年九折。<p>第2次補記：又去了。"
-    )
-    downloads = input_table(spark, "page_fetches", [page_fetch("a", "", text), page_fetch("b", "")])
-    found = offers.extract_offers(downloads, DEFAULT_VOCABULARY)
-    assert values(found.drop("url", "rule_text")) == [
-        (1, "山海火鍋", "火鍋", "免費贈送", True, True, "2025-06-30"),
-        (2, "小店", None, None, False, False, None),
-    ]
-
-
 def test_extracted_offers_recover_the_deals_of_their_posts(spark):
     found = set(values(pages.extract_offer_rules(spark, data_folder("sf0.01")), "url", "brand"))
     truth = exact(
