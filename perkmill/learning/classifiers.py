@@ -49,20 +49,15 @@ def learn_formats(
 
 def learn_promo_type(deals: DataFrame, vocabulary: Vocabulary, model: Table) -> DataFrame:
     """Predict each deal's promotion type from its offer text, learning from the valid hints."""
-    texts = distinct_entries(
-        deals,
-        "id",
-        valid_promo_hint(vocabulary).alias("known_label"),
-        F.col("rule_text").alias("text"),
-    )
-    rows = _split(texts, "id", "known_label")
-    trained = _train(rows, F.array("known_label"), vocabulary.names(PROMO), model)
-    # Every crawl repeats a post's offers, so each distinct text is classified only once.
-    digest = F.unhex(F.sha2(or_empty("text"), 256)).alias("digest")
-    offers = deals.selectExpr("coalesce(rule_text, '') as text").distinct().select(digest, "text")
-    predicted = trained.predict_one(offers, "predicted_label")
-    keyed = rows.select("id", "subset", "known_label", digest)
-    return lookup_join(keyed, predicted, ["digest"]).drop("digest")
+    # Every crawl repeats a post's offers. Deals travel with a digest, and each text moves once.
+    digest = F.unhex(F.sha2(or_empty("rule_text"), 256)).alias("digest")
+    texts = materialize(deals.select(digest, or_empty("rule_text").alias("text")).distinct())
+    keyed = distinct_entries(deals, "id", valid_promo_hint(vocabulary).alias("known_label"), digest)
+    rows = materialize(_split(keyed, "id", "known_label"))
+    counted = rows.groupBy("digest", "subset", "known_label").count().join(texts, "digest")
+    trained = _train(counted, F.array("known_label"), vocabulary.names(PROMO), model)
+    predicted = trained.predict_one(texts, "predicted_label")
+    return lookup_join(rows, predicted, ["digest"]).drop("digest")
 
 
 def _restaurant_texts(restaurants: DataFrame, known: DataFrame) -> DataFrame:
@@ -76,10 +71,11 @@ def _split(rows: DataFrame, id_column: str, known: str) -> DataFrame:
         .when(F.col(id_column) % HOLD_OUT_EVERY == 0, "test")
         .otherwise("train")
     )
-    return rows.select(id_column, subset.alias("subset"), known, "text")
+    others = rows.drop(id_column, known).columns
+    return rows.select(id_column, subset.alias("subset"), known, *others)
 
 
 def _train(rows: DataFrame, labels: Column, names: Sequence[str], model: Table) -> DecisionList:
-    examples = rows.where("subset = 'train'").select("text", labels.alias("labels"))
+    examples = rows.where("subset = 'train'").withColumn("labels", labels)
     DecisionList.fit(examples, names).save(model)
     return DecisionList.load(model, names)

@@ -1,8 +1,8 @@
 """A decision-list text classifier (Yarowsky, 1994) over character pairs.
 
 Chinese has no spaces, so a text's *cues* are its pairs of adjacent letters. Training counts cues by
-label in one distributed aggregation and keeps the most telling ones for each label. A text gets the
-label of its most reliable cue. The model is a small table that an editor can read.
+label in one distributed aggregation and keeps every cue whose lean is beyond chance. A text gets
+the label of its most reliable cue. The model is a table that an editor can read.
 """
 
 from __future__ import annotations
@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from perkmill.functions.columns import constant
 from perkmill.functions.terms import in_declared_order
 from perkmill.functions.text import character_grams
-from perkmill.operators.rows import stack, top_per_group
+from perkmill.operators.joins import lookup_join
+from perkmill.operators.rows import stack
 from perkmill.sources.scratch import materialize
 from perkmill.sources.table import Table
 
-CUES_PER_LABEL = 40
-
 # A cue's confidence starts from the label's base rate, as if that came from this many examples.
 PRIOR_WEIGHT = 2
 
@@ -40,14 +39,19 @@ def _cues(text: str) -> Column:
 
 @dataclass(frozen=True)
 class DecisionList:
-    """``rules`` has ``cue, label, confidence``: at most ``CUES_PER_LABEL`` + 1 rows per label."""
+    """``rules`` has ``cue, label, confidence``. The more examples, the more cues stand out."""
 
     rules: DataFrame
     labels: Sequence[str]
 
     @classmethod
-    def fit(cls, examples: DataFrame, labels: Sequence[str]) -> DecisionList:
-        """Learn from rows of ``text`` and ``labels``, an array without repeats."""
+    def fit(
+        cls, examples: DataFrame, labels: Sequence[str], min_evidence: float = MIN_EVIDENCE
+    ) -> DecisionList:
+        """Learn from rows of ``text`` and ``labels``, an array without repeats.
+
+        A row stands for one example, or for ``count`` of them if there is such a column.
+        """
         counts = materialize(_count_cues(examples, labels))
         base_rates = counts.where(F.col("cue") == _ANY_TEXT).selectExpr(
             "label", "(n_both + 0.5D) / (n_cue + 1) as base_rate"
@@ -58,12 +62,11 @@ class DecisionList:
         telling = (
             counts.join(F.broadcast(base_rates), "label")
             .withColumn("evidence", F.expr(f"if(n_both > n_cue * base_rate, {evidence}, 0)"))
-            .where((F.col("cue") != _ANY_TEXT) & (F.col("evidence") >= MIN_EVIDENCE))
+            .where((F.col("cue") != _ANY_TEXT) & (F.col("evidence") >= min_evidence))
         )
-        best = top_per_group(telling, ["label"], [F.desc("evidence"), "cue"], CUES_PER_LABEL, "no")
         confidence = f"(n_both + {PRIOR_WEIGHT} * base_rate) / (n_cue + {PRIOR_WEIGHT})"
         rules = stack(
-            best.selectExpr("cue", "label", f"{confidence} as confidence"),
+            telling.selectExpr("cue", "label", f"{confidence} as confidence"),
             base_rates.toDF("label", "confidence").withColumn("cue", F.lit(_ANY_TEXT)),
         )
         return cls(rules, labels)
@@ -82,20 +85,21 @@ class DecisionList:
         tie_break = n_labels - F.array_position(names, F.col("label"))
         strength = F.floor(F.col("confidence") * _CONFIDENCE_STEPS) * n_labels + tie_break
         strongest = n_labels - F.max("strength") % n_labels
-        fired = self._fired(rows, self.rules.withColumn("strength", strength))
+        fired = self._fired(rows, self.rules.groupBy("cue").agg(F.max(strength).alias("strength")))
         return fired.agg(F.element_at(names, strongest.cast("int")).alias(output))
 
     def predict_many(self, rows: DataFrame, output: str, min_confidence: float = 0.5) -> DataFrame:
         """Like ``predict_one``, with the array of all labels that are likely enough."""
         reliable = self.rules.where(F.col("confidence") > min_confidence)
-        found = in_declared_order(F.collect_set("label"), self.labels)
-        return self._fired(rows, reliable).agg(found.alias(output))
+        by_cue = reliable.groupBy("cue").agg(F.collect_set("label").alias("labels"))
+        found = in_declared_order(F.flatten(F.collect_set("labels")), self.labels)
+        return self._fired(rows, by_cue).agg(found.alias(output))
 
     @staticmethod
-    def _fired(rows: DataFrame, rules: DataFrame) -> GroupedData:
+    def _fired(rows: DataFrame, by_cue: DataFrame) -> GroupedData:
         kept = rows.drop("text").columns
         cues = rows.select(*kept, F.explode(_cues("text")).alias("cue"))
-        return cues.join(F.broadcast(rules), "cue", "left").groupBy(kept)
+        return lookup_join(cues, by_cue, ["cue"]).groupBy(kept)
 
 
 def _count_cues(examples: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -106,8 +110,10 @@ def _count_cues(examples: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
     # The extra null label counts all examples with the cue, in the same aggregation.
     with_total = F.array_append("labels", F.lit(None).cast("string"))
+    if "count" not in examples.columns:
+        examples = examples.withColumn("count", F.lit(1))
     return (
-        stack(examples.groupBy("text", "labels").count(), every_label)
+        stack(examples, every_label)
         .select("labels", "count", F.explode(_cues("text")).alias("cue"))
         .select("cue", "count", F.explode(with_total).alias("label"))
         .groupBy("cue", "label")

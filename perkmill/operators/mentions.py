@@ -1,4 +1,10 @@
-"""Finding every phrase of a dictionary in every text, without pairing texts with phrases."""
+"""Finding every phrase of a dictionary in every text, without pairing texts with phrases.
+
+A phrase's *anchor* is its first few characters. One join tells each text which anchors it holds and
+how long the phrases are that begin with them. The text is cut at those places, and a second join
+keeps the pieces that are phrases. Both lookups have one row per key, so the dictionary may be of
+any size, and phrases with a common beginning multiply nothing.
+"""
 
 from __future__ import annotations
 
@@ -6,117 +12,62 @@ from collections.abc import Iterator
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.functions.columns import bind, constant
+from perkmill.functions.text import character_grams
 from perkmill.operators.joins import lookup_join
 from perkmill.sources.scratch import materialize
 
-# An automaton takes up to about 50 times the size of its phrases: here 100 MB per worker.
-MAX_BROADCAST_BYTES = 2 << 20
-
 _ANCHOR_LENGTH = 4
-_CHUNK_LENGTH = 32
 
 
-def find_mentions(
-    texts: DataFrame, phrases: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
+def find_mentions(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """``doc, phrase, n_mentions, first_at`` for each ``phrase`` that occurs in a doc's ``text``.
 
-    Phrases must be distinct and not empty. Mentions are counted from the left without overlap, and
-    positions count code points from 1. A dictionary that measures small is broadcast and the texts
-    are not shuffled at all; a larger one is joined.
-    """
-    size = phrases.agg(F.sum(F.octet_length("phrase"))).first()[0]
-    if size and size <= max_broadcast_bytes:
-        return _with_automaton(texts.select("doc", "text"), phrases)
-    return _with_joins(texts.select("doc", "text"), phrases.select("phrase"))
-
-
-def _with_automaton(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    def spell(text: str) -> str:
-        # One character per UTF-8 byte. The automaton tries a state's branches one by one, and with
-        # Chinese characters as its alphabet the first state would have thousands.
-        return text.encode("utf-8").decode("latin-1")
-
-    automaton = ahocorasick.Automaton()
-    for phrase in phrases.select("phrase").toArrow()["phrase"].to_pylist():
-        automaton.add_word(spell(phrase), phrase)
-    automaton.make_automaton()
-    shared = texts.sparkSession.sparkContext.broadcast(automaton)
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [
-                (doc, phrase, text.count(phrase), text.index(phrase) + 1)
-                for doc, text in zip(batch.doc, batch.text.fillna(""))
-                for phrase in {found for _, found in shared.value.iter(spell(text))}
-            ]
-            if rows:
-                yield pd.DataFrame(rows, columns=["doc", "phrase", "n_mentions", "first_at"])
-
-    doc_type = texts.schema["doc"].dataType.simpleString()
-    return texts.mapInPandas(scan, f"doc {doc_type}, phrase string, n_mentions int, first_at int")
-
-
-def _with_joins(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Look up each position by its first characters, then only the lengths that start that way.
-
-    Both lookups have one row per key, so phrases with a common beginning multiply nothing.
+    ``doc`` is a unique whole number. Phrases must be distinct and not empty. Mentions are counted
+    from the left without overlap, and positions count code points from 1. Both tables are read
+    twice, so costly ones should be materialized first.
     """
     anchors = materialize(
         phrases.groupBy(F.substring("phrase", 1, _ANCHOR_LENGTH).alias("anchor")).agg(
             F.collect_set(F.length("phrase")).alias("lengths")
         )
     )
-    widths = anchors.agg(F.collect_set(F.length("anchor"))).first()[0]
-    texts = materialize(texts)
-    starts = (
-        lookup_join(_openings(texts, widths), anchors, ["anchor"], "inner")
-        .select("doc", "at", F.explode("lengths").alias("length"))
+    widths = anchors.agg(F.collect_set(F.length("anchor"))).first()[0] or [_ANCHOR_LENGTH]
+    grams = F.concat(*(character_grams("text", width) for width in widths))
+    openings = texts.select("doc", F.explode(grams).alias("anchor"))
+    held = (
+        lookup_join(openings, anchors, ["anchor"], "inner")
         .groupBy("doc")
-        .agg(F.collect_list(F.struct("at", "length")).alias("starts"))
-    )
-
-    def pieces(characters: Column) -> Column:
-        def with_piece(start: Column) -> Column:
-            piece = F.array_join(F.slice(characters, start["at"], start["length"]), "")
-            return start.withField("piece", piece)
-
-        return F.transform("starts", with_piece)
-
-    candidates = (
-        texts.join(starts, "doc")
-        .select("doc", F.inline(bind(F.split("text", ""), pieces)))
-        .where("length(piece) = length")
+        .agg(F.collect_list(F.struct("anchor", "lengths")).alias("anchors"))
     )
-    count_apart = """
-        aggregate(
-            positions,
-            struct(0 as n, 0 as free),
-            (seen, at) -> if(at < seen.free, seen, struct(seen.n + 1 as n, at + length as free))
-        ).n as n_mentions"""
-    return (
-        lookup_join(candidates, phrases.toDF("piece"), ["piece"], "left_semi")
-        .groupBy("doc", "piece", "length")
-        .agg(F.sort_array(F.collect_list("at")).alias("positions"))
-        .selectExpr("doc", "piece as phrase", count_apart, "positions[0] as first_at")
-    )
-
+    pieces = _cut_pieces(texts.select("doc", "text").join(held, "doc"))
+    found = lookup_join(pieces, phrases.select("phrase"), ["phrase"], "left_semi")
+    return found.select(pieces.columns)
+
+
+def _cut_pieces(texts: DataFrame) -> DataFrame:
+    """The distinct pieces that start at a text's ``anchors``, counted as if each were a phrase."""
+
+    def pieces(text: str, anchors: list[dict]) -> Iterator[tuple[str, int, int]]:
+        automaton = ahocorasick.Automaton()
+        for entry in anchors:
+            automaton.add_word(entry["anchor"], (len(entry["anchor"]), list(entry["lengths"])))
+        automaton.make_automaton()
+        seen: dict[str, tuple[int, int, int]] = {}
+        for last, (width, lengths) in automaton.iter(text):
+            start = last + 1 - width
+            for piece in (text[start : start + n] for n in lengths if start + n <= len(text)):
+                count, first_at, free_from = seen.get(piece, (0, start + 1, 0))
+                if start >= free_from:
+                    seen[piece] = count + 1, first_at, start + len(piece)
+        return ((piece, count, first_at) for piece, (count, first_at, _) in seen.items())
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = batch.itertuples(index=False)
+            if found := [(doc, *piece) for doc, *held in rows for piece in pieces(*held)]:
+                yield pd.DataFrame(found, columns=["doc", "phrase", "n_mentions", "first_at"])
 
-def _openings(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """``doc, at, anchor`` for every position of every text, and each width that fits there."""
-    # substring walks a text from its start, so it is applied to short, overlapping chunks.
-    chunks = f"(?s)(?=(.{{1,{_CHUNK_LENGTH + _ANCHOR_LENGTH}}})).{{1,{_CHUNK_LENGTH}}}"
-    return (
-        texts.select("doc", F.posexplode(F.regexp_extract_all("text", F.lit(chunks), 1)))
-        .toDF("doc", "chunk_no", "chunk")
-        .withColumn("width", F.explode(constant(widths, "array<int>")))
-        .withColumn("last", F.expr(f"least({_CHUNK_LENGTH}, length(chunk) - width + 1)"))
-        .withColumn("i", F.explode(F.expr("if(last > 0, sequence(1, last), null)")))
-        .selectExpr(
-            "doc", f"chunk_no * {_CHUNK_LENGTH} + i as at", "substring(chunk, i, width) as anchor"
-        )
-    )
+    return texts.mapInPandas(cut, "doc bigint, phrase string, n_mentions int, first_at int")

@@ -108,12 +108,14 @@ def _units(points: DataFrame, radius_m: float, min_points: int) -> DataFrame:
 
     All points of a cell half a radius wide are near each other. If they are enough they are all
     core points of one cluster and form a single unit, which bounds the edges of every unit.
+    These cells are the grid's own at depth one. So no smaller cell straddles two units, and in a
+    dense spot every cell that is wholly within reach is counted at once.
     """
     sites = (
         points.groupBy("lat", "lng")
         .agg(F.min("id").alias("id"), F.count("*").alias("weight"))
         .withColumns(cartesian_m("lat", "lng"))
-        .withColumn("cell", _cell(chord_m(radius_m) / 2))
+        .withColumn("cell", _cell(_root_width(radius_m) / _SPLITS_PER_AXIS))
     )
     dense = (
         sites.groupBy("cell")
@@ -125,6 +127,11 @@ def _units(points: DataFrame, radius_m: float, min_points: int) -> DataFrame:
     )
 
 
+def _root_width(radius_m: float) -> float:
+    """As wide as the search ball, which therefore touches at most two root cells on each axis."""
+    return 2 * (chord_m(radius_m) + 2 * _MARGIN_M)
+
+
 def _cell(width: float) -> Column:
     return F.array(*(F.floor(F.col(axis) / width) for axis in _AXES))
 
@@ -138,8 +145,7 @@ class _Grid:
 
     def __init__(self, sites: DataFrame, radius_m: float, enough: int | None = None):
         self.radius_m = radius_m
-        # Cells as wide as the search ball: it touches at most two of them on each axis.
-        self.width = 2 * (chord_m(radius_m) + 2 * _MARGIN_M)
+        self.width = _root_width(radius_m)
         self.levels: list[DataFrame] = []
 
         sites = sites.withColumns({**cartesian_m("lat", "lng"), "reach": F.lit(chord_m(radius_m))})

@@ -173,8 +173,7 @@ def test_similar_sets_finds_every_pair(spark, rng, threshold):
     assert values(similar_sets(frame, threshold)) == expected
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20], ids=["joined", "broadcast"])
-def test_mentions(spark, rng, max_broadcast_bytes):
+def test_mentions(spark, rng, as_on_a_cluster):
     def word(longest: int) -> str:
         return "".join(rng.choices("aa鍋🎂", k=rng.randint(1, longest)))
 
@@ -183,7 +182,6 @@ def test_mentions(spark, rng, max_broadcast_bytes):
     found = find_mentions(
         spark.createDataFrame(texts, "doc long, text string"),
         spark.createDataFrame(zip(phrases), "phrase string"),
-        max_broadcast_bytes,
     )
     assert values(found) == [
         (doc, phrase, text.count(phrase), text.find(phrase) + 1)
