@@ -44,16 +44,25 @@ def seo_score(
     return total.cast("double")
 
 
-def main_keyword_points(url: ColumnOrName, title: ColumnOrName, keyword: ColumnOrName) -> Column:
-    """Points for the keyword in the URL and in the title; none if it is null or empty."""
+def main_keyword_points(
+    url: ColumnOrName, title: ColumnOrName, keyword: ColumnOrName, are_lower: bool = False
+) -> Column:
+    """Points for the keyword in the URL and in the title, in any case; none if it is null or empty.
+
+    ``are_lower`` saves lowering the arguments again, if the caller has done so.
+    """
+    url, title, keyword = map(as_column if are_lower else F.lower, (url, title, keyword))
     wanted = F.nullif(keyword, F.lit(""))
-    in_url = _points(F.contains(url, wanted), KEYWORD_IN_URL_POINTS)
-    return in_url + _points(F.contains(title, wanted), KEYWORD_IN_TITLE_POINTS)
+    in_url = _points(url.contains(wanted), KEYWORD_IN_URL_POINTS)
+    return in_url + _points(title.contains(wanted), KEYWORD_IN_TITLE_POINTS)
 
 
-def sub_keyword_hits(title: ColumnOrName, keywords: ColumnOrName) -> Column:
-    """How many entries of the list the title contains. A repeated entry counts again."""
-    return length_of(F.filter(keywords, lambda word: F.contains(title, word)))
+def sub_keyword_hits(
+    title: ColumnOrName, keywords: ColumnOrName, are_lower: bool = False
+) -> Column:
+    """How many entries of the list the title contains, in any case. A repeated one counts again."""
+    lowered = as_column if are_lower else F.lower
+    return length_of(F.filter(keywords, lambda word: lowered(title).contains(lowered(word))))
 
 
 def seo_keyword_score(

@@ -2,14 +2,31 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _ROUTE = "_route"
 _SALTS = ("_left_salt", "_right_salt")
 
+# Above this many partitions, a shuffle by default reports only the average size of its blocks.
+_MOST_EXACTLY_SIZED_PARTITIONS = 2000
+
+
+def warn_unless_hot_keys_split(spark: SparkSession) -> None:
+    """Warn if the session's settings would leave all rows of a hot join key in one task."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    needed = [f"{name}=true" for name in switches if spark.conf.get(name).lower() != "true"]
+    n_partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    n_partitions = int(n_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    factor = "spark.shuffle.accurateBlockSkewedFactor"
+    if n_partitions > _MOST_EXACTLY_SIZED_PARTITIONS and float(spark.conf.get(factor, "0")) <= 0:
+        needed.append(f"{factor}=5")
+    if needed:
+        warnings.warn(f"Hot join keys will not be split; set {' and '.join(needed)}", stacklevel=2)
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -22,6 +39,7 @@ def lookup_join(
     would keep its partitioning and silently turn the splitting off. Joining on a hash of the key
     as well gives both sides a shuffle of their own, which no later step depends on.
     """
+    warn_unless_hot_keys_split(rows.sparkSession)
     route = F.xxhash64(*keys)
     left, right = rows.withColumn(_ROUTE, route), lookup.withColumn(_ROUTE, route)
     return left.join(right, [*keys, _ROUTE], how).drop(_ROUTE)

@@ -56,11 +56,12 @@ def keyword_seo_scores(
         "lower(main_keyword) as main_keyword",
         "transform(sub_keywords, word -> lower(word)) as sub_keywords",
     )
+    main_points = scoring.main_keyword_points("address", "title", "main_keyword", are_lower=True)
     return (
         lookup_join(hits.select("run_id", "url").distinct(), lowered_pages, ["url"], "inner")
         .join(keywords, "run_id")
-        .withColumn("main_points", scoring.main_keyword_points("address", "title", "main_keyword"))
-        .withColumn("sub_hits", scoring.sub_keyword_hits("title", "sub_keywords"))
+        .withColumn("main_points", main_points)
+        .withColumn("sub_hits", scoring.sub_keyword_hits("title", "sub_keywords", are_lower=True))
         .withColumn("seo_score", scoring.seo_keyword_score("base_score", "main_points", "sub_hits"))
         .select("run_id", "url", "main_points", "sub_hits", "seo_score")
     )

@@ -11,12 +11,12 @@ from perkmill.functions import scoring
 from perkmill.functions.markup import extract_text, extract_title
 from perkmill.operators.joins import lookup_join
 from perkmill.operators.ordered import as_of_join
-from perkmill.operators.rows import take_quota
+from perkmill.operators.rows import keep_last, take_quota, with_computed
 from perkmill.plans.cities import city_by_key, largest_quota
-from perkmill.plans.pages import page_texts
 from perkmill.plans.search import RUN_CITY, city_candidates, search_answers
 from perkmill.schemas import RANKED_ARTICLE
 from perkmill.settings import DEFAULT_RULES, City, RankingRules
+from perkmill.sources.scratch import materialize
 
 
 def filter_title(pages: DataFrame, token: str) -> DataFrame:
@@ -24,6 +24,19 @@ def filter_title(pages: DataFrame, token: str) -> DataFrame:
     return pages.where(F.col("title").contains(token))
 
 
+def current_pages(fetches: DataFrame, rules: RankingRules = DEFAULT_RULES) -> DataFrame:
+    """The rows of ``page_texts`` that pass the title filter.
+
+    A download that fails it still hides the earlier ones, but goes on without its title and HTML.
+    """
+    titled = with_computed(fetches.where("html is not null"), "title", extract_title("html"))
+    page = F.when(F.col("title").contains(rules.title_token), F.struct("title", "html"))
+    downloads = titled.select("url", "fetch_id", "fetched_at", page.alias("page"))
+    newest = keep_last(downloads, ["url"], ["fetched_at", "fetch_id"]).where("page is not null")
+    pages = newest.select("url", "fetch_id", "page.title", extract_text("page.html").alias("text"))
+    return pages.withColumn("text_length", F.length("text"))
+
+
 def attach_pages(candidates: DataFrame, pages: DataFrame) -> DataFrame:
     """Give each candidate the columns of its page; those without a page drop out."""
     return lookup_join(candidates, pages, ["url"], "inner")
@@ -85,7 +98,7 @@ def rank_articles(
 ) -> DataFrame:
     """The article records of every run and city, from the newest download of each page."""
     candidates = city_candidates(runs, search_answers(responses, rules), cities, rules)
-    current = filter_title(page_texts(fetches), rules.title_token)
+    current = materialize(current_pages(fetches, rules))
     # Ranking needs only to know which pages pass, so their text is attached to the winners alone.
     ranked = rank_in_group(attach_pages(candidates, current.select("url")), cities)
     return build_article_record(score_articles(attach_pages(ranked, current), rules), cities, rules)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from perkmill.operators.joins import lookup_join
 from perkmill.plans.enrichment import incremental_scan
+from perkmill.plans.ranking import current_pages
 from perkmill.queries.registry import named_queries
 from perkmill.sources.dataset import Dataset
 from tests.support import data_folder, final_plan
@@ -73,3 +74,16 @@ def test_the_id_mark_reaches_the_scan(spark):
 def test_the_call_report_reads_no_bodies(spark):
     plan = plan_of(spark, "service_call_report")
     assert "body" not in plan and "html" not in plan
+
+
+def test_ranking_extracts_the_title_once_and_before_the_shuffle(spark):
+    plan = final_plan(current_pages(Dataset(spark, data_folder("sf0.001")).page_fetches))
+    after_shuffle, _, before_shuffle = plan.partition("Exchange")
+    assert (before_shuffle.count("</title"), after_shuffle.count("</title")) == (1, 0)
+    assert "CASE WHEN Contains(title" in before_shuffle
+
+
+def test_a_session_that_cannot_split_hot_keys_is_warned(spark, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    with pytest.warns(UserWarning, match="skewJoin.enabled=true"):
+        lookup_join(spark.range(1), spark.range(1), ["id"])
