@@ -51,8 +51,11 @@ def labelling_task(vocabulary: Vocabulary) -> ModelTask:
 
     def choices(dimension: str) -> str:
         return "".join(
-            f"\n  - {label}" + (f" (such as {'、'.join(terms)})" if set(terms) - {label} else "")
-            for label, terms in vocabulary.terms(dimension).items()
+            f"\n  - {label}"
+            + (f": {meaning}" if meaning else "")
+            + (f" (such as {'、'.join(terms)})" if set(terms) - {label} else "")
+            for label, own_dimension, terms, meaning in vocabulary.labels
+            if own_dimension == dimension
         )
 
     fields = {

@@ -28,11 +28,12 @@ class SearchTemplate(NamedTuple):
 
 
 class Label(NamedTuple):
-    """A label of one dimension and the words that point to it."""
+    """A label of one dimension, the words that point to it, and its meaning if that is unclear."""
 
     label: str
     dimension: str
     terms: tuple[str, ...] = ()
+    meaning: str = ""
 
 
 @dataclass(frozen=True)
@@ -161,11 +162,23 @@ LABEL_TERMS = {
     "買幾送幾": "買一送一 買二送一",
 }
 
+# What a model is told about the dining formats that are easily confused.
+LABEL_MEANINGS = {
+    "簡餐": "every guest gets a complete tray or bowl of their own",
+    "合菜": "the table orders several dishes and shares them",
+    "特色餐廳": "the shop is built around one signature dish, and no other format fits",
+    "飯店餐廳": "the restaurant or buffet belongs to a hotel",
+}
+
+
+def _default_label(name: str, dimension: str) -> Label:
+    terms = () if name == DEFAULT_CUISINE else (name, *LABEL_TERMS.get(name, "").split())
+    return Label(name, dimension, terms, LABEL_MEANINGS.get(name, ""))
+
+
 DEFAULT_VOCABULARY = Vocabulary(
     tuple(
-        Label(name, dimension)
-        if name == DEFAULT_CUISINE
-        else Label(name, dimension, (name, *LABEL_TERMS.get(name, "").split()))
+        _default_label(name, dimension)
         for dimension, names in LABEL_NAMES.items()
         for name in names.split()
     )
