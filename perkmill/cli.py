@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from perkmill.jobs import catalog, enrich, label, load, rank
+from perkmill.jobs.deals import load_and_enrich
 from perkmill.plans.enrichment import current_places
 from perkmill.plans.pages import page_texts
 from perkmill.queries.registry import named_queries
@@ -23,7 +24,7 @@ from perkmill.sources.ndjson import read_numbered_lines, write_ndjson
 from perkmill.sources.scratch import materialize, scratch_scope
 from perkmill.sources.warehouse import Warehouse
 from perkmill.streaming import articles, deals, labels, search
-from perkmill.streaming.runtime import stream_log
+from perkmill.streaming.runtime import stream_log, stream_with_all_columns
 
 
 @dataclass
@@ -63,7 +64,8 @@ class Run:
     def call_options(self) -> dict:
         retries = RetryPolicy(jitter_seconds=1, max_attempts=self.options.max_attempts)
         names = ("pass_no", "concurrency", "commits")
-        return {"retries": retries, **{name: getattr(self.options, name) for name in names}}
+        given = {name: getattr(self.options, name) for name in names}
+        return {"retries": retries, **{k: v for k, v in given.items() if v is not None}}
 
     def arriving(self, log: str) -> DataFrame:
         return stream_log(self.spark, log, f"{self.options.inbox}/{log}")
@@ -80,11 +82,11 @@ OPTIONS = {
     "domain": dict(default=DEFAULT_RULES.domain, help="what a candidate's URL must contain"),
     "title-token": dict(default=DEFAULT_RULES.title_token, help="what its title must contain"),
     "trusted-domains": dict(nargs="*", default=DEFAULT_RULES.trusted_domains, metavar="DOMAIN"),
-    "commits": dict(type=int, default=1, help="number of parts in which the work is committed"),
+    "commits": dict(type=int, help="number of parts in which the work is committed"),
     "start-over": dict(action="store_true", help="empty the tables and label everything again"),
     "model": dict(required=True, type=pkgutil.resolve_name, help="module:function that opens it"),
     "pass-no": dict(type=int, default=1, help="a new number asks about every restaurant again"),
-    "concurrency": dict(type=int, default=4, help="most calls in flight"),
+    "concurrency": dict(type=int, help="most calls in flight; by default one per core"),
     "max-attempts": dict(type=int, help="give up on a row after this many passing errors"),
     "interval": dict(help="such as '1 minute'; without it the stream ends when it has caught up"),
 }
@@ -114,7 +116,7 @@ def _rank(run: Run) -> None:
 
 @command("rank-and-load", f"data output warehouse {RULE_OPTIONS}")
 def _rank_and_load(run: Run) -> None:
-    """Rank into NDJSON files and load them into the article table."""
+    """Rank the crawls not handled yet into NDJSON files, and load those into the article table."""
     rank.rank_and_load(run.data, run.options.output, run.warehouse, run.rules)
 
 
@@ -124,6 +126,12 @@ def _load(run: Run) -> None:
     print(f"Loaded {load.load_new_files(run.options.files, run.warehouse)} files")
 
 
+@command("load-and-enrich", "files data warehouse")
+def _load_and_enrich(run: Run) -> None:
+    """Load the new NDJSON files, turn their offers into deals and attach places to those."""
+    load_and_enrich(run.options.files, run.places, run.warehouse)
+
+
 @command("load-all", "files warehouse")
 def _load_all(run: Run) -> None:
     """Append all NDJSON files to the article table, keeping no record of them."""
@@ -140,7 +148,7 @@ def _merge_articles(run: Run) -> None:
 def _enrich(run: Run) -> None:
     """Attach places to the deals above the largest id enriched so far."""
     source, target = run.data.scan_table("deals"), run.warehouse.enriched_deals
-    commits = enrich.enrich_new_deals(source, run.places, target, run.options.commits)
+    commits = enrich.enrich_new_deals(source, run.places, target, run.options.commits or 1)
     print(f"Made {len(commits)} commits")
 
 
@@ -209,6 +217,12 @@ def _catalog(run: Run) -> None:
     catalog.publish_catalog(run.data, run.warehouse)
 
 
+@command("offers", "data warehouse")
+def _offers(run: Run) -> None:
+    """Publish each shop's offer once per city, with its newest stated conditions."""
+    catalog.publish_offers(run.data.deals, run.warehouse.offers)
+
+
 @command("stream-articles", "files warehouse interval")
 def _stream_articles(run: Run) -> StreamingQuery:
     """Load NDJSON article files as they arrive."""
@@ -217,8 +231,9 @@ def _stream_articles(run: Run) -> StreamingQuery:
 
 @command("stream-enrich", f"data {STREAM_OPTIONS}")
 def _stream_enrich(run: Run) -> StreamingQuery:
-    """Enrich arriving deals from the stored place answers."""
-    inputs = run.arriving("deals"), materialize(run.places)
+    """Enrich arriving deals from the stored place answers, keeping all their columns."""
+    arriving = stream_with_all_columns(run.spark, "deals", f"{run.options.inbox}/deals")
+    inputs = arriving, materialize(run.places)
     return deals.enrich_deals(*inputs, run.warehouse.live_deals, run.options.interval)
 
 

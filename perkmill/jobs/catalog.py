@@ -1,29 +1,34 @@
-"""The jobs that tie deals and restaurants together."""
+"""The jobs that tie deals and restaurants together and publish them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from perkmill.jobs.enrich import backfill_deals, enrich_new_deals
+from perkmill.jobs.enrich import backfill_deals, enrich_new_deals, refresh_places
 from perkmill.jobs.label import label_from_replies
-from perkmill.plans.brands import restaurants_from_deals
+from perkmill.plans import brands
 from perkmill.plans.catalog import deal_catalog
 from perkmill.plans.enrichment import current_places
 from perkmill.plans.labels import current_labels
 from perkmill.sources.dataset import Dataset
+from perkmill.sources.scratch import materialize, materialize_and_measure
 from perkmill.sources.table import Table
 from perkmill.sources.warehouse import Warehouse
 
 
 def publish_catalog(data: Dataset, warehouse: Warehouse) -> None:
-    """Enrich, label, and replace the catalog. On a rerun both stages do only what is new."""
+    """Enrich, label, and replace the catalog. On a rerun both stages write only what changed."""
     deals, places = data.scan_table("deals"), current_places(data.place_responses)
     enriched = warehouse.enriched_deals
-    is_first_run = not enriched.exists()
-    enrich_new_deals(deals, places, enriched)
-    # A first run leaves no deal behind; a later one may find late deals below the id mark.
-    if not is_first_run:
+    if enriched.exists():
+        # Stored deals may have newer answers, and late deals may lie below the id mark.
+        places = materialize(places)
+        refresh_places(places, enriched)
+        enrich_new_deals(deals, places, enriched)
         backfill_deals(deals, places, enriched)
+    else:
+        enrich_new_deals(deals, places, enriched)
 
     restaurants = restaurant_list(data, warehouse)
     label_from_replies(restaurants, data.model_replies, data.vocabulary, warehouse)
@@ -32,18 +37,40 @@ def publish_catalog(data: Dataset, warehouse: Warehouse) -> None:
     warehouse.catalog.replace(deal_catalog(valid, restaurants, labels, data.cities))
 
 
+def publish_offers(deals: DataFrame, offers: Table) -> None:
+    """Replace the table that holds each shop's offers once per city."""
+    offers.replace(brands.consolidated_offers(deals))
+
+
 def restaurant_list(data: Dataset, warehouse: Warehouse) -> DataFrame:
-    """The list to label: the stored one once it has been extended, and the dataset's until then."""
-    return warehouse.restaurants.read() if warehouse.restaurants.exists() else data.restaurants
+    """The list to label: the dataset's as it is now, and the derived restaurants that it lacks."""
+    listed = data.restaurants
+    if not warehouse.restaurants.exists():
+        return listed
+    derived = brands.with_brand_key(_derived_restaurants(listed, warehouse.restaurants))
+    unlisted = derived.join(brands.listed_brands(listed), "brand_key", "left_anti")
+    return listed.union(unlisted.select(listed.columns))
 
 
-def extend_restaurant_list(deals: DataFrame, initial: DataFrame, restaurants: Table) -> DataFrame:
-    """Add the deals' unknown brands to the stored list, which starts as a copy of ``initial``.
+def extend_restaurant_list(deals: DataFrame, listed: DataFrame, stored: Table) -> DataFrame:
+    """Bring the stored copy of the list up to date, and add the deals' unknown brands to it.
 
-    Returns one restaurant per brand of the deals; ``listed_id`` is null for those just added.
+    Returns one restaurant per brand of the deals. An added brand keeps its id until the list
+    itself names that brand.
     """
-    if not restaurants.exists():
-        restaurants.append(initial)
-    derived = restaurants_from_deals(deals, restaurants.read())
-    restaurants.append(derived.where("listed_id is null"))
+    found = brands.restaurants_from_deals(deals, listed, _derived_restaurants(listed, stored))
+    added = found.where("listed_id is null").join(stored.read(), "brand_id", "left_anti")
+    copied = listed.withColumn("is_derived", F.lit(False)).to(stored.schema)
+    changed = copied.subtract(stored.read())
+    news = changed.union(added.withColumn("is_derived", F.lit(True)).to(stored.schema))
+    news, n_news = materialize_and_measure(news, F.count("*"))
+    if n_news:
+        stored.update(news)
+    return found
+
+
+def _derived_restaurants(listed: DataFrame, stored: Table) -> DataFrame:
+    derived = stored.read().where("is_derived")
+    if stored.exists() and (taken := derived.join(listed, "brand_id", "left_semi").first()):
+        raise ValueError(f"The list now uses the id {taken.brand_id}, given to {taken.brand!r}")
     return derived

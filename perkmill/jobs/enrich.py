@@ -26,12 +26,19 @@ def enriched_rows(deals: DataFrame, places: DataFrame) -> DataFrame:
     return stamp(enrichment.enrich_places(deals, places))
 
 
-def stored_mark(target: Table) -> int:
+def stored_mark(target: Table, id_column: str = "id") -> int:
     """The largest id written so far; 0 if the table is missing or empty.
 
     Any other trouble in reading it is raised, since taking 0 would enrich everything again.
     """
-    return enrichment.high_water_mark(target.read()) if target.exists() else 0
+    if not (last := target.last()):
+        return 0
+    mark = enrichment.high_water_mark(target.read_commit(last), id_column)
+    if last.number == 1:
+        return mark
+    # The last write nearly always has the largest id, and Parquet's statistics then skip all rows.
+    above = enrichment.incremental_scan(target.read(), mark, id_column)
+    return enrichment.high_water_mark(above, id_column, default=mark)
 
 
 def enrich_new_deals(

@@ -6,13 +6,16 @@ to be started again, and a finished one adds nothing. A failed write fails the j
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perkmill.functions.columns import contains_any
 from perkmill.functions.markup import clean_text
+from perkmill.functions.text import or_empty
 from perkmill.operators.inference import Predictor, batch_infer
 from perkmill.operators.rows import distinct_entries, stack, with_computed
 from perkmill.plans import labels
@@ -20,7 +23,7 @@ from perkmill.plans.labels import CALL, DESCRIPTION_LENGTHS
 from perkmill.plans.prompts import REWRITING_TASK, labelling_task, render_prompts
 from perkmill.plans.term_labels import label_by_terms, shorten
 from perkmill.settings import DEFAULT_RETRIES, RetryPolicy, Vocabulary
-from perkmill.sources.scratch import materialize
+from perkmill.sources.scratch import materialize, materialize_and_measure
 from perkmill.sources.table import Table
 from perkmill.sources.warehouse import Warehouse
 
@@ -28,8 +31,10 @@ from perkmill.sources.warehouse import Warehouse
 # plain text). It runs on the executors, once per task.
 Model = Callable[[str, dict | None], Predictor]
 
-# Passes are committed one by one, but a backlog of more than this many ends in one joint commit.
-MAX_PASS_COMMITS = 16
+# Model calls are saved in at least so many commits, of at most about so many calls.
+MIN_CALL_COMMITS, CALLS_PER_COMMIT = 4, 20_000
+
+_LOTS = 1 << 40
 
 
 def label_from_replies(
@@ -77,10 +82,10 @@ def rewrite_descriptions(
     make_predictor = partial(model, *REWRITING_TASK)
     calls = call_model(prompts, make_predictor, warehouse.rewriting_calls, pass_no, **call_options)
     rewritten = with_computed(calls, "rewritten", clean_text("response"))
-    is_rewritten = F.col("rewritten") != ""
+    is_rewritten = or_empty("rewritten") != ""
     text = F.when(is_rewritten, F.col("rewritten")).otherwise(shorten(clean_text("description")))
     return (
-        restaurants.join(rewritten, "brand_id")
+        restaurants.join(rewritten, "brand_id", "left")
         .withColumns({"description": text, "is_rewritten": is_rewritten})
         .select("brand_id", "description", "is_rewritten", "error_text")
         .withColumn("length_ok", F.length("description").between(*DESCRIPTION_LENGTHS))
@@ -94,18 +99,26 @@ def call_model(
     pass_no: int = 1,
     retries: RetryPolicy = DEFAULT_RETRIES,
     concurrency: int | None = None,
-    commits: int = 1,
+    commits: int = MIN_CALL_COMMITS,
 ) -> DataFrame:
     """Store a response or lasting error for every prompt, and return all those of this pass.
 
-    Calls cost money, so stored ones are never made again. The prompts are committed in ``commits``
-    parts; a stopped run pays twice for one part at most.
+    Calls cost money, so stored ones are never made again. A call that runs out of attempts on a
+    passing error is not stored, and the next run makes it again. The prompts are committed in
+    ``commits`` parts, or more if they are many; a stopped run pays twice for one part at most.
     """
     pending = _not_stored(prompts.withColumn("pass_no", F.lit(pass_no)), CALL, calls)
-    for part in range(commits):
-        share = pending.where(F.pmod(F.xxhash64("brand_id"), F.lit(commits)) == part)
+    lots = pending.withColumn("_lot", F.pmod(F.xxhash64("brand_id"), F.lit(_LOTS)))
+    # Sorted by lot, each part is a range that the scan can go straight to.
+    lots, n_pending = materialize_and_measure(lots.orderBy("_lot"), F.count("*"))
+    n_parts = min(n_pending, max(commits, math.ceil(n_pending / CALLS_PER_COMMIT)))
+    concurrency = concurrency or prompts.sparkSession.sparkContext.defaultParallelism
+    for part in range(n_parts):
+        low, high = (_LOTS * edge // n_parts for edge in (part, part + 1))
+        share = lots.where(F.col("_lot").between(low, high - 1)).drop("_lot")
         if not share.isEmpty():
-            calls.append(batch_infer(share, make_predictor, retries, concurrency))
+            outcomes = batch_infer(share, make_predictor, retries, concurrency)
+            calls.append(outcomes.where(~contains_any("error_text", retries.markers)))
     return calls.read().where(F.col("pass_no") == pass_no)
 
 
@@ -156,11 +169,8 @@ def _rejected(judged: DataFrame) -> DataFrame:
 
 def _passes(rows: DataFrame) -> Iterator[DataFrame]:
     """The rows of each pass, lowest first."""
-    numbers = rows.select("pass_no").distinct().orderBy("pass_no").take(MAX_PASS_COMMITS)
-    for (number,) in numbers[:-1]:
+    for (number,) in rows.select("pass_no").distinct().orderBy("pass_no").toLocalIterator():
         yield rows.where(F.col("pass_no") == number)
-    for (number,) in numbers[-1:]:
-        yield rows.where(F.col("pass_no") >= number)
 
 
 def _not_stored(rows: DataFrame, key: list[str], *tables: Table) -> DataFrame:

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
+import warnings
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from perkmill.plans.articles import article_versions, latest_versions, parse_lines, rejected_lines
-from perkmill.sources.ndjson import list_files, read_ndjson
-from perkmill.sources.scratch import materialize
+from perkmill.sources.files import hidden_entries
+from perkmill.sources.ndjson import list_files, read_ndjson, read_numbered_lines
+from perkmill.sources.scratch import materialize, scratch_scope
+from perkmill.sources.table import Commit
 from perkmill.sources.warehouse import Warehouse
 
 FILES_PER_LOAD = 20_000
 
+_WRITER = "load"
+
 
 def quarantine_lines(lines: DataFrame, warehouse: Warehouse, tag: str = "") -> None:
     """Append the lines that cannot be loaded to the quarantine, with their text and the reason."""
@@ -28,7 +34,7 @@ def load_lines(lines: DataFrame, warehouse: Warehouse, tag: str = "") -> None:
     else:
         counts = Observation()
         parsed = parse_lines(lines).observe(counts, F.count_if(F.isnull("article")).alias("bad"))
-        good = parsed.where("article is not null").select("file_name", "article.*")
+        good = parsed.where("article is not null").select(*lines.columns, "article.*")
         warehouse.articles.append(good, tag)
         may_have_bad_lines = counts.get["bad"] > 0
     # A clean delivery is not read a second time; its empty commit still marks the load as done.
@@ -37,37 +43,44 @@ def load_lines(lines: DataFrame, warehouse: Warehouse, tag: str = "") -> None:
 
 def load_folder(folder: str, warehouse: Warehouse) -> None:
     """Load all files under a folder, whether or not they were loaded before."""
+    report_skipped_files(warehouse.spark, folder)
     load_lines(read_ndjson(warehouse.spark, folder), warehouse)
 
 
-def load_new_files(folder: str, warehouse: Warehouse, files_per_load: int = FILES_PER_LOAD) -> int:
+def load_new_files(
+    folder: str, warehouse: Warehouse, files_per_load: int = FILES_PER_LOAD, within: str = ""
+) -> int:
     """Load each file under the folder exactly once, and return how many this call loaded.
 
     Files are entered in ``loaded_files`` before they are read, and the writes of an entry carry
-    its tag. A restart therefore finishes exactly the load that was begun, then takes new files
-    until none is left.
+    its tag. A restart therefore finishes exactly the load that was begun, then takes the new
+    files. ``within`` confines the search for them to one subfolder.
     """
     spark, ledger = warehouse.spark, warehouse.loaded_files
 
-    def load(names: pa.Table, tag: str) -> int:
-        load_lines(read_ndjson(spark, folder, names["file_name"].to_pylist()), warehouse, tag)
+    def load(entry: Commit) -> int:
+        names = [row.file_name for row in ledger.read_commit(entry).collect()]
+        with scratch_scope(spark):
+            load_lines(read_numbered_lines(spark, folder, names), warehouse, entry.tag)
         return len(names)
 
-    n_loaded = 0
-    entries = [commit for commit in ledger.commits() if commit.tag]
-    if entries and not warehouse.rejected_lines.find(entries[-1].tag):
-        n_loaded += load(ledger.read_commit(entries[-1]).toArrow(), entries[-1].tag)
-
-    present = list_files(spark, folder)
-    while True:
-        new = present.join(ledger.read(), "file_name", "left_anti")
-        names = new.orderBy("file_name").limit(files_per_load).toArrow()
-        if len(names):
-            tag = f"load.{uuid.uuid4().hex}"
-            ledger.append(spark.createDataFrame(names).coalesce(1), tag)
-            n_loaded += load(names, tag)
-        if len(names) < files_per_load:
-            return n_loaded
+    begun = ledger.last(_WRITER)
+    n_loaded = load(begun) if begun and not warehouse.rejected_lines.find(begun.tag) else 0
+
+    report_skipped_files(spark, f"{folder}/{within}")
+    backlog = list_files(spark, folder, within).join(ledger.read(), "file_name", "left_anti")
+    waiting = (row.file_name for row in backlog.hint("rebalance").toLocalIterator())
+    while names := list(itertools.islice(waiting, files_per_load)):
+        entry = spark.createDataFrame(pa.table({"file_name": names})).coalesce(1)
+        n_loaded += load(ledger.append(entry, f"{_WRITER}.{uuid.uuid4().hex}"))
+    return n_loaded
+
+
+def report_skipped_files(spark: SparkSession, folder: str) -> None:
+    """Warn of the files that no load takes. By convention, such names mark unfinished uploads."""
+    if skipped := hidden_entries(spark, folder):
+        message = f"Not loaded until renamed without the leading '_' or '.': {', '.join(skipped)}"
+        warnings.warn(message, stacklevel=3)
 
 
 def merge_articles(numbered_lines: DataFrame, warehouse: Warehouse) -> None:

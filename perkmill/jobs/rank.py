@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from perkmill.jobs.load import load_new_files
+from perkmill.operators.joins import lookup_join
 from perkmill.plans.ranking import rank_articles
 from perkmill.schemas import LONG, RANKED_ARTICLE, record
 from perkmill.settings import DEFAULT_RULES, RankingRules
 from perkmill.sources.dataset import Dataset
 from perkmill.sources.ndjson import write_ndjson
+from perkmill.sources.scratch import materialize_and_measure
 from perkmill.sources.warehouse import Warehouse
 
 
-def write_rankings(data: Dataset, output: str, rules: RankingRules = DEFAULT_RULES) -> None:
-    """Write each run's articles to ``<output>/run_id=<id>/``. The folder must be new."""
-    articles = rank_articles(
-        data.crawl_runs, data.search_responses, data.page_fetches, data.cities, rules
-    )
+def write_rankings(
+    data: Dataset, output: str, rules: RankingRules = DEFAULT_RULES, runs: DataFrame | None = None
+) -> None:
+    """Write the articles of all runs, or of ``runs``, to a new ``<output>/run_id=<id>/``."""
+    responses = data.search_responses
+    if runs is None:
+        runs = data.crawl_runs
+    else:
+        # The range lets the scan skip older crawls, and no other run's JSON is parsed.
+        ids = F.col("run_id").between(*runs.agg(F.min("run_id"), F.max("run_id")).first())
+        chosen = runs.select("run_id")
+        responses = lookup_join(responses.where(ids), chosen, ["run_id"], "left_semi")
+    articles = rank_articles(runs, responses, data.page_fetches, data.cities, rules)
     # A run holds at most the sum of the quotas, so one file per run is safe.
     write_ndjson(articles.hint("rebalance", "run_id"), output, partition_by=["run_id"])
 
@@ -29,11 +42,36 @@ def read_rankings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_and_load(
-    data: Dataset, output: str, warehouse: Warehouse, rules: RankingRules = DEFAULT_RULES
+    data: Dataset,
+    output: str,
+    warehouse: Warehouse,
+    rules: RankingRules = DEFAULT_RULES,
+    ranking_no: int | None = None,
 ) -> None:
-    """Rank into NDJSON files, then load those files into the article table.
+    """Rank the runs that no earlier call handled, and load their files into the article table.
 
-    The files are recorded as loaded, so a stopped load can be finished by ``load_new_files``.
+    Each call writes to a subfolder of its own, and then records its runs in ``ranked_runs`` under
+    ``ranking_no``, by default the next number. Only recorded subfolders are loaded. So a call that
+    was stopped before the record is done again, and one that was stopped after it is finished.
     """
-    write_rankings(data, output, rules)
-    load_new_files(output, warehouse)
+    handled = warehouse.ranked_runs
+    last = handled.read().orderBy(F.desc("ranking_no")).first()
+    if last:
+        load_new_files(output, warehouse, within=last.subfolder)
+
+    new = data.crawl_runs.join(handled.read(), "run_id", "left_anti")
+    new, n_new = materialize_and_measure(new, F.count("*"))
+    if n_new:
+        ranking_no = max(ranking_no or 0, last.ranking_no + 1 if last else 1)
+        subfolder = f"ranking-{ranking_no:06d}-{uuid.uuid4().hex[:8]}"
+        write_rankings(data, f"{output}/{subfolder}", rules, new)
+        entry = {"ranking_no": F.lit(ranking_no), "subfolder": F.lit(subfolder)}
+        handled.append(new.withColumns(entry))
+        load_new_files(output, warehouse, within=subfolder)
+
+
+def loaded_rankings(warehouse: Warehouse) -> DataFrame:
+    """The articles that ``rank_and_load`` loaded, with their ``run_id`` and ``ranking_no``."""
+    run_id = F.regexp_extract("file_name", r"/run_id=(-?\d+)/", 1).try_cast("bigint")
+    articles = warehouse.articles.read().withColumn("run_id", run_id)
+    return articles.join(warehouse.ranked_runs.read().drop("subfolder"), "run_id")

@@ -57,12 +57,17 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return judged.where("reason is not null").select(*_origin(lines), "reason", "raw_line")
 
 
-def article_rules(lines: DataFrame) -> DataFrame:
+def one_row_per_rule(articles: DataFrame) -> DataFrame:
     """One row per offer of each article; an article without offers keeps one with ``rule_no`` 0."""
-    articles = conformed_articles(lines, "city_name", "source_url", "rules")
-    return articles.select("*", F.posexplode_outer("rules").alias("index", "rule")).selectExpr(
-        *_origin(lines), "coalesce(index + 1, 0) as rule_no", "city_name", "source_url", "rule.*"
-    )
+    offers = articles.select("*", F.posexplode_outer("rules").alias("index", "rule"))
+    kept = articles.drop("rules").columns
+    return offers.selectExpr(*kept, "coalesce(index + 1, 0) as rule_no", "rule.*")
+
+
+def article_rules(lines: DataFrame) -> DataFrame:
+    """The offers of the lines' articles, as ``one_row_per_rule`` gives them."""
+    offers = one_row_per_rule(conformed_articles(lines, "city_name", "source_url", "rules"))
+    return offers.select(*_origin(lines), "rule_no", "city_name", "source_url", *RULE.names)
 
 
 def key_profile(lines: DataFrame) -> DataFrame:

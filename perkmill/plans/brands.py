@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.functions.text import brand_key, character_grams, unify_tai
+from perkmill.functions.text import brand_key, character_grams, normalize_text, trim, unify_tai
 from perkmill.operators.components import connected_components
 from perkmill.operators.joins import lookup_join
 from perkmill.operators.mentions import find_mentions
@@ -19,6 +19,9 @@ from perkmill.sources.scratch import materialize
 
 CONDITION_FLAGS = ("need_member", "only_birthday_month")
 
+# Restaurants that only the deals know get ids far above any that the list's keeper counts up to.
+DERIVED_IDS = range(8 * 10**15, 9 * 10**15)
+
 
 def with_brand_key(rows: DataFrame) -> DataFrame:
     """The rows that have a brand, with its ``brand_key``."""
@@ -30,11 +33,14 @@ def listed_brands(restaurants: DataFrame) -> DataFrame:
     return with_brand_key(restaurants).groupBy("brand_key").agg(F.min("brand_id").alias("brand_id"))
 
 
-def restaurants_from_deals(deals: DataFrame, restaurants: DataFrame) -> DataFrame:
+def restaurants_from_deals(
+    deals: DataFrame, restaurants: DataFrame, derived: DataFrame
+) -> DataFrame:
     """One restaurant per brand key of the deals, under its most frequent spelling.
 
     Its texts are those of its newest deal. A listed brand keeps its id, also shown as
-    ``listed_id``; the others are numbered on from the list's highest id, in key order.
+    ``listed_id``, and so does one that was ``derived`` before. The others get the next free
+    ``DERIVED_IDS``, in key order.
     """
     spellings = distinct_entries(deals, "id", "brand").groupBy("brand").count()
     names = (
@@ -45,18 +51,51 @@ def restaurants_from_deals(deals: DataFrame, restaurants: DataFrame) -> DataFram
     texts = with_brand_key(deals).selectExpr(
         "brand_key", "id", "title", "rule_text as description", "promo_type"
     )
-    brands = names.join(keep_last(texts, ["brand_key"], ["id"]), "brand_key").join(
-        listed_brands(restaurants).toDF("brand_key", "listed_id"), "brand_key", "left"
+    brands = (
+        names.join(keep_last(texts, ["brand_key"], ["id"]), "brand_key")
+        .join(listed_brands(restaurants).toDF("brand_key", "listed_id"), "brand_key", "left")
+        .join(listed_brands(derived).toDF("brand_key", "derived_id"), "brand_key", "left")
     )
-    is_new = F.isnull("listed_id").cast("int")
+    is_new = F.isnull(F.coalesce("listed_id", "derived_id")).cast("int")
     numbered = Ordered.by(brands, [], ["brand_key"]).with_running_total("new_no", is_new).rows
-    highest_id = restaurants.agg(F.greatest(F.max("brand_id"), F.lit(0))).scalar()
-    brand_id = F.coalesce("listed_id", highest_id + F.col("new_no")).alias("brand_id")
+    ids = restaurants.select("brand_id").union(derived.select("brand_id"))
+    taken = ids.where(F.col("brand_id").between(DERIVED_IDS[0], DERIVED_IDS[-1]))
+    highest_id = taken.agg(F.coalesce(F.max("brand_id"), F.lit(DERIVED_IDS[0] - 1))).scalar()
+    brand_id = F.coalesce("listed_id", "derived_id", highest_id + F.col("new_no")).alias("brand_id")
     return numbered.select(
         "brand_key", brand_id, "listed_id", "brand", "title", "description", "promo_type", "n_deals"
     )
 
 
+def consolidated_offers(deals: DataFrame) -> DataFrame:
+    """Each brand's offer text once per city, with the newest stated value of each condition.
+
+    Deals are reduced per post first, which spreads an offer that very many of them repeat.
+    """
+    offer, stated = ["brand_key", "city", "offer_text"], [*CONDITION_FLAGS, "expire_date"]
+    texts = normalize_text("city_name").alias("city"), trim("rule_text").alias("offer_text")
+    kept = ["id", "brand_key", "source_url", "loaded_at", *stated]
+    offers = with_brand_key(deals).select(*kept, *texts)
+    per_post = (
+        offers.where("offer_text != ''")
+        .distinct()
+        .groupBy(*offer, "source_url")
+        .agg(
+            F.count("*").alias("n_deals"),
+            F.min("loaded_at").alias("first_seen_at"),
+            F.max("loaded_at").alias("last_seen_at"),
+            *(F.max(F.when(F.isnotnull(c), F.struct("id", c))).alias(c) for c in stated),
+        )
+    )
+    return per_post.groupBy(offer).agg(
+        F.sum("n_deals").alias("n_deals"),
+        F.count("source_url").alias("n_posts"),
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
+        *(F.max(name)[name].alias(name) for name in stated),
+    )
+
+
 def condition_votes(deals: DataFrame) -> DataFrame:
     """How the posts vote on each brand's conditions. A post's newest statement is its vote."""
     votes = (
@@ -77,9 +116,11 @@ def condition_votes(deals: DataFrame) -> DataFrame:
 def brand_mentions(pages: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Every listed brand that a page's text names: how often, and where first."""
     brands = materialize(listed_brands(restaurants).withColumnRenamed("brand_key", "phrase"))
-    texts = pages.select(F.col("url").alias("doc"), unify_tai(F.lower("text")).alias("text"))
-    return lookup_join(find_mentions(texts, brands), brands, ["phrase"]).selectExpr(
-        "doc as url", "phrase as brand_key", "brand_id", "n_mentions", "first_at"
+    lowered = unify_tai(F.lower("text")).alias("text")
+    texts = materialize(pages.select(F.col("fetch_id").alias("doc"), "url", lowered))
+    found = lookup_join(find_mentions(texts, brands), brands, ["phrase"])
+    return found.join(texts.drop("text"), "doc").selectExpr(
+        "url", "phrase as brand_key", "brand_id", "n_mentions", "first_at"
     )
 
 

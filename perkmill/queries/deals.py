@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkmill.jobs.catalog import extend_restaurant_list
+from perkmill.jobs.catalog import extend_restaurant_list, publish_offers
 from perkmill.operators.ordered import ordered_batches
 from perkmill.plans import brands, deals, enrichment, taxonomy
 from perkmill.queries import shared
-from perkmill.sources.dataset import Dataset, spread
+from perkmill.sources.dataset import Dataset
 from perkmill.sources.ndjson import write_ndjson
 from perkmill.sources.scratch import scratch_folder
 from perkmill.sources.warehouse import Warehouse
@@ -36,7 +36,7 @@ def deal_offer_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deal's offer categories, by the example phrases of the taxonomy."""
     data = Dataset(spark, data_dir)
     examples = taxonomy.offer_examples(taxonomy.load_taxonomy(data.taxonomy_files))
-    return deals.offer_categories(spread(data.deals), examples)
+    return deals.offer_categories(data.deals, examples)
 
 
 def active_deals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +54,13 @@ def brand_condition_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return brands.condition_votes(Dataset(spark, data_dir).deals)
 
 
+def consolidate_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offer table: each shop's offer once per city, with its newest stated conditions."""
+    offers = Warehouse.temporary(spark).offers
+    publish_offers(Dataset(spark, data_dir).deals, offers)
+    return offers.read()
+
+
 def restaurant_list_from_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One restaurant per brand of the deals, with the id that it has or gets in the list."""
     data = Dataset(spark, data_dir)

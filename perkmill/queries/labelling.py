@@ -11,7 +11,7 @@ from perkmill.operators.rows import stack
 from perkmill.plans import label_reports, labels, prompts, taxonomy, term_labels
 from perkmill.settings import CUISINE, FORMAT, PROMO
 from perkmill.queries import shared
-from perkmill.sources.dataset import Dataset, spread
+from perkmill.sources.dataset import Dataset
 from perkmill.sources.warehouse import Warehouse
 
 
@@ -46,7 +46,7 @@ def label_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_restaurants_by_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's labels from the term lists, and whether they were accepted."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    label.label_from_terms(spread(data.restaurants), data.vocabulary, warehouse)
+    label.label_from_terms(data.restaurants, data.vocabulary, warehouse)
     stored = stack(warehouse.term_labels.read(), warehouse.unlabelled.read())
     return stored.withColumn("accepted", F.isnull("reason")).drop("reason")
 
@@ -92,28 +92,28 @@ def format_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the term lists reproduce the model's answers, label by label."""
     data = Dataset(spark, data_dir)
-    by_terms = term_labels.label_by_terms(spread(data.restaurants), data.vocabulary)
+    by_terms = term_labels.label_by_terms(data.restaurants, data.vocabulary)
     return label_reports.label_agreement(shared.current_labels(data), by_terms, data.vocabulary)
 
 
 def suggest_label_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's ten best new terms, mined from the descriptions that the model labelled."""
     data = Dataset(spark, data_dir)
-    restaurants = spread(data.restaurants)
+    restaurants = data.restaurants
     return label_reports.suggest_terms(restaurants, shared.current_labels(data), data.vocabulary)
 
 
 def learn_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's cuisine from a classifier trained on the model's accepted answers."""
     data, model = Dataset(spark, data_dir), Warehouse.temporary(spark).models[CUISINE]
-    restaurants, known = spread(data.restaurants), shared.current_labels(data)
+    restaurants, known = data.restaurants, shared.current_labels(data)
     return classifiers.learn_cuisine(restaurants, known, data.vocabulary, model)
 
 
 def learn_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's formats from a classifier trained on the model's accepted answers."""
     data, model = Dataset(spark, data_dir), Warehouse.temporary(spark).models[FORMAT]
-    restaurants, known = spread(data.restaurants), shared.current_labels(data)
+    restaurants, known = data.restaurants, shared.current_labels(data)
     return classifiers.learn_formats(restaurants, known, data.vocabulary, model)
 
 

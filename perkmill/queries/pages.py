@@ -49,3 +49,9 @@ def extract_offer_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers in each page's text, with their brand, conditions and expiry date."""
     data = Dataset(spark, data_dir)
     return offers.extract_offers(pages.latest_downloads(data.page_fetches), data.vocabulary)
+
+
+def roundup_offer_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers in the roundup posts, which state conditions, dates and specialities."""
+    data = Dataset(spark, data_dir)
+    return offers.extract_offers(pages.latest_downloads(data.offer_fetches), data.vocabulary)

@@ -8,7 +8,7 @@ from perkmill.jobs import rank
 from perkmill.plans import ranking, ranking_reports, search
 from perkmill.plans.pages import page_texts
 from perkmill.queries import shared
-from perkmill.sources.dataset import Dataset, spread
+from perkmill.sources.dataset import Dataset
 from perkmill.sources.scratch import scratch_folder
 from perkmill.sources.warehouse import Warehouse
 
@@ -24,13 +24,13 @@ def rank_then_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article table after ranking into NDJSON files and loading those files."""
     warehouse = Warehouse.temporary(spark)
     rank.rank_and_load(Dataset(spark, data_dir), scratch_folder(spark), warehouse)
-    return warehouse.articles.read().drop("file_name")
+    return warehouse.articles.read().drop("file_name", "line_no")
 
 
 def rank_articles_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's ranking from only the downloads that existed when it started."""
     data = Dataset(spark, data_dir)
-    candidates = ranking.attach_pages_as_of(shared.candidates(data), spread(data.page_fetches))
+    candidates = ranking.attach_pages_as_of(shared.candidates(data), data.page_fetches)
     return ranking.select_articles(candidates, data.cities).select(
         *search.RUN_CITY, "hot_rank", "source_url", "fetch_id", "title", "seo_score", "final_score"
     )

@@ -9,7 +9,9 @@ WITH spellings AS (
     QUALIFY row_number() OVER (PARTITION BY brand_key ORDER BY id DESC) = 1
 )
 SELECT brand_key,
-    coalesce(l.brand_id, (SELECT greatest(max(brand_id), 0) FROM restaurants)
+    coalesce(l.brand_id, (
+            SELECT coalesce(max(brand_id), 7_999_999_999_999_999) FROM restaurants
+            WHERE brand_id // 1_000_000_000_000_000 = 8)
         + row_number() OVER (PARTITION BY l.brand_id ORDER BY brand_key)) AS brand_id,
     l.brand_id AS listed_id, brand, title, rule_text AS description, promo_type, n_deals
 FROM usual JOIN newest USING (brand_key) LEFT JOIN listed_brands l USING (brand_key)

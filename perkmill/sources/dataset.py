@@ -10,6 +10,7 @@ from perkmill.schemas import INPUTS
 from perkmill.settings import (
     DEFAULT_CITIES,
     DEFAULT_VOCABULARY,
+    LABEL_MEANINGS,
     City,
     Label,
     SearchTemplate,
@@ -20,10 +21,6 @@ from perkmill.sources import files
 
 MAX_SETTING_ROWS = 10_000
 
-# Spark gives a scan task at least 4 MB. That much compressed JSON or HTML takes seconds to parse.
-_SMALLEST_SCAN_BYTES = 4 << 20
-_SMALLEST_PARSE_BYTES = 96 << 10
-
 
 def setting_rows(table: DataFrame) -> list[Row]:
     """The rows of a hand-kept settings table, which must be small enough to travel in a plan."""
@@ -33,14 +30,6 @@ def setting_rows(table: DataFrame) -> list[Row]:
     return rows
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share out a scan that is too small to occupy the cores. Larger scans are left alone."""
-    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _SMALLEST_PARSE_BYTES)
-    return scan.repartition(tasks) if tasks > 2 * (size // _SMALLEST_SCAN_BYTES + 1) else scan
-
-
 class Dataset:
     """The input tables under one folder.
 
@@ -69,15 +58,19 @@ class Dataset:
 
     @cached_property
     def search_responses(self) -> DataFrame:
-        return spread(self.read("search_responses"))
+        return self.read("search_responses")
 
     @cached_property
     def page_fetches(self) -> DataFrame:
         return self.read("page_fetches")
 
+    @cached_property
+    def offer_fetches(self) -> DataFrame:
+        return self.read("offer_fetches")
+
     @cached_property
     def article_lines(self) -> DataFrame:
-        return spread(self.read("article_lines"))
+        return self.read("article_lines")
 
     @cached_property
     def deals(self) -> DataFrame:
@@ -85,7 +78,7 @@ class Dataset:
 
     @cached_property
     def place_responses(self) -> DataFrame:
-        return spread(self.read("place_responses"))
+        return self.read("place_responses")
 
     @cached_property
     def restaurants(self) -> DataFrame:
@@ -122,7 +115,12 @@ class Dataset:
         rows = self._settings("label_vocabulary", "label_ord")
         if rows is None:
             return DEFAULT_VOCABULARY
-        return Vocabulary(tuple(Label(row.label, row.dimension, tuple(row.terms)) for row in rows))
+        return Vocabulary(
+            tuple(
+                Label(row.label, row.dimension, tuple(row.terms), LABEL_MEANINGS.get(row.label, ""))
+                for row in rows
+            )
+        )
 
     def _settings(self, name: str, order: str) -> list[Row] | None:
         if not files.exists(self.spark, self.path(name)):

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+from bisect import bisect_left
+from collections.abc import Iterator
+from functools import cached_property
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 MAX_BYTES_PER_BATCH = 64 << 30
 
+_WRITERS_OWN = ("_SUCCESS", "_temporary", "_spark_metadata", ".crc")
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for a path."""
@@ -28,6 +35,25 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def hidden_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The paths within a folder that Spark's readers pass over, as they start with '_' or '.'.
+
+    The markers, checksums and work folders that writers leave behind are not listed.
+    """
+    file_system, _ = locate(spark, folder)
+    root, found = qualified(spark, folder), []
+    level = without_wildcards(root)
+    while file_system.globStatus(locate(spark, f"{level}/*")[1]):
+        found += file_system.globStatus(locate(spark, f"{level}/[_.]*")[1])
+        level += "/[!_.]*"
+    paths = (entry.getPath().toString().removeprefix(f"{root}/") for entry in found)
+    return sorted(path for path in paths if not path.endswith(_WRITERS_OWN))
+
+
+def without_wildcards(path: str) -> str:
+    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, location = locate(spark, path)
@@ -43,3 +69,61 @@ def arriving_files(spark: SparkSession, max_bytes_per_batch: int) -> DataStreamR
     return spark.readStream.options(
         recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d"
     )
+
+
+class NumberedNotes:
+    """Small texts in files numbered from 1 without gaps. Each appears whole and never changes.
+
+    The last one is found by probing names, in doubling steps from the last that was seen.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self._length = 0
+        self._last_read = 0, ""
+
+    def __len__(self) -> int:
+        def is_missing(number: int) -> bool:
+            return not self._file_system.exists(self._path(number))
+
+        step = 1
+        while not is_missing(self._length + step):
+            self._length, step = self._length + step, 2 * step
+        unknown = range(self._length + 1, self._length + step)
+        self._length += bisect_left(unknown, True, key=is_missing)
+        return self._length
+
+    def __reversed__(self) -> Iterator[str]:
+        return map(self._read, range(len(self), 0, -1))
+
+    def append(self, text: str) -> None:
+        """Add the note after the last one seen. It fails if another writer has got there first."""
+        number, draft = self._length + 1, self._path(f"draft-{uuid.uuid4().hex}")
+        stream = self._file_system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if len(self) >= number or not self._file_system.rename(draft, self._path(number)):
+            raise OSError(f"Could not add note {number} to {self.folder}; is another job writing?")
+        self._length, self._last_read = number, (number, text)
+
+    def _read(self, number: int) -> str:
+        if self._last_read[0] != number:
+            stream = self._file_system.open(self._path(number))
+            try:
+                self._last_read = number, bytes(stream.readAllBytes()).decode()
+            finally:
+                stream.close()
+        return self._last_read[1]
+
+    def _path(self, name: int | str) -> JavaObject:
+        return self._located[1].suffix(f"/{name}")
+
+    @property
+    def _file_system(self) -> JavaObject:
+        return self._located[0]
+
+    @cached_property
+    def _located(self) -> tuple[JavaObject, JavaObject]:
+        return locate(self.spark, self.folder)

@@ -23,9 +23,9 @@ def write_ndjson(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     writer.json(folder, encoding="UTF-8", ignoreNullFields=False)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every non-empty file under the folder. No content is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+def list_files(spark: SparkSession, folder: str, within: str = "") -> DataFrame:
+    """The ``file_name`` of every non-empty file under the folder, or ``within`` one subfolder."""
+    listing = spark.read.load(f"{folder}/{within}", "binaryFile", recursiveFileLookup=True)
     return listing.select(_file_name(spark, folder))
 
 
@@ -35,8 +35,7 @@ def read_ndjson(spark: SparkSession, folder: str, only: Sequence[str] = ()) -> D
     ``file_name`` is the path inside the folder. Lines stay text, so that a bad one can be set
     aside whole.
     """
-    paths = [_without_wildcards(f"{folder}/{name}") for name in only] or [folder]
-    return _lines(spark.read.text(paths, recursiveFileLookup=True), folder)
+    return _lines(_text(spark, folder, only), folder)
 
 
 def stream_ndjson(
@@ -46,13 +45,13 @@ def stream_ndjson(
     return _lines(files.arriving_files(spark, max_bytes_per_batch).text(folder), folder)
 
 
-def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, folder: str, only: Sequence[str] = ()) -> DataFrame:
     """The lines of ``read_ndjson`` with their ``line_no`` from 1.
 
     A large file is still read in parallel: each block numbers its own lines and adds the line
     counts of the blocks before it.
     """
-    text = spark.read.text(folder, recursiveFileLookup=True)
+    text = _text(spark, folder, only)
     block = F.col("_metadata.file_block_start").alias("block")
     serial = F.monotonically_increasing_id().alias("serial")
     lines = materialize(_lines(text, folder, block, serial))
@@ -80,5 +79,6 @@ def _file_name(spark: SparkSession, folder: str) -> Column:
     return F.substr(after_scheme, F.lit(len(prefix) + 1)).alias("file_name")
 
 
-def _without_wildcards(path: str) -> str:
-    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
+def _text(spark: SparkSession, folder: str, only: Sequence[str]) -> DataFrame:
+    paths = [files.without_wildcards(f"{folder}/{name}") for name in only] or [folder]
+    return spark.read.text(paths, recursiveFileLookup=True)

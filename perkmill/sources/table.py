@@ -1,15 +1,17 @@
 """Parquet output tables whose writes take effect wholly or not at all.
 
 A plain Parquet append that dies midway leaves some of its files behind, and a job that resumes
-from what is stored then loses the rest. Here every write goes to a numbered folder of its own,
-and only folders with Spark's ``_SUCCESS`` marker are read. Nothing is changed or removed once
-written, so this also holds on object stores. A table has one writer at a time.
+from what is stored then loses the rest. Here every write goes to a numbered folder of its own, and
+counts once a small note in ``_log`` names it. The newest note says all that a reader or writer
+needs, so nothing is ever listed and an old table is as cheap to write as a new one. Nothing is
+changed or removed once written. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
+import itertools
+import json
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,25 +19,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from perkmill.operators.joins import lookup_join
-from perkmill.schemas import BOOLEAN, STRING, record
+from perkmill.schemas import BOOLEAN, LONG, record
 from perkmill.sources import files
 
 APPEND, UPDATE, REPLACE = "append", "update", "replace"
 
-# Reads join away the rows that updates hide, so the table is rewritten after this many updates.
+# Reads join away the rows that updates hide, so a part is rewritten once it has this many commits.
 MAX_OPEN_UPDATES = 32
 
-_COMMIT, _WITHDRAWN = "table_commit", "_withdrawn"
-_TAG = r"[\w.-]*"
-_FOLDER_NAME = re.compile(rf"{_COMMIT}=(\d+)-({APPEND}|{UPDATE}|{REPLACE})-?({_TAG})")
+_COMMIT, _PART, _WITHDRAWN = "table_commit", "table_part", "_withdrawn"
 
 
 class Commit(NamedTuple):
-    """One write to a table, and the folder that holds its files."""
+    """One write to a table: the folder that holds its files, and the parts that it has rows for."""
 
     number: int
     kind: str
     tag: str
+    parts: list[int]
     path: str
 
 
@@ -45,8 +46,11 @@ class Table:
     Rows are cut to the ``schema`` on the way in, unless the table ``is_open``: then it takes the
     columns of what is written, and gains new ones as they appear. Updates address rows by ``key``.
 
-    A write with a ``tag``, of the form ``<writer>.<step>``, happens only once, however often it
-    is repeated.
+    ``part`` is SQL for a whole number, such as a week or a hash bucket, that is never null and
+    never changes for a key. Parts are read and compacted apart. Without it, all rows are in part 0.
+
+    A write with a ``tag``, of the form ``<writer>.<step>``, is skipped if it repeats the last
+    write of that writer.
     """
 
     def __init__(
@@ -56,52 +60,55 @@ class Table:
         schema: StructType,
         key: Sequence[str] = (),
         is_open: bool = False,
+        part: str | None = None,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = schema
         self.key = list(key)
         self.is_open = is_open
-        self._finished: set[Commit] = set()
-        self._schemas: dict[Commit, StructType] = {}
+        self.part = part
+        self._log = files.NumberedNotes(spark, f"{self.path}/_log")
 
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        started = self._started()
-        for commit in set(started) - self._finished:
-            if files.exists(self.spark, f"{commit.path}/_SUCCESS"):
-                self._finished.add(commit)
-        return [commit for commit in started if commit in self._finished]
+    def commits(self, after: int = 0) -> list[Commit]:
+        """The finished writes with a number above ``after``, oldest first."""
+        commits = (self._as_commit(json.loads(note)["commit"]) for note in reversed(self._log))
+        return list(itertools.takewhile(lambda commit: commit.number > after, commits))[::-1]
 
     def exists(self) -> bool:
-        return bool(self.commits())
+        return self.last() is not None
+
+    def last(self, writer: str | None = None) -> Commit | None:
+        """The newest finished write, of all or of one writer's."""
+        state = self._state()
+        found = state["commit"] if writer is None else state["writers"].get(writer)
+        return found and self._as_commit(found)
 
     def find(self, tag: str) -> Commit | None:
-        """The finished write with this tag, if there is one."""
-        return next((commit for commit in self.commits() if tag and commit.tag == tag), None)
-
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not show in the returned DataFrame."""
-        live = self._live()
-        if not live:
-            return self.spark.range(0).limit(0).select().to(self.schema)
-        rows = self._scan(live)
-        updates = [commit for commit in live[1:] if commit.kind == UPDATE]
+        """The write with this tag, if it is finished and is its writer's last."""
+        commit = self.last(_writer(tag)) if tag else None
+        return commit if commit and commit.tag == tag else None
+
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """The rows as of now, of all parts or the named ones. Later writes do not show."""
+        state = self._state()
+        live, schema = _live(state, parts), self._schema(state)
+        rows = self._scan([(n, part) for part in live for n, _ in live[part]], schema)
+        updates = [(n, part) for part in live for n, kind in live[part][1:] if kind == UPDATE]
         if updates:
             key = self._required_key()
-            newest = self._scan(updates).groupBy(key).agg(F.max(_COMMIT).alias("_updated_in"))
-            rows = lookup_join(rows, newest, key).where(
-                F.col("_updated_in").isNull() | (F.col(_COMMIT) >= F.col("_updated_in"))
-            )
-        return rows.where(F.col(_WITHDRAWN).isNull()).to(self._schema_of(live[-1]))
+            newest = self._scan(updates, schema).groupBy(key).agg(F.max(_COMMIT).alias("_newest"))
+            rows = lookup_join(rows, newest, key).where(f"{_COMMIT} >= zeroifnull(_newest)")
+        return rows.where(F.isnull(_WITHDRAWN)).to(schema)
 
-    def read_commit(self, commit: Commit) -> DataFrame:
-        """The rows that one write added."""
-        rows = self._scan([commit]).where(F.col(_WITHDRAWN).isNull())
-        return rows.drop(_WITHDRAWN, _COMMIT)
+    def read_commit(self, *commits: Commit) -> DataFrame:
+        """The rows that these writes added."""
+        schema = self._schema(self._state())
+        rows = self._scan([(c.number, part) for c in commits for part in c.parts], schema)
+        return rows.where(F.isnull(_WITHDRAWN)).to(schema)
 
     def append(self, rows: DataFrame, tag: str = "") -> Commit:
-        """Add rows and leave the earlier ones untouched."""
+        """Add rows. In a table without parts, the files of earlier rows stay in use for good."""
         return self._commit(APPEND, rows, tag)
 
     def replace(self, rows: DataFrame, tag: str = "") -> Commit:
@@ -115,10 +122,7 @@ class Table:
         Only the given rows are written, not the rest of the table.
         """
         self._required_key()
-        commit = self._commit(UPDATE, rows, tag, withdraw)
-        if sum(live.kind == UPDATE for live in self._live()) >= MAX_OPEN_UPDATES:
-            self.compact()
-        return commit
+        return self._commit(UPDATE, rows, tag, withdraw)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Commit:
         """Insert new keys and update known ones; ``combine`` reduces each key's rows to one.
@@ -130,72 +134,128 @@ class Table:
             rows = lookup_join(self.read(), keys, self.key, "left_semi").unionByName(rows)
         return self.update(combine(rows))
 
-    def compact(self) -> Commit:
-        """Rewrite the table as one commit, which makes it cheaper to read."""
-        return self.replace(self.read())
+    def compact(self, parts: Sequence[int] | None = None) -> Commit:
+        """Rewrite the table, or the named parts, as one commit, which is cheaper to read."""
+        return self._commit(REPLACE, self.read(parts), "", replaced=parts)
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced and abandoned writes, for a retention job to remove.
 
         Each writer's last tagged write is spared, since its restart relies on finding it.
         """
-        live = self._live()
-        last_by_writer = {c.tag.rpartition(".")[0]: c for c in self.commits() if c.tag}
-        needed = {*live, *last_by_writer.values()}
-        newest = live[-1].number if live else 0
-        return [c.path for c in self._started() if c not in needed and c.number < newest]
+        state = self._state()
+        needed = {number for commits in _live(state).values() for number, _ in commits}
+        needed.update(number for number, *_ in state["writers"].values())
+        newest = state["commit"][0] if state["commit"] else 0
+        names = (name.partition("=") for name in files.child_names(self.spark, self.path))
+        numbers = (int(number) for prefix, _, number in names if prefix == _COMMIT)
+        return [self._folder(n) for n in numbers if n < newest and n not in needed]
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
-        """Write one commit's files, and the marker after them."""
-        marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-        rows.write.option(marker, "true").parquet(folder)
+        """Write one commit's files. Within a part they are sorted by key, so scans can skip."""
+        if self.part:
+            rows = rows.withColumn(_PART, F.expr(self.part)).hint("rebalance", _PART)
+            rows.sortWithinPartitions(_PART, *self.key).write.partitionBy(_PART).parquet(folder)
+        else:
+            rows.write.parquet(folder)
 
     def _commit(
-        self, kind: str, rows: DataFrame, tag: str, withdraw: DataFrame | None = None
+        self,
+        kind: str,
+        rows: DataFrame,
+        tag: str,
+        withdraw: DataFrame | None = None,
+        replaced: Sequence[int] | None = None,
     ) -> Commit:
-        if not re.fullmatch(_TAG, tag):
-            raise ValueError(f"A tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
         if done := self.find(tag):
             return done
-        earlier = self.commits()
+        state = self._state()
         if not self.is_open:
             rows = rows.to(self.schema)
-        elif earlier and kind != REPLACE:
-            columns_so_far = self.read_commit(earlier[-1]).limit(0)
-            rows = columns_so_far.unionByName(rows, allowMissingColumns=True)
-
-        number = max((started.number for started in self._started()), default=0) + 1
-        name = f"{_COMMIT}={number:010d}-{kind}" + (f"-{tag}" if tag else "")
-        commit = Commit(number, kind, tag, f"{self.path}/{name}")
-        self._schemas[commit] = rows.schema.toNullable()
+        else:
+            if state["commit"] and kind != REPLACE:
+                rows = self._empty(self._schema(state)).unionByName(rows, allowMissingColumns=True)
+            state["schema"] = rows.schema.toNullable().jsonValue()
         if withdraw is not None:
             markers = withdraw.select(*self.key, F.lit(True).alias(_WITHDRAWN))
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        self.write_files(rows, commit.path)
+
+        # The folders of writes that died are passed over.
+        numbers = itertools.count(state["commit"][0] + 1 if state["commit"] else 1)
+        number = next(n for n in numbers if not files.exists(self.spark, self._folder(n)))
+        self.write_files(rows, self._folder(number))
+        commit = self._as_commit([number, kind, tag, self._written_parts(number)])
+        _enter(state, commit, replaced)
+        self._log.append(json.dumps(state))
+
+        if self.part or kind == UPDATE:
+            live = _live(state, commit.parts)
+            if crowded := [part for part in live if len(live[part]) >= MAX_OPEN_UPDATES]:
+                self.compact(crowded)
         return commit
 
-    def _started(self) -> list[Commit]:
-        names = map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.path))
-        return [Commit(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in names if m]
+    def _state(self) -> dict:
+        if not (note := next(reversed(self._log), None)):
+            return {"commit": None, "writers": {}, "live": {}, "part": self.part}
+        state = json.loads(note)
+        if state["part"] != self.part:
+            raise ValueError(f"The table at {self.path} is cut into parts by {state['part']}")
+        return state
+
+    def _schema(self, state: dict) -> StructType:
+        return StructType.fromJson(state["schema"]) if "schema" in state else self.schema
 
-    def _live(self) -> list[Commit]:
-        commits = self.commits()
-        base = max((i for i, commit in enumerate(commits) if commit.kind == REPLACE), default=0)
-        return commits[base:]
+    def _as_commit(self, fields: list) -> Commit:
+        return Commit(*fields, self._folder(fields[0]))
 
-    def _scan(self, commits: list[Commit]) -> DataFrame:
-        schema = record(self._schema_of(commits[-1]), **{_WITHDRAWN: BOOLEAN, _COMMIT: STRING})
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{_COMMIT}={number:010d}"
+
+    def _written_parts(self, number: int) -> list[int]:
+        if not self.part:
+            return [0]
+        names = files.child_names(self.spark, self._folder(number))
+        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(_PART))
+
+    def _scan(self, folders: list[tuple[int, int]], schema: StructType) -> DataFrame:
+        schema = record(schema, **{_WITHDRAWN: BOOLEAN, _COMMIT: LONG})
+        paths = [self._folder(n) + (f"/{_PART}={part}" if self.part else "") for n, part in folders]
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(commit.path for commit in commits))
+        return reader.parquet(*paths) if paths else self._empty(schema)
 
-    def _schema_of(self, commit: Commit) -> StructType:
-        if not self.is_open:
-            return self.schema
-        if commit not in self._schemas:
-            self._schemas[commit] = self.spark.read.parquet(commit.path).drop(_WITHDRAWN).schema
-        return self._schemas[commit]
+    def _empty(self, schema: StructType) -> DataFrame:
+        return self.spark.range(0).limit(0).select().to(schema)
 
     def _required_key(self) -> list[str]:
         if not self.key:
             raise ValueError(f"The table at {self.path} takes updates and must be given its key")
         return self.key
+
+
+def _writer(tag: str) -> str:
+    return tag.rpartition(".")[0]
+
+
+def _enter(state: dict, commit: Commit, replaced: Sequence[int] | None) -> None:
+    """Add a commit to a note. A part's live commits are kept as runs of ``first, last, kind``."""
+    state["commit"] = commit[:-1]
+    if commit.tag:
+        state["writers"][_writer(commit.tag)] = commit[:-1]
+    if commit.kind == REPLACE:
+        for part in _live(state, replaced):
+            del state["live"][str(part)]
+    for part in commit.parts:
+        runs = state["live"].setdefault(str(part), [])
+        if runs and runs[-1][1:] == [commit.number - 1, commit.kind]:
+            runs[-1][1] = commit.number
+        else:
+            runs.append([commit.number, commit.number, commit.kind])
+
+
+def _live(state: dict, parts: Iterable[int] | None = None) -> dict[int, list[tuple[int, str]]]:
+    """The number and kind of the commits that make up each of the parts, oldest first."""
+    wanted = state["live"] if parts is None else state["live"].keys() & set(map(str, parts))
+    return {
+        int(part): [(n, kind) for a, b, kind in state["live"][part] for n in range(a, b + 1)]
+        for part in wanted
+    }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -10,12 +12,24 @@ from perkmill.settings import CUISINE, FORMAT, PROMO
 from perkmill.sources.scratch import scratch_folder
 from perkmill.sources.table import Table
 
+# The parts of the streams' tables and histories. Neither can change once a table is written.
+PERIOD, KEY_BUCKETS = timedelta(days=7), 64
+
 _HISTORY = ".history"
 
 
+def period_of(instant: str) -> str:
+    return f"floor(unix_seconds({instant}) / {PERIOD.total_seconds():.0f})"
+
+
+def bucket_of(key: str) -> str:
+    return f"pmod(xxhash64({key}), {KEY_BUCKETS})"
+
+
 def history_of(target: Table) -> Table:
-    """The table in which the stream behind ``target`` remembers what it has seen."""
-    return Table(target.spark, target.path + _HISTORY, schemas.record(), is_open=True)
+    """Where the stream behind ``target`` remembers what it has seen, cut into the same parts."""
+    path = target.path + _HISTORY
+    return Table(target.spark, path, schemas.record(), target.key, is_open=True, part=target.part)
 
 
 class Warehouse:
@@ -29,6 +43,7 @@ class Warehouse:
 
         # Crawl
         self.title_history = table("title_history", schemas.TITLE_HISTORY)
+        self.ranked_runs = table("ranked_runs", schemas.RANKED_RUN)
         self.url_sketches = table("url_sketches", schemas.URL_SKETCH)
 
         # Articles
@@ -43,7 +58,12 @@ class Warehouse:
         # Deals and places
         self.enriched_deals = table("enriched_deals", schemas.ENRICHED_DEAL, "id", is_open=True)
         self.place_directory = table("place_directory", schemas.DIRECTORY_ENTRY, "place_id")
-        self.restaurants = table("restaurants", schemas.INPUTS["restaurants"])
+        self.restaurants = table("restaurants", schemas.STORED_RESTAURANT, "brand_id")
+        self.article_deals = table("article_deals", schemas.ARTICLE_DEAL)
+        self.enriched_article_deals = table(
+            "enriched_article_deals", schemas.ENRICHED_ARTICLE_DEAL, "id"
+        )
+        self.offers = table("offers", schemas.OFFER)
         self.catalog = table("catalog", schemas.CATALOG_ENTRY)
 
         # Labels
@@ -61,12 +81,19 @@ class Warehouse:
 
         # Streams
         self.url_queue = table("url_queue", schemas.QUEUED_URL)
-        self.live_rankings = table("live_rankings", schemas.LIVE_RANKING, "run_id")
         self.live_deals = table("live_deals", schemas.ENRICHED_DEAL, "id", is_open=True)
-        self.live_labels = table("live_labels", schemas.PASS_LABELS, "brand_id")
-        self.fresh_places = table("fresh_places", schemas.FRESH_PLACE, "id")
-        self.error_windows = table("error_windows", schemas.ERROR_WINDOW, "window_start")
-        self.throttle_episodes = table("throttle_episodes", schemas.THROTTLE_EPISODE, "run_id")
+        by_run, by_brand = bucket_of("run_id"), bucket_of("brand_id")
+        self.live_rankings = table("live_rankings", schemas.LIVE_RANKING, "run_id", part=by_run)
+        self.live_labels = table("live_labels", schemas.PASS_LABELS, "brand_id", part=by_brand)
+        self.fresh_places = table(
+            "fresh_places", schemas.FRESH_PLACE, "id", part=period_of("loaded_at")
+        )
+        self.error_windows = table(
+            "error_windows", schemas.ERROR_WINDOW, "window_start", part=period_of("window_start")
+        )
+        self.throttle_episodes = table(
+            "throttle_episodes", schemas.THROTTLE_EPISODE, "run_id", part=by_run
+        )
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -81,7 +108,7 @@ class Warehouse:
             raise ValueError(f"Unknown table {name!r}; choose from {', '.join(self._tables)}")
         return self._tables[name]
 
-    def _declare(self, name: str, schema: StructType, *key: str, is_open: bool = False) -> Table:
-        table = Table(self.spark, f"{self.folder}/{name}", schema, key, is_open)
+    def _declare(self, name: str, schema: StructType, *key: str, **options) -> Table:
+        table = Table(self.spark, f"{self.folder}/{name}", schema, key, **options)
         self._tables[name] = table
         return table

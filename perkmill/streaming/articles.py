@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import StreamingQuery
 
-from perkmill.jobs.load import load_lines
+from perkmill.jobs.load import load_lines, report_skipped_files
 from perkmill.sources.ndjson import stream_ndjson
 from perkmill.sources.warehouse import Warehouse
 from perkmill.streaming.runtime import start
@@ -12,6 +12,7 @@ from perkmill.streaming.runtime import start
 
 def load_articles(folder: str, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Load every NDJSON file that appears under the folder, once. Bad lines stop nothing."""
+    report_skipped_files(warehouse.spark, folder)
     lines = stream_ndjson(warehouse.spark, folder)
     return start(
         lines, warehouse.articles, lambda batch, tag: load_lines(batch, warehouse, tag), interval

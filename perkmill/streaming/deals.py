@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,8 +15,8 @@ from perkmill.operators.ordered import as_of_join
 from perkmill.operators.rows import stack
 from perkmill.plans.enrichment import first_places, lookup_key, place_in_city
 from perkmill.sources.table import Table
-from perkmill.sources.warehouse import history_of
-from perkmill.streaming.runtime import start, within_range
+from perkmill.sources.warehouse import PERIOD, history_of
+from perkmill.streaming.runtime import start
 
 MAX_ANSWER_AGE = timedelta(hours=720)
 MAX_ANSWER_DELAY = timedelta(hours=2)
@@ -44,51 +45,51 @@ def fresh_places(
     """Join two streams into a table keyed by ``id``: each deal with its latest fresh answer.
 
     An answer is fresh from ``max_age`` before the deal was loaded until ``max_delay`` after.
-    Either side may come first: a new answer revisits the stored deals for which it is fresh.
+    Either side may come first. A batch reads only the weeks within that distance of its own rows,
+    and writes only its new deals and the stored ones that now take one of its answers.
     """
-    delay, span = (time // timedelta(microseconds=1) for time in (max_delay, max_age + max_delay))
-    # Both sides share one time line, on which a deal stands at the last moment that it accepts.
+    # Both sides share one time line, on which an answer stands where the first deal can take it.
     time_line = stack(
-        deals.select(
-            lookup_key().alias("place_query"),
-            (F.unix_micros("loaded_at") + delay).alias("at"),
-            "id",
-            "city_name",
-        ),
-        first_places(responses).selectExpr(
-            "place_query", "unix_micros(requested_at) as at", "lookup_id", "place"
+        deals.select(lookup_key().alias("place_query"), "loaded_at", "id", "city_name"),
+        first_places(responses).select(
+            _earlier("requested_at", max_delay).alias("loaded_at"),
+            "place_query",
+            "lookup_id",
+            "place",
         ),
     )
-    history = history_of(target)
+    history, span = history_of(target), max_age + max_delay
+    reach = math.ceil(span / PERIOD)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        commit = history.append(batch.sortWithinPartitions("at"), tag)
-        events = history.read_commit(commit)
-        if history.commits() != [commit]:
-            events = _concerned_by(events, history.read(), span)
-        target.update(_with_fresh_answer(events, span), tag)
+        commit = history.append(batch.withColumn("batch", F.lit(tag)), tag)
+        events, is_new = history.read_commit(commit), F.col("batch") == tag
+        if commit.number > 1:
+            weeks = {week + step for week in commit.parts for step in range(-reach, reach + 1)}
+            touched = events.groupBy("place_query").agg(F.max(F.isnull("id")).alias("has_answer"))
+            events = lookup_join(history.read(weeks), touched, ["place_query"], "inner")
+            events = events.where(F.isnull("id") | F.col("has_answer") | is_new)
+        target.update(_changed_deals(events.withColumn("is_new", is_new), span), tag)
 
     return start(time_line, target, handle, interval)
 
 
-def _concerned_by(arrived: DataFrame, history: DataFrame, span: int) -> DataFrame:
-    """The deals that arrived or that a new answer may serve, and the answers that they may use."""
-    touched = arrived.groupBy("place_query").agg(
-        F.expr(f"min(at) - {span} as answers_from"),
-        F.expr("min(at) as deals_from"),
-        F.expr(f"max(at + if(id is null, {span}, 0)) as until"),
-    )
-    nearby = within_range(history, "at", touched, "answers_from", "until")
-    events = lookup_join(nearby, touched, ["place_query"], "inner")
-    return events.where("at between if(id is null, answers_from, deals_from) and until")
+def _earlier(instant: str, by: timedelta) -> Column:
+    """In elapsed time; subtracting an interval would count days by the session's time zone."""
+    return F.timestamp_micros(F.unix_micros(instant) - by // timedelta(microseconds=1))
 
 
-def _with_fresh_answer(events: DataFrame, span: int) -> DataFrame:
-    deals = events.where("id is not null").select("place_query", "at", "id", "city_name").distinct()
-    answers = events.where("id is null").select("place_query", "at", "lookup_id", "place")
+def _changed_deals(events: DataFrame, span: timedelta) -> DataFrame:
+    """The deals that are new or whose latest fresh answer is, with that answer's place."""
+    shared = ["place_query", "loaded_at", "is_new"]
+    deals = events.where("id is not null").groupBy("place_query", "loaded_at", "id", "city_name")
+    deals = deals.agg(F.max("is_new").alias("is_new"))
+    answers = events.where("id is null").select(*shared, "lookup_id", "place")
+    is_fresh = F.col("version.loaded_at") >= _earlier("loaded_at", span)
     return (
-        as_of_join(deals, answers, key="place_query", time="at", version_id="lookup_id")
-        .withColumn("answer", F.expr(f"if(version.at >= at - {span}, version, null)"))
+        as_of_join(deals, answers, key="place_query", time="loaded_at", version_id="lookup_id")
+        .withColumn("answer", F.when(is_fresh, F.col("version")))
+        .where("is_new or answer.is_new")
         .withColumns(place_in_city(F.col("answer.place")))
-        .select("id", "answer.lookup_id", "place_id", "rating", "formatted_address")
+        .select("id", "loaded_at", "answer.lookup_id", "place_id", "rating", "formatted_address")
     )

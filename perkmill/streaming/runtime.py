@@ -2,7 +2,8 @@
 
 The logs come late and twice without any bound, and results must not depend on that. A watermark
 would drop such rows. The jobs therefore keep the few columns that they need in a history table, and
-after each batch recompute only the groups that it touched.
+after each batch recompute only the groups that it touched. History and target are cut into parts by
+week or key bucket, and a batch reads and compacts only the parts that it has rows for.
 """
 
 from __future__ import annotations
@@ -12,11 +13,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from perkmill.operators.joins import lookup_join
-from perkmill.schemas import INPUTS
+from perkmill.schemas import INPUTS, record
 from perkmill.sources.files import MAX_BYTES_PER_BATCH, arriving_files
-from perkmill.sources.scratch import scratch_scope
+from perkmill.sources.ndjson import list_files
+from perkmill.sources.scratch import materialize, scratch_scope
 from perkmill.sources.table import Table
 from perkmill.sources.warehouse import history_of
 
@@ -30,12 +33,20 @@ def stream_log(
     return arriving_files(spark, max_bytes_per_batch).schema(INPUTS[name]).parquet(folder)
 
 
+def stream_with_all_columns(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Like ``stream_log``, with every further column that any file has when the stream starts."""
+    declared, reader = INPUTS[name], spark.read.options(recursiveFileLookup=True, mergeSchema=True)
+    found = [] if list_files(spark, folder).isEmpty() else reader.parquet(folder).schema
+    further = StructType([field for field in found if field.name.lower() not in declared.names])
+    stream = arriving_files(spark, MAX_BYTES_PER_BATCH)
+    return stream.schema(record(declared, further)).parquet(folder)
+
+
 def start(
     stream: DataFrame,
     target: Table,
     handle: Callable[[DataFrame, str], None],
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle(batch, tag)`` for each micro-batch, with progress saved beside the target.
 
@@ -51,21 +62,12 @@ def start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle_batch)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{target.path}.progress")
         .trigger(**trigger)
         .start()
     )
 
 
-def within_range(
-    history: DataFrame, column: str, bounds: DataFrame, low: str, high: str
-) -> DataFrame:
-    """The history from the least ``low`` to the greatest ``high``; the scan skips the rest."""
-    least, greatest = bounds.agg(F.min(low)).scalar(), bounds.agg(F.max(high)).scalar()
-    return history.where(F.col(column).between(least, greatest))
-
-
 def without_copies(batch: DataFrame) -> DataFrame:
     return batch.distinct()
 
@@ -85,12 +87,14 @@ def maintain_groups(
     (group,), history = target.key, history_of(target)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        commit = history.append(condense(batch).sortWithinPartitions(group), tag)
+        commit = history.append(condense(batch), tag)
         rows = arrived = history.read_commit(commit)
         touched = None
-        if history.commits() != [commit]:
-            touched = arrived.select(group).distinct()
-            nearby = within_range(history.read(), group, arrived, group, group)
+        if commit.number > 1:
+            touched = materialize(arrived.select(group).distinct())
+            # Parts are sorted by group, so the range lets the scan skip within them too.
+            ends = (touched.agg(end(group)).scalar() for end in (F.min, F.max))
+            nearby = history.read(commit.parts).where(F.col(group).between(*ends))
             rows = lookup_join(nearby, touched, [group], "left_semi")
         target.update(compute(rows), tag, withdraw=touched)
 

@@ -15,6 +15,8 @@ from perkmill.settings import DEFAULT_RULES, City, RankingRules
 from perkmill.sources.table import Table
 from perkmill.streaming.runtime import maintain_groups, start, without_copies
 
+URL_SALTS = 32
+
 
 def rank_articles(
     responses: DataFrame,
@@ -50,17 +52,15 @@ def queue_new_urls(
 ) -> StreamingQuery:
     """Append each blog URL to the queue in the first batch that holds it, and never again.
 
-    Spark's state store remembers when each URL was queued. Unlike ``dropDuplicates``, the
-    aggregate combines a popular URL's sightings before they are shuffled.
+    Spark's state store remembers the URLs, so no clock decides what is new. A popular URL's
+    sightings are first thinned out under several salts, and never all meet in one task.
     """
     links = search.flatten_search_responses(responses).where(F.col("url").contains(rules.domain))
-    # In a stream this is the time of the micro-batch, which is saved and so survives a replay.
-    batch_time = F.current_timestamp()
     first_sightings = (
-        links.withColumn("seen_at", batch_time)
-        .groupBy("url")
-        .agg(F.min("response_id").alias("response_id"), F.min("seen_at").alias("queued_at"))
-        .where(F.col("queued_at") == batch_time)
+        links.select("url", "response_id", F.pmod(F.hash("response_id"), URL_SALTS).alias("salt"))
+        .dropDuplicates(["url", "salt"])
+        .dropDuplicates(["url"])
+        .withColumn("queued_at", F.current_timestamp())
     )
 
     def handle(batch: DataFrame, tag: str) -> None:
@@ -70,7 +70,7 @@ def queue_new_urls(
         else:
             queue.append(batch.hint("rebalance"), tag)
 
-    return start(first_sightings, queue, handle, interval, output_mode="update")
+    return start(first_sightings, queue, handle, interval)
 
 
 def error_windows(

@@ -19,6 +19,8 @@ from perkmill.sources.table import Table
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -48,13 +50,13 @@ class Stop(Exception):
 
 
 def stop_after(table: Table, commits: int) -> Table:
-    """Let that many writes finish, and stop the next one between its files and its marker."""
+    """Let that many writes finish, and stop the next one between its files and its commit."""
     write_files, started = table.write_files, itertools.count()
 
     def write_or_stop(rows: DataFrame, folder: str) -> None:
         if next(started) < commits:
             return write_files(rows, folder)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+        write_files(rows, folder)
         raise Stop
 
     table.write_files = write_or_stop

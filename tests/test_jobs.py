@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from perkmill.jobs import catalog, enrich, label, load, rank
+from perkmill.jobs.deals import load_and_enrich
 from perkmill.plans import ranking
+from perkmill.plans.brands import DERIVED_IDS
 from perkmill.plans.enrichment import current_places
 from perkmill.schemas import RANKED_ARTICLE
-from perkmill.settings import DEFAULT_VOCABULARY
+from perkmill.settings import DEFAULT_VOCABULARY, LABEL_MEANINGS, RetryPolicy
 from perkmill.sources.dataset import Dataset
 from perkmill.sources.warehouse import Warehouse
 from tests.records import (
@@ -77,7 +79,7 @@ def test_ranked_files_are_named_for_their_run_and_load_without_loss(spark, tmp_p
     )
     rank.rank_and_load(Dataset(spark, folder), str(tmp_path / "ranked"), warehouse)
 
-    (part,) = (tmp_path / "ranked" / "run_id=1").glob("part-*")
+    (part,) = tmp_path.glob("ranked/*/run_id=1/part-*")
     line = part.read_text("utf-8")
     assert "2025壽星" in line and '"brand":null' in line
     assert list(json.loads(line)) == RANKED_ARTICLE.names
@@ -228,6 +230,7 @@ def test_a_live_model_is_held_to_the_vocabulary_and_never_asked_twice(spark, war
         def answer(prompt: str) -> str:
             fields = schema["properties"]
             assert all(name in instruction for name in fields["promo_type"]["enum"])
+            assert all(meaning in instruction for meaning in LABEL_MEANINGS.values())
             if "refuses" in prompt:
                 raise RuntimeError("400 refused")
             formats = ["unheard of"] if "invents" in prompt else []
@@ -290,5 +293,142 @@ def test_unknown_brands_join_the_restaurant_list_once(spark, warehouse):
     assert values(warehouse.restaurants.read(), "brand_id", "brand") == [
         (7, "好鍋"),
         (9, None),
-        (10, "NEW "),
+        (DERIVED_IDS[0], "NEW "),
+    ]
+
+
+def test_after_a_rerun_every_deal_has_its_own_labels_and_current_place(spark, tmp_path, warehouse):
+    def run(name: str, **tables: list[dict]) -> list[tuple]:
+        data = Dataset(spark, write_tables(tmp_path / name, **tables))
+        found = catalog.extend_restaurant_list(data.deals, data.restaurants, warehouse.restaurants)
+        catalog.publish_catalog(data, warehouse)
+        return values(found, "brand_key", "brand_id", "listed_id")
+
+    late, new = DERIVED_IDS[:2]
+    rows = [deal(1), deal(2, brand="New"), deal(3, brand="Late")]
+    listed, answers = [dict(brand_id=7, brand="好鍋")], [place_response("台北市舊址")]
+    first = run("first", deals=rows, restaurants=listed, place_responses=answers, model_replies=[])
+    assert first == [("late", late, None), ("new", new, None), ("好鍋", 7, 7)]
+
+    second = run(
+        "second",
+        deals=[*rows, deal(4, brand="Other"), deal(5)],
+        restaurants=[*listed, dict(brand_id=8, brand="Other"), dict(brand_id=9, brand="LATE")],
+        place_responses=[*answers, place_response("台北市新址", requested_at=at(days=1))],
+        model_replies=[model_reply(7, 1), model_reply(8, 1, "韓式"), model_reply(new, 1, "台式")],
+    )
+    assert second == [("late", 9, 9), ("new", new, None), ("other", 8, 8), ("好鍋", 7, 7)]
+    assert values(warehouse.catalog.read(), "id", "brand_id", "cuisine_category", "place_id") == [
+        (1, 7, "日式", "台北市新址"),
+        (2, new, "台式", None),
+        (3, 9, None, None),
+        (4, 8, "韓式", None),
+        (5, 7, "日式", "台北市新址"),
+    ]
+
+
+def test_a_list_that_takes_a_derived_id_is_refused(spark, deals, warehouse):
+    nobody = input_table(spark, "restaurants", [])
+    catalog.extend_restaurant_list(deals(1), nobody, warehouse.restaurants)
+    clashing = input_table(spark, "restaurants", [dict(brand_id=DERIVED_IDS[0], brand="Other")])
+    with pytest.raises(ValueError, match="now uses the id"):
+        catalog.extend_restaurant_list(deals(1), clashing, warehouse.restaurants)
+
+
+def test_every_pass_is_a_commit_of_its_own(spark, warehouse):
+    restaurants = input_table(spark, "restaurants", [{"brand_id": 1}])
+    replies = input_table(spark, "model_replies", [model_reply(1, n) for n in range(1, 21)])
+    label.label_from_replies(restaurants, replies, DEFAULT_VOCABULARY, warehouse)
+    assert len(warehouse.labels.commits()) == 20
+    assert values(warehouse.labels.read_commit(warehouse.labels.last()), "pass_no") == [20]
+
+
+def test_a_rerun_repeats_only_the_calls_that_ended_in_a_passing_error(spark, warehouse):
+    def busy_model(*_):
+        def answer(prompt: str) -> str:
+            if "busy" in prompt:
+                raise RuntimeError("429 slow down")
+            return "first"
+
+        return answer
+
+    rows = [dict(brand_id=n, description="calm" if n else "busy") for n in range(40)]
+    restaurants, once = input_table(spark, "restaurants", rows), RetryPolicy(max_attempts=1)
+    first = label.rewrite_descriptions(restaurants, busy_model, warehouse, retries=once)
+    assert values(first, "description") == ["busy", *["first"] * 39]
+    assert len(warehouse.rewriting_calls.commits()) == label.MIN_CALL_COMMITS > 1
+    second = label.rewrite_descriptions(restaurants, lambda *_: lambda _: "second", warehouse)
+    assert values(second, "description") == [*["first"] * 39, "second"]
+
+
+@pytest.mark.parametrize("stopped_table", ["ranked_runs", "loaded_files"])
+def test_a_daily_ranking_adds_only_the_new_crawls(spark, tmp_path, warehouse, stopped_table):
+    def crawled(*run_ids: int) -> Dataset:
+        folder = write_tables(
+            tmp_path / f"data-{len(run_ids)}",
+            crawl_runs=[{"run_id": run_id, "started_at": at(days=run_id)} for run_id in run_ids],
+            search_responses=[search_response(0, "a", run_id=run_id) for run_id in (1, 5, 99)],
+            page_fetches=[page_fetch("a", "2025")],
+        )
+        return Dataset(spark, folder)
+
+    output, later = str(tmp_path / "ranked"), crawled(1, 5, 6)
+    rank.rank_and_load(crawled(5), output, warehouse)
+    stop_after(warehouse.named(stopped_table), commits=0)
+    with pytest.raises(Stop):
+        rank.rank_and_load(later, output, warehouse)
+
+    warehouse, written = restart(warehouse), stored_files(tmp_path)
+    rank.rank_and_load(later, output, warehouse)
+    finished = stored_files(tmp_path)
+    rank.rank_and_load(later, output, warehouse)
+    assert stored_files(tmp_path).items() == finished.items() > written.items()
+    assert values(rank.loaded_rankings(warehouse), "run_id", "ranking_no") == [(1, 2), (5, 1)]
+    assert values(warehouse.ranked_runs.read(), "run_id") == [1, 5, 6]
+
+
+def test_files_that_cannot_be_loaded_under_their_name_are_reported(tmp_path, warehouse):
+    (tmp_path / "inbox" / "day").mkdir(parents=True)
+    for name in ("a.ndjson", "_b.ndjson", "day/.c.ndjson", "day/_SUCCESS"):
+        (tmp_path / "inbox" / name).write_text("{}\n")
+    with pytest.warns(UserWarning, match=r": _b\.ndjson, day/\.c\.ndjson$"):
+        assert load.load_new_files(str(tmp_path / "inbox"), warehouse) == 1
+
+
+def test_each_delivery_gives_deals_with_higher_ids_also_after_a_stop(tmp_path, places, warehouse):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    article = {"city_name": "台北", "rules": [{"brand": "好鍋"}, {"brand": "別家"}]}
+    (inbox / "z.ndjson").write_text(f"[]\n{json.dumps(article)}\n")
+    load_and_enrich(str(inbox), places, warehouse)
+
+    (inbox / "a.ndjson").write_text(json.dumps({"city_name": "台北", "title": "好鍋"}))
+    stop_after(warehouse.article_deals, commits=0)
+    with pytest.raises(Stop):
+        load_and_enrich(str(inbox), places, warehouse)
+    for _ in range(2):
+        load_and_enrich(str(inbox), places, restart(warehouse))
+    enriched = warehouse.enriched_article_deals.read()
+    assert values(enriched, "id", "delivery_no", "file_name", "line_no", "rule_no", "place_id") == [
+        (1, 1, "z.ndjson", 2, 1, "臺北市"),
+        (2, 1, "z.ndjson", 2, 2, None),
+        (3, 2, "a.ndjson", 1, 0, "臺北市"),
+    ]
+    assert values(warehouse.rejected_lines.read(), "line_no", "reason") == [(1, "not_object")]
+
+
+def test_an_offer_is_published_once_with_its_newest_stated_conditions(spark, warehouse):
+    first = deal(-1, rule_text="五折", source_url="u", need_member=True, expire_date="old")
+    rows = [
+        first,
+        first,
+        deal(2, brand=" 好鍋", city_name="臺北", rule_text="五折\u3000", need_member=False),
+        deal(3, rule_text="五折", source_url="u", loaded_at=at(days=-1)),
+        deal(4, rule_text=" "),
+        deal(5, brand="NULL", rule_text="五折"),
+    ]
+    for _ in range(2):
+        catalog.publish_offers(input_table(spark, "deals", rows), warehouse.offers)
+    assert values(warehouse.offers.read()) == [
+        ("好鍋", "台北", "五折", 3, 1, at(days=-1), at(), False, None, "old")
     ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -149,3 +150,44 @@ def test_plain_readers_can_read_an_appended_table(spark, reopen, pairs):
     table.append(pairs(("a", 1)))
     table.append(pairs(("b", 2)))
     assert values(spark.read.parquet(table.path), "key") == ["a", "b"]
+
+
+def test_writing_to_an_old_table_looks_at_only_a_few_files(reopen, pairs, monkeypatch):
+    table, age = reopen(), 10_000
+    table.append(pairs(("a", 1)), "writer.1")
+    note = json.loads(Path(table.path, "_log/1").read_text())
+    for number in range(2, age + 1):
+        note |= {"commit": [number, "append", "", [0]], "live": {"0": [[1, number, "append"]]}}
+        Path(table.path, f"_log/{number}").write_text(json.dumps(note))
+
+    looked_at, path_of = [], files.NumberedNotes._path
+    monkeypatch.setattr(files.NumberedNotes, "_path", lambda *a: looked_at.append(a) or path_of(*a))
+    monkeypatch.delattr(files, "child_names")
+    assert reopen().append(pairs(("b", 2))).number == age + 1
+    assert len(looked_at) < 40
+    assert Path(table.path, f"_log/{age + 1}").stat().st_size < 200
+    assert reopen().find("writer.1").number == 1
+
+
+def test_a_second_writer_is_noticed(reopen, pairs):
+    table, write_files = reopen(), reopen().write_files
+
+    def write_while_another_commits(rows, folder: str) -> None:
+        write_files(rows, folder)
+        reopen().append(pairs(("b", 2)))
+
+    table.write_files = write_while_another_commits
+    with pytest.raises(OSError, match="another job"):
+        table.append(pairs(("a", 1)))
+    assert values(reopen().read()) == [("b", 2)]
+
+
+def test_parts_are_read_and_compacted_apart(reopen, pairs):
+    table = reopen(part="length(key) - 2")
+    table.append(pairs(("a", 1), ("bb", 2), ("ccc", 3)))
+    table.update(pairs(("bb", 4)), withdraw=pairs(("a", 0)))
+    assert table.compact([-1, 0]).parts == [0]
+    assert values(table.read([0, 7])) == [("bb", 4)]
+    assert values(table.read()) == [("bb", 4), ("ccc", 3)]
+    with pytest.raises(ValueError, match="cut into parts"):
+        reopen().read()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from pathlib import Path
 
@@ -11,10 +12,12 @@ from pyspark.errors import StreamingQueryException
 
 from perkmill.plans.enrichment import current_places
 from perkmill.settings import DEFAULT_VOCABULARY
+from perkmill.sources import files
+from perkmill.sources import table as table_module
 from perkmill.sources.table import Table
-from perkmill.sources.warehouse import Warehouse
+from perkmill.sources.warehouse import Warehouse, history_of
 from perkmill.streaming import articles, deals, labels, search
-from perkmill.streaming.runtime import stream_log
+from perkmill.streaming.runtime import stream_log, stream_with_all_columns
 from tests.records import TAIPEI, blog, deal, model_reply, place_response, search_response
 from tests.support import Stop, at, input_table, stop_after, values, write_tables
 
@@ -36,14 +39,14 @@ def inbox(spark, tmp_path):
 
 def stop_after_writing(table: Table) -> None:
     """Stop once, when the rows are committed but the stream has not yet saved its progress."""
-    write_files = table.write_files
+    append = table.append
 
-    def write_then_stop(rows, folder: str) -> None:
-        table.write_files = write_files
-        write_files(rows, folder)
+    def append_then_stop(rows, tag: str) -> None:
+        table.append = append
+        append(rows, tag)
         raise Stop
 
-    table.write_files = write_then_stop
+    table.append = append_then_stop
 
 
 def test_article_files_are_loaded_once_whether_replayed_or_old(spark, tmp_path, warehouse):
@@ -180,3 +183,83 @@ def test_a_late_call_joins_two_episodes(inbox, warehouse):
     assert len(catch_up(0, 120, 180.000001)) == 3
     warehouse.named("throttle_episodes.history").compact()
     assert catch_up(60, 120) == [(at(), 3), (at(seconds=180.000001), 1)]
+
+
+def test_a_url_is_queued_once_although_the_clock_goes_back(inbox, warehouse):
+    responses, queue = inbox("search_responses"), warehouse.url_queue
+    responses.deliver(search_response(0, "a"))
+    search.queue_new_urls(responses.stream, queue).awaitTermination()
+    responses.deliver(search_response(0, "ab"))
+    with pytest.raises(StreamingQueryException):
+        search.queue_new_urls(responses.stream, stop_after(queue, commits=0)).awaitTermination()
+
+    # The stopped batch is replayed with its saved time, which is set back to 1970 here.
+    file_system, saved = files.locate(warehouse.spark, f"{queue.path}.progress/offsets/1")
+    offsets = re.sub(r'(?<="batchTimestampMs":)\d+', "1", Path(saved.toString()).read_text())
+    rewritten = file_system.create(saved)
+    rewritten.write(offsets.encode())
+    rewritten.close()
+    queue = Warehouse(warehouse.spark, warehouse.folder).url_queue
+    search.queue_new_urls(responses.stream, queue).awaitTermination()
+    assert values(queue.read(), "url") == [blog("a"), blog("b")]
+
+
+def test_a_batch_writes_only_the_deals_that_it_changes(inbox, warehouse):
+    arriving, answers = inbox("deals"), inbox("place_responses")
+    target = warehouse.fresh_places
+
+    def written() -> list:
+        deals.fresh_places(arriving.stream, answers.stream, target).awaitTermination()
+        return values(target.read_commit(target.last()), "id", "lookup_id")
+
+    arriving.deliver(*(deal(day, loaded_at=at(days=day)) for day in range(100)))
+    answers.deliver(place_response("台北市", lookup_id=1, requested_at=at(days=53)))
+    assert len(written()) == 100
+
+    arriving.deliver(deal(200, loaded_at=at(days=-1)), deal(201, loaded_at=at(days=83)))
+    assert written() == [(200, None), (201, 1)]
+    answers.deliver(place_response("台北市", lookup_id=2, requested_at=at(days=50)))
+    assert written() == [(50, 2), (51, 2), (52, 2)]
+    assert target.read().count() == 102
+
+
+def test_a_late_row_reads_and_compacts_only_its_own_week(inbox, warehouse, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_OPEN_UPDATES", 2)
+    responses, target = inbox("search_responses"), warehouse.error_windows
+    responses.deliver(*(search_response(0, "", requested_at=at(weeks=n)) for n in range(5)))
+    search.error_windows(responses.stream, target).awaitTermination()
+    weeks, read, parts_read = target.last().parts, Table.read, set()
+
+    def read_and_record(table: Table, parts=None):
+        rows = read(table, parts)
+        parts_read.update(int(re.search(r"part=(\d+)", path)[1]) for path in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Table, "read", read_and_record)
+    responses.deliver(*(search_response(0, "", requested_at=at(weeks=n)) for n in (0, 4)))
+    search.error_windows(responses.stream, target).awaitTermination()
+    assert parts_read == {weeks[0], weeks[4]}
+    for table in target, history_of(target):
+        assert (table.last().kind, table.last().parts) == ("replace", [weeks[0], weeks[4]])
+    assert values(target.read(), "n_calls") == [1] * 6 + [2] * 4
+
+
+def test_columns_that_the_source_gains_reach_the_enriched_table(spark, tmp_path, warehouse):
+    folder, target = tmp_path / "deals", warehouse.live_deals
+    folder.mkdir()
+    places = current_places(input_table(spark, "place_responses", [place_response("台北市")]))
+
+    def catch_up() -> None:
+        arriving = stream_with_all_columns(spark, "deals", str(folder))
+        deals.enrich_deals(arriving, places, target).awaitTermination()
+
+    catch_up()
+    for number, further in enumerate(["-1 as rating", "7 as gained"], start=1):
+        declared = input_table(spark, "deals", [deal(number)])
+        sent = declared.selectExpr("*", "array(id) as extra", further)
+        sent.write.parquet(str(folder / str(number)))
+        catch_up()
+    assert values(target.read(), "id", "extra", "gained", "rating") == [
+        (1, [1], None, None),
+        (2, [2], 7, None),
+    ]
