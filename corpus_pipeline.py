@@ -45,7 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``ids`` (little-endian 32-bit) in place of each row's text, with digests to check them."""
+    """Put ``ids`` (little-endian 32-bit) in place of each text, with digests to check them."""
     encoded = encode_documents(docs, tokenizer_path(PIECE_MODEL), packed=True, decode=True)
     digests = {f"{name}_sha256": F.sha2(name, 256) for name in ("ids", "decoded")}
     return encoded.withColumns(digests).drop("text", "decoded")
