@@ -1,3 +1,3 @@
 """Spark jobs that turn posts about restaurant deals into ranked, located, labelled tables."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
