@@ -17,7 +17,7 @@ Until the last step, lines travel as hashes.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from perkmill.functions.columns import bind
 from perkmill.llm.documents import document_key, with_decisions, words_of
 from perkmill.operators.joins import lookup_join
-from perkmill.operators.rows import with_computed
+from perkmill.operators.rows import keep_first, with_computed
 from perkmill.sources.scratch import materialize
 
 WILDCARD = "<*>"
@@ -81,11 +81,12 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
 
 
 def template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """The lines to drop: ``doc_id, key, line_no`` (from 0), ``template`` (a hash), ``n_documents``."""
+    """The lines to drop: ``doc_id, line_no`` (from 0), ``template`` (a hash), ``n_documents``."""
     lines = materialize(_parsed_lines(docs, rules))
     members = materialize(lookup_join(lines, _leaves(lines, rules), ["shape"], "inner"))
     matched = lookup_join(members, _templates(members, rules), ["shape"])
-    matched = materialize(matched.selectExpr("key", "line_no", "nvl(template, shape) as template"))
+    matched = matched.selectExpr("key", "line_no", "nvl(template, shape) as template", "constant")
+    matched = materialize(matched)
 
     recurring = matched.groupBy("template").agg(
         F.count_distinct("key.text_hash").alias("n_documents"),
@@ -95,11 +96,33 @@ def template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> D
     found = lookup_join(matched, recurring, ["template"], "inner")
     if rules.keep_first:
         found = found.where(F.struct("key", "line_no") != F.col("first"))
-    return found.select("key.doc_id", "key", "line_no", "template", "n_documents")
+    return found.select("key.doc_id", "key", "line_no", "template", "constant", "n_documents")
+
+
+def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
+    """The templates written out, with ``n_documents``, to see what would be dropped."""
+    lines = template_lines(docs, replace(rules, keep_first=False))
+    examples = keep_first(lines, ["template"], ["key", "line_no"])
+    found = F.collect_list(F.struct("line_no", "constant", "n_documents")).alias("found")
+    rows = with_decisions(docs, document_key(), examples.groupBy("key").agg(found), "inner")
+    rows = with_computed(rows, "lines", F.split("doc.text", "\n"))
+    rows = rows.selectExpr("inline(transform(found, one -> (one, lines[one.line_no] as line)))")
+    rows = with_computed(rows, "tokens", _masked_tokens(F.col("line")))
+    leading, n_tokens = rules.leading_tokens, F.size("tokens")
+
+    def shown(token: Column, i: Column) -> Column:
+        run = F.ceil((i - leading + 1.0) * (rules.n_fields - leading) / (n_tokens - leading))
+        in_run = (i >= leading) & (n_tokens > rules.n_fields)
+        field = F.when(in_run, leading + run - 1).otherwise(i)
+        return F.when(F.array_contains("one.constant", field), token).otherwise(WILDCARD)
+
+    template = F.array_join(F.transform("tokens", shown), " ")
+    template = F.when(F.isnull("one.constant"), F.array_join("tokens", " ")).otherwise(template)
+    return rows.select(template.alias("template"), "one.n_documents").distinct()
 
 
 def _parsed_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each line with a word: its token count and the hashes of its ``fields`` and whole ``shape``."""
+    """Each line with a word: its token count, and hashes of its ``fields`` and its ``shape``."""
     lines = docs.select(document_key().alias("key"), F.split("text", "\n").alias("lines"))
     lines = lines.select("key", F.posexplode_outer("lines").alias("line_no", "line"))
     lines = with_computed(lines, "tokens", _masked_tokens(F.col("line")))
@@ -136,7 +159,7 @@ def _masked_tokens(line: Column) -> Column:
 
 
 def _leaves(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The ``leaf`` of each ``shape``, unless all its leaves have too few lines to hold a template."""
+    """The ``leaf`` of each ``shape``, unless all its leaves have too few lines for a template."""
     places = range(rules.leading_tokens)
     paths = [
         F.xxhash64("n_tokens", F.lit(wild), *(F.get("fields", i) for i in places if i != wild))
@@ -149,21 +172,23 @@ def _leaves(lines: DataFrame, rules: TemplateRules) -> DataFrame:
 
 
 def _templates(members: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The ``template`` of each ``shape`` that shares enough of its fields with others of its leaf."""
+    """The ``template`` and its ``constant`` fields, for each ``shape`` that shares enough."""
     shapes = members.groupBy("shape", "leaf", "fields").agg(
         F.count_distinct("key.text_hash").alias("n_texts")
     )
     needed = F.greatest(F.ceil(F.size("fields") * rules.similarity), F.lit(rules.min_constant))
+    places = F.transform("fields", lambda value, field: F.xxhash64("leaf", field, value))
     cells = materialize(shapes).select(
         "shape",
         "n_texts",
         needed.cast("int").alias("needed"),
-        F.explode(F.transform("fields", lambda value, i: F.xxhash64("leaf", i, value))).alias("cell"),
+        F.posexplode(places).alias("field", "cell"),
     )
     support = cells.groupBy("cell").agg(F.sum("n_texts").alias("support"))
     support = support.where(F.col("support") >= rules.min_documents)
-    votes = F.sort_array(F.collect_list(F.struct("support", "cell")), asc=False)
+    votes = F.sort_array(F.collect_list(F.struct("support", "cell", "field")), asc=False)
     ranked = lookup_join(cells, support, ["cell"], "inner").groupBy("shape", "needed")
     ranked = ranked.agg(votes.alias("votes")).where("size(votes) >= needed")
-    constant = F.expr("filter(votes, vote -> vote.support >= get(votes, needed - 1).support).cell")
-    return ranked.select("shape", F.xxhash64(F.sort_array(constant)).alias("template"))
+    constant = F.expr("filter(votes, vote -> vote.support >= get(votes, needed - 1).support)")
+    template = F.xxhash64(F.sort_array(constant["cell"]))
+    return ranked.select("shape", template.alias("template"), constant["field"].alias("constant"))

@@ -2,8 +2,14 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from perkmill.llm.line_templates import TemplateRules, drop_template_lines
-from tests.llm.corpus import ODD_ROWS, assert_passed_through, documents, prose, with_clashing_columns
+from perkmill.llm.line_templates import TemplateRules, drop_template_lines, recurring_templates
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_passed_through,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import values
 
 
@@ -30,6 +36,19 @@ def test_templates_go_whatever_fills_their_fields(spark, as_on_a_cluster):
     assert cleaned(spark, texts) == bodies
 
 
+def test_templates_can_be_written_out(spark):
+    def text(i: int) -> str:
+        name = prose(i, 3).replace(" ", "")
+        return f"Page {i}\nUser {name} logged in today\na b c d e f g h i j k l {name}"
+
+    docs = with_clashing_columns(documents(spark, [(i, text(i)) for i in [0, *range(6)]]))
+    assert values(recurring_templates(docs)) == [
+        ("Page <*>", 6),
+        ("User <*> logged in today", 6),
+        ("a b c d e f g h i j k <*> <*>", 6),
+    ]
+
+
 def test_lines_that_only_resemble_each_other_stay(spark):
     texts = [
         f"It was the {prose(i, 7)}\n{i} {i * i} 7\nOf the {prose(50 + i, 3).replace(' ', '')}"
