@@ -1,4 +1,4 @@
-"""What the corpus operators share: words, document keys, and the way back from a decision to a text.
+"""What the corpus operators share: words, document keys, and the way from a decision to its text.
 
 Operators decide on narrow rows and move the texts only once, to apply what they decided.
 """

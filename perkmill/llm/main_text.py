@@ -43,7 +43,8 @@ def winning_paths(
         return pa.array(votes, pa.struct({"path": pa.int64(), "readable_path": pa.string()}))
 
     vote = best_path(or_empty(F.make_valid_utf8("html")))
-    ballots = pages.select(host_of("url").alias("host"), vote.alias("vote")).select("host", "vote.*")
+    ballots = pages.select(host_of("url").alias("host"), vote.alias("vote"))
+    ballots = ballots.select("host", "vote.*")
     counts = ballots.groupBy(ballots.columns).agg(F.count("path").alias("n_votes"))
     counts = counts.where((F.col("host") != "") & (F.col("n_votes") >= max(min_votes, 1)))
     order = [F.desc("n_votes"), "readable_path"]

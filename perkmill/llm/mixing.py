@@ -21,7 +21,7 @@ from perkmill.operators.joins import lookup_join
 from perkmill.operators.ordered import Ordered
 from perkmill.sources.scratch import materialize, materialize_and_measure
 
-# The unit interval is cut into about this many cells, which turn the range lookup into an equi-join.
+# The points are grouped in about this many cells, which turn the range lookup into an equi-join.
 _CELLS = 4096
 
 

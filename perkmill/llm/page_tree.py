@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import filterfalse
 
 import xxhash
 
@@ -36,9 +37,9 @@ CLUTTER_TAGS = frozenset(
 COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply respond".split())
 CLUTTER_WORDS = COMMENT_WORDS | frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal "
-    "nav navbar navigation newsletter notice notices pager pagination popup promo related share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu "
+    "modal nav navbar navigation newsletter notice notices pager pagination popup promo related "
+    "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
 # Every alternative may end with the page, so nothing that is left open is searched twice.
@@ -162,7 +163,7 @@ class Page:
         add_text(html[position:])
 
     def _mark_clutter(self) -> None:
-        """Add lists of links to the clutter, clear what only wraps the page, and hand marks down."""
+        """Add lists of links to the clutter, clear what only wraps the page, hand marks down."""
         root, *inner = self._elements
         for element in reversed(inner):
             parent = element.parent
@@ -201,7 +202,7 @@ def _element(tag: str, markup: str, parent: Element, first_run: int) -> Element:
     element.holds_main, element.holds_heading = tag == "main", tag in ("article", "h1")
     if markup:
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
-        classes = sorted(c for c in attributes.get("class", "").split() if not _STATE_CLASS.match(c))
+        classes = sorted(filterfalse(_STATE_CLASS.match, attributes.get("class", "").split()))
         own_id, role = attributes.get("id", ""), attributes.get("role", "")
         element.name = ".".join([tag, *classes]) + (f"#{own_id}" if own_id else "")
         # The id of a heading or paragraph tells of its topic, not of its place in the layout.

@@ -85,7 +85,7 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
 
 def measure(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Each document's counts of words, characters and repeats, and whether it is ``base_failed``."""
+    """Each document's counts of words, characters and repeats, and the flag ``base_failed``."""
     key = document_key("lang", "source").alias("key")
     rows = docs.select(key, or_empty("text").alias("text"))
     rows = with_computed(rows, "words", words_of("text"))
@@ -149,7 +149,7 @@ def thresholds(sketches: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 def apply_thresholds(
     counts: DataFrame, limits: DataFrame, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """Add ``failed_signals`` and ``kept``. Without thresholds for a group, the base rules decide."""
+    """Add ``failed_signals`` and ``kept``. In a group without thresholds, the base rules decide."""
     group = F.struct("lang", "source").alias("group")
     entries = F.collect_list(F.struct("signal", F.struct("low", "high")))
     per_group = materialize(limits.groupBy(group).agg(F.map_from_entries(entries).alias("limits")))

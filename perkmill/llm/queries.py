@@ -46,7 +46,7 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's number of SentencePiece ids, and digests of the ids and their decoded text."""
+    """Each document's number of SentencePiece ids, and digests of them and their decoded text."""
     docs, model = _documents(spark, sf_dir), tokenizer_path(PIECE_MODEL)
     return encode_documents(docs, model, packed=True, decode=True).selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) as ids_sha256", "sha2(decoded, 256) as decoded_sha256"
@@ -87,7 +87,7 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every fiftieth id, the five other embeddings with the highest fixed-point inner product."""
+    """For every fiftieth id, the five other embeddings with the highest fixed-point score."""
     rows = Dataset(spark, sf_dir).scan_table("embeddings")
     fixed = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
     vectors = rows.select("vec_id", F.when(is_usable(F.col("embedding")), fixed).alias("embedding"))
@@ -97,7 +97,8 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = extract_main_text(Dataset(spark, sf_dir).scan_table("pages"))
-    return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) n_chars", "by_consensus")
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return pages.select("page_id", "url", "text", n_chars, "by_consensus")
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

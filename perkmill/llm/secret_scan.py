@@ -80,7 +80,8 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = ((i, *hit) for i, text in enumerate(batch["text"]) for hit in _hits(text.as_py()))
+            numbered = enumerate(batch["text"])
+            found = ((i, *hit) for i, text in numbered for hit in _hits(text.as_py()))
             while some := list(itertools.islice(found, 10_000)):
                 rows, starts, *texts = zip(*some)
                 ids, hashes, paths = batch.drop_columns("text").take(list(rows)).columns
@@ -120,7 +121,7 @@ class SecretScanner:
         columns = ["path", "before", "value", "after", "is_secret"]
         reviewed = findings.where("is_secret is not null").select(columns).distinct()
         sample = reviewed.orderBy(F.xxhash64(F.lit(seed), *columns)).limit(max_findings)
-        examples = _with_features(sample, dictionary).withColumn("label", F.expr("double(is_secret)"))
+        examples = _with_features(sample, dictionary).selectExpr("*", "double(is_secret) as label")
         examples, has_both = materialize_and_measure(examples, F.max("label") - F.min("label"))
         if not has_both:
             raise ValueError("Training needs both true and false findings")

@@ -30,7 +30,7 @@ def lookup_table(shards: Iterable[int], n_slots: int = DEFAULT_SLOTS) -> list[in
     shards = sorted(set(shards))
     is_prime = n_slots > 1 and all(n_slots % d for d in range(2, math.isqrt(n_slots) + 1))
     if not (is_prime and 0 < len(shards) <= n_slots <= MAX_SLOTS):
-        raise ValueError(f"Need a shard, and a prime number of slots from {len(shards)} to {MAX_SLOTS}")
+        raise ValueError(f"Need shards, and a prime number of slots from theirs to {MAX_SLOTS}")
     owners: dict[int, int] = {}
 
     def free_choices(shard: int) -> Iterator[int]:

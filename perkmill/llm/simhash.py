@@ -107,7 +107,8 @@ def fingerprint_links(
         index.where(~is_crowded).selectExpr("signature", f"fingerprint as {end}")
         for end in ("src", "dst")
     )
-    pairs = src.join(dst, "signature").where(f"src < dst and bit_count(src ^ dst) <= {max_distance}")
+    is_close = f"src < dst and bit_count(src ^ dst) <= {max_distance}"
+    pairs = src.join(dst, "signature").where(is_close)
     crowd = index.where(is_crowded).select("fingerprint").distinct()
     return pairs.select("src", "dst").union(_midpoint_links(crowd, max_distance)).distinct()
 

@@ -53,7 +53,7 @@ def top_k_inner_products(
 
     Both tables have ``vec_id`` and a numeric array ``embedding``; other columns are ignored. With
     ``skip_own_id``, a query does not find the vector of its own id. Scores are 64-bit integers if
-    both arrays hold integers (an overflow fails the job), and else doubles. Ties go to the smaller id.
+    both arrays hold integers (an overflow fails the job), else doubles. Ties go to the smaller id.
 
     Rows with a null id or vector, or a null or non-finite component, take no part. An id counts
     once, with the least of its vectors. Shorter vectors count as padded with zeros. If either table
@@ -98,7 +98,7 @@ def _cell_edges(vectors: DataFrame, n_cells: int, number: str) -> tuple[np.ndarr
 
     low = np.zeros((max(len(rows), 1), n_cells))
     for row in rows:
-        # Zero is always a mark, since it pads short vectors. The largest value is a cell of its own.
+        # Zero is always a mark, since it pads short vectors. The largest value has its own cell.
         marks = np.unique(np.array([0, *row.marks], float))
         low[row.dimension] = np.pad(marks, (0, n_cells - len(marks)), "edge")
     following = np.hstack([low[:, 1:], low[:, -1:]])
@@ -158,7 +158,8 @@ def _scanner(edges: tuple[np.ndarray, np.ndarray], k: int, skip_own_id: bool, nu
                 if max(-lower.min(), upper.max()) >= 2.0**63:
                     raise OverflowError("The scores may not fit in 64 bits")
             is_rival = (query_ids[i : i + step, None] != ids) | (not skip_own_id)
-            row, column = np.nonzero(_can_win(np.where(is_rival, lower, -np.inf), upper, k) & is_rival)
+            can_win = _can_win(np.where(is_rival, lower, -np.inf), upper, k)
+            row, column = np.nonzero(can_win & is_rival)
             bounds = (bound[row, column].astype(score_type) for bound in (lower, upper))
             found.append((query_ids[i + row], ids[column], *bounds))
         columns = [np.concatenate(parts) for parts in zip(*found)]
@@ -204,7 +205,8 @@ def _refine(
             wanted = top_per_group(wanted, ["query_id"], [F.desc("upper"), "vec_id"], portion, "n")
         fetched = lookup_join(wanted.select(pair), vectors, ["vec_id"], "inner")
         fetched = lookup_join(fetched, queries.toDF("query_id", "query"), ["query_id"], "inner")
-        candidates = alive.join(fetched.select(*pair, score.alias("score")), pair, "left").selectExpr(
+        scores = fetched.select(*pair, score.alias("score"))
+        candidates = alive.join(scores, pair, "left").selectExpr(
             *pair,
             "nvl(score, lower) as lower",
             "nvl(score, upper) as upper",

@@ -12,6 +12,7 @@ from tests.llm.corpus import assert_passed_through, prose, with_clashing_columns
 from tests.support import values
 
 PAGES = "page_id bigint, url string, html string"
+FRAGMENTS = "< > / = ' x &#0; <p> </p> <li> <td> <tr> <div> </div> <a".split()
 LONG = prose(0, 60)
 
 
@@ -30,7 +31,7 @@ def test_everything_around_the_article_is_left_out():
         <h2 id="related-work">Related <a href="/w">work</a></h2><ol><li>x<li>y</ol>
         <p hidden>No</p><section id="comments"><article>{LONG}</article></section></ARTICLE>
         <aside>{LONG}</aside><footer>&copy; Site</footer>"""
-    blocks = ["Fish & chips", "First bold line, 1 < 2 😀 &lt;", "Open", "next", "Related work", "x", "y"]
+    blocks = ["Fish & chips", "First bold line, 1 < 2 😀 &lt;", "Open\nnext", "Related work\nx\ny"]
     assert main_text(html) == "\n".join(blocks)
 
 
@@ -60,14 +61,14 @@ def test_hostile_markup_is_read_in_linear_time(unit):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("< > / = ' x &#0; <p> </p> <li> <td> <tr> <div> </div> <a".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     assert all(line and line == line.strip() for line in main_text("".join(parts)).splitlines())
 
 
 def test_a_host_outvotes_a_page_whose_side_column_is_longer(spark, as_on_a_cluster):
     def page(i: int, article: str) -> tuple:
-        html = f'<div class="left n{i}"><p>{article}</div><div class="right"><p>{prose(i, 30)}</div>'
+        html = f'<div class="left n{i}"><p>{article}</div><div class=right><p>{prose(i, 30)}</div>'
         return i, f"https://{'WWW.' * (i % 2)}blog.example:80/{i}", html
 
     articles = [*(prose(10 + i, 90) for i in range(8)), "Short.", ""]

@@ -5,7 +5,13 @@ from collections import Counter, defaultdict
 import pytest
 
 from perkmill.llm.mixing import cyclic_weights, mix_sources
-from tests.llm.corpus import ODD_ROWS, assert_passed_through, documents, with_clashing_columns, words
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_passed_through,
+    documents,
+    with_clashing_columns,
+    words,
+)
 from tests.support import final_plan, values
 
 SOURCES = ["hot"] * 200 + ["a"] * 60 + ["b"] * 3 + ["c"] * 90 + [None] * 20
@@ -46,7 +52,8 @@ def assert_meets_targets(usage: list, rows: list[tuple]) -> None:
 
 def test_every_source_gives_its_capped_target(mix):
     usage = mix.usage().collect()
-    assert sorted((row.doc_id, row.size) for row in usage) == [(r[0], len(words(r[1]))) for r in ROWS]
+    sizes = [(doc_id, len(words(text))) for doc_id, text, *_ in ROWS]
+    assert sorted((row.doc_id, row.size) for row in usage) == sizes
     assert_meets_targets(usage, ROWS)
 
 
@@ -82,7 +89,8 @@ def test_odd_rows_are_mixed_without_python(spark, written_plans):
     usage = mix_sources(docs, cyclic_weights(docs)).usage()
     assert_meets_targets(usage.collect(), ODD_ROWS)
     assert values(usage.where("doc_id = 907"), "size") == [40, 80]
-    assert not any("Python" in plan or "Arrow" in plan for plan in [*written_plans, final_plan(usage)])
+    plans = [*written_plans, final_plan(usage)]
+    assert not any("Python" in plan or "Arrow" in plan for plan in plans)
 
 
 def test_a_source_without_weight_gives_nothing(spark):

@@ -4,7 +4,13 @@ from collections import Counter
 
 import corpus_pipeline
 from perkmill.sources.scratch import materialize
-from tests.llm.corpus import ODD_ROWS, assert_passed_through, documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_passed_through,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import values
 
 

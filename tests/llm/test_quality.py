@@ -24,7 +24,7 @@ def plain_counts(text: str | None) -> tuple:
     found, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(found[i : i + 8]) for i in range(len(found) - 7)]
     times = Counter(windows)
-    repeats = len({i + j for i, window in enumerate(windows) if times[window] > 1 for j in range(8)})
+    repeats = len({i + j for i, one in enumerate(windows) if times[one] > 1 for j in range(8)})
     n_symbols = sum(map((text or "").count, "#*$%&|<>"))
     failed = len(found) < 20 or 100 * repeats > 30 * len(found)
     return len(found), len("".join(found)), n_symbols, len(lines) - len(set(lines)), repeats, failed

@@ -38,7 +38,8 @@ def test_piece_digests(spark, texts):
     library, wanted = SentencePieceProcessor(model_file=tokenizer_path(queries.PIECE_MODEL)), []
     for doc_id, text in texts.items():
         ids = library.encode(text, add_bos=True, add_eos=True)
-        digests = (hashlib.sha256(b).hexdigest() for b in (packed(ids), library.decode(ids).encode()))
+        contents = packed(ids), library.decode(ids).encode()
+        digests = (hashlib.sha256(content).hexdigest() for content in contents)
         wanted.append((doc_id, len(ids), *digests))
     assert values(queries.piece_digests(spark, FOLDER)) == wanted
 
@@ -84,7 +85,8 @@ def test_page_articles_are_the_text_of_the_article_elements(spark):
 def test_quality_verdicts_agree_with_the_labels(spark):
     folder = data_folder("sf0.01")
     labelled = spark.read.parquet(f"{folder}/labels.parquet")
-    judged = queries.quality_verdicts(spark, folder).where("not base_failed").join(labelled, "doc_id")
+    judged = queries.quality_verdicts(spark, folder).where("not base_failed")
+    judged = judged.join(labelled, "doc_id")
     kept = dict(judged.selectExpr("quality", "int(kept) k").groupBy("quality").avg("k").collect())
     assert kept[1] >= 0.99
     assert kept[0] <= 0.05

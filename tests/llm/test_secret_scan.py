@@ -59,7 +59,9 @@ def test_candidates_are_found_with_their_place(spark):
 
 def test_only_secrets_are_reported_and_redacted(spark, scanner):
     text = f"{'😀 river ' * 20_000}token = {{}} stone checksum = {KEY} apple"
-    leaks, clean = ([(i, text.format(s), None, None) for i in (1, 1, None)] for s in (KEY, "<SECRET>"))
+    leaks, clean = (
+        [(i, text.format(value), None, None) for i in (1, 1, None)] for value in (KEY, "<SECRET>")
+    )
     docs = with_clashing_columns(documents(spark, leaks + ODD_ROWS))
     findings = scanner.scan(docs)
     assert values(findings, "doc_id", "start", "length") == [(i, 160_008, 31) for i in (None, 1, 1)]

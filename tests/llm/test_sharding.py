@@ -28,10 +28,10 @@ def test_unusable_sizes_are_refused(n_shards, n_slots):
 
 
 def test_rows_are_placed_by_the_table_and_survive_writing(spark, tmp_path):
-    docs = with_clashing_columns(documents(spark, ODD_ROWS)).selectExpr("*", "'x' shard", "'y' slot")
+    docs = with_clashing_columns(documents(spark, ODD_ROWS)).selectExpr("*", "'' shard", "'' slot")
     stored = write_shards(assign_shards(docs, range(5), n_slots=101), str(tmp_path / "shards"))
     assert values(stored, "doc_id", "text") == values(docs, "doc_id", "text")
-    for doc_id, slot, shard in values(stored.where("doc_id is not null"), "doc_id", "slot", "shard"):
+    for doc_id, slot, shard in values(stored.dropna(subset="doc_id"), "doc_id", "slot", "shard"):
         hashed = xxhash.xxh64_digest(doc_id.to_bytes(8, "little", signed=True), 42)
         assert slot == int.from_bytes(hashed, signed=True) % 101
         assert shard == lookup_table(range(5), 101)[slot]

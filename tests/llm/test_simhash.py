@@ -34,7 +34,8 @@ def plain_simhash(text: str | None) -> int:
     found = [word.encode().lower() for word in words(text)]
     shingles = [found[i : i + 3] for i in range(max(len(found) - 2, bool(found)))]
     hashes = [xxhash.xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles]
-    return signed(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    ones = [sum(digest >> bit & 1 for digest in hashes) for bit in range(64)]
+    return signed(sum(1 << bit for bit in range(64) if 2 * ones[bit] > len(hashes)))
 
 
 def groups_of(nodes, links) -> dict[int, frozenset]:
@@ -78,7 +79,8 @@ def test_groups_match_brute_force(spark, as_on_a_cluster):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, ROWS)))
-    assert values(kept, "doc_id") == sorted(i for i, _, first in set(plain_components()) if i == first)
+    firsts = [doc_id for doc_id, _, first in set(plain_components()) if doc_id == first]
+    assert values(kept, "doc_id") == sorted(firsts)
     assert_passed_through(kept)
 
 

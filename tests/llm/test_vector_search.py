@@ -58,4 +58,5 @@ def test_the_scan_rules_out_most_vectors(spark, monkeypatch):
 
 def test_an_empty_side_gives_no_rows(spark):
     some, none = table(spark, random_rows(3, 2)), table(spark, [])
-    assert values(top_k_inner_products(some, none)) == values(top_k_inner_products(none, some)) == []
+    assert values(top_k_inner_products(some, none)) == []
+    assert values(top_k_inner_products(none, some)) == []
