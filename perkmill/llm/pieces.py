@@ -12,13 +12,13 @@ Nothing is shuffled.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -32,6 +32,9 @@ ID_TYPE = "<i4"
 _WORD_MARK = "▁"
 _WORDS_PER_CHECK = 64
 
+# A byte that UTF-8 never has. It is put before each run of word marks.
+_CUT = b"\xff"
+
 
 def merge_symbols(segment: str, cost_of: Callable[[str], float | None]) -> list[str]:
     """The symbols left once no two neighbours spell a piece. ``cost_of`` gives minus its score."""
@@ -67,9 +70,7 @@ class PieceEncoder:
                 self._byte_ids[int(piece[1:-1], 16)] = _packed(number)
             elif not (library.is_control(number) or library.is_unknown(number)):
                 self._costs[piece], self._ids[piece] = -library.get_score(number), _packed(number)
-        words = re.compile(f"{_WORD_MARK}+[^{_WORD_MARK}]*|[^{_WORD_MARK}]+")
-        within_words = all(map(words.fullmatch, self._ids))
-        self._segments = (words if within_words else re.compile("(?s).+")).findall
+        self._spans_words = any(_WORD_MARK in piece.lstrip(_WORD_MARK) for piece in self._ids)
         self._cache = SegmentCache(lambda segments: map(self._encode_segment, segments))
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -79,10 +80,14 @@ class PieceEncoder:
         return encoded
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return self._cache.encode([self._segments(self.library.normalize(t)) for t in texts])
-
-    def _encode_segment(self, segment: str) -> bytes:
-        symbols = merge_symbols(segment, self._costs.get)
+        marked = [self.library.normalize(text).encode() for text in texts]
+        if not self._spans_words:
+            mark = _WORD_MARK.encode()
+            marked = [one.replace(mark, _CUT + mark).replace(mark + _CUT, mark) for one in marked]
+        return self._cache.encode(pc.split_pattern(pa.array(marked, pa.binary()), _CUT))
+
+    def _encode_segment(self, segment: bytes) -> bytes:
+        symbols = merge_symbols(segment.decode(), self._costs.get)
         return b"".join([self._ids.get(symbol) or self._as_bytes(symbol) for symbol in symbols])
 
     def _as_bytes(self, character: str) -> bytes:
@@ -90,9 +95,9 @@ class PieceEncoder:
             raise ValueError(f"The model has no piece for {character!r}, and no byte fallback")
         return b"".join(self._byte_ids[byte] for byte in character.encode())
 
-    def _check(self, words: list[str]) -> None:
-        starts = range(0, len(words), _WORDS_PER_CHECK)
-        texts = ["".join(words[i : i + _WORDS_PER_CHECK]).replace(_WORD_MARK, " ") for i in starts]
+    def _check(self, words: list[bytes]) -> None:
+        groups = (words[i : i + _WORDS_PER_CHECK] for i in range(0, len(words), _WORDS_PER_CHECK))
+        texts = [b"".join(group).decode().replace(_WORD_MARK, " ") for group in groups]
         for text, packed in zip(texts, self._encode(texts)):
             if packed != self.library.encode_as_numpy(text).astype(ID_TYPE).tobytes():
                 raise ValueError(

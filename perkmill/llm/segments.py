@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import itertools
 import os
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 4 << 20
 
 # About 150 MB per task. A full cache starts afresh, which costs time and changes no result.
 CACHED_SEGMENTS = 1_000_000
@@ -31,15 +31,19 @@ def chunks(values: pa.Array) -> Iterator[slice]:
 class SegmentCache:
     """Packed ids of texts that are cut into segments whose ids do not depend on their neighbours."""
 
-    def __init__(self, encode_segments: Callable[[list], Iterable[bytes]]):
+    def __init__(self, encode_segments: Callable[[list[bytes]], Iterable[bytes]]):
         self._encode_segments = encode_segments
-        self._known: dict[Hashable, bytes] = {}
-        self.last_encoded: list = []
+        self._known: dict[bytes, bytes] = {}
+        self.last_encoded: list[bytes] = []
 
-    def encode(self, texts: Sequence[Sequence[Hashable]]) -> list[bytes]:
+    def encode(self, texts: pa.ListArray) -> list[bytes]:
+        """Each text is a list of segments in UTF-8. Arrow finds the distinct ones and joins the ids."""
         known = self._known
         if len(known) > CACHED_SEGMENTS:
             known.clear()
-        self.last_encoded = list(set().union(*texts).difference(known))
-        known.update(zip(self.last_encoded, self._encode_segments(self.last_encoded), strict=True))
-        return [b"".join(map(known.__getitem__, segments)) for segments in texts]
+        numbered = texts.flatten().cast(pa.binary()).dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.last_encoded = new = list(itertools.filterfalse(known.__contains__, distinct))
+        known.update(zip(new, self._encode_segments(new), strict=True))
+        ids = pa.array(list(map(known.__getitem__, distinct)), pa.binary()).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, ids), b"").to_pylist()

@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import math
+import os
 import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
@@ -45,6 +47,7 @@ INDEX = "doc_id bigint, start bigint, n_tokens bigint, shard bigint, offset bigi
 
 _INDEX_NAMES = [field.split()[0] for field in INDEX.split(",")]
 _WORDS_PER_CALL = 256
+_DIVIDER = b" ^ "
 
 
 @dataclass(frozen=True)
@@ -69,28 +72,39 @@ class Encoding:
         largest = max(end_id, *tokenizer.get_vocab().values())
         return cls(definition, end_id, 2 if largest < 1 << 16 else 4, by_word)
 
-    def serializer(self) -> Callable[[list[str]], list[bytes]]:
+    def serializer(self) -> Callable[[pa.Array], list[bytes]]:
         """A function from texts to their serialized id arrays, to be made once per task."""
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        id_type, end = f"<u{self.id_bytes}", self.end_id.to_bytes(self.id_bytes, "little")
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        end = self.end_id.to_bytes(self.id_bytes, "little")
+
+        def encode(text: str) -> np.ndarray:
+            (found,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            return np.array(found.ids, f"<u{self.id_bytes}")
+
+        divider_ids = encode(_DIVIDER.decode())
+
+        def encode_together(words: list[bytes]) -> list[bytes]:
+            """One call for many words is far cheaper, unless one of them holds the divider."""
+            ids = encode(_DIVIDER.join(words).decode())
+            cuts = (np.flatnonzero(np.isin(ids, divider_ids)) * self.id_bytes).tolist()
+            if len(cuts) != len(words) - 1:
+                return [encode(word.decode()).tobytes() for word in words]
+            starts, packed = [0, *(cut + self.id_bytes for cut in cuts)], ids.tobytes()
+            return [packed[a:b] for a, b in zip(starts, [*cuts, None])]
 
         def encode_words(words: list[bytes]) -> Iterator[bytes]:
-            for i in range(0, len(words), _WORDS_PER_CALL):
-                some = [word.decode() for word in words[i : i + _WORDS_PER_CALL]]
-                found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-                ids = np.array(found.ids, id_type).tobytes()
-                cuts = np.searchsorted(found.word_ids, np.arange(len(some) + 1)) * self.id_bytes
-                yield from [ids[a:b] for a, b in itertools.pairwise(cuts.tolist())]
+            calls = (words[i : i + _WORDS_PER_CALL] for i in range(0, len(words), _WORDS_PER_CALL))
+            return itertools.chain.from_iterable(map(encode_together, calls))
 
         known_words = SegmentCache(encode_words)
 
-        def serialize(texts: list[str]) -> list[bytes]:
+        def serialize(texts: pa.Array) -> list[bytes]:
             if self.by_word:
-                return [ids + end for ids in known_words.encode([t.encode().split() for t in texts])]
-            found = (tokenizer.encode(text, add_special_tokens=False) for text in texts)
-            return [np.array(one.ids, id_type).tobytes() + end for one in found]
+                return [ids + end for ids in known_words.encode(pc.ascii_split_whitespace(texts))]
+            return [encode(text).tobytes() + end for text in texts.to_pylist()]
 
         return serialize
 
@@ -172,7 +186,8 @@ class TokenStore:
 
 def _train_dictionary(sample: DataFrame, encoding: Encoding, n_bytes: int) -> bytes:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays = encoding.serializer()([t for batch in batches for t in batch["text"].to_pylist()])
+        serialize = encoding.serializer()
+        arrays = [ids for batch in batches for ids in serialize(batch["text"])]
         try:
             dictionary = zstandard.train_dictionary(n_bytes, arrays).as_bytes()
         except zstandard.ZstdError:
@@ -200,7 +215,7 @@ def _shard_writer(folder: str, encoding: Encoding, dictionary: bytes, level: int
             out.write(header)
             for batch in itertools.chain([first], batches):
                 texts, entries = batch["text"], []
-                arrays = (a for part in chunks(texts) for a in serialize(texts[part].to_pylist()))
+                arrays = (a for part in chunks(texts) for a in serialize(texts[part]))
                 for doc_id, ids in zip(batch["doc_id"].to_pylist(), arrays):
                     n_tokens = len(ids) // encoding.id_bytes
                     n_bytes = out.write(compressor.compress(ids))

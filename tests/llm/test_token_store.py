@@ -5,6 +5,7 @@ import itertools
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from hypothesis import given, settings
@@ -36,9 +37,9 @@ def folder(spark, tmp_path_factory):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.one_of(st.text(), st.text(" \t\n\x1c\x85\xa0́Σİ's1.e")))
+@given(st.one_of(st.text(), st.text(" \t\n\x1c\x85\xa0́Σİ's1.e^")))
 def test_word_by_word_gives_the_ids_of_the_whole_text(text):
-    assert np.frombuffer(SERIALIZE([text])[0], "<u2").tolist() == library_ids(text)
+    assert np.frombuffer(SERIALIZE(pa.array([text]))[0], "<u2").tolist() == library_ids(text)
 
 
 def test_every_document_comes_back_in_id_order(spark, folder):
