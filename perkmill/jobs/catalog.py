@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from perkmill.sources.warehouse import Warehouse
 
 
 def publish_catalog(data: Dataset, warehouse: Warehouse) -> None:
-    """Enrich, label, and replace the catalog. On a rerun both stages write only what changed."""
+    """Enrich, label, and replace the catalog. A rerun writes only what has changed."""
     deals, places = data.scan_table("deals"), current_places(data.place_responses)
     enriched = warehouse.enriched_deals
     if enriched.exists():
@@ -34,7 +36,11 @@ def publish_catalog(data: Dataset, warehouse: Warehouse) -> None:
     label_from_replies(restaurants, data.model_replies, data.vocabulary, warehouse)
     labels = current_labels(warehouse.labels.read().drop("description"))
     valid = enriched.read().where("id > 0")
-    warehouse.catalog.replace(deal_catalog(valid, restaurants, labels, data.cities))
+    # The tag names everything that the catalog is made of, so an unchanged one is not built again.
+    list_digest = restaurants.agg(F.bit_xor(F.xxhash64("brand_id", "brand"))).first()[0]
+    made_of = repr((enriched.last(), warehouse.labels.last(), list_digest, data.cities))
+    tag = f"catalog.{hashlib.sha256(made_of.encode()).hexdigest()}"
+    warehouse.catalog.replace(deal_catalog(valid, restaurants, labels, data.cities), tag)
 
 
 def publish_offers(deals: DataFrame, offers: Table) -> None:

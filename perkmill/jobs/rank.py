@@ -54,10 +54,17 @@ def rank_and_load(
     ``ranking_no``, by default the next number. Only recorded subfolders are loaded. So a call that
     was stopped before the record is done again, and one that was stopped after it is finished.
     """
-    handled = warehouse.ranked_runs
+    handled, ledger = warehouse.ranked_runs, warehouse.loaded_files
+
+    def load(subfolder: str) -> None:
+        # The empty entry marks the subfolder as wholly loaded, after which it is not needed again.
+        if not ledger.find(tag := f"ranking.{subfolder}"):
+            load_new_files(output, warehouse, within=subfolder)
+            ledger.append(ledger.read_commit(), tag)
+
     last = handled.read().orderBy(F.desc("ranking_no")).first()
     if last:
-        load_new_files(output, warehouse, within=last.subfolder)
+        load(last.subfolder)
 
     new = data.crawl_runs.join(handled.read(), "run_id", "left_anti")
     new, n_new = materialize_and_measure(new, F.count("*"))
@@ -67,7 +74,7 @@ def rank_and_load(
         write_rankings(data, f"{output}/{subfolder}", rules, new)
         entry = {"ranking_no": F.lit(ranking_no), "subfolder": F.lit(subfolder)}
         handled.append(new.withColumns(entry))
-        load_new_files(output, warehouse, within=subfolder)
+        load(subfolder)
 
 
 def loaded_rankings(warehouse: Warehouse) -> DataFrame:

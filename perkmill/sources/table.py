@@ -46,8 +46,8 @@ class Table:
     Rows are cut to the ``schema`` on the way in, unless the table ``is_open``: then it takes the
     columns of what is written, and gains new ones as they appear. Updates address rows by ``key``.
 
-    ``part`` is SQL for a whole number, such as a week or a hash bucket, that is never null and
-    never changes for a key. Parts are read and compacted apart. Without it, all rows are in part 0.
+    ``part`` is SQL for a whole number, such as a week or a hash bucket, that never changes for a
+    key. Parts are read and compacted apart. Without it, all rows are in part 0.
 
     A write with a ``tag``, of the form ``<writer>.<step>``, is skipped if it repeats the last
     write of that writer.
@@ -154,7 +154,7 @@ class Table:
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write one commit's files. Within a part they are sorted by key, so scans can skip."""
         if self.part:
-            rows = rows.withColumn(_PART, F.expr(self.part)).hint("rebalance", _PART)
+            rows = rows.withColumn(_PART, F.zeroifnull(F.expr(self.part))).hint("rebalance", _PART)
             rows.sortWithinPartitions(_PART, *self.key).write.partitionBy(_PART).parquet(folder)
         else:
             rows.write.parquet(folder)

@@ -9,7 +9,6 @@ import unicodedata
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from perkmill.functions import markup
 from perkmill.plans import offers
