@@ -34,12 +34,15 @@ CLUTTER_TAGS = frozenset(
     "aside audio button canvas dialog footer form header label menu nav object select svg template "
     "video".split()
 )
-COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply respond".split())
+COMMENT_WORDS = frozenset(
+    "cmt comment commentlist comments discussion disqus replies reply respond responses".split()
+)
 CLUTTER_WORDS = COMMENT_WORDS | frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice notices pager pagination popup promo related "
-    "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
+    "breadcrumbs complementary consent contentinfo cookie cookies copyright crumbs dialog foot "
+    "footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices pager "
+    "pagination popup promo related share sharing sidebar signup social sponsor sponsored "
+    "subscribe toolbar topbar widget".split()
 )
 
 # Every alternative may end with the page, so nothing that is left open is searched twice.
@@ -51,17 +54,23 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_STATE_CLASS = re.compile(r"(?:has|with|without|no|is|tag|category)[-_]")
+# Classes such as has-sidebar or comments-open tell of a state or topic, not of what an element is.
+_STATE_CLASS = re.compile(
+    r"(?:has|with|without|no|is|tag|category)[-_]|.*[-_](?:open|closed|enabled|disabled|free)$"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_COMMENTS_HEADING = re.compile(
+    r"(?i)[\W\d]*+(?:(?:reader )?(?:comments|replies)|leave a (?:comment|reply))[\W\d]*+"
+)
 _OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 # The share of a container's score that counts for the container around it.
-_PASSED_UP = 0.6
+_PASSED_UP = 0.3
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, with totals over everything inside it.
+    """An element, with totals over everything inside it but comments.
 
     ``name`` is its tag with its classes and id. ``path`` is a hash of the names from the top of the
     page down, in which all numbers are alike.
@@ -78,6 +87,9 @@ class Element:
     is_comment: bool = False
     holds_main: bool = False
     holds_heading: bool = False
+    holds_blocks: bool = False
+    holds_clutter: bool = False
+    is_article: bool = False
     n_chars: int = 0
     n_link_chars: int = 0
     n_links: int = 0
@@ -99,6 +111,7 @@ class Page:
         # Pieces of text with the element that holds them. None stands for the end of a block.
         self._runs: list[tuple[Element, str | None]] = []
         self._read(html)
+        self._add_up()
         self._mark_clutter()
         self._score()
         self.containers = [
@@ -113,10 +126,11 @@ class Page:
         return max(among, key=lambda element: element.score, default=None)
 
     def text(self, container: Element) -> str:
-        """The blocks of the container and of its namesakes on the same path, one per line."""
+        """The blocks of the container and of its siblings with the same classes, one per line."""
         blocks: list[list[str]] = []
         for part in self.containers:
-            if (part.path, part.name) == (container.path, container.name):
+            is_namesake = part.parent is container.parent and part.name == container.name
+            if part is container or (is_namesake and part.name != part.tag):
                 blocks.append([])
                 for holder, run in self._runs[part.first_run : part.last_run]:
                     if run is None:
@@ -158,25 +172,47 @@ class Page:
                 close(current.block.tag)
             if tag in BLOCKS or attributes[-2:].strip("\"' ") != "/":
                 current = _element(tag, attributes, current, len(self._runs))
+                # By the HTML standard, an article within an article is a comment or a teaser.
+                current.is_clutter |= tag == "article" and n_open[tag] > 0
                 self._elements.append(current)
                 n_open[tag] += 1
         add_text(html[position:])
 
-    def _mark_clutter(self) -> None:
-        """Add lists of links to the clutter, clear what only wraps the page, hand marks down."""
-        root, *inner = self._elements
-        for element in reversed(inner):
+    def _add_up(self) -> None:
+        for element in reversed(self._elements[1:]):
             parent = element.parent
             is_link = element.tag == "a" and element.n_links
+            if self._opens_comments(element):
+                parent.is_clutter = parent.is_comment = True
+            parent.holds_main |= element.holds_main
+            parent.holds_blocks |= element.tag in BLOCKS
+            parent.holds_clutter |= element.holds_clutter
+            parent.holds_clutter |= element.is_clutter and element.tag in CONTAINERS
+            if element.is_comment and not element.holds_main:
+                continue
             parent.n_chars += element.n_chars
             parent.n_link_chars += element.n_chars if is_link else element.n_link_chars
             parent.n_links += element.n_links
-            parent.holds_main |= element.holds_main
-            parent.holds_heading |= element.holds_heading and not element.is_comment
+            parent.holds_heading |= element.holds_heading
+            parent.is_article |= element.tag == "h1" and parent.parent is not None
+
+    def _opens_comments(self, element: Element) -> bool:
+        """Whether it is a heading such as "3 comments" that comes first in a minor container."""
+        parent = element.parent
+        if element.tag not in ("h2", "h3", "h4") or element.holds_blocks:
+            return False
+        if parent.tag not in ("div", "section") or element.first_run > parent.first_run + 2:
+            return False
+        runs = self._runs[element.first_run : element.last_run]
+        return bool(_COMMENTS_HEADING.fullmatch("".join(run or "" for _, run in runs)))
+
+    def _mark_clutter(self) -> None:
+        """Add lists of links to the clutter, clear what only wraps the page, hand marks down."""
+        root, *inner = self._elements
         for element in inner:
-            is_most = element.holds_heading and element.n_chars > 0.8 * root.n_chars
+            is_most = element.n_chars > 0.8 * root.n_chars and not element.is_comment
             is_links = element.n_links > 2 and element.n_link_chars > 0.7 * element.n_chars
-            if element.holds_main or (is_most and not element.is_comment):
+            if element.holds_main or (is_most and (element.holds_heading or element.holds_clutter)):
                 element.is_clutter = False
             elif is_links and element.tag in BLOCKS and not element.holds_heading:
                 element.is_clutter |= element.tag != "p"
@@ -185,14 +221,16 @@ class Page:
     def _score(self) -> None:
         """Text counts in full for its nearest container, and for less with each one further out.
 
-        An ``article`` gets all of its containers' scores, and a ``section`` is only ever a part.
+        An ``article``, or the container of the main heading, gets its containers' scores in full.
+        So does any container from a nameless ``section`` or a nameless ``div`` of mere text.
         """
         for holder, run in self._runs:
             if run and not holder.is_clutter:
                 holder.score += len(run.strip()) * (0.1 if holder.tag == "a" else 1)
         for element in reversed(self._elements[1:]):
-            is_part = element.tag == "section" or element.parent.tag == "article"
-            in_full = is_part or element.tag not in CONTAINERS
+            is_paragraph = element.name == "div" and not element.holds_blocks
+            is_part = is_paragraph or element.name == "section"
+            in_full = is_part or element.parent.is_article or element.tag not in CONTAINERS
             element.parent.score += element.score * (1 if in_full else _PASSED_UP)
 
 
@@ -200,6 +238,7 @@ def _element(tag: str, markup: str, parent: Element, first_run: int) -> Element:
     element = Element(tag, tag, parent=parent, first_run=first_run, is_clutter=tag in CLUTTER_TAGS)
     element.block = element if tag in BLOCKS else parent.block
     element.holds_main, element.holds_heading = tag == "main", tag in ("article", "h1")
+    element.is_article = tag == "article"
     if markup:
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
         classes = sorted(filterfalse(_STATE_CLASS.match, attributes.get("class", "").split()))

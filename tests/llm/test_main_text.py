@@ -46,6 +46,8 @@ def test_everything_around_the_article_is_left_out():
         (f"<form><nav>Menu</nav><div><h1>T</h1>{LONG}</div></form>", f"T\n{LONG}"),
         ("<div class=content-sidebar-wrap><main>a</main><aside>long side</aside></div>", "a"),
         (f"<article><h1>T</h1><div class=body><p>{LONG}</div></article>", f"T\n{LONG}"),
+        (f"<div class=x><h1>T</h1><div class=a>a</div><div class=b>{LONG}", f"T\na\n{LONG}"),
+        (f"<div class=part>a</div><div class=part>{LONG}</div><div class=x>b</div>", f"a\n{LONG}"),
         (f"<table><tr><td class=left>side<td class=right>{LONG}</table>", LONG),
     ],
 )
@@ -53,7 +55,27 @@ def test_unusual_layouts(html, text):
     assert main_text(html) == text
 
 
-@pytest.mark.parametrize("unit", ["<a ", "<div>", "<!--", '<p a="', "</b>", "<script", "&#11", "1"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=w><div class=x>{0}</div><div class=y>" + "<div class=z><p>{1}</div>" * 9,
+        "<div>{2}</div><div>{0}</div><div>{1}</div>",
+        "<table><tr><td>{2}<td>{0}<tr><td colspan=2>{1}</table>",
+        "<section class=top>{1}</section><section class=story>{0}</section>",
+        "<div class='page sidebar-left'><nav>{2}</nav><div class=x>{0}</div><aside>{1}</aside>",
+        "<article>{0}<section>\n<h3>2 Comments</h3><p>{1}</section><article>{1}</article>",
+        "<div class=sidebar-wrap><article class=ad-free>{0}</article></div><div id=replies>{0}",
+        "<nav>{2}</nav>{0}<footer>{1}</footer>",
+    ],
+)
+def test_the_article_is_found_without_telling_names(layout):
+    links = "<a href=/>link</a>" * 5
+    assert main_text(layout.format(f"<p>{LONG}</p>" * 2, prose(1, 25), links)) == f"{LONG}\n{LONG}"
+
+
+@pytest.mark.parametrize(
+    "unit", ["<a ", "<div>", "<div><h2>", "<!--", '<p a="', "</b>", "<script", "&#11", "1"]
+)
 def test_hostile_markup_is_read_in_linear_time(unit):
     started = time.process_time()
     main_text("&#" + unit * 50_000)
