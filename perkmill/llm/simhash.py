@@ -33,6 +33,8 @@ LARGEST_DISTANCE = 4
 # The most fingerprints of one signature that are compared with each other.
 BUCKET_CAPACITY = 32
 
+_HASHES_AT_A_TIME = 1 << 14
+
 
 def simhash(text: ColumnOrName, shingle_words: int = 3) -> Column:
     """The fingerprint of a whole text, as a signed 64-bit integer.
@@ -47,7 +49,10 @@ def simhash(text: ColumnOrName, shingle_words: int = 3) -> Column:
         windows = zip(*(words[i:] for i in range(min(shingle_words, len(words)))))
         digests = map(xxhash.xxh64_intdigest, map(b" ".join, windows), itertools.repeat(HASH_SEED))
         hashes = np.fromiter(digests, np.uint64)
-        ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+        ones = np.zeros(BITS, np.uint32)
+        for i in range(0, len(hashes), _HASHES_AT_A_TIME):
+            bits = np.unpackbits(hashes[i : i + _HASHES_AT_A_TIME].view(np.uint8))
+            ones += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
         return np.packbits(ones > len(hashes) // 2).view(np.int64).item()
 
     @F.arrow_udf("bigint")

@@ -137,6 +137,7 @@ def _tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
 def _scanner(edges: tuple[np.ndarray, np.ndarray], k: int, skip_own_id: bool, number: str):
     (low, high), width = edges, len(edges[0])
     score_type = np.int64 if number == "bigint" else np.float64
+    largest = np.nextafter(2.0**63, 0)
     # The radii are widened by more than floating-point sums of this length can be off.
     slack = 4 * (width + 2) * np.finfo(float).eps * np.maximum(np.abs(low), np.abs(high))
     centres, radii = (low + high) / 2, (high - low) / 2 + slack
@@ -154,9 +155,7 @@ def _scanner(edges: tuple[np.ndarray, np.ndarray], k: int, skip_own_id: bool, nu
             middle, margin = asked @ centre, np.abs(asked) @ radius
             lower, upper = middle - margin, middle + margin
             if number == "bigint":
-                lower, upper = np.ceil(lower), np.floor(upper)
-                if max(-lower.min(), upper.max()) >= 2.0**63:
-                    raise OverflowError("The scores may not fit in 64 bits")
+                lower, upper = np.clip([np.ceil(lower), np.floor(upper)], -largest, largest)
             is_rival = (query_ids[i : i + step, None] != ids) | (not skip_own_id)
             can_win = _can_win(np.where(is_rival, lower, -np.inf), upper, k)
             row, column = np.nonzero(can_win & is_rival)

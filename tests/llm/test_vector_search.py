@@ -48,6 +48,12 @@ def test_unusable_rows_take_no_part_and_few_vectors_are_all_returned(spark):
     assert values(top_k_inner_products(rows, rows)) == brute_force(good, good, 5)
 
 
+def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
+    rows = [(i, [3 * 10**9, i % 7]) for i in range(30)] + [(30, [-5, 3 * 10**9])]
+    found = top_k_inner_products(table(spark, rows[::10]), table(spark, rows), n_cells=4)
+    assert values(found) == brute_force(rows[::10], rows, 5)
+
+
 def test_the_scan_rules_out_most_vectors(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "_refine", lambda candidates, *_: candidates)
     rows = random_rows(3000, 16)
