@@ -29,7 +29,7 @@ def chunks(values: pa.Array) -> Iterator[slice]:
 
 
 class SegmentCache:
-    """Packed ids of texts that are cut into segments whose ids do not depend on their neighbours."""
+    """Packed ids of texts, cut into segments whose ids do not depend on their neighbours."""
 
     def __init__(self, encode_segments: Callable[[list[bytes]], Iterable[bytes]]):
         self._encode_segments = encode_segments
@@ -37,7 +37,7 @@ class SegmentCache:
         self.last_encoded: list[bytes] = []
 
     def encode(self, texts: pa.ListArray) -> list[bytes]:
-        """Each text is a list of segments in UTF-8. Arrow finds the distinct ones and joins the ids."""
+        """Each text is a list of segments in UTF-8. Only the distinct ones leave Arrow."""
         known = self._known
         if len(known) > CACHED_SEGMENTS:
             known.clear()

@@ -18,9 +18,10 @@ import hashlib
 import itertools
 import math
 import os
+import re
 import struct
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from pathlib import Path
 from urllib.parse import quote
@@ -48,14 +49,16 @@ INDEX = "doc_id bigint, start bigint, n_tokens bigint, shard bigint, offset bigi
 _INDEX_NAMES = [field.split()[0] for field in INDEX.split(",")]
 _WORDS_PER_CALL = 256
 _DIVIDER = b" ^ "
+_MARKS = ".,;:!?)]}#$%&*"
 
 
 @dataclass(frozen=True)
 class Encoding:
     """How a text becomes ids: a tokenizers JSON ``definition``, and the id that ends a document.
 
-    Set ``by_word`` only for a tokenizer that drops white space and merges nothing across it. A task
-    then hands it each distinct word once, which is several times faster.
+    Set ``by_word`` only for a tokenizer that drops white space, and merges nothing across it or
+    from a letter to the punctuation after it. A task then hands it each distinct word once, which
+    is several times faster.
     """
 
     definition: str
@@ -67,10 +70,15 @@ class Encoding:
     def from_file(cls, path: str, end_id: int, by_word: bool = False) -> Encoding:
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = Tokenizer.from_str(definition)
-        if by_word and tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False).ids:
-            raise ValueError(f"{path} has ids for white space and cannot be applied word by word")
         largest = max(end_id, *tokenizer.get_vocab().values())
-        return cls(definition, end_id, 2 if largest < 1 << 16 else 4, by_word)
+        encoding = cls(definition, end_id, 2 if largest < 1 << 16 else 4, by_word)
+        if by_word:
+            added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+            marked = [f"It is{mark} etc{mark}" for mark in _MARKS]
+            trial = pa.array([" \t\n\v\f\r", *marked, *added])
+            if encoding.serializer()(trial) != replace(encoding, by_word=False).serializer()(trial):
+                raise ValueError(f"{path} gives other ids when it is applied word by word")
+        return encoding
 
     def serializer(self) -> Callable[[pa.Array], list[bytes]]:
         """A function from texts to their serialized id arrays, to be made once per task."""
@@ -85,11 +93,12 @@ class Encoding:
             return np.array(found.ids, f"<u{self.id_bytes}")
 
         divider_ids = encode(_DIVIDER.decode())
+        divider_id = divider_ids[0] if len(divider_ids) == 1 else -1
 
         def encode_together(words: list[bytes]) -> list[bytes]:
             """One call for many words is far cheaper, unless one of them holds the divider."""
             ids = encode(_DIVIDER.join(words).decode())
-            cuts = (np.flatnonzero(np.isin(ids, divider_ids)) * self.id_bytes).tolist()
+            cuts = (np.flatnonzero(ids == divider_id) * self.id_bytes).tolist()
             if len(cuts) != len(words) - 1:
                 return [encode(word.decode()).tobytes() for word in words]
             starts, packed = [0, *(cut + self.id_bytes for cut in cuts)], ids.tobytes()
@@ -103,7 +112,7 @@ class Encoding:
 
         def serialize(texts: pa.Array) -> list[bytes]:
             if self.by_word:
-                return [ids + end for ids in known_words.encode(pc.ascii_split_whitespace(texts))]
+                return [ids + end for ids in known_words.encode(_words(texts))]
             return [encode(text).tobytes() + end for text in texts.to_pylist()]
 
         return serialize
@@ -184,6 +193,13 @@ class TokenStore:
         return runs.sortWithinPartitions("shard", "offset").mapInArrow(read_frames, schema)
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Cut at white space, and between a letter and a mark, so that "end." can reuse "end" too."""
+    return pc.ascii_split_whitespace(
+        pc.replace_substring_regex(texts, f"([a-zA-Z])([{re.escape(_MARKS)}])", r"\1 \2")
+    )
+
+
 def _train_dictionary(sample: DataFrame, encoding: Encoding, n_bytes: int) -> bytes:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         serialize = encoding.serializer()
@@ -191,7 +207,7 @@ def _train_dictionary(sample: DataFrame, encoding: Encoding, n_bytes: int) -> by
         try:
             dictionary = zstandard.train_dictionary(n_bytes, arrays).as_bytes()
         except zstandard.ZstdError:
-            # Too little to train on. Any bytes can serve as a dictionary, so the sample itself does.
+            # Too little to train on. Any bytes can serve as a dictionary, so the sample does.
             dictionary = (MAGIC + b"".join(arrays))[:n_bytes]
         yield pa.record_batch({"dictionary": [dictionary]})
 
@@ -207,7 +223,9 @@ def _shard_writer(folder: str, encoding: Encoding, dictionary: bytes, level: int
             return
         task, serialize = TaskContext.get(), encoding.serializer()
         shared = zstandard.ZstdCompressionDict(dictionary)
-        compressor = zstandard.ZstdCompressor(level, shared, write_checksum=True, write_dict_id=False)
+        compressor = zstandard.ZstdCompressor(
+            level, shared, write_checksum=True, write_dict_id=False
+        )
         file_system, root = _open_folder(folder)
         shard, start, offset = task.partitionId(), 0, HEADER_BYTES
         unfinished = f"{root}/_attempt-{task.taskAttemptId()}"

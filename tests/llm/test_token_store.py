@@ -37,7 +37,7 @@ def folder(spark, tmp_path_factory):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.one_of(st.text(), st.text(" \t\n\x1c\x85\xa0́Σİ's1.e^")))
+@given(st.one_of(st.text(), st.text(" \t\n\x1c\x85\xa0́Σİ's1.e^,_)")))
 def test_word_by_word_gives_the_ids_of_the_whole_text(text):
     assert np.frombuffer(SERIALIZE(pa.array([text]))[0], "<u2").tolist() == library_ids(text)
 
