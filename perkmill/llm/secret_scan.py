@@ -68,7 +68,14 @@ def frequent_words(docs: DataFrame, size: int = 20_000) -> list[str]:
     pattern = F.lit(r"(?<![a-z0-9])[a-z]{3,15}+(?![a-z0-9])")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), pattern, 0))
     counts = docs.select(F.explode(words).alias("word")).groupBy("word").count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+    counts = materialize(counts)
+    # A limit alone would fetch that many words from every task. The few distinct counts tell
+    # how frequent a word must be, and only the ties at that count are left to the limit.
+    levels = counts.groupBy("count").agg(F.count("*").alias("n"))
+    levels = levels.selectExpr("count", "sum(n) over (order by count desc) - n as n_above")
+    least = levels.where(F.col("n_above") < size).agg(F.min("count")).first()[0]
+    leaders = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word")
+    return [row.word for row in leaders.take(size)]
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
@@ -120,7 +127,10 @@ class SecretScanner:
         dictionary = tuple(sorted({*CODE_WORDS, *filter(None, words)}))
         columns = ["path", "before", "value", "after", "is_secret"]
         reviewed = findings.where("is_secret is not null").select(columns).distinct()
-        sample = reviewed.orderBy(F.xxhash64(F.lit(seed), *columns)).limit(max_findings)
+        reviewed, n_reviewed = materialize_and_measure(reviewed, F.count("*"))
+        lot = F.pmod(F.xxhash64(F.lit(seed), *columns), max(n_reviewed, 1))
+        drawn = reviewed.where(lot < max_findings).orderBy(lot, *columns)
+        sample = materialize(drawn.limit(max_findings))
         examples = _with_features(sample, dictionary).selectExpr("*", "double(is_secret) as label")
         examples, has_both = materialize_and_measure(examples, F.max("label") - F.min("label"))
         if not has_both:
