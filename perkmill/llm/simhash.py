@@ -87,8 +87,10 @@ def drop_near_duplicates(
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     staying = materialize(grouped.where("key = first").select("key").distinct())
-    single = top_per_group(boxed(docs, document_key()), ["key"], ["key"], 1, "copy")
-    return single.join(staying, "key", "left_semi").select("doc.*")
+    # With a key of exactly the stored type, window and join share one shuffle of the texts.
+    key = document_key().cast(staying.schema["key"].dataType)
+    single = top_per_group(boxed(docs, key), ["key"], ["key"], 1, "copy")
+    return single.join(staying, "key").select("doc.*")
 
 
 def fingerprint_links(

@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words,
 )
-from tests.support import values
+from tests.support import final_plan, values
 
 COPIES = [(i, f"{prose(i % 4 + 20, 900)} {prose(i, i % 3)}") for i in range(24)]
 ROWS = [*COPIES, (50, "Ab c"), (51, "aB\n c"), (52, "É"), (53, "é"), (54, prose(4, 40)), *ODD_ROWS]
@@ -77,11 +77,12 @@ def test_groups_match_brute_force(spark, as_on_a_cluster):
     assert sorted(values(groups), key=repr) == sorted(plain_components(), key=repr)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, as_on_a_cluster):
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, ROWS)))
     firsts = [doc_id for doc_id, _, first in set(plain_components()) if doc_id == first]
     assert values(kept, "doc_id") == sorted(firsts)
     assert_passed_through(kept)
+    assert final_plan(kept).count("Exchange hashpartitioning") == 2
 
 
 def test_an_empty_table_stays_empty(spark):
