@@ -10,13 +10,13 @@ Votes are added up before they are shuffled, and a host's pages never meet in on
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkmill.functions.columns import ColumnOrName
 from perkmill.llm.documents import or_empty, with_decisions
 from perkmill.llm.page_tree import Page
-from perkmill.operators.rows import top_per_group
+from perkmill.operators.joins import lookup_join
 from perkmill.sources.scratch import materialize
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
@@ -27,13 +27,11 @@ def host_of(url: ColumnOrName) -> Column:
     return F.regexp_extract(F.lower(or_empty(url)), _HOST, 1)
 
 
-def winning_paths(
-    pages: DataFrame, layouts_per_host: int = 3, min_votes: int = 2, min_share: float = 0.25
-) -> DataFrame:
+def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2) -> DataFrame:
     """``host, rank, path`` (a hash), ``readable_path`` and ``n_votes`` of each host's layouts.
 
-    A path wins with ``min_votes`` votes and ``min_share`` times those of the host's first; ties go
-    to the readable path that sorts first. Pages without a host or without text do not vote.
+    A path wins with ``min_votes`` votes and ``min_share`` of all its host's, so a host has only a
+    few. Ties go to the readable path that sorts first. Pages without a host or text do not vote.
     """
 
     @F.arrow_udf("path bigint, readable_path string")
@@ -46,11 +44,12 @@ def winning_paths(
     ballots = pages.select(host_of("url").alias("host"), vote.alias("vote"))
     ballots = ballots.select("host", "vote.*")
     counts = ballots.groupBy(ballots.columns).agg(F.count("path").alias("n_votes"))
-    counts = counts.where((F.col("host") != "") & (F.col("n_votes") >= max(min_votes, 1)))
-    order = [F.desc("n_votes"), "readable_path"]
-    leaders = top_per_group(counts, ["host"], order, layouts_per_host, "rank")
-    leaders = leaders.selectExpr("*", "max(n_votes) over (partition by host) as most")
-    return leaders.where(F.col("n_votes") >= min_share * F.col("most")).drop("most")
+    counts = materialize(counts.where("host != '' and n_votes > 0"))
+    needed = F.greatest(min_share * F.sum("n_votes"), F.lit(min_votes)).alias("needed")
+    judged = lookup_join(counts, counts.groupBy("host").agg(needed), ["host"], "inner")
+    by_votes = Window.partitionBy("host").orderBy(F.desc("n_votes"), "readable_path")
+    winners = judged.where("n_votes >= needed").drop("needed")
+    return winners.withColumn("rank", F.row_number().over(by_votes))
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
