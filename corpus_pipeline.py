@@ -17,7 +17,7 @@ from perkmill.llm.queries import PIECE_MODEL
 from perkmill.llm.segments import tokenizer_path
 from perkmill.llm.simhash import drop_near_duplicates
 from perkmill.sources.dataset import Dataset
-from perkmill.sources.scratch import materialize
+from perkmill.sources.scratch import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,5 +64,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
     docs = Dataset(spark, sf_dir).scan_table("documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        # A stage's own intermediate results go as soon as its output is written.
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
