@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -86,36 +85,35 @@ class NumberedNotes:
         def is_missing(number: int) -> bool:
             return not self._file_system.exists(self._path(number))
 
-        step = 1
-        while not is_missing(self._length + step):
-            self._length, step = self._length + step, 2 * step
-        unknown = range(self._length + 1, self._length + step)
-        self._length += bisect_left(unknown, True, key=is_missing)
-        return self._length
+        known, step = self._length, 1
+        while not is_missing(known + step):
+            known, step = known + step, 2 * step
+        known += bisect_left(range(known + 1, known + step), True, key=is_missing)
+        self._length = known
+        return known
 
-    def __reversed__(self) -> Iterator[str]:
-        return map(self._read, range(len(self), 0, -1))
+    def read(self, number: int) -> str:
+        last_number, text = self._last_read
+        if number != last_number:
+            stream = self._file_system.open(self._path(number))
+            try:
+                text = bytes(stream.readAllBytes()).decode()
+            finally:
+                stream.close()
+            self._last_read = number, text
+        return text
 
-    def append(self, text: str) -> None:
-        """Add the note after the last one seen. It fails if another writer has got there first."""
-        number, draft = self._length + 1, self._path(f"draft-{uuid.uuid4().hex}")
+    def add(self, number: int, text: str) -> None:
+        """Add the next note. This fails if another writer has taken its number meanwhile."""
+        draft = self._path(f"draft-{uuid.uuid4().hex}")
         stream = self._file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if len(self) >= number or not self._file_system.rename(draft, self._path(number)):
+        if len(self) != number - 1 or not self._file_system.rename(draft, self._path(number)):
             raise OSError(f"Could not add note {number} to {self.folder}; is another job writing?")
-        self._length, self._last_read = number, (number, text)
-
-    def _read(self, number: int) -> str:
-        if self._last_read[0] != number:
-            stream = self._file_system.open(self._path(number))
-            try:
-                self._last_read = number, bytes(stream.readAllBytes()).decode()
-            finally:
-                stream.close()
-        return self._last_read[1]
+        self._last_read = number, text
 
     def _path(self, name: int | str) -> JavaObject:
         return self._located[1].suffix(f"/{name}")

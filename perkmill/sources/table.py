@@ -72,7 +72,8 @@ class Table:
 
     def commits(self, after: int = 0) -> list[Commit]:
         """The finished writes with a number above ``after``, oldest first."""
-        commits = (self._as_commit(json.loads(note)["commit"]) for note in reversed(self._log))
+        notes = map(self._log.read, range(len(self._log), 0, -1))
+        commits = (self._as_commit(json.loads(note)["commit"]) for note in notes)
         return list(itertools.takewhile(lambda commit: commit.number > after, commits))[::-1]
 
     def exists(self) -> bool:
@@ -169,7 +170,7 @@ class Table:
     ) -> Commit:
         if done := self.find(tag):
             return done
-        state = self._state()
+        n_notes, state = len(self._log), self._state()
         if not self.is_open:
             rows = rows.to(self.schema)
         else:
@@ -186,7 +187,7 @@ class Table:
         self.write_files(rows, self._folder(number))
         commit = self._as_commit([number, kind, tag, self._written_parts(number)])
         _enter(state, commit, replaced)
-        self._log.append(json.dumps(state))
+        self._log.add(n_notes + 1, json.dumps(state))
 
         if self.part or kind == UPDATE:
             live = _live(state, commit.parts)
@@ -195,9 +196,9 @@ class Table:
         return commit
 
     def _state(self) -> dict:
-        if not (note := next(reversed(self._log), None)):
+        if not (n_notes := len(self._log)):
             return {"commit": None, "writers": {}, "live": {}, "part": self.part}
-        state = json.loads(note)
+        state = json.loads(self._log.read(n_notes))
         if state["part"] != self.part:
             raise ValueError(f"The table at {self.path} is cut into parts by {state['part']}")
         return state
