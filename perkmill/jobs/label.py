@@ -7,6 +7,7 @@ to be started again, and a finished one adds nothing. A failed write fails the j
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -119,6 +120,8 @@ def call_model(
         if not share.isEmpty():
             outcomes = batch_infer(share, make_predictor, retries, concurrency)
             calls.append(outcomes.where(~contains_any("error_text", retries.markers)))
+    if retries.max_attempts and (n_left := _not_stored(lots, CALL, calls).count()):
+        warnings.warn(f"Calls left for the next run after passing errors: {n_left}", stacklevel=2)
     return calls.read().where(F.col("pass_no") == pass_no)
 
 

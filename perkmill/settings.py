@@ -138,12 +138,16 @@ SEARCH_PHRASES = (
 
 # The cuisines, dining formats and promotion types that a restaurant can be given.
 LABEL_NAMES = {
-    CUISINE: "不限制 中式 台式 港式 日式 韓式 泰式 越式 東南亞 義式 法式 美式 歐式 墨西哥 素食",
+    CUISINE: (
+        "不限制", "中式", "台式", "港式", "日式", "韓式", "泰式", "越式",
+        "東南亞", "義式", "法式", "美式", "歐式", "墨西哥", "素食",
+    ),
     FORMAT: (
-        "火鍋 牛排 烤肉 鐵板燒 吃到飽 自助餐 速食 簡餐 早午餐 輕食 壽司 生魚片 串燒 "
-        "下午茶 甜點 烘焙 咖啡館 飲品 酒吧 餐酒館 景觀餐廳 合菜 特色餐廳 飯店餐廳 咖哩"
+        "火鍋", "牛排", "烤肉", "鐵板燒", "吃到飽", "自助餐", "速食", "簡餐", "早午餐",
+        "輕食", "壽司", "生魚片", "串燒", "下午茶", "甜點", "烘焙", "咖啡館", "飲品",
+        "酒吧", "餐酒館", "景觀餐廳", "合菜", "特色餐廳", "飯店餐廳", "咖哩",
     ),
-    PROMO: "免費贈送 同行優惠 帳單折扣 服務優惠 活動優惠 贈送點數 買幾送幾",
+    PROMO: ("免費贈送", "同行優惠", "帳單折扣", "服務優惠", "活動優惠", "贈送點數", "買幾送幾"),
 }
 
 # Words that point to a label besides its own name.
@@ -180,7 +184,7 @@ DEFAULT_VOCABULARY = Vocabulary(
     tuple(
         _default_label(name, dimension)
         for dimension, names in LABEL_NAMES.items()
-        for name in names.split()
+        for name in names
     )
 )
 

@@ -357,7 +357,8 @@ def test_a_rerun_repeats_only_the_calls_that_ended_in_a_passing_error(spark, war
 
     rows = [dict(brand_id=n, description="calm" if n else "busy") for n in range(40)]
     restaurants, once = input_table(spark, "restaurants", rows), RetryPolicy(max_attempts=1)
-    first = label.rewrite_descriptions(restaurants, busy_model, warehouse, retries=once)
+    with pytest.warns(UserWarning, match="passing errors: 1"):
+        first = label.rewrite_descriptions(restaurants, busy_model, warehouse, retries=once)
     assert values(first, "description") == ["busy", *["first"] * 39]
     assert len(warehouse.rewriting_calls.commits()) == label.MIN_CALL_COMMITS > 1
     second = label.rewrite_descriptions(restaurants, lambda *_: lambda _: "second", warehouse)
