@@ -76,9 +76,9 @@ def plainly_read(page: str) -> set[tuple]:
         return False if re.search(waived, text) else bool(re.search(demanded, text)) or None
 
     visible, found = re.sub("(?is)<!--.*?-->|<script.*?</script>", "", page), set()
-    for block in re.split(r"(?i)</?(?:p|li|br|div|h1|article|footer)\b[^>]*>", visible):
+    for block in re.split(r"(?i)</?(?:p|li|br|div|h1|title|article|footer)\b[^>]*>", visible):
         name, _, text = html.unescape(re.sub("<[^>]*>", "", block)).partition("：")
-        if text and not re.search("地址|營業時間|更新日期|心得|小提醒|朋友說|留言|補記", name):
+        if text.strip() and not re.search("地址|時間|日期|心得|提醒|朋友說|留言|補記|錯誤", name):
             text = unicodedata.normalize("NFKC", text)
             end = re.search(r"(?:至|期限:|有效到|活動期間[^~]*~)(民國)?(\d+)\D(\d+)\D(\d+)", text)
             day = end and str(date(int(end[2]) + 1911 * bool(end[1]), int(end[3]), int(end[4])))
@@ -95,7 +95,7 @@ def test_precision_and_recall_on_the_supplied_posts(spark, log):
     found = set(values(found, "url", "brand", "need_member", "expire_date"))
     pages = values(downloads, "url", "html")
     wanted = {(url, *offer) for url, page in pages for offer in plainly_read(page)}
-    assert len(found & wanted) >= 0.99 * max(len(found), len(wanted)) > 500
+    assert len(found & wanted) == len(found) == len(wanted) > 500
 
 
 def test_a_page_of_unclosed_tags_is_read_whole_and_quickly(spark):
