@@ -16,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perkmill.llm.documents import document_key, with_decisions, words_of
+from perkmill.llm.documents import WORD, document_key, with_decisions, words_of
 from perkmill.operators.joins import lookup_join
 from perkmill.operators.ordered import Ordered
+from perkmill.operators.rows import keep_first, with_computed
 from perkmill.sources.scratch import materialize, materialize_and_measure
 
 # The points are grouped in about this many cells, which turn the range lookup into an equi-join.
@@ -58,6 +59,29 @@ class Mix:
         rows = with_decisions(docs, document_key("source"), times.where("times > 0"), "inner")
         return rows.select("doc", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")
 
+    def blocks(self, docs: DataFrame) -> DataFrame:
+        """The mix as text: ``slot, source`` and the block's ``parts``, each a ``doc_id, text``.
+
+        Parts are cut between words and keep their spacing. Training reads them in slot order.
+        """
+        part = F.struct("slot", "position", "first_word", "n_words")
+        wanted = self.schedule.groupBy("key").agg(F.collect_list(part).alias("wanted"))
+        key = document_key("source").cast(wanted.schema["key"].dataType)
+        texts = docs.select(key.alias("key"), "text")
+        rows = keep_first(texts, ["key"], ["text"]).join(wanted, "key")
+        spaced_words = F.regexp_extract_all("text", F.lit(rf"\s*+{WORD}(?:\s++\z)?"), 0)
+
+        def with_text(one: Column) -> Column:
+            # The words of repeated rows follow each other, so numbers wrap around.
+            numbers = F.sequence(one["first_word"], one["first_word"] + one["n_words"] - 1)
+            taken = F.transform(numbers, lambda i: F.col("words")[i % F.size("words")])
+            return one.withField("text", F.array_join(taken, ""))
+
+        rows = with_computed(rows, "words", spaced_words)
+        parts = rows.select("key.source", "key.doc_id", F.inline(F.transform("wanted", with_text)))
+        placed = F.collect_list(F.struct("position", F.struct("doc_id", "text").alias("part")))
+        return parts.groupBy("slot", "source").agg(F.sort_array(placed)["part"].alias("parts"))
+
 
 def mix_sources(
     docs: DataFrame,

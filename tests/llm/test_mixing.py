@@ -84,6 +84,15 @@ def test_whole_documents_appear_as_often_as_they_are_taken(spark, mix):
     assert_passed_through(mixed)
 
 
+def test_the_blocks_in_slot_order_spell_the_texts(spark):
+    text = " one two\nthree  four five\n"
+    docs = documents(spark, [(1, text), (1, text), (2, None)])
+    blocks = mix_sources(docs, cyclic_weights(docs), share=1.5, block_words=4).blocks(docs)
+    texts = ["".join(part.text for part in row.parts) for row in blocks.orderBy("slot").collect()]
+    assert "".join(texts) == 3 * text
+    assert [len(words(one)) for one in texts] == [4, 4, 4, 3]
+
+
 def test_odd_rows_are_mixed_without_python(spark, written_plans):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     usage = mix_sources(docs, cyclic_weights(docs)).usage()
