@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.functions.columns import bind
-from perkmill.llm.documents import WORD, document_key, or_empty, with_decisions, words_of
+from perkmill.llm.documents import WORD, or_empty, words_of
 from perkmill.llm.quantile_sketch import build_sketches, quantiles
 from perkmill.operators.joins import lookup_join
 from perkmill.operators.rows import with_computed
@@ -73,21 +73,20 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     row gives one row and counts in the sketches, also a repeated one or one with a null id. An
     empty table gives no rows. Other columns are ignored.
     """
-    counts = materialize(measure(docs, rules))
-    return apply_thresholds(counts, thresholds(signal_sketches(counts, rules), rules), rules)
+    return _judged(measure(docs, rules).drop("doc"), rules)
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with all their columns."""
-    rejected = judge_documents(docs, rules).where("not kept").select("key").distinct()
-    key = document_key("lang", "source")
-    return with_decisions(docs, key, materialize(rejected), "left_anti").select("doc.*")
+    """The rows that ``judge_documents`` keeps, with all their columns.
+
+    They wait for the thresholds in the scratch space beside their counts, and need no join by id.
+    """
+    return _judged(measure(docs, rules), rules).where("kept").select("doc.*")
 
 
 def measure(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Each document's counts of words, characters and repeats, and the flag ``base_failed``."""
-    key = document_key("lang", "source").alias("key")
-    rows = docs.select(key, or_empty("text").alias("text"))
+    """Each ``doc`` with its counts of words, characters and repeats, and ``base_failed``."""
+    rows = docs.select(F.struct("*").alias("doc"), or_empty("text").alias("text"))
     rows = with_computed(rows, "words", words_of("text"))
     rows = with_computed(rows, "lines", F.filter(F.split("text", "\n"), lambda s: s.rlike(WORD)))
 
@@ -109,12 +108,12 @@ def measure(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
         "dup_line_chars": n_chars("lines") - n_chars(F.array_distinct("lines")),
         "n_doubled_words": F.expr("size(filter(words, (word, i) -> word = get(words, i - 1)))"),
     }
-    rows = rows.select("key", *(count.cast("bigint").alias(name) for name, count in counts.items()))
+    rows = rows.select("doc", *(count.cast("bigint").alias(name) for name, count in counts.items()))
     is_repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     return rows.selectExpr(
-        "key.doc_id",
-        "key.lang",
-        "key.source",
+        "doc.doc_id",
+        "doc.lang",
+        "doc.source",
         "*",
         f"n_words < {max(rules.min_words, 1)} or {is_repetitive} as base_failed",
     )
@@ -166,6 +165,11 @@ def apply_thresholds(
     )
 
 
+def _judged(counts: DataFrame, rules: QualityRules) -> DataFrame:
+    counts = materialize(counts)
+    return apply_thresholds(counts, thresholds(signal_sketches(counts, rules), rules), rules)
+
+
 def _values(rules: QualityRules) -> Column:
     pairs = ((F.lit(s.name), F.expr(s.value).cast("double")) for s in rules.signals)
     return F.array(*(F.struct(name.alias("signal"), value.alias("value")) for name, value in pairs))
