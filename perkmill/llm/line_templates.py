@@ -88,14 +88,17 @@ def template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> D
     matched = matched.selectExpr("key", "line_no", "nvl(template, shape) as template", "constant")
     matched = materialize(matched)
 
-    recurring = matched.groupBy("template").agg(
-        F.count_distinct("key.text_hash").alias("n_documents"),
-        F.min(F.struct("key", "line_no")).alias("first"),
+    per_text = matched.groupBy("template", "key.text_hash").agg(
+        F.min("key.doc_id").alias("doc_id"), F.min("line_no").alias("line_no")
+    )
+    recurring = per_text.groupBy("template").agg(
+        F.count("*").alias("n_documents"),
+        F.min(F.struct("doc_id", "text_hash", "line_no")).alias("first"),
     )
     recurring = recurring.where(F.col("n_documents") >= rules.min_documents)
     found = lookup_join(matched, recurring, ["template"], "inner")
     if rules.keep_first:
-        found = found.where(F.struct("key", "line_no") != F.col("first"))
+        found = found.where(F.struct("key.doc_id", "key.text_hash", "line_no") != F.col("first"))
     return found.select("key.doc_id", "key", "line_no", "template", "constant", "n_documents")
 
 
