@@ -21,6 +21,7 @@ import os
 import re
 import struct
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cache
 from pathlib import Path
@@ -37,7 +38,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from perkmill.llm.documents import or_empty
-from perkmill.llm.segments import SegmentCache, chunks
+from perkmill.llm.segments import CHUNK_BYTES, SegmentCache
 from perkmill.sources import files
 from perkmill.sources.scratch import materialize
 
@@ -167,7 +168,8 @@ class TokenStore:
         order = ["doc_id", F.xxhash64("text")]
         shards = texts.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
         write_shard = _shard_writer(self.folder, encoding, dictionary, level)
-        entries = materialize(shards.mapInArrow(write_shard, INDEX))
+        with _small_batches(self.spark):
+            entries = materialize(shards.mapInArrow(write_shard, INDEX))
 
         totals = entries.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
         earlier = totals.selectExpr("shard", "sum(n) over (order by shard) - n as n_earlier")
@@ -193,6 +195,18 @@ class TokenStore:
         return runs.sortWithinPartitions("shard", "offset").mapInArrow(read_frames, schema)
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """A task holds several copies of an Arrow batch, which would crowd out its cache of words."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, CHUNK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _words(texts: pa.Array) -> pa.ListArray:
     """Cut at white space, and between a letter and a mark, so that "end." can reuse "end" too."""
     return pc.ascii_split_whitespace(
@@ -211,8 +225,8 @@ def _train_dictionary(sample: DataFrame, encoding: Encoding, n_bytes: int) -> by
             dictionary = (MAGIC + b"".join(arrays))[:n_bytes]
         yield pa.record_batch({"dictionary": [dictionary]})
 
-    trained = sample.coalesce(1).mapInArrow(train, "dictionary binary").first()
-    return bytes(trained.dictionary) if trained else MAGIC
+    trained = sample.coalesce(1).mapInArrow(train, "dictionary binary").collect()
+    return bytes(trained[0].dictionary) if trained else MAGIC
 
 
 def _shard_writer(folder: str, encoding: Encoding, dictionary: bytes, level: int):
@@ -232,9 +246,8 @@ def _shard_writer(folder: str, encoding: Encoding, dictionary: bytes, level: int
         with file_system.open_output_stream(unfinished, buffer_size=1 << 20) as out:
             out.write(header)
             for batch in itertools.chain([first], batches):
-                texts, entries = batch["text"], []
-                arrays = (a for part in chunks(texts) for a in serialize(texts[part]))
-                for doc_id, ids in zip(batch["doc_id"].to_pylist(), arrays):
+                entries = []
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), serialize(batch["text"])):
                     n_tokens = len(ids) // encoding.id_bytes
                     n_bytes = out.write(compressor.compress(ids))
                     entries.append((doc_id, start, n_tokens, shard, offset, n_bytes))
