@@ -24,7 +24,7 @@ from perkmill.llm.documents import boxed, document_key, or_empty
 from perkmill.operators.components import connected_components
 from perkmill.operators.joins import lookup_join
 from perkmill.operators.rows import top_per_group
-from perkmill.sources.scratch import materialize
+from perkmill.sources.scratch import materialize, materialize_and_measure
 
 BITS = 64
 HASH_SEED = 42
@@ -33,6 +33,9 @@ LARGEST_DISTANCE = 4
 # The most fingerprints of one signature that are compared with each other.
 BUCKET_CAPACITY = 32
 
+# A task contracts all links that it holds, so the fuller the tasks, the fewer steps are needed.
+_LINKS_PER_TASK = 400_000
+
 _HASHES_AT_A_TIME = 1 << 14
 
 
@@ -127,7 +130,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     ids_first = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(ids_first).alias("least")))
 
-    components = connected_components(fingerprint_links(distinct, max_distance))
+    links = fingerprint_links(distinct, max_distance)
+    links, n_links = materialize_and_measure(links, F.count("*"))
+    components = connected_components(links.coalesce(n_links // _LINKS_PER_TASK + 1))
     named = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
     named = materialize(named)
     firsts = named.groupBy("component").agg(F.min("least").alias("least_linked"))
