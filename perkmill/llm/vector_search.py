@@ -4,7 +4,8 @@ Each dimension is cut into cells of about equal population, and a vector is appr
 byte per dimension. A search has two phases:
 
 1. Blocks of queries scan blocks of approximations. The cells' edges bound every score from both
-   sides, and only vectors that could still reach a query's k-th surest score are passed on.
+   sides, and only vectors that could still reach a query's k-th surest score are passed on. The
+   blocks are taken in growing waves, so that the bar from the few early ones prunes the many later.
 2. Exact vectors are fetched by a join, most promising bound first, in growing portions. Each exact
    score raises the bar, and the search ends when no unread vector can reach it.
 
@@ -20,9 +21,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructType
 
 from perkmill.operators.joins import lookup_join
 from perkmill.operators.rows import top_per_group
@@ -32,6 +33,9 @@ from perkmill.sources.scratch import materialize, materialize_and_measure
 # About how many numbers a block holds, and so does each matrix of bounds.
 BLOCK_NUMBERS = 1 << 20
 
+# Each wave of blocks and each portion of exact vectors is this many times the one before.
+_GROWTH = 8
+
 # Spark trims a group before the shuffle only up to this limit. Beyond it, all that is left is read.
 _LARGEST_PORTION = 1000
 
@@ -74,12 +78,19 @@ def top_k_inner_products(
 
     block_rows = max(1, block_numbers // len(edges[0]))
     n_query_blocks, n_vector_blocks = (n // block_rows + 1 for n in (n_queries, n_vectors))
-    query_tiles = _tiled(queries, "query_block", n_query_blocks, "vector_block", n_vector_blocks)
-    tiles = _tiled(approximations, "vector_block", n_vector_blocks, "query_block", n_query_blocks)
-    candidates = query_tiles.cogroup(tiles).applyInArrow(
-        _scanner(edges, k, skip_own_id, number),
-        f"query_id bigint, vec_id bigint, lower {number}, upper {number}",
-    )
+    scan = _scanner(edges, k, skip_own_id, number)
+    bounds = f"query_id bigint, vec_id bigint, lower {number}, upper {number}"
+    candidates = queries.sparkSession.range(0).select().to(StructType.fromDDL(bounds))
+    queries_by_block = queries.withColumn("query_block", _block(n_query_blocks))
+    approximations = approximations.withColumn("vector_block", _block(n_vector_blocks))
+    wave = range(1)
+    while wave:
+        bars = _bars(candidates, k).selectExpr("query_id as vec_id", "double(bar) as bar")
+        asking = _tiled(queries_by_block.join(bars, "vec_id", "left"), "vector_block", wave)
+        scanned = approximations.where(F.col("vector_block").between(wave[0], wave[-1]))
+        tiles = asking.cogroup(_tiled(scanned, "query_block", range(n_query_blocks)))
+        candidates = materialize(candidates.union(tiles.applyInArrow(scan, bounds)))
+        wave = range(wave.stop, min(_GROWTH * wave.stop, n_vector_blocks))
     return _refine(candidates, queries, vectors, k, number)
 
 
@@ -122,16 +133,26 @@ def _approximator(low: np.ndarray):
     return approximate
 
 
-def _tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-    """Put each row in one block of its own side, and send it to every block of the other side."""
+def _block(n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), n_blocks).cast("int")
+
+
+def _tiled(rows: DataFrame, other_side: str, blocks: range) -> GroupedData:
+    """Send each row to each of these blocks of the other side."""
     tile = ["query_block", "vector_block"]
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), n_own).cast("int"))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-        .repartition(n_tasks, *tile)
-        .groupBy(*tile)
-    )
+    numbers = F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))
+    return rows.withColumn(other_side, F.explode(numbers)).repartition(n_tasks, *tile).groupBy(tile)
+
+
+def _surest(candidates: DataFrame, k: int) -> DataFrame:
+    return top_per_group(candidates, ["query_id"], [F.desc("lower"), "vec_id"], k, "rank")
+
+
+def _bars(candidates: DataFrame, k: int) -> DataFrame:
+    """Per query, the score that ``k`` vectors are sure to reach, and the id of the last of them."""
+    last = _surest(candidates, k).where(F.col("rank") == k)
+    return last.selectExpr("query_id", "lower as bar", "vec_id as bar_id")
 
 
 def _scanner(edges: tuple[np.ndarray, np.ndarray], k: int, skip_own_id: bool, number: str):
@@ -145,6 +166,7 @@ def _scanner(edges: tuple[np.ndarray, np.ndarray], k: int, skip_own_id: bool, nu
     def scan(queries: pa.Table, approximations: pa.Table) -> pa.Table:
         approximations = approximations.sort_by("vec_id")
         ids, query_ids = approximations["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
+        bars = queries["bar"].fill_null(-np.inf).to_numpy()
         cells = np.frombuffer(b"".join(approximations["cells"].to_pylist()), np.uint8)
         centre, radius = (t[np.arange(width), cells.reshape(-1, width)].T for t in (centres, radii))
 
@@ -158,7 +180,7 @@ def _scanner(edges: tuple[np.ndarray, np.ndarray], k: int, skip_own_id: bool, nu
                 lower, upper = np.clip([np.ceil(lower), np.floor(upper)], -largest, largest)
             is_rival = (query_ids[i : i + step, None] != ids) | (not skip_own_id)
             can_win = _can_win(np.where(is_rival, lower, -np.inf), upper, k)
-            row, column = np.nonzero(can_win & is_rival)
+            row, column = np.nonzero(can_win & is_rival & (upper >= bars[i : i + step, None]))
             bounds = (bound[row, column].astype(score_type) for bound in (lower, upper))
             found.append((query_ids[i + row], ids[column], *bounds))
         columns = [np.concatenate(parts) for parts in zip(*found)]
@@ -182,22 +204,19 @@ def _refine(
     candidates: DataFrame, queries: DataFrame, vectors: DataFrame, k: int, number: str
 ) -> DataFrame:
     """Replace bounds by exact scores, best upper bound first, until only read vectors are left."""
-    pair, surest_first = ["query_id", "vec_id"], [F.desc("lower"), "vec_id"]
+    pair = ["query_id", "vec_id"]
     products = F.zip_with("query", "embedding", lambda a, b: F.zeroifnull(a * b))
     score = F.aggregate(products, F.lit(0).cast(number), lambda total, x: total + x)
     candidates, portion = candidates.withColumn("is_read", F.lit(False)), 2 * k
     while True:
-        candidates = materialize(candidates)
-        best = top_per_group(candidates, ["query_id"], surest_first, k, "rank")
-        bars = best.where(F.col("rank") == k).selectExpr("query_id", "lower bar", "vec_id bar_id")
-        alive = lookup_join(candidates, bars, ["query_id"]).where(
+        alive = lookup_join(candidates, _bars(candidates, k), ["query_id"]).where(
             "bar is null or upper > bar or (upper = bar and vec_id <= bar_id)"
         )
         alive, n_unread = materialize_and_measure(
             alive.select(candidates.columns), F.count_if(~F.col("is_read"))
         )
         if not n_unread:
-            return best.selectExpr("query_id", "rank", "vec_id", "lower as score")
+            return _surest(alive, k).selectExpr("query_id", "rank", "vec_id", "lower as score")
 
         wanted = alive.where("not is_read")
         if portion <= _LARGEST_PORTION:
@@ -211,4 +230,4 @@ def _refine(
             "nvl(score, upper) as upper",
             "is_read or score is not null as is_read",
         )
-        portion *= 8
+        candidates, portion = materialize(candidates), _GROWTH * portion

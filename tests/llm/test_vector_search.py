@@ -59,6 +59,9 @@ def test_the_scan_rules_out_most_vectors(spark, monkeypatch):
     rows = random_rows(3000, 16)
     candidates = values(top_k_inner_products(table(spark, rows[:10]), table(spark, rows)))
     assert 50 <= len(candidates) < 0.02 * 10 * len(rows)
+    # Alone, each of 300 blocks would pass on at least five vectors for each query.
+    in_blocks = top_k_inner_products(table(spark, rows[:10]), table(spark, rows), block_numbers=160)
+    assert in_blocks.count() < 0.3 * 300 * 5 * 10
     assert all(low <= np.dot(rows[q][1], rows[v][1]) <= high for q, v, low, high in candidates)
 
 
