@@ -32,7 +32,7 @@ ID_TYPE = "<i4"
 _WORD_MARK = "▁"
 _WORDS_PER_CHECK = 64
 
-# A byte that UTF-8 never has. It is put before each run of word marks.
+# A byte that UTF-8 never has. It stands between the segments of a text.
 _CUT = b"\xff"
 
 
@@ -70,7 +70,12 @@ class PieceEncoder:
                 self._byte_ids[int(piece[1:-1], 16)] = _packed(number)
             elif not (library.is_control(number) or library.is_unknown(number)):
                 self._costs[piece], self._ids[piece] = -library.get_score(number), _packed(number)
-        self._spans_words = any(_WORD_MARK in piece.lstrip(_WORD_MARK) for piece in self._ids)
+        # Replacements that put a cut wherever no piece of this vocabulary can reach across.
+        self._cuts, mark = [], _WORD_MARK.encode()
+        if not any(_WORD_MARK in piece.lstrip(_WORD_MARK) for piece in self._ids):
+            self._cuts += [(mark, _CUT + mark), (mark + _CUT, mark)]
+        if not any("\n" in piece for piece in self._ids):
+            self._cuts += [(b"\n", _CUT + b"\n" + _CUT)]
         self._cache = SegmentCache(lambda segments: map(self._encode_segment, segments))
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -81,9 +86,8 @@ class PieceEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         marked = [self.library.normalize(text).encode() for text in texts]
-        if not self._spans_words:
-            mark = _WORD_MARK.encode()
-            marked = [one.replace(mark, _CUT + mark).replace(mark + _CUT, mark) for one in marked]
+        for plain, cut in self._cuts:
+            marked = [text.replace(plain, cut) for text in marked]
         return self._cache.encode(pc.split_pattern(pa.array(marked, pa.binary()), _CUT))
 
     def _encode_segment(self, segment: bytes) -> bytes:
@@ -97,7 +101,7 @@ class PieceEncoder:
 
     def _check(self, words: list[bytes]) -> None:
         groups = (words[i : i + _WORDS_PER_CHECK] for i in range(0, len(words), _WORDS_PER_CHECK))
-        texts = [b"".join(group).decode().replace(_WORD_MARK, " ") for group in groups]
+        texts = [b"\n".join(group).decode().replace(_WORD_MARK, " ") for group in groups]
         for text, packed in zip(texts, self._encode(texts)):
             if packed != self.library.encode_as_numpy(text).astype(ID_TYPE).tobytes():
                 raise ValueError(
