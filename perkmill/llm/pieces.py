@@ -76,7 +76,7 @@ class PieceEncoder:
             self._cuts += [(mark, _CUT + mark), (mark + _CUT, mark)]
         if not any("\n" in piece for piece in self._ids):
             self._cuts += [(b"\n", _CUT + b"\n" + _CUT)]
-        self._cache = SegmentCache(lambda segments: map(self._encode_segment, segments))
+        self._cache = SegmentCache()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text, without begin and end ids."""
@@ -88,7 +88,8 @@ class PieceEncoder:
         marked = [self.library.normalize(text).encode() for text in texts]
         for plain, cut in self._cuts:
             marked = [text.replace(plain, cut) for text in marked]
-        return self._cache.encode(pc.split_pattern(pa.array(marked, pa.binary()), _CUT))
+        segments = pc.split_pattern(pa.array(marked, pa.binary()), _CUT)
+        return self._cache.encode(segments, lambda new: map(self._encode_segment, new))
 
     def _encode_segment(self, segment: bytes) -> bytes:
         symbols = merge_symbols(segment.decode(), self._costs.get)
@@ -146,6 +147,7 @@ def encode_documents(
                 if decode:
                     columns.append(_decoded(encoder.library, ids))
                 yield pa.StructArray.from_arrays(columns, list(added))
+            pa.default_memory_pool().release_unused()
 
     # The UDF is one expression, so Spark runs it once for all the fields.
     encoded = encode_pieces(or_empty(F.make_valid_utf8("text")))

@@ -31,12 +31,13 @@ def chunks(values: pa.Array) -> Iterator[slice]:
 class SegmentCache:
     """Packed ids of texts, cut into segments whose ids do not depend on their neighbours."""
 
-    def __init__(self, encode_segments: Callable[[list[bytes]], Iterable[bytes]]):
-        self._encode_segments = encode_segments
+    def __init__(self):
         self._known: dict[bytes, bytes] = {}
         self.last_encoded: list[bytes] = []
 
-    def encode(self, texts: pa.ListArray) -> list[bytes]:
+    def encode(
+        self, texts: pa.ListArray, encode_segments: Callable[[list[bytes]], Iterable[bytes]]
+    ) -> list[bytes]:
         """Each text is a list of segments in UTF-8. Only the distinct ones leave Arrow."""
         known = self._known
         if len(known) > CACHED_SEGMENTS:
@@ -44,6 +45,6 @@ class SegmentCache:
         numbered = texts.flatten().cast(pa.binary()).dictionary_encode()
         distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         self.last_encoded = new = list(itertools.filterfalse(known.__contains__, distinct))
-        known.update(zip(new, self._encode_segments(new), strict=True))
+        known.update(zip(new, encode_segments(new), strict=True))
         ids = pa.array(list(map(known.__getitem__, distinct)), pa.binary()).take(numbered.indices)
         return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, ids), b"").to_pylist()

@@ -109,11 +109,11 @@ class Encoding:
             calls = (words[i : i + _WORDS_PER_CALL] for i in range(0, len(words), _WORDS_PER_CALL))
             return itertools.chain.from_iterable(map(encode_together, calls))
 
-        known_words = SegmentCache(encode_words)
+        known_words = SegmentCache()
 
         def serialize(texts: pa.Array) -> list[bytes]:
             if self.by_word:
-                return [ids + end for ids in known_words.encode(_words(texts))]
+                return [ids + end for ids in known_words.encode(_words(texts), encode_words)]
             return [encode(text).tobytes() + end for text in texts.to_pylist()]
 
         return serialize
