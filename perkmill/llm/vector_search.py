@@ -50,7 +50,7 @@ def top_k_inner_products(
     vectors: DataFrame,
     k: int = 5,
     skip_own_id: bool = True,
-    n_cells: int = 64,
+    n_cells: int = 256,
     block_numbers: int = BLOCK_NUMBERS,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` highest scores, or all if fewer.

@@ -30,7 +30,7 @@ def random_rows(n: int, width: int) -> list[tuple]:
     return list(enumerate(np.random.default_rng(n).integers(-99, 99, (n, width)).tolist()))
 
 
-@pytest.mark.parametrize("n_cells", [4, 64])
+@pytest.mark.parametrize("n_cells", [4, 64, 256])
 def test_ties_copies_and_ragged_vectors_match_brute_force(spark, n_cells):
     rows = random_rows(400, 8) + [(i, [90] * 8) for i in range(400, 600)]
     odd = [(-1, [0] * 8), (-2, []), (-3, [500]), (-4, [1] * 11)]
