@@ -42,7 +42,8 @@ class TemplateRules:
     tokens after the leading ones are divided evenly among the other fields.
     ``similarity`` and ``min_constant``: the share and the number of a line's fields that must stay
     constant, which keeps short sentences with a common beginning from forming a template.
-    ``keep_first``: spare each template's first line in the document with the smallest id.
+    ``keep_first``: spare each template's first line in the document with the smallest id, and in
+    the exact copies of that document, so that document deduplication still finds them equal.
     """
 
     min_documents: int = 5
@@ -62,7 +63,7 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
 
     Lines end at ``\\n`` and may be of any length. The other lines keep their order and spacing, and
     lines without a word always stay. A null text stays null, and a text that loses every line
-    becomes empty. Repeated rows are treated alike, null ids are ids, and an empty table stays
+    becomes empty. Equal texts are treated alike, null ids are ids, and an empty table stays
     empty. All other columns pass through, except that ``n_chars`` follows a changed text.
     """
     dropped = template_lines(docs, rules).groupBy("key").agg(F.collect_set("line_no").alias("gone"))
@@ -93,12 +94,12 @@ def template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> D
     )
     recurring = per_text.groupBy("template").agg(
         F.count("*").alias("n_documents"),
-        F.min(F.struct("doc_id", "text_hash", "line_no")).alias("first"),
+        F.min(F.struct("doc_id", "text_hash", "line_no")).dropFields("doc_id").alias("first"),
     )
     recurring = recurring.where(F.col("n_documents") >= rules.min_documents)
     found = lookup_join(matched, recurring, ["template"], "inner")
     if rules.keep_first:
-        found = found.where(F.struct("key.doc_id", "key.text_hash", "line_no") != F.col("first"))
+        found = found.where(F.struct("key.text_hash", "line_no") != F.col("first"))
     return found.select("key.doc_id", "key", "line_no", "template", "constant", "n_documents")
 
 

@@ -65,9 +65,9 @@ def test_recurrence_counts_distinct_texts(spark):
     assert cleaned(spark, texts) == [*four, *five, *others]
 
 
-def test_the_first_line_of_a_template_can_be_spared(spark):
-    texts = [f"Viewed {i} times\nViewed 99 times" for i in range(6)]
-    assert cleaned(spark, texts, keep_first=True) == ["Viewed 0 times", *[""] * 5]
+def test_the_first_line_of_a_template_can_be_spared_in_all_copies_of_its_text(spark):
+    texts = [f"Viewed {i} times\nViewed 99 times" for i in [*range(6), 0]]
+    assert cleaned(spark, texts, keep_first=True) == ["Viewed 0 times", *[""] * 5, "Viewed 0 times"]
 
 
 def test_odd_rows_keep_their_columns(spark):

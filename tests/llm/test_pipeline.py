@@ -38,6 +38,13 @@ def test_the_decisions_of_every_stage_take_effect(spark):
     assert_passed_through(encoded)
 
 
+def test_copies_are_still_copies_after_line_deduplication(spark):
+    texts = [f"{prose(i, 25)}\n{prose(99, 25)}" for i in (0, 0, 1, 1, 2, 3, 4)]
+    lean = corpus_pipeline.dedup_lines(spark, documents(spark, list(enumerate(texts))), "")
+    single = corpus_pipeline.dedup_documents(spark, materialize(lean), "")
+    assert values(single, "doc_id") == [0, 2, 4, 5, 6]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
