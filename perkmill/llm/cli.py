@@ -7,11 +7,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perkmill.llm.documents import WORD, WORD_OR_IDEOGRAPH
 from perkmill.llm.line_templates import TemplateRules, drop_template_lines
 from perkmill.llm.main_text import extract_main_text
 from perkmill.llm.mixing import mix_sources
 from perkmill.llm.pieces import encode_documents
-from perkmill.llm.quality import keep_good_documents
+from perkmill.llm.quality import QualityRules, keep_good_documents
 from perkmill.llm.secret_scan import SecretScanner, find_candidates, frequent_words, redact
 from perkmill.llm.sharding import assign_shards, write_shards
 from perkmill.llm.simhash import drop_near_duplicates
@@ -36,7 +37,11 @@ def build_parser() -> argparse.ArgumentParser:
         return dict(required=True, help=meaning, **settings)
 
     command("main-text", "Add the article text to pages with url and html.")
-    command("quality", "Keep the documents that pass the quality rules.")
+    command(
+        "quality",
+        "Keep the documents that pass the quality rules.",
+        ideographs=dict(action="store_true", help="count Chinese and Japanese characters as words"),
+    )
     command("dedup-lines", "Remove recurring lines.", keep_first=dict(action="store_true"))
     command("dedup", "Keep one of each group of near duplicates.", bits=dict(type=int, default=2))
     command(
@@ -73,7 +78,8 @@ def _run(rows: DataFrame, options: argparse.Namespace) -> DataFrame | None:
         case "main-text":
             return extract_main_text(rows)
         case "quality":
-            return keep_good_documents(rows)
+            word = WORD_OR_IDEOGRAPH if options.ideographs else WORD
+            return keep_good_documents(rows, QualityRules(word=word))
         case "dedup-lines":
             return drop_template_lines(rows, TemplateRules(keep_first=options.keep_first))
         case "dedup":

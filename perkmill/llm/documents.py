@@ -13,14 +13,18 @@ from perkmill.operators.joins import lookup_join
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Chinese and Japanese are written without spaces, so each of their characters stands for a word.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
+WORD_OR_IDEOGRAPH = rf"[{_UNSPACED}]|[^\x20\x09-\x0D\u3000{_UNSPACED}]+"
+
 
 def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(as_column(text), F.lit(""))
 
 
-def words_of(text: ColumnOrName) -> Column:
-    """The runs of characters between ASCII white space; none for null."""
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+def words_of(text: ColumnOrName, word: str = WORD) -> Column:
+    """The matches of ``word``, by default the runs between ASCII white space; none for null."""
+    return F.regexp_extract_all(or_empty(text), F.lit(word), 0)
 
 
 def document_key(*more: str) -> Column:

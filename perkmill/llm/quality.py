@@ -55,6 +55,9 @@ class QualityRules:
     ``window_words`` that it has twice. The thresholds lie ``reach`` interquartile ranges beyond
     the quartiles of the documents that pass. A language and source with under ``min_group_size``
     of them takes the quartiles of the whole language.
+
+    ``word`` is the pattern of a word. Chinese and Japanese need ``documents.WORD_OR_IDEOGRAPH``,
+    or each of their paragraphs would count as one word.
     """
 
     min_words: int = 20
@@ -63,6 +66,7 @@ class QualityRules:
     reach: float = 3.0
     min_group_size: int = 50
     signals: tuple[Signal, ...] = SIGNALS
+    word: str = WORD
 
 
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -87,7 +91,7 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
 def measure(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Each ``doc`` with its counts of words, characters and repeats, and ``base_failed``."""
     rows = docs.select(F.struct("*").alias("doc"), or_empty("text").alias("text"))
-    rows = with_computed(rows, "words", words_of("text"))
+    rows = with_computed(rows, "words", words_of("text", rules.word))
     rows = with_computed(rows, "lines", F.filter(F.split("text", "\n"), lambda s: s.rlike(WORD)))
 
     def n_chars(parts: Column | str) -> Column:

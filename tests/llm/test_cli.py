@@ -6,7 +6,8 @@ from perkmill.llm import cli
 from perkmill.llm.queries import PIECE_MODEL, WORD_TOKENIZER
 from perkmill.llm.segments import tokenizer_path
 from perkmill.llm.token_store import TokenStore
-from tests.support import data_folder
+from tests.llm.corpus import documents, prose
+from tests.support import data_folder, values
 
 FOLDER = data_folder("sf0.001")
 DOCUMENTS = f"{FOLDER}/documents.parquet"
@@ -33,6 +34,13 @@ def test_commands_chain_from_documents_to_token_files(spark, run, tmp_path):
     assert 0 < TokenStore(spark, stored).read().count() == counts[0] < counts[1] < counts[2]
 
 
+def test_chinese_prose_passes_the_quality_filter_by_its_ideographs(spark, run, tmp_path):
+    post, source = "上週末和朋友去巷口的火鍋店慶生，湯頭清爽，店員還送了壽星一盤肉。", str(tmp_path / "in")
+    rows = [(1, post, "zh"), (2, "快來點我領紅包" * 9, "zh"), (3, "好吃", "zh"), (4, prose(0, 30), "en")]
+    documents(spark, [(*row, "blog") for row in rows]).write.parquet(source)
+    assert values(spark.read.parquet(run("quality", source, "--ideographs")), "doc_id") == [1, 4]
+
+
 def test_pages_and_embeddings(spark, run):
     pages = spark.read.parquet(run("main-text", f"{FOLDER}/pages.parquet"))
     assert pages.where("text != ''").count() == pages.count() > 0

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from perkmill.llm.documents import WORD_OR_IDEOGRAPH, words_of
 from perkmill.llm.quality import judge_documents, keep_good_documents
 from perkmill.llm.quantile_sketch import RELATIVE_ERROR, build_sketches, merge_sketches, quantiles
 from tests.llm.corpus import (
@@ -65,6 +66,12 @@ def test_thresholds_follow_language_and_source(spark, as_on_a_cluster):
     assert values(verdicts, "doc_id", "failed_signals") == [(r[0], s) for r, s in rejected.items()]
 
 
+def test_ideographs_can_count_as_words(spark):
+    docs = documents(spark, [(1, "壽星 free　cake，5折 𠮷の"), (2, None)])
+    found = docs.withColumn("words", words_of("text", WORD_OR_IDEOGRAPH))
+    assert values(found, "doc_id", "words") == [(1, "壽 星 free cake，5 折 𠮷 の".split()), (2, [])]
+
+
 def test_filtering_keeps_whole_rows_and_tells_equal_ids_apart(spark):
     rows = [(1, prose(1, 40)), (1, prose(1, 40)), (1, "short"), (None, prose(2, 40)), (None, None)]
     kept = keep_good_documents(with_clashing_columns(documents(spark, rows)))
