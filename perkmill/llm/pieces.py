@@ -6,8 +6,8 @@ agenda (Kudo and Richardson, "SentencePiece", 2018). No piece reaches across the
 so words are merged apart, and a task merges each distinct word once.
 
 The sentencepiece library reads the model, normalises and decodes. It also checks the agenda: in
-every Arrow batch, all newly merged words are encoded by both, and a difference fails the job.
-Nothing is shuffled.
+every Arrow batch, all newly merged words, or on request all whole texts, are encoded by both, and a
+difference fails the job. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -78,10 +78,13 @@ class PieceEncoder:
             self._cuts += [(b"\n", _CUT + b"\n" + _CUT)]
         self._cache = SegmentCache()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str], check_texts: bool = False) -> list[bytes]:
         """The packed ids of each text, without begin and end ids."""
         encoded = self._encode(texts)
-        self._check(self._cache.last_encoded)
+        if check_texts:
+            self._check(texts, encoded)
+        else:
+            self._check_words(self._cache.last_encoded)
         return encoded
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -100,10 +103,13 @@ class PieceEncoder:
             raise ValueError(f"The model has no piece for {character!r}, and no byte fallback")
         return b"".join(self._byte_ids[byte] for byte in character.encode())
 
-    def _check(self, words: list[bytes]) -> None:
+    def _check_words(self, words: list[bytes]) -> None:
         groups = (words[i : i + _WORDS_PER_CHECK] for i in range(0, len(words), _WORDS_PER_CHECK))
         texts = [b"\n".join(group).decode().replace(_WORD_MARK, " ") for group in groups]
-        for text, packed in zip(texts, self._encode(texts)):
+        self._check(texts, self._encode(texts))
+
+    def _check(self, texts: list[str], encoded: list[bytes]) -> None:
+        for text, packed in zip(texts, encoded):
             if packed != self.library.encode_as_numpy(text).astype(ID_TYPE).tobytes():
                 raise ValueError(
                     "The merges differ from the sentencepiece library's. Only BPE models without "
@@ -117,12 +123,14 @@ def encode_documents(
     add_ends: bool = True,
     packed: bool = False,
     decode: bool = False,
+    check_texts: bool = False,
 ) -> DataFrame:
     """Add ``ids`` and ``n_tokens`` for the whole ``text`` of every row, however long.
 
     ``add_ends`` puts the model's begin and end ids around each text. ``packed`` gives the ids as
     little-endian 32-bit integers in one binary value, not as an array. ``decode`` also adds the
-    text that the ids stand for, as ``decoded``.
+    text that the ids stand for, as ``decoded``. With ``check_texts`` the library checks every whole
+    text and not just each new word, which is slower but also proves the cuts between the words.
 
     A null text is an empty one. Every row gives one row, also a repeated one, and an empty table
     gives none. Other columns pass through, except those that have the name of an added one.
@@ -138,7 +146,8 @@ def encode_documents(
         begin, end = (_packed(number) if add_ends and number >= 0 else b"" for number in ends)
         for texts in batches:
             for part in chunks(texts):
-                blobs = [begin + blob + end for blob in encoder.encode(texts[part].to_pylist())]
+                bare = encoder.encode(texts[part].to_pylist(), check_texts)
+                blobs = [begin + blob + end for blob in bare]
                 ids = [np.frombuffer(blob, ID_TYPE) for blob in blobs]
                 columns = [
                     pa.array(blobs) if packed else pa.array(ids, pa.list_(pa.int32())),

@@ -48,9 +48,18 @@ def test_the_library_catches_a_wrong_merge(monkeypatch):
         pieces.PieceEncoder(Path(MODEL).read_bytes()).encode(["the"])
 
 
-def test_odd_rows_are_encoded_and_decoded_as_by_the_library(spark):
+def test_a_check_of_whole_texts_also_covers_words_that_were_merged_earlier():
+    used = pieces.PieceEncoder(Path(MODEL).read_bytes())
+    assert used.encode(["one two"]) == used.encode(["one two"], check_texts=True)
+    used._cache._known["▁two".encode()] = b""
+    with pytest.raises(ValueError, match="differ from the sentencepiece"):
+        used.encode(["one two"], check_texts=True)
+
+
+@pytest.mark.parametrize("check_texts", [False, True])
+def test_odd_rows_are_encoded_and_decoded_as_by_the_library(spark, check_texts):
     docs = with_clashing_columns(documents(spark, ODD_ROWS)).selectExpr("*", "1 ids", "2 decoded")
-    encoded = pieces.encode_documents(docs, MODEL, decode=True)
+    encoded = pieces.encode_documents(docs, MODEL, decode=True, check_texts=check_texts)
     rows = encoded.withColumn("again", pieces.decode_ids("ids", MODEL)).collect()
     assert len(rows) == len(ODD_ROWS)
     for row in rows:
