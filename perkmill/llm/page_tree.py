@@ -19,6 +19,10 @@ BLOCKS = CONTAINERS | frozenset(
 NEVER_OPEN = frozenset(
     "area base body br col embed head hr html img input link meta param source track wbr".split()
 )
+# Tags that only style text. They are often left open or misnested, so they stay out of the tree.
+STYLING = frozenset("b big em font i mark s small strike strong sub sup tt u".split())
+# Elements that head a section or a table, so that "header" in their class is not the page's.
+CAPTIONS = frozenset("caption h2 h3 h4 h5 h6 th thead".split())
 # The open elements that a start tag ends, besides a paragraph.
 ENDED_BY = {
     "li": {"li"},
@@ -85,6 +89,7 @@ class Element:
     last_run: int | None = None
     is_clutter: bool = False
     is_comment: bool = False
+    is_code: bool = False
     holds_main: bool = False
     holds_heading: bool = False
     holds_blocks: bool = False
@@ -171,7 +176,10 @@ class Page:
             while tag in BLOCKS and current.block.tag in {"p", *ENDED_BY.get(tag, ())}:
                 close(current.block.tag)
             if tag in BLOCKS or attributes[-2:].strip("\"' ") != "/":
-                current = _element(tag, attributes, current, len(self._runs))
+                element = _element(tag, attributes, current, len(self._runs))
+                if tag in STYLING and not element.is_clutter:
+                    continue
+                current = element
                 # By the HTML standard, an article within an article is a comment or a teaser.
                 current.is_clutter |= tag == "article" and n_open[tag] > 0
                 self._elements.append(current)
@@ -216,7 +224,11 @@ class Page:
                 element.is_clutter = False
             elif is_links and element.tag in BLOCKS and not element.holds_heading:
                 element.is_clutter |= element.tag != "p"
-            element.is_clutter |= element.parent.is_clutter
+            around = element.parent
+            # The title belongs to its article, also if the rest of the article's header does not.
+            if element.tag == "h1" and around.tag == "header" and around.parent.tag == "article":
+                around = around.parent
+            element.is_clutter |= around.is_clutter
 
     def _score(self) -> None:
         """Text counts in full for its nearest container, and for less with each one further out.
@@ -239,6 +251,7 @@ def _element(tag: str, markup: str, parent: Element, first_run: int) -> Element:
     element.block = element if tag in BLOCKS else parent.block
     element.holds_main, element.holds_heading = tag == "main", tag in ("article", "h1")
     element.is_article = tag == "article"
+    element.is_code = tag in ("code", "pre") or (parent.is_code and tag not in BLOCKS)
     if markup:
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
         classes = sorted(filterfalse(_STATE_CLASS.match, attributes.get("class", "").split()))
@@ -247,6 +260,11 @@ def _element(tag: str, markup: str, parent: Element, first_run: int) -> Element:
         # The id of a heading or paragraph tells of its topic, not of its place in the layout.
         named = " ".join([*classes, role, own_id if tag in CONTAINERS | {"ul", "ol"} else ""])
         words = {word.lower() for word in _NAME_WORD.findall(named)}
+        if parent.is_code and element.is_code:
+            # A highlighter's classes, such as "comment", name parts of the program.
+            words.clear()
+        elif tag in CAPTIONS or parent.tag in CAPTIONS:
+            words.discard("header")
         style = attributes.get("style", "").replace(" ", "").lower()
         is_hidden = "hidden" in attributes or "display:none" in style
         element.is_clutter |= is_hidden or not words.isdisjoint(CLUTTER_WORDS)

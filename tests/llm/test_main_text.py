@@ -55,6 +55,27 @@ def test_unusual_layouts(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<div><font size=2><article><p>{}</font> on<p>last</article></div>", "{} on\nlast"),
+        ("<article><header><h1><b>T</b></h1>by me</header><p>{}</article>", "T\n{}"),
+        ("<article><p>{}<pre><code>x <span class='token comment'># y</span>", "{}\nx # y"),
+        ("<article><h2 class=section-header>Part</h2><p>{}</article>", "Part\n{}"),
+        ("<article><p>{}<table><thead><tr class=header><th>A</thead><tr><td>1", "{}\nA\n1"),
+        ("<article><p>{} <small class=ad>Buy</small><code>x<div class=ad>Buy</div>", "{} x"),
+        ("<article><p>{}</p><article><header><h1>Teaser</h1></header></article>", "{}"),
+    ],
+)
+def test_parts_of_the_article_are_told_from_clutter_that_looks_alike(html, text):
+    assert main_text(html.format(LONG)) == text.format(LONG)
+
+
+def test_styling_that_is_left_open_does_not_change_the_vote():
+    tidy, sloppy = (Page(f"<b>Site{end}<div class=a>{LONG}</div>").best() for end in ("</b>", ""))
+    assert (sloppy.path, sloppy.readable_path()) == (tidy.path, "body > div.a")
+
+
 @pytest.mark.parametrize(
     "layout",
     [
