@@ -38,13 +38,16 @@ CODE_WORDS = tuple(
 )
 
 # A private key block, the password in a URL, a value given to a telling name, or any long token.
+# A quoted value runs to its closing quote, so that redaction leaves no part of it behind.
 _CANDIDATE = re.compile(
-    r"""(-----BEGIN[A-Z ]{1,20}PRIVATE[ ]KEY-----[\w+/=\s\\]*+(?:-----END[A-Z ]{1,30}-----)?)
-    | ://[^\s:/@]{1,64}:([^\s/@]{3,}+)@
+    r"""(-----BEGIN[A-Z ]{1,20}PRIVATE[ ]KEY(?:[ ]BLOCK)?-----
+        (?:\r?\n[A-Z][\w-]*+:[ ][^\r\n]*+)*+ [\w+/=\s\\]*+ (?:-----END[A-Z ]{1,30}-----)?)
+    | ://[^\s:/@]{0,64}:([^\s/@]{3,}+)@
     | (?<![\w+/-]) (?:
-        (?=[\w-]{3,64}+["']?[ ]?[:=])
-        [\w-]*?(?i:key|token|secret|passw|pwd|credential|auth)[\w-]*+["']?[ ]?[:=]>?[ ]?["']?
-        (?:(?i:bearer|basic)[ ])?+([^\s"',;]{6,}+)
+        (?=[\w-]{3,64}+["']?[ \t]*+[:=])
+        [\w-]*?(?i:key|token|secret|passw|pwd|credential|auth)[\w-]*+["']?
+        [ \t]*+(?::=|[:=]>?)[ \t]*+["']? (?:(?i:bearer|basic)[ ])?+
+        ((?<=")[^\s"]{6,}+(?=") | (?<=')[^\s']{6,}+(?=') | [^\s"',;]{6,}+)
         | ([\w+/-]{16,}+(?:\.[\w-]{10,}+)*+={0,2})
     )""",
     re.VERBOSE | re.ASCII,

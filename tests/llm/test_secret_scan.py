@@ -57,6 +57,24 @@ def test_candidates_are_found_with_their_place(spark):
     assert all(text.startswith(value, start) for start, value in found)
 
 
+def test_candidates_cover_the_whole_secret_in_less_common_forms(spark):
+    def block(kind: str, headers: str) -> str:
+        return f"-----BEGIN {kind}-----\n{headers}\n\nbWFkZSB1cA==\n-----END {kind}-----"
+
+    forms = [
+        ("password     =\t{}\nuser = me", "hunter22"),
+        ('token := "{}"', "a1b2c3d4"),
+        ('{{"passwd":"{}","user":"me"}}', "abc123,d;e'f"),
+        ("pwd='{}';", 'a,b"c;d'),
+        ("redis://:{}@cache:6379", "s3cr3t"),
+        ("{}\nnext", block("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00")),
+        ("{}\nnext", block("PGP PRIVATE KEY BLOCK", "Version: 1.0")),
+    ]
+    docs = documents(spark, [(i, form.format(value)) for i, (form, value) in enumerate(forms)])
+    wanted = [(i, value) for i, (_, value) in enumerate(forms)]
+    assert values(find_candidates(docs), "doc_id", "value") == wanted
+
+
 def test_only_secrets_are_reported_and_redacted(spark, scanner):
     text = f"{'😀 river ' * 20_000}token = {{}} stone checksum = {KEY} apple"
     leaks, clean = (
