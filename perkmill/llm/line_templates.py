@@ -3,16 +3,17 @@
 As in the Drain log parser (He et al., 2017), a line descends a tree of fixed depth, by its token
 count and then by its leading tokens, and is compared only with the lines of its leaf. Drain
 compares them one after another. Here the leaf's lines vote instead, so the outcome does not depend
-on their order, and a leaf of any size is only ever counted, never gathered:
+on their order, and no task has to hold more than a tile of a leaf:
 
 1. Tokens that hold a digit are variable from the start.
 2. Any one of the leading tokens may take the tree's wildcard branch. Of the leaves that a line
    reaches in this way, it settles in the busiest.
-3. Each field of a line is scored by how many texts of the leaf have that value in that place. The
-   best-supported fields stay constant, and the others become wildcards.
-4. Lines whose template recurs in enough documents are dropped.
+3. A line that shares too few tokens with the other lines of its leaf is a template of its own.
+4. The others vote: each token is scored by how many of their texts have it in that place. Lines
+   with the same best-supported tokens form a template, with wildcards wherever they differ.
+5. Lines whose template recurs in enough documents are dropped.
 
-Until the last step, lines travel as hashes.
+Until the last step, lines travel as hashes, with one field per token however long the line is.
 """
 
 from __future__ import annotations
@@ -25,11 +26,14 @@ from pyspark.sql import functions as F
 from perkmill.functions.columns import bind
 from perkmill.llm.documents import document_key, with_decisions, words_of
 from perkmill.operators.joins import lookup_join
-from perkmill.operators.rows import keep_first, with_computed
+from perkmill.operators.rows import with_computed
 from perkmill.sources.scratch import materialize
 
 WILDCARD = "<*>"
 
+# About how many lines and tokens of a leaf are held together. Results do not depend on them.
+TILE_LINES, TILE_TOKENS = 256, 65_536
+
 
 @dataclass(frozen=True)
 class TemplateRules:
@@ -38,9 +42,7 @@ class TemplateRules:
     ``min_documents``: in how many documents a template must occur. Documents with the same text
     count once, because whole copies are a matter for document deduplication.
     ``leading_tokens``: the depth of the tree below the token count.
-    ``n_fields``: a line with up to this many tokens has one field per token. In a longer line, the
-    tokens after the leading ones are divided evenly among the other fields.
-    ``similarity`` and ``min_constant``: the share and the number of a line's fields that must stay
+    ``similarity`` and ``min_constant``: the share and the number of a line's tokens that must stay
     constant, which keeps short sentences with a common beginning from forming a template.
     ``keep_first``: spare each template's first line in the document with the smallest id, and in
     the exact copies of that document, so that document deduplication still finds them equal.
@@ -48,14 +50,13 @@ class TemplateRules:
 
     min_documents: int = 5
     leading_tokens: int = 3
-    n_fields: int = 12
     similarity: float = 0.6
     min_constant: int = 4
     keep_first: bool = False
 
     def __post_init__(self):
-        if self.min_documents < 2 or not 0 < self.leading_tokens < self.n_fields:
-            raise ValueError("Need min_documents >= 2 and 0 < leading_tokens < n_fields")
+        if self.min_documents < 2 or self.leading_tokens < 1:
+            raise ValueError("Need min_documents >= 2 and leading_tokens >= 1")
 
 
 def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -84,9 +85,11 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
 def template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """The lines to drop: ``doc_id, line_no`` (from 0), ``template`` (a hash), ``n_documents``."""
     lines = materialize(_parsed_lines(docs, rules))
-    members = materialize(lookup_join(lines, _leaves(lines, rules), ["shape"], "inner"))
-    matched = lookup_join(members, _templates(members, rules), ["shape"])
-    matched = matched.selectExpr("key", "line_no", "nvl(template, shape) as template", "constant")
+    members = lines.select("key", "line_no", "shape")
+    members = materialize(lookup_join(members, _leaves(lines, rules), ["shape"], "inner"))
+    voters = materialize(_voters(materialize(_shapes(lines, members, rules))))
+    matched = lookup_join(members, _templates(voters, rules), ["shape"])
+    matched = matched.selectExpr("key", "line_no", "nvl(template, shape) as template")
     matched = materialize(matched)
 
     per_text = matched.groupBy("template", "key.text_hash").agg(
@@ -100,29 +103,23 @@ def template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> D
     found = lookup_join(matched, recurring, ["template"], "inner")
     if rules.keep_first:
         found = found.where(F.struct("key.text_hash", "line_no") != F.col("first"))
-    return found.select("key.doc_id", "key", "line_no", "template", "constant", "n_documents")
+    return found.select("key.doc_id", "key", "line_no", "template", "n_documents")
 
 
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """The templates written out, with ``n_documents``, to see what would be dropped."""
     lines = template_lines(docs, replace(rules, keep_first=False))
-    examples = keep_first(lines, ["template"], ["key", "line_no"])
-    found = F.collect_list(F.struct("line_no", "constant", "n_documents")).alias("found")
-    rows = with_decisions(docs, document_key(), examples.groupBy("key").agg(found), "inner")
+    found = F.collect_list(F.struct("line_no", "template", "n_documents")).alias("found")
+    rows = with_decisions(docs, document_key(), lines.groupBy("key").agg(found), "inner")
     rows = with_computed(rows, "lines", F.split("doc.text", "\n"))
     rows = rows.selectExpr("inline(transform(found, one -> (one, lines[one.line_no] as line)))")
-    rows = with_computed(rows, "tokens", _masked_tokens(F.col("line")))
-    leading, n_tokens = rules.leading_tokens, F.size("tokens")
-
-    def shown(token: Column, i: Column) -> Column:
-        run = F.ceil((i - leading + 1.0) * (rules.n_fields - leading) / (n_tokens - leading))
-        in_run = (i >= leading) & (n_tokens > rules.n_fields)
-        field = F.when(in_run, leading + run - 1).otherwise(i)
-        return F.when(F.array_contains("one.constant", field), token).otherwise(WILDCARD)
-
-    template = F.array_join(F.transform("tokens", shown), " ")
-    template = F.when(F.isnull("one.constant"), F.array_join("tokens", " ")).otherwise(template)
-    return rows.select(template.alias("template"), "one.n_documents").distinct()
+    tokens = F.posexplode(_masked_tokens(F.col("line"))).alias("place", "token")
+    shown = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD)
+    places = rows.select("one.*", tokens).groupBy("template", "n_documents", "place")
+    templates = places.agg(shown.alias("shown")).groupBy("template", "n_documents")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "shown")))["shown"]
+    templates = templates.agg(F.array_join(in_order, " ").alias("written"))
+    return templates.selectExpr("written as template", "n_documents").distinct()
 
 
 def _parsed_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -131,20 +128,13 @@ def _parsed_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     lines = lines.select("key", F.posexplode_outer("lines").alias("line_no", "line"))
     lines = with_computed(lines, "tokens", _masked_tokens(F.col("line")))
 
-    n_tokens, leading = F.size("tokens").cast("bigint"), rules.leading_tokens
-    n_runs = rules.n_fields - leading
-    cuts = [*map(F.lit, range(leading))]
-    cuts += [leading + F.floor((n_tokens - leading) * i / n_runs) for i in range(n_runs + 1)]
-    runs = [F.hash(F.slice("tokens", a + 1, b - a)) for a, b in zip(cuts, cuts[1:])]
-    fields = F.when(n_tokens > rules.n_fields, F.array(*runs)).otherwise(
-        F.transform("tokens", lambda token: F.hash(token))
-    )
+    n_tokens = F.size("tokens").cast("bigint")
     return lines.where(n_tokens > 0).select(
         "key",
         "line_no",
         n_tokens.alias("n_tokens"),
         F.xxhash64("tokens").alias("shape"),
-        fields.alias("fields"),
+        F.transform("tokens", lambda token: F.hash(token)).alias("fields"),
     )
 
 
@@ -163,7 +153,7 @@ def _masked_tokens(line: Column) -> Column:
 
 
 def _leaves(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The ``leaf`` of each ``shape``, unless all its leaves have too few lines for a template."""
+    """Each ``shape``'s ``leaf`` and its ``n_lines``, unless all its leaves have too few lines."""
     places = range(rules.leading_tokens)
     paths = [
         F.xxhash64("n_tokens", F.lit(wild), *(F.get("fields", i) for i in places if i != wild))
@@ -172,27 +162,77 @@ def _leaves(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     visits = lines.select("shape", F.explode(F.array(*paths)).alias("leaf"))
     busy = visits.groupBy("leaf").count().where(F.col("count") >= rules.min_documents)
     reached = lookup_join(visits, busy, ["leaf"], "inner")
-    return reached.groupBy("shape").agg(F.max(F.struct("count", "leaf"))["leaf"].alias("leaf"))
+    busiest = F.max(F.struct(F.col("count").alias("n_lines"), "leaf")).alias("busiest")
+    return reached.groupBy("shape").agg(busiest).select("shape", "busiest.*")
 
 
-def _templates(members: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The ``template`` and its ``constant`` fields, for each ``shape`` that shares enough."""
-    shapes = members.groupBy("shape", "leaf", "fields").agg(
+def _shapes(lines: DataFrame, members: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each ``shape`` in a leaf once, with its ``tile`` and how many constant tokens it needs."""
+    placed = members.groupBy("shape", "leaf", "n_lines").agg(
         F.count_distinct("key.text_hash").alias("n_texts")
     )
-    needed = F.greatest(F.ceil(F.size("fields") * rules.similarity), F.lit(rules.min_constant))
-    places = F.transform("fields", lambda value, field: F.xxhash64("leaf", field, value))
-    cells = materialize(shapes).select(
+    shapes = lines.groupBy("shape").agg(F.first("fields").alias("fields")).join(placed, "shape")
+    n_lines, n_tokens = F.col("n_lines"), F.size("fields")
+    n_tiles = F.ceil(F.greatest(n_lines / TILE_LINES, n_lines * n_tokens / TILE_TOKENS))
+    needed = F.greatest(F.ceil(n_tokens * rules.similarity), F.lit(rules.min_constant))
+    return shapes.where(n_tokens > needed).select(
         "shape",
+        "leaf",
+        "fields",
         "n_texts",
         needed.cast("int").alias("needed"),
-        F.posexplode(places).alias("field", "cell"),
+        F.xxhash64("leaf", F.pmod("shape", n_tiles)).alias("tile"),
+        n_tiles.alias("n_tiles"),
     )
+
+
+def _cells(leaf: Column, fields: Column) -> Column:
+    """One hash for each token of a line, in its place and its leaf."""
+    return F.transform(fields, lambda value, field: F.xxhash64(leaf, field, value))
+
+
+def _voters(shapes: DataFrame) -> DataFrame:
+    """The shapes of which ``needed`` cells occur in other shapes too.
+
+    Only these can have a template in common with another shape, which rules out most prose.
+    Repeats within a tile are found by sorting, so only leaves of several tiles shuffle their cells.
+    """
+    cell = F.explode(_cells(F.col("leaf"), F.col("fields"))).alias("cell")
+    spread = shapes.where("n_tiles > 1").select("tile", cell)
+    repeated = spread.groupBy("cell").count().where("count > 1").select("cell")
+    across = lookup_join(spread, repeated, ["cell"], "inner")
+
+    line = F.struct("shape", "leaf", "fields", "n_texts", "needed").alias("line")
+    tiles = shapes.select("tile", line).unionByName(across, allowMissingColumns=True)
+    tiles = tiles.groupBy("tile").agg(
+        F.collect_list("line").alias("lines"), F.collect_set("cell").alias("across")
+    )
+
+    def cells_of(line: Column) -> Column:
+        return _cells(line["leaf"], line["fields"])
+
+    def repeats(cells: Column) -> Column:
+        return F.filter(cells, lambda cell, i: cell == F.get(cells, i + 1))
+
+    def shares_enough(line: Column) -> Column:
+        return F.size(F.array_intersect("shared", cells_of(line))) >= line["needed"]
+
+    within = bind(F.sort_array(F.flatten(F.transform("lines", cells_of))), repeats)
+    tiles = with_computed(tiles, "shared", F.array_union(within, "across"))
+    return tiles.select(F.inline(F.filter("lines", shares_enough)))
+
+
+def _templates(voters: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The ``template`` of each ``shape`` that shares enough: its ``needed`` best-supported cells.
+
+    Taking more would part lines that agree in enough tokens, for differing in one of the others.
+    """
+    places = F.posexplode(_cells(F.col("leaf"), F.col("fields"))).alias("field", "cell")
+    cells = voters.select("shape", "n_texts", "needed", places)
     support = cells.groupBy("cell").agg(F.sum("n_texts").alias("support"))
     support = support.where(F.col("support") >= rules.min_documents)
-    votes = F.sort_array(F.collect_list(F.struct("support", "cell", "field")), asc=False)
+    votes = F.sort_array(F.collect_list(F.struct("support", "field", "cell")), asc=False)
     ranked = lookup_join(cells, support, ["cell"], "inner").groupBy("shape", "needed")
     ranked = ranked.agg(votes.alias("votes")).where("size(votes) >= needed")
-    constant = F.expr("filter(votes, vote -> vote.support >= get(votes, needed - 1).support)")
-    template = F.xxhash64(F.sort_array(constant["cell"]))
-    return ranked.select("shape", template.alias("template"), constant["field"].alias("constant"))
+    template = F.xxhash64(F.slice("votes.cell", 1, F.col("needed")))
+    return ranked.select("shape", template.alias("template"))

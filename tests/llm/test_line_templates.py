@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from perkmill.llm import line_templates
 from perkmill.llm.line_templates import TemplateRules, drop_template_lines, recurring_templates
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -18,6 +20,10 @@ def cleaned(spark, texts: list[str], **rules) -> list[str]:
     return [text for _, text in values(result, "doc_id", "text")]
 
 
+def varied(line: str, places: range, filler: str) -> str:
+    return " ".join(filler if i in places else word for i, word in enumerate(line.split()))
+
+
 def test_templates_go_whatever_fills_their_fields(spark, as_on_a_cluster):
     def boilerplate(i: int) -> list[str]:
         name, topic = prose(1000 + i, 2).split()
@@ -45,10 +51,29 @@ def test_templates_can_be_written_out(spark):
     assert values(recurring_templates(docs)) == [
         ("Page <*>", 6),
         ("User <*> logged in today", 6),
-        ("a b c d e f g h i j k <*> <*>", 6),
+        ("a b c d e f g h i j k l <*>", 6),
     ]
 
 
+def test_scattered_variable_words_do_not_hide_a_template_of_any_length(spark):
+    def lines(filler: str) -> list[str]:
+        return [varied(prose(n, n), range(4, n, 3), filler) for n in (20, 208, 5000)]
+
+    texts = ["\n".join([*lines(filler), filler]) for filler in "VWXYZ"]
+    assert cleaned(spark, texts) == list("VWXYZ")
+    found = recurring_templates(documents(spark, list(enumerate(texts))))
+    assert set(values(found)) == {(line, 5) for line in lines("<*>")}
+
+
+@pytest.mark.parametrize("tile_lines", [1, 256])
+def test_similarity_is_counted_in_tokens_however_a_leaf_is_tiled(spark, monkeypatch, tile_lines):
+    monkeypatch.setattr(line_templates, "TILE_LINES", tile_lines)
+    enough = [varied(prose(1, 100), range(20, 100, 2), filler) for filler in "VWXYZ"]
+    one_short = [varied(prose(2, 100), range(18, 100, 2), filler) for filler in "VWXYZ"]
+    stranger = f"{prose(1, 3)} {prose(3, 97)}"
+    assert cleaned(spark, [*enough, *one_short, stranger]) == [*[""] * 5, *one_short, stranger]
+
+
 def test_lines_that_only_resemble_each_other_stay(spark):
     texts = [
         f"It was the {prose(i, 7)}\n{i} {i * i} 7\nOf the {prose(50 + i, 3).replace(' ', '')}"
