@@ -41,6 +41,9 @@ class TemplateRules:
 
     ``min_documents``: in how many documents a template must occur. Documents with the same text
     count once, because whole copies are a matter for document deduplication.
+    ``long_tokens`` and ``min_long_documents``: a line of more tokens than the former does not recur
+    by chance, so the latter count is enough for it. Below ``min_documents`` it is a copied passage
+    rather than boilerplate, and its first line is spared as with ``keep_first``.
     ``leading_tokens``: the depth of the tree below the token count.
     ``similarity`` and ``min_constant``: the share and the number of a line's tokens that must stay
     constant, which keeps short sentences with a common beginning from forming a template.
@@ -53,10 +56,12 @@ class TemplateRules:
     similarity: float = 0.6
     min_constant: int = 4
     keep_first: bool = False
+    long_tokens: int = 50
+    min_long_documents: int = 2
 
     def __post_init__(self):
-        if self.min_documents < 2 or self.leading_tokens < 1:
-            raise ValueError("Need min_documents >= 2 and leading_tokens >= 1")
+        if min(self.min_documents, self.min_long_documents) < 2 or self.leading_tokens < 1:
+            raise ValueError("Need min_documents, min_long_documents >= 2 and leading_tokens >= 1")
 
 
 def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -85,24 +90,24 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
 def template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """The lines to drop: ``doc_id, line_no`` (from 0), ``template`` (a hash), ``n_documents``."""
     lines = materialize(_parsed_lines(docs, rules))
-    members = lines.select("key", "line_no", "shape")
+    members = lines.select("key", "line_no", "shape", "min_texts")
     members = materialize(lookup_join(members, _leaves(lines, rules), ["shape"], "inner"))
     voters = materialize(_voters(materialize(_shapes(lines, members, rules))))
     matched = lookup_join(members, _templates(voters, rules), ["shape"])
-    matched = matched.selectExpr("key", "line_no", "nvl(template, shape) as template")
+    matched = matched.selectExpr("key", "line_no", "min_texts", "nvl(template, shape) as template")
     matched = materialize(matched)
 
-    per_text = matched.groupBy("template", "key.text_hash").agg(
+    per_text = matched.groupBy("template", "min_texts", "key.text_hash").agg(
         F.min("key.doc_id").alias("doc_id"), F.min("line_no").alias("line_no")
     )
-    recurring = per_text.groupBy("template").agg(
+    recurring = per_text.groupBy("template", "min_texts").agg(
         F.count("*").alias("n_documents"),
         F.min(F.struct("doc_id", "text_hash", "line_no")).dropFields("doc_id").alias("first"),
     )
-    recurring = recurring.where(F.col("n_documents") >= rules.min_documents)
+    recurring = recurring.where("n_documents >= min_texts").drop("min_texts")
     found = lookup_join(matched, recurring, ["template"], "inner")
-    if rules.keep_first:
-        found = found.where(F.struct("key.text_hash", "line_no") != F.col("first"))
+    spares_first = F.lit(rules.keep_first) | (F.col("n_documents") < rules.min_documents)
+    found = found.where(~spares_first | (F.struct("key.text_hash", "line_no") != F.col("first")))
     return found.select("key.doc_id", "key", "line_no", "template", "n_documents")
 
 
@@ -123,16 +128,21 @@ def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules())
 
 
 def _parsed_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each line with a word: its token count, and hashes of its ``fields`` and its ``shape``."""
+    """Each line with a word: its token count, and hashes of its ``fields`` and its ``shape``.
+
+    ``min_texts`` is the number of distinct texts from which a line of its length is recurring.
+    """
     lines = docs.select(document_key().alias("key"), F.split("text", "\n").alias("lines"))
     lines = lines.select("key", F.posexplode_outer("lines").alias("line_no", "line"))
     lines = with_computed(lines, "tokens", _masked_tokens(F.col("line")))
 
     n_tokens = F.size("tokens").cast("bigint")
+    if_long = F.when(n_tokens > rules.long_tokens, rules.min_long_documents)
     return lines.where(n_tokens > 0).select(
         "key",
         "line_no",
         n_tokens.alias("n_tokens"),
+        F.least(if_long, F.lit(rules.min_documents)).alias("min_texts"),
         F.xxhash64("tokens").alias("shape"),
         F.transform("tokens", lambda token: F.hash(token)).alias("fields"),
     )
@@ -159,8 +169,8 @@ def _leaves(lines: DataFrame, rules: TemplateRules) -> DataFrame:
         F.xxhash64("n_tokens", F.lit(wild), *(F.get("fields", i) for i in places if i != wild))
         for wild in places
     ]
-    visits = lines.select("shape", F.explode(F.array(*paths)).alias("leaf"))
-    busy = visits.groupBy("leaf").count().where(F.col("count") >= rules.min_documents)
+    visits = lines.select("shape", "min_texts", F.explode(F.array(*paths)).alias("leaf"))
+    busy = visits.groupBy("leaf", "min_texts").count().where("count >= min_texts").drop("min_texts")
     reached = lookup_join(visits, busy, ["leaf"], "inner")
     busiest = F.max(F.struct(F.col("count").alias("n_lines"), "leaf")).alias("busiest")
     return reached.groupBy("shape").agg(busiest).select("shape", "busiest.*")
@@ -168,7 +178,7 @@ def _leaves(lines: DataFrame, rules: TemplateRules) -> DataFrame:
 
 def _shapes(lines: DataFrame, members: DataFrame, rules: TemplateRules) -> DataFrame:
     """Each ``shape`` in a leaf once, with its ``tile`` and how many constant tokens it needs."""
-    placed = members.groupBy("shape", "leaf", "n_lines").agg(
+    placed = members.groupBy("shape", "leaf", "n_lines", "min_texts").agg(
         F.count_distinct("key.text_hash").alias("n_texts")
     )
     shapes = lines.groupBy("shape").agg(F.first("fields").alias("fields")).join(placed, "shape")
@@ -180,6 +190,7 @@ def _shapes(lines: DataFrame, members: DataFrame, rules: TemplateRules) -> DataF
         "leaf",
         "fields",
         "n_texts",
+        "min_texts",
         needed.cast("int").alias("needed"),
         F.xxhash64("leaf", F.pmod("shape", n_tiles)).alias("tile"),
         n_tiles.alias("n_tiles"),
@@ -202,7 +213,7 @@ def _voters(shapes: DataFrame) -> DataFrame:
     repeated = spread.groupBy("cell").count().where("count > 1").select("cell")
     across = lookup_join(spread, repeated, ["cell"], "inner")
 
-    line = F.struct("shape", "leaf", "fields", "n_texts", "needed").alias("line")
+    line = F.struct("shape", "leaf", "fields", "n_texts", "min_texts", "needed").alias("line")
     tiles = shapes.select("tile", line).unionByName(across, allowMissingColumns=True)
     tiles = tiles.groupBy("tile").agg(
         F.collect_list("line").alias("lines"), F.collect_set("cell").alias("across")
@@ -228,9 +239,9 @@ def _templates(voters: DataFrame, rules: TemplateRules) -> DataFrame:
     Taking more would part lines that agree in enough tokens, for differing in one of the others.
     """
     places = F.posexplode(_cells(F.col("leaf"), F.col("fields"))).alias("field", "cell")
-    cells = voters.select("shape", "n_texts", "needed", places)
-    support = cells.groupBy("cell").agg(F.sum("n_texts").alias("support"))
-    support = support.where(F.col("support") >= rules.min_documents)
+    cells = voters.select("shape", "n_texts", "min_texts", "needed", places)
+    support = cells.groupBy("cell", "min_texts").agg(F.sum("n_texts").alias("support"))
+    support = support.where("support >= min_texts").drop("min_texts")
     votes = F.sort_array(F.collect_list(F.struct("support", "field", "cell")), asc=False)
     ranked = lookup_join(cells, support, ["cell"], "inner").groupBy("shape", "needed")
     ranked = ranked.agg(votes.alias("votes")).where("size(votes) >= needed")

@@ -90,6 +90,13 @@ def test_recurrence_counts_distinct_texts(spark):
     assert cleaned(spark, texts) == [*four, *five, *others]
 
 
+def test_a_long_line_recurs_from_its_second_text_and_keeps_its_first_occurrence(spark):
+    long, short, own, form = prose(1, 51), prose(2, 50), prose(3, 60), prose(4, 80)
+    first = f"{long}\n{short}\n{own}\n{own}\n{form}"
+    texts = [first, f"{short}\n{long}", first, f"Other\n{varied(form, range(4, 80, 5), 'X')}"]
+    assert cleaned(spark, texts) == [first, short, first, "Other"]
+
+
 def test_the_first_line_of_a_template_can_be_spared_in_all_copies_of_its_text(spark):
     texts = [f"Viewed {i} times\nViewed 99 times" for i in [*range(6), 0]]
     assert cleaned(spark, texts, keep_first=True) == ["Viewed 0 times", *[""] * 5, "Viewed 0 times"]
