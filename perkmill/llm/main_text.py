@@ -60,6 +60,9 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     sidebars, notices, adverts, forms, scripts, styles and comments are left out. References are
     decoded, white space within a block becomes one space, and blocks are joined by ``\\n``.
 
+    All containers on the article's path are read in page order, or the ``article`` around them.
+    Only on a path of nameless layout tags, which side columns share, is the best one read alone.
+
     Null or empty HTML gives an empty text, and broken or cut-off HTML is read as far as it goes.
     A page with a null ``url`` is judged alone. Every row gives one row and casts one vote, also a
     repeated one. An empty table stays empty. Other columns pass through, except those that have

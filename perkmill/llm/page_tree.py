@@ -21,6 +21,8 @@ NEVER_OPEN = frozenset(
 )
 # Tags that only style text. They are often left open or misnested, so they stay out of the tree.
 STYLING = frozenset("b big em font i mark s small strike strong sub sup tt u".split())
+# Tags that arrange a page and say nothing of what they hold.
+LAYOUT = frozenset("center div form table tbody td tr".split())
 # Elements that head a section or a table, so that "header" in their class is not the page's.
 CAPTIONS = frozenset("caption h2 h3 h4 h5 h6 th thead".split())
 # The open elements that a start tag ends, besides a paragraph.
@@ -131,19 +133,35 @@ class Page:
         return max(among, key=lambda element: element.score, default=None)
 
     def text(self, container: Element) -> str:
-        """The blocks of the container and of its siblings with the same classes, one per line."""
+        """The blocks of the article that the container is a part of, one per line."""
         blocks: list[list[str]] = []
-        for part in self.containers:
-            is_namesake = part.parent is container.parent and part.name == container.name
-            if part is container or (is_namesake and part.name != part.tag):
-                blocks.append([])
-                for holder, run in self._runs[part.first_run : part.last_run]:
-                    if run is None:
-                        blocks.append([])
-                    elif not holder.is_clutter:
-                        blocks[-1].append(unescape(_OVERLONG_NUMBER.sub("\ufffd", run)))
+        for part in self._parts(container):
+            blocks.append([])
+            for holder, run in self._runs[part.first_run : part.last_run]:
+                if run is None:
+                    blocks.append([])
+                elif not holder.is_clutter:
+                    blocks[-1].append(unescape(_OVERLONG_NUMBER.sub("\ufffd", run)))
         return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 
+    def _parts(self, container: Element) -> list[Element]:
+        """All containers on its path in page order, or the articles around them if several.
+
+        A path of nothing but nameless layout tags leads to side columns as well as to the article,
+        so there the container stands alone.
+        """
+        steps, element = [], container
+        while element.parent:
+            steps.append(element)
+            element = element.parent
+        if all(step.name in LAYOUT and not (step.is_article or step.holds_main) for step in steps):
+            return [container]
+        parts = [part for part in self.containers if part.path == container.path]
+        if len(parts) > 1 and any(step.tag == "article" for step in steps):
+            while parts[0].tag != "article":
+                parts = list(dict.fromkeys(part.parent for part in parts))
+        return parts
+
     def _read(self, html: str) -> None:
         current, n_open, position = self._elements[0], Counter(), 0
         current.block = current

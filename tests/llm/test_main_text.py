@@ -71,6 +71,23 @@ def test_parts_of_the_article_are_told_from_clutter_that_looks_alike(html, text)
     assert main_text(html.format(LONG)) == text.format(LONG)
 
 
+@pytest.mark.parametrize(
+    "layout, part, title",
+    [
+        ("<article><h1>T</h1>{}</article>", "<div class=row><div class=text>{1}</div></div>", "T"),
+        ("<article><h1>T</h1>{}</article>", "<div><div><p>{1}</div></div>", "T"),
+        ("<div>{}</div>", "<div class=row><div class=text>{1}</div></div>", None),
+        ("<div>{}</div>", "<div id=part-{0}>{1}</div>", None),
+        ("<div class=post>{}</div>", "<div><p>{1}</div>", None),
+    ],
+)
+def test_an_article_in_several_containers_is_read_whole_and_in_order(layout, part, title):
+    texts = [prose(1, 55), prose(2, 65), prose(3, 50)]
+    parts = "<div class=ad>Buy</div>".join(part.format(*one) for one in enumerate(texts))
+    html = f"{layout.format(parts)}<div class=side>Elsewhere</div>"
+    assert main_text(html) == "\n".join(filter(None, [title, *texts]))
+
+
 def test_styling_that_is_left_open_does_not_change_the_vote():
     tidy, sloppy = (Page(f"<b>Site{end}<div class=a>{LONG}</div>").best() for end in ("</b>", ""))
     assert (sloppy.path, sloppy.readable_path()) == (tidy.path, "body > div.a")
