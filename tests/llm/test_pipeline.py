@@ -11,7 +11,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import values
+from tests.support import final_plan, values
 
 
 def test_the_decisions_of_every_stage_take_effect(spark):
@@ -45,6 +45,16 @@ def test_copies_are_still_copies_after_line_deduplication(spark):
     assert values(single, "doc_id") == [0, 2, 4, 5, 6]
 
 
+def test_near_deduplication_broadcasts_neither_signatures_nor_keys(spark, configure, written_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    docs = documents(spark, [(i, prose(i % 3, 25)) for i in range(6)])
+    single = corpus_pipeline.dedup_documents(spark, docs, "")
+    signatures, midpoints = (plan for plan in written_plans if "Generate explode" in plan)
+    for plan in (signatures, midpoints, final_plan(single)):
+        assert "Broadcast" not in plan
+    assert values(single, "doc_id") == [0, 1, 2]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
