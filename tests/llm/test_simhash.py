@@ -85,5 +85,13 @@ def test_exactly_one_row_of_each_group_stays(spark, as_on_a_cluster):
     assert final_plan(kept).count("Exchange hashpartitioning") == 2
 
 
+def test_exploded_fingerprints_are_never_broadcast(spark, configure, written_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    groups = near_duplicate_groups(documents(spark, ROWS))
+    signatures, midpoints = (plan for plan in written_plans if "Generate explode" in plan)
+    for plan in (signatures, midpoints, final_plan(groups)):
+        assert "Broadcast" not in plan
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
