@@ -75,6 +75,7 @@ OPTIONS = {
     "data": dict(required=True, help="folder of the input tables"),
     "warehouse": dict(required=True, help="folder of the output tables"),
     "output": dict(required=True, help="new folder to write to"),
+    "compression": dict(default=rank.COMPRESSION, choices=("gzip", "none"), help="of ranked files"),
     "files": dict(required=True, help="folder of NDJSON article files"),
     "inbox": dict(required=True, help="folder with a subfolder of arriving Parquet files per log"),
     "table": dict(required=True, help="name of the table"),
@@ -108,16 +109,18 @@ def command(name: str, options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("rank", f"data output {RULE_OPTIONS}")
+@command("rank", f"data output compression {RULE_OPTIONS}")
 def _rank(run: Run) -> None:
     """Rank each run's articles per city and write them as NDJSON."""
-    rank.write_rankings(run.data, run.options.output, run.rules)
+    output, compression = run.options.output, run.options.compression
+    rank.write_rankings(run.data, output, run.rules, compression=compression)
 
 
-@command("rank-and-load", f"data output warehouse {RULE_OPTIONS}")
+@command("rank-and-load", f"data output compression warehouse {RULE_OPTIONS}")
 def _rank_and_load(run: Run) -> None:
     """Rank the crawls not handled yet into NDJSON files, and load those into the article table."""
-    rank.rank_and_load(run.data, run.options.output, run.warehouse, run.rules)
+    output, compression = run.options.output, run.options.compression
+    rank.rank_and_load(run.data, output, run.warehouse, run.rules, compression=compression)
 
 
 @command("load", "files warehouse")

@@ -17,9 +17,16 @@ from perkmill.sources.ndjson import write_ndjson
 from perkmill.sources.scratch import materialize_and_measure
 from perkmill.sources.warehouse import Warehouse
 
+# Every run and city repeats the whole text of its pages, so plain files are many times the logs.
+COMPRESSION = "gzip"
+
 
 def write_rankings(
-    data: Dataset, output: str, rules: RankingRules = DEFAULT_RULES, runs: DataFrame | None = None
+    data: Dataset,
+    output: str,
+    rules: RankingRules = DEFAULT_RULES,
+    runs: DataFrame | None = None,
+    compression: str = COMPRESSION,
 ) -> None:
     """Write the articles of all runs, or of ``runs``, to a new ``<output>/run_id=<id>/``."""
     responses = data.search_responses
@@ -32,7 +39,7 @@ def write_rankings(
         responses = lookup_join(responses.where(ids), chosen, ["run_id"], "left_semi")
     articles = rank_articles(runs, responses, data.page_fetches, data.cities, rules)
     # A run holds at most the sum of the quotas, so one file per run is safe.
-    write_ndjson(articles.hint("rebalance", "run_id"), output, partition_by=["run_id"])
+    write_ndjson(articles.hint("rebalance", "run_id"), output, ["run_id"], compression)
 
 
 def read_rankings(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +54,7 @@ def rank_and_load(
     warehouse: Warehouse,
     rules: RankingRules = DEFAULT_RULES,
     ranking_no: int | None = None,
+    compression: str = COMPRESSION,
 ) -> None:
     """Rank the runs that no earlier call handled, and load their files into the article table.
 
@@ -71,7 +79,7 @@ def rank_and_load(
     if n_new:
         ranking_no = max(ranking_no or 0, last.ranking_no + 1 if last else 1)
         subfolder = f"ranking-{ranking_no:06d}-{uuid.uuid4().hex[:8]}"
-        write_rankings(data, f"{output}/{subfolder}", rules, new)
+        write_rankings(data, f"{output}/{subfolder}", rules, new, compression)
         entry = {"ranking_no": F.lit(ranking_no), "subfolder": F.lit(subfolder)}
         handled.append(new.withColumns(entry))
         load(subfolder)

@@ -13,14 +13,16 @@ from perkmill.sources import files
 from perkmill.sources.scratch import materialize
 
 
-def write_ndjson(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+def write_ndjson(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), compression: str = "none"
+) -> None:
     """Write UTF-8 lines with explicit nulls, unescaped Chinese and ISO-8601 dates and times.
 
     The folder must be new: earlier output is never replaced.
     """
     columns = [iso_temporals(rows[i], f.dataType).alias(f.name) for i, f in enumerate(rows.schema)]
     writer = rows.select(columns).write.partitionBy(*partition_by)
-    writer.json(folder, encoding="UTF-8", ignoreNullFields=False)
+    writer.json(folder, compression=compression, encoding="UTF-8", ignoreNullFields=False)
 
 
 def list_files(spark: SparkSession, folder: str, within: str = "") -> DataFrame:

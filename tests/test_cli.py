@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import shutil
 
@@ -10,7 +11,8 @@ from pyspark import cloudpickle
 
 from perkmill import cli
 from tests import scripted_model
-from tests.support import data_folder
+from tests.records import page_fetch, search_response
+from tests.support import at, data_folder, write_tables
 
 
 @pytest.fixture
@@ -34,6 +36,22 @@ def test_rank_load_merge_and_export(run, tmp_path, warehouse):
     assert all("2024" in article["title"] for article in exported)
 
 
+@pytest.mark.parametrize("command", ["rank", "rank-and-load"])
+def test_ranked_files_are_gzipped_unless_plain_ones_are_asked_for(run, tmp_path, command):
+    data = write_tables(
+        tmp_path / "data",
+        crawl_runs=[{"run_id": 1, "started_at": at()}],
+        search_responses=[search_response(0, "a")],
+        page_fetches=[page_fetch("a", "2025", "壽星" * 2000)],
+    )
+    run(command, "--data", data, "--output", tmp_path / "packed")
+    (packed,) = (part.read_bytes() for part in tmp_path.glob("packed/**/part-*.json.gz"))
+    elsewhere = ["--warehouse", tmp_path / "other"] if command == "rank-and-load" else []
+    run(command, "--data", data, "--output", tmp_path / "plain", "--compression=none", *elsewhere)
+    (plain,) = (part.read_bytes() for part in tmp_path.glob("plain/**/part-*.json"))
+    assert gzip.decompress(packed) == plain and 10 * len(packed) < len(plain)
+
+
 def test_deal_and_label_commands_fill_their_tables(run, warehouse):
     run("enrich", "--commits", 2)
     for command in ("backfill", "refresh", "label", "merge-labels", "catalog"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from pathlib import Path
 
@@ -80,7 +81,7 @@ def test_ranked_files_are_named_for_their_run_and_load_without_loss(spark, tmp_p
     rank.rank_and_load(Dataset(spark, folder), str(tmp_path / "ranked"), warehouse)
 
     (part,) = tmp_path.glob("ranked/*/run_id=1/part-*")
-    line = part.read_text("utf-8")
+    line = gzip.decompress(part.read_bytes()).decode("utf-8")
     assert "2025壽星" in line and '"brand":null' in line
     assert list(json.loads(line)) == RANKED_ARTICLE.names
     loaded = warehouse.articles.read()
