@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perkmill.functions.temporal import iso_temporals
-from perkmill.operators.joins import lookup_join
 from perkmill.sources import files
 from perkmill.sources.scratch import materialize
 
@@ -50,10 +52,27 @@ def stream_ndjson(
 def read_numbered_lines(spark: SparkSession, folder: str, only: Sequence[str] = ()) -> DataFrame:
     """The lines of ``read_ndjson`` with their ``line_no`` from 1.
 
-    A large file is still read in parallel: each block numbers its own lines and adds the line
-    counts of the blocks before it.
+    No line is shuffled, and those of gzipped files are not stored on the way either.
     """
-    text = _text(spark, folder, only)
+    text, is_gzipped = _text(spark, folder, only), F.col("_metadata.file_name").endswith(".gz")
+    whole = _number_whole_files(_lines(text.where(is_gzipped), folder))
+    return _number_blocks(text.where(~is_gzipped), folder).unionByName(whole)
+
+
+def _number_whole_files(lines: DataFrame) -> DataFrame:
+    """Count the lines as they pass, for files that one task reads from start to end."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = defaultdict(lambda: itertools.count(1))
+        for batch in batches:
+            numbers = [next(counters[name]) for name in batch["file_name"].to_pylist()]
+            yield batch.append_column("line_no", pa.array(numbers, pa.int64()))
+
+    return lines.mapInArrow(number, "file_name string, raw_line string, line_no bigint")
+
+
+def _number_blocks(text: DataFrame, folder: str) -> DataFrame:
+    """Each block numbers its own lines and adds the line counts of the blocks before it."""
     block = F.col("_metadata.file_block_start").alias("block")
     serial = F.monotonically_increasing_id().alias("serial")
     lines = materialize(_lines(text, folder, block, serial))
@@ -63,7 +82,8 @@ def read_numbered_lines(spark: SparkSession, folder: str, only: Sequence[str] =
         .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
         .withColumn("offset", F.sum("n_lines").over(earlier) - F.col("last"))
     )
-    return lookup_join(lines, offsets, ["file_name", "block"], "inner").selectExpr(
+    # One row per block is no more than the driver holds to plan the scan.
+    return lines.join(F.broadcast(offsets), ["file_name", "block"]).selectExpr(
         "file_name", "serial + offset as line_no", "raw_line"
     )
 

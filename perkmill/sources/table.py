@@ -50,7 +50,7 @@ class Table:
     key. Parts are read and compacted apart. Without it, all rows are in part 0.
 
     A write with a ``tag``, of the form ``<writer>.<step>``, is skipped if it repeats the last
-    write of that writer.
+    write of that writer. ``compression`` names a Parquet codec in place of the session's.
     """
 
     def __init__(
@@ -61,6 +61,7 @@ class Table:
         key: Sequence[str] = (),
         is_open: bool = False,
         part: str | None = None,
+        compression: str | None = None,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
@@ -68,6 +69,7 @@ class Table:
         self.key = list(key)
         self.is_open = is_open
         self.part = part
+        self.compression = compression
         self._log = files.NumberedNotes(spark, f"{self.path}/_log")
 
     def commits(self, after: int = 0) -> list[Commit]:
@@ -156,9 +158,10 @@ class Table:
         """Write one commit's files. Within a part they are sorted by key, so scans can skip."""
         if self.part:
             rows = rows.withColumn(_PART, F.zeroifnull(F.expr(self.part))).hint("rebalance", _PART)
-            rows.sortWithinPartitions(_PART, *self.key).write.partitionBy(_PART).parquet(folder)
+            writer = rows.sortWithinPartitions(_PART, *self.key).write.partitionBy(_PART)
         else:
-            rows.write.parquet(folder)
+            writer = rows.write
+        writer.parquet(folder, compression=self.compression)
 
     def _commit(
         self,

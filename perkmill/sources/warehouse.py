@@ -47,7 +47,7 @@ class Warehouse:
         self.url_sketches = table("url_sketches", schemas.URL_SKETCH)
 
         # Articles
-        self.articles = table("articles", schemas.LOADED_ARTICLE)
+        self.articles = table("articles", schemas.LOADED_ARTICLE, compression="zstd")
         self.rejected_lines = table("rejected_lines", schemas.REJECTED_LINE)
         self.loaded_files = table("loaded_files", schemas.LOADED_FILE)
         self.latest_articles = table(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,7 +17,7 @@ from perkmill.sources import table as table_module
 from perkmill.sources.dataset import Dataset
 from perkmill.sources.scratch import materialize, scratch_folder, scratch_scope
 from perkmill.sources.table import Table
-from tests.support import Stop, at, data_folder, stop_after, values
+from tests.support import Stop, at, data_folder, final_plan, stop_after, values
 
 PAIRS = record(key=STRING, value=LONG)
 
@@ -109,6 +110,27 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configu
     assert ndjson.read_ndjson(spark, str(folder), only=["a [1]+台.ndjson"]).count() == 200
 
 
+def test_numbering_shuffles_no_lines_and_copies_no_gzipped_ones(
+    spark, tmp_path, configure, as_on_a_cluster
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    names = [f"{n:04d}.json.gz" for n in range(3 * spark.sparkContext.defaultParallelism)]
+    names, lines = [*names, "c.json"], [f"壽星 {n}" * (n % 3) for n in range(50)]
+    content = "".join(f"{line}\n" for line in lines).encode()
+    for name in names:
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+
+    # First with files larger than a block, then with several files in each task.
+    configure({"spark.sql.files.openCostInBytes": "0"})
+    for block_bytes in ("100", "1m"):
+        configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+        numbered = ndjson.read_numbered_lines(spark, str(tmp_path))
+        assert values(numbered) == [(name, *line) for name in names for line in enumerate(lines, 1)]
+    assert "SortMergeJoin" not in final_plan(numbered)
+    copies = [path for path in numbered.inputFiles() if path.endswith(".parquet")]
+    assert set(values(spark.read.parquet(*copies), "file_name")) == {"c.json"}
+
+
 def test_default_settings_equal_the_supplied_tables(spark, tmp_path):
     supplied, defaults = Dataset(spark, data_folder("sf0.001")), Dataset(spark, str(tmp_path))
     assert defaults.cities == supplied.cities
