@@ -14,7 +14,7 @@ from perkmill.schemas import LONG, RANKED_ARTICLE, record
 from perkmill.settings import DEFAULT_RULES, RankingRules
 from perkmill.sources.dataset import Dataset
 from perkmill.sources.ndjson import write_ndjson
-from perkmill.sources.scratch import materialize_and_measure
+from perkmill.sources.scratch import materialize_and_measure, scratch_scope
 from perkmill.sources.warehouse import Warehouse
 
 # Every run and city repeats the whole text of its pages, so plain files are many times the logs.
@@ -37,9 +37,10 @@ def write_rankings(
         ids = F.col("run_id").between(*runs.agg(F.min("run_id"), F.max("run_id")).first())
         chosen = runs.select("run_id")
         responses = lookup_join(responses.where(ids), chosen, ["run_id"], "left_semi")
-    articles = rank_articles(runs, responses, data.page_fetches, data.cities, rules)
-    # A run holds at most the sum of the quotas, so one file per run is safe.
-    write_ndjson(articles.hint("rebalance", "run_id"), output, ["run_id"], compression)
+    with scratch_scope(data.spark):
+        articles = rank_articles(runs, responses, data.page_fetches, data.cities, rules)
+        # A run lies in one partition, so it becomes one file.
+        write_ndjson(articles, output, ["run_id"], compression)
 
 
 def read_rankings(spark: SparkSession, folder: str) -> DataFrame:

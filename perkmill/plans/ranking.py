@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 from perkmill.functions import scoring
 from perkmill.functions.markup import extract_text, extract_title
 from perkmill.operators.joins import lookup_join
-from perkmill.operators.ordered import as_of_join
+from perkmill.operators.ordered import Ordered, as_of_join
 from perkmill.operators.rows import keep_last, take_quota, with_computed
 from perkmill.plans.cities import city_by_key, largest_quota
 from perkmill.plans.search import RUN_CITY, city_candidates, search_answers
 from perkmill.schemas import RANKED_ARTICLE
 from perkmill.settings import DEFAULT_RULES, City, RankingRules
-from perkmill.sources.scratch import materialize
+from perkmill.sources.scratch import materialize, materialize_and_measure
+
+# The most runs whose articles one task builds. A run holds at most the sum of the quotas.
+RUNS_PER_BATCH = 32
 
 
 def filter_title(pages: DataFrame, token: str) -> DataFrame:
@@ -42,6 +46,28 @@ def attach_pages(candidates: DataFrame, pages: DataFrame) -> DataFrame:
     return lookup_join(candidates, pages, ["url"], "inner")
 
 
+def attach_pages_by_batch(ranked: DataFrame, pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Like ``attach_pages``, with each batch of consecutive ``runs`` in a partition of its own.
+
+    A page's text is shuffled once for a batch, however many of its runs and cities rank that page,
+    and is repeated for them only afterwards.
+    """
+    numbered = Ordered.by(runs.select("run_id").distinct(), [], ["run_id"])
+    numbered = numbered.with_running_total("run_no", F.lit(1)).rows
+    numbered, n_runs = materialize_and_measure(numbered, F.count("*"))
+    n_cores = runs.sparkSession.sparkContext.defaultParallelism
+    n_batches = max(math.ceil(n_runs / RUNS_PER_BATCH), min(n_runs, n_cores), 1)
+    batch = F.expr(f"int((run_no - 1) * {n_batches} div {max(n_runs, 1)})").alias("batch")
+
+    uses = (
+        ranked.join(numbered.select("run_id", batch), "run_id")
+        .groupBy("batch", "url")
+        .agg(F.collect_list(F.struct(*ranked.drop("url").columns)).alias("uses"))
+    )
+    dealt = attach_pages(uses, pages).repartitionById(n_batches, "batch")
+    return dealt.select(*pages.columns, F.inline("uses"))
+
+
 def rank_in_group(candidates: DataFrame, cities: Sequence[City]) -> DataFrame:
     """Number each run and city's candidates as ``hot_rank`` in search order, up to its quota."""
     kept = take_quota(
@@ -96,12 +122,17 @@ def rank_articles(
     cities: Sequence[City],
     rules: RankingRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The article records of every run and city, from the newest download of each page."""
+    """The article records of every run and city, from the newest download of each page.
+
+    All articles of a run lie in one partition.
+    """
     candidates = city_candidates(runs, search_answers(responses, rules), cities, rules)
     current = materialize(current_pages(fetches, rules))
     # Ranking needs only to know which pages pass, so their text is attached to the winners alone.
     ranked = rank_in_group(attach_pages(candidates, current.select("url")), cities)
-    return build_article_record(score_articles(attach_pages(ranked, current), rules), cities, rules)
+    winners = ranked.select(*RUN_CITY, "started_at", "hot_rank", "url")
+    articles = score_articles(attach_pages_by_batch(winners, current, runs), rules)
+    return build_article_record(articles, cities, rules)
 
 
 def attach_pages_as_of(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -27,7 +28,7 @@ from tests.records import (
     place_response,
     search_response,
 )
-from tests.support import Stop, at, input_table, stop_after, values, write_tables
+from tests.support import Stop, at, final_plan, input_table, stop_after, values, write_tables
 
 
 def restart(warehouse: Warehouse) -> Warehouse:
@@ -71,6 +72,25 @@ def test_ranking_applies_its_steps_in_order(spark, current, expected):
     assert values(articles, "hot_rank", "source_url") == list(enumerate(map(blog, expected), 1))
 
 
+def test_page_texts_are_repeated_only_after_the_last_shuffle(spark, as_on_a_cluster):
+    run_ids = range(-30, 900, 3)
+    runs = [{"run_id": n, "started_at": at(days=n)} for n in run_ids]
+    responses = [search_response(0, "ab", run_id=n) for n in run_ids]
+    articles = ranking.rank_articles(
+        input_table(spark, "crawl_runs", runs),
+        input_table(spark, "search_responses", responses),
+        input_table(spark, "page_fetches", [page_fetch(name, "2025", name) for name in "ab"]),
+        [TAIPEI],
+    )
+    assert values(articles, "run_id", "fetched_at", "hot_rank", "description") == [
+        (n, at(days=n), *article) for n in run_ids for article in [(1, "2025 a"), (2, "2025 b")]
+    ]
+    assert "Generate inline" in final_plan(articles).partition("Exchange")[0]
+    placed = set(values(articles.select("run_id", F.spark_partition_id())))
+    assert len(placed) == len(run_ids)
+    assert max(Counter(task for _, task in placed).values()) <= ranking.RUNS_PER_BATCH
+
+
 def test_ranked_files_are_named_for_their_run_and_load_without_loss(spark, tmp_path, warehouse):
     folder = write_tables(
         tmp_path / "data",
