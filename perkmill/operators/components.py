@@ -53,7 +53,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _rename(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
-    renamed = lookup_join(rows, renaming.toDF(column, "_new"), [column])
+    # Renamings are small as files, but broadcasting would build a hash table of each in one heap.
+    renamed = lookup_join(rows, renaming.toDF(column, "_new").hint("merge"), [column])
     return renamed.withColumn(column, F.coalesce("_new", column)).select(rows.columns)
 
 

@@ -2,11 +2,14 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from perkmill.llm import simhash
 from perkmill.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -93,5 +96,33 @@ def test_exploded_fingerprints_are_never_broadcast(spark, configure, written_pla
         assert "Broadcast" not in plan
 
 
+def test_long_texts_are_fingerprinted_a_few_at_a_time(spark, monkeypatch):
+    @F.arrow_udf("bigint")
+    def batch_rows(texts: pa.Array) -> pa.Array:
+        return pa.repeat(len(texts), len(texts))
+
+    monkeypatch.setattr(simhash, "simhash", lambda text, _: batch_rows(text))
+    docs = spark.range(200, numPartitions=1)
+    docs = docs.selectExpr("id as doc_id", "rpad(string(id), 100000, ' word') as text")
+    batch_sizes = values(near_duplicate_groups(docs), "fingerprint")
+    assert len(batch_sizes) == 200 and max(batch_sizes) <= 50
+
+
+@pytest.mark.parametrize("n_fingerprints, n_tasks", [(10_000, 2), (20_000, 3)])
+def test_more_fingerprints_get_more_tasks(spark, written_plans, n_fingerprints, n_tasks):
+    table = spark.range(n_fingerprints).selectExpr("xxhash64(id div 2) ^ id % 2 as fingerprint")
+    links = fingerprint_links(table, 2)
+    for plan in (*written_plans, final_plan(links)):
+        assert set(re.findall(r"hashpartitioning\(signature#\w+, (\d+)\)", plan)) == {str(n_tasks)}
+    assert links.count() == n_fingerprints // 2
+
+
+def test_grouping_leaves_the_session_settings_as_they_were(spark, configure):
+    configure({"spark.sql.parquet.columnarReaderBatchSize": "2000"})
+    before = spark.conf.getAll
+    near_duplicate_groups(documents(spark, []))
+    assert spark.conf.getAll == before
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []

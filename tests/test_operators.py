@@ -16,7 +16,7 @@ from perkmill.operators.pagerank import page_rank
 from perkmill.operators.similarity import similar_sets
 from perkmill.operators.spatial import density_clusters, nearest_neighbors
 from perkmill.settings import RetryPolicy
-from tests.support import values
+from tests.support import final_plan, values
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -83,6 +83,16 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, rng):
     assert len(set(found.values())) == len(set(expected.values()))
 
 
+def test_components_that_span_tasks_are_never_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    chain = spark.range(40, numPartitions=4).selectExpr("id as src", "id + 1 as dst")
+    components = connected_components(chain)
+    plan = final_plan(components)
+    assert "Join" in plan and "Broadcast" not in plan
+    assert values(components, "node") == list(range(41))
+    assert len(set(values(components, "component"))) == 1
+
+
 def test_page_rank_equals_power_iteration(spark, rng):
     n_nodes = 40
     edges = {(rng.randrange(30), rng.choice([0, rng.randrange(35)])) for _ in range(90)}
